@@ -15,6 +15,7 @@ import math
 import operator
 from collections.abc import Iterator, Sequence
 from functools import partial
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -31,7 +32,7 @@ from cardsift.modelling.trees import BINS, Tree
 from cardsift.sources.scratch import checkpoint_root
 
 # Rows from which the bin borders are estimated. The trees themselves are grown on all rows.
-_BORDER_SAMPLE = 10_000
+_BORDER_SAMPLE = 5_000
 # Slopes are rounded to this grid. Their sums are then exact, so the model does not depend on how the rows
 # are partitioned or on the order in which tasks finish.
 _GRID = 2.0**-20
@@ -68,8 +69,7 @@ class BoostedTrees(NamedTuple):
             width, rows = bins.shape
             totals, starts = np.zeros(rows * width), np.arange(rows) * width
             for tree in self.trees:
-                path = list(tree.path(bins))
-                for node, child in zip(path, path[1:]):
+                for node, child in pairwise(tree.path(bins)):
                     totals[starts + tree.feature[node]] += tree.value[child] - tree.value[node]
             return to_lists(totals, np.full(rows, width))
 
@@ -187,20 +187,20 @@ def _histogram(
 ) -> Iterator[np.ndarray]:
     """One task's summed slope and curvature of the loss, by feature, lowest node and bin."""
     *firsts, slots = _first_slots(growing)
-    histogram = np.zeros((2, width, slots * BINS))
+    # Slope and curvature travel as one complex number, so that a single scatter adds both.
+    histogram = np.zeros((width, slots * BINS), dtype=complex)
     for bins, labels, log_odds in (_advanced(unfolded, block) for block in blocks):
         probability = _sigmoid(log_odds)
-        derivatives = np.rint(np.array([probability - labels, probability * (1 - probability)]) / _GRID) * _GRID
+        slope, curvature = probability - labels, probability * (1 - probability)
+        derivatives = np.rint((slope + 1j * curvature) / _GRID) * _GRID
         # Rows that the model has already settled would add nothing but zeros.
-        unsettled = derivatives.any(axis=0)
-        bins, derivatives = bins.compress(unsettled, axis=1), derivatives.compress(unsettled, axis=1)
-
-        starts = BINS * np.array(
-            [tree.last_nodes(bins) - len(tree.feature) + first for tree, first in zip(growing, firsts, strict=True)]
-        )
-        derivatives = np.tile(derivatives, len(growing))
-        for feature, line in enumerate(bins):
-            cells = (starts + line).ravel()
-            for sums, weights in zip(histogram, derivatives, strict=True):
-                sums[feature] += np.bincount(cells, weights, slots * BINS)
-    yield histogram.reshape(2, width, slots, BINS)
+        unsettled = derivatives != 0
+        bins, derivatives = bins.compress(unsettled, axis=1), np.tile(derivatives[unsettled], len(growing))
+
+        slots_by_tree = [
+            tree.last_nodes(bins) - len(tree.feature) + first for tree, first in zip(growing, firsts, strict=True)
+        ]
+        starts = BINS * np.array(slots_by_tree)
+        for sums, line in zip(histogram, bins, strict=True):
+            np.add.at(sums, (starts + line.astype(np.int64)).ravel(), derivatives)
+    yield np.array([histogram.real, histogram.imag]).reshape(2, width, slots, BINS)

@@ -25,9 +25,7 @@ FOREST = "RandomForest"
 BOOSTED = "GradientBoostedTrees"
 
 # Fitting takes hundreds of short jobs, so a task should hold enough rows to be worth starting.
-_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 20_000, 500_000
-# The relative change of the loss at which the logistic regression counts as converged.
-_CONVERGED = 1e-13
+_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 4_000, 500_000
 
 
 class Classifier(Protocol):
@@ -73,7 +71,7 @@ def fit_logistic(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
         maxIter=settings.logistic_iterations,
         regParam=1 / row_count,
         standardization=False,
-        tol=_CONVERGED,
+        tol=settings.logistic_tolerance,
     )
     return MLlibClassifier(estimator.fit(_as_vectors(_spread(rows, row_count))))
 
@@ -89,9 +87,11 @@ def fit_forest(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> C
         maxDepth=settings.forest_depth,
         featureSubsetStrategy=str(settings.forest_features_per_split),
         seed=settings.seed,
+        cacheNodeIds=True,
     )
     # Bootstrap draws go by a row's place, so the rows get an order that depends on their values alone.
-    ordered = _spread(rows, row_count).sortWithinPartitions(F.xxhash64("features"), "label")
+    # Rows of one label take similar paths through the trees, and fit faster when they follow each other.
+    ordered = _spread(rows, row_count).sortWithinPartitions("label", F.xxhash64("features"))
     return MLlibClassifier(estimator.fit(_as_vectors(ordered)))
 
 

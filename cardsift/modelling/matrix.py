@@ -5,7 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cardsift.functions.labels import fraud_label
+from cardsift.operators.features import card_feature_rows
 from cardsift.schema import MODEL_FEATURES
+from cardsift.sources.scratch import materialize
 
 
 def model_inputs(features: DataFrame, *kept: str) -> DataFrame:
@@ -17,3 +19,8 @@ def model_inputs(features: DataFrame, *kept: str) -> DataFrame:
 def complete_inputs(features: DataFrame, *kept: str) -> DataFrame:
     """The ``model_inputs`` of the transactions for which every feature is defined."""
     return model_inputs(features, *kept).dropna(subset=list(MODEL_FEATURES))
+
+
+def feed_inputs(feed: DataFrame, *kept: str) -> DataFrame:
+    """The ``complete_inputs`` of the feed's feature table, stored for the several scans that follow."""
+    return materialize(complete_inputs(card_feature_rows(feed), *kept))

@@ -44,6 +44,6 @@ class Scaler:
 
     def _scores(self) -> list[str]:
         return [
-            f"(`{name}` - {sql_literal(mean)}) / {sql_literal(deviation)}"
+            f"(double(`{name}`) - {sql_literal(mean)}) / {sql_literal(deviation)}"
             for name, mean, deviation in zip(self.columns, self.means, self.deviations, strict=True)
         ]

@@ -21,6 +21,8 @@ class ModelSettings:
     neighbour_tolerance: float = 0.0
 
     logistic_iterations: int = 1000
+    # The relative change of the loss at which the fit counts as converged.
+    logistic_tolerance: float = 1e-8
 
     forest_trees: int = 200
     forest_depth: int = 8

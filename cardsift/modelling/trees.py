@@ -12,7 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-BINS = 64
+# With this many bins per feature, a task's histogram stays below the 1 MiB that Spark returns directly.
+BINS = 30
 
 # The penalty on a leaf's squared value, and the least curvature of the loss that a leaf must hold.
 _L2_PENALTY = 1.0

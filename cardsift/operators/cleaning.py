@@ -32,6 +32,11 @@ def has_card_and_time() -> Column:
     return F.col("card_id").isNotNull() & F.col("transaction_ts").isNotNull()
 
 
+def card_payments(feed: DataFrame, *columns: str) -> DataFrame:
+    """The ``unique_payments`` that have a card and a time, with those two and the named columns."""
+    return unique_payments(feed.where(has_card_and_time()), "card_id", "transaction_ts", *columns)
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Of rows that agree in all ``keys``, keep the one with the lowest ``id``.
 

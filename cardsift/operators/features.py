@@ -9,13 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.clock import DAY, HOUR, SECOND, is_night, offset_to_timestamp, utc_hour
 from cardsift.functions.money import AMOUNT_PARTS, amount_parts, mean_amount
-from cardsift.operators.cleaning import (
-    fill_gaps,
-    fill_values,
-    has_card_and_time,
-    keep_first,
-    unique_payments,
-)
+from cardsift.operators.cleaning import card_payments, fill_gaps, fill_values, keep_first
 from cardsift.operators.pseudo_cards import PSEUDO_CARDS, with_pseudo_cards
 from cardsift.operators.rolling import Lookback, trailing_sums, trailing_sums_on_arrival
 from cardsift.schema import (
@@ -118,8 +112,7 @@ def anonymous_feature_rows(transactions: DataFrame, cards: int = PSEUDO_CARDS) -
 
 def placed_payments(feed: DataFrame) -> DataFrame:
     """The feed's payments that have a card and a time, stored for the several scans that follow."""
-    placed = feed.where(has_card_and_time())
-    return materialize(unique_payments(placed, "transaction_ts", "card_id", *NUMERIC_COLUMNS, "class"))
+    return materialize(card_payments(feed, *NUMERIC_COLUMNS, "class"))
 
 
 def with_all_features(payments: DataFrame, medians: Mapping[str, float]) -> DataFrame:

@@ -22,11 +22,10 @@ _LEAST_TYPICAL_SPEND = 1e-6
 
 
 def riskiest_cards(cards: DataFrame, count: int = 3, above: float = HIGH_RISK_RATE) -> DataFrame:
-    """The cards of a card summary with the highest fraud rates above a threshold, ranked from 1."""
+    """The rows of a card summary with the highest fraud rates above a threshold, with their ``rank``."""
     worst_first = [F.desc("fraud_rate"), F.asc("card_id")]
     leaders = cards.where(F.col("fraud_rate") > above).orderBy(*worst_first).limit(count)
-    rank = F.row_number().over(Window.orderBy(*worst_first)).alias("rank")
-    return leaders.select(rank, "card_id", "total_transactions", "fraud_transactions", "fraud_rate")
+    return leaders.withColumn("rank", F.row_number().over(Window.orderBy(*worst_first)))
 
 
 def safe_busy_cards(cards: DataFrame, at_least: int = HIGH_VOLUME) -> DataFrame:

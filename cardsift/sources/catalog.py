@@ -5,11 +5,12 @@ from __future__ import annotations
 import math
 import uuid
 from dataclasses import dataclass
+from datetime import UTC, datetime
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import utc_date
+from cardsift.functions.clock import instant, micros_of, utc_date
 from cardsift.schema import DESCRIPTIONS
 from cardsift.sources.parquet import prunable_timestamps
 from cardsift.sources.scratch import scratch_path
@@ -81,6 +82,13 @@ class Namespace:
             writer.saveAsTable(self.qualified(table), format="parquet", mode="overwrite")
 
 
+def made_between(start: datetime, end: datetime) -> Column:
+    """Selects [start, end) of a published feature table, in a way that lets Spark skip all other dates."""
+    dates = F.col(DATE_PARTITION).between(start.astimezone(UTC).date(), end.astimezone(UTC).date())
+    at = F.col("transaction_ts")
+    return dates & (at >= instant(micros_of(start))) & (at < instant(micros_of(end)))
+
+
 def column_descriptions(table: DataFrame) -> DataFrame:
     """The comments stored with a published table, one row per column that has one."""
     comments = [(field.name, field.metadata["comment"]) for field in table.schema if "comment" in field.metadata]

@@ -1,6 +1,6 @@
 """Partitioned Parquet tables that jobs change a little at a time, and safely again after a stop.
 
-Both kinds are plain Parquet that any tool can read, and both expect one writer at a time.
+All are plain Parquet that any tool can read, and all expect one writer at a time.
 """
 
 from __future__ import annotations
@@ -82,6 +82,25 @@ class UpsertTable:
             self._applied_note.write_text(note)
 
 
+class KeyedTable:
+    """An ``UpsertTable`` for rows without a date, partitioned by a hash of their key.
+
+    The first upsert fixes the number of buckets at one per core, and the table remembers it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, key: str) -> None:
+        self.key = key
+        self._table = UpsertTable(spark, path, f"{columns}, bucket int", "bucket")
+
+    def upsert(self, rows: DataFrame) -> None:
+        buckets = self._table.bookmark().get("buckets", rows.sparkSession.sparkContext.defaultParallelism)
+        bucketed = rows.withColumn("bucket", F.pmod(F.hash(self.key), F.lit(buckets)))
+        self._table.upsert(bucketed, [self.key], {"buckets": buckets})
+
+    def read(self) -> DataFrame:
+        return self._table.read().drop("bucket")
+
+
 class BatchLog:
     """A table to which each micro-batch adds its own folders, so a repeated batch replaces only itself."""
 

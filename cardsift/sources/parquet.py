@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cardsift.functions.clock import utc_date
 from cardsift.session import overridden
 from cardsift.sources.files import SharedPath
 from cardsift.sources.tables import small_table
@@ -40,6 +41,13 @@ def partition_values(rows: DataFrame, column: str) -> list[str]:
     return [value for (value,) in values.collect()]
 
 
+def dates_around(payments: DataFrame, first: int, last: int) -> list[str]:
+    """The date partitions that lie from ``first`` to ``last`` days after the date of any payment."""
+    dates = payments.select(utc_date().alias("date")).distinct()
+    shifted = dates.withColumn("days", F.explode(F.sequence(F.lit(first), F.lit(last))))
+    return sorted({date for (date,) in shifted.select(F.date_add("date", "days").cast("string")).collect()})
+
+
 def read_folder(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a folder; none if nothing has been written to it yet."""
     if not SharedPath(spark, path).exists():
