@@ -15,6 +15,15 @@ def finite(column: str) -> Column:
     return F.expr(f"if(abs(`{column}`) < double('inf'), `{column}`, null)")
 
 
+def all_known(columns: Sequence[str]) -> Column:
+    """Whether none of the columns is null.
+
+    ``dropna`` says the same with one condition on all columns, from which the optimizer derives a variant
+    for every combination of their aliases; with 33 columns it runs out of memory.
+    """
+    return F.expr(" AND ".join(f"`{column}` IS NOT NULL" for column in columns))
+
+
 def ratio_or_zero(numerator: Column | str, denominator: Column | str) -> Column:
     """A share that is 0 when there is nothing to take a share of."""
     return F.coalesce(F.try_divide(numerator, denominator), F.lit(0.0))

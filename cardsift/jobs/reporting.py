@@ -21,7 +21,7 @@ from cardsift.schema import CARD_FEATURE_SCHEMA, conform
 from cardsift.session import concurrently
 from cardsift.sources.catalog import column_descriptions
 from cardsift.sources.csv_reports import ReportFolder
-from cardsift.sources.scratch import temporary_scratch
+from cardsift.sources.scratch import materialize, temporary_scratch
 
 _DATA_REPORTS: Mapping[str, Callable[[DataFrame], DataFrame]] = {
     "correlation_matrix_long": lambda table: correlation_long(table).orderBy("variable_1", "variable_2"),
@@ -83,7 +83,8 @@ def export_reports(
 
 
 def _compare_models(features: DataFrame, folder: ReportFolder, settings: ModelSettings) -> None:
-    experiment = Experiment.run(TrainingSet.build(complete_inputs(features), settings), settings=settings)
+    data = TrainingSet.build(materialize(complete_inputs(features)), settings)
+    experiment = Experiment.run(data, settings=settings)
     folder.write(_PERFORMANCE_REPORT, experiment.performance().orderBy("name"))
     for report, model in _IMPORTANCE_REPORTS.items():
         folder.write(report, experiment.importances(model).coalesce(1))

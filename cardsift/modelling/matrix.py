@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from cardsift.functions.labels import fraud_label
+from cardsift.functions.numbers import all_known
 from cardsift.operators.features import card_feature_rows
 from cardsift.schema import MODEL_FEATURES
 from cardsift.sources.scratch import materialize
@@ -18,7 +19,7 @@ def model_inputs(features: DataFrame, *kept: str) -> DataFrame:
 
 def complete_inputs(features: DataFrame, *kept: str) -> DataFrame:
     """The ``model_inputs`` of the transactions for which every feature is defined."""
-    return model_inputs(features, *kept).dropna(subset=list(MODEL_FEATURES))
+    return model_inputs(features, *kept).where(all_known(MODEL_FEATURES))
 
 
 def feed_inputs(feed: DataFrame, *kept: str) -> DataFrame:

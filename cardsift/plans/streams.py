@@ -6,13 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.modelling.settings import DEFAULT_SETTINGS, ModelSettings
 from cardsift.modelling.splitting import latest_test_rule
-from cardsift.operators.cleaning import unique_payments
 from cardsift.schema import TYPICAL_SPEND, VELOCITY
 from cardsift.sources.replay import Deliveries, csv_deliveries, parquet_deliveries
-from cardsift.sources.scratch import materialize, scratch_path
+from cardsift.sources.scratch import scratch_path
 from cardsift.sources.tables import card_feed, label_updates, line_archive, score_log
 from cardsift.streaming.alerts import NightAlerts
-from cardsift.streaming.card_features import CardFeatures, FraudScoring, is_actionable, train_arrival_model
+from cardsift.streaming.card_features import CardFeatures, FraudScoring, actionable_payments, train_arrival_model
 from cardsift.streaming.csv_ingest import CsvIngest
 from cardsift.streaming.feed import PaymentLedger
 from cardsift.streaming.job import StreamJob
@@ -62,7 +61,7 @@ def stream_fraud_scoring(
 ) -> DataFrame:
     """Score payments as they arrive, with a model that was fitted on the first three quarters of them."""
     table, model_folder = card_feed(spark, data_dir), scratch_path(spark, "model")
-    payments = materialize(unique_payments(table.where(is_actionable())))
+    payments = actionable_payments(table)
     is_test = latest_test_rule(payments, "raw_loaded_at", settings.test_share)
     train_arrival_model(payments.where(~is_test), model_folder, settings)
 

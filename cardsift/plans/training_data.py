@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.functions.labels import FRAUD, fraud_label
+from cardsift.functions.numbers import all_known
 from cardsift.modelling.matrix import complete_inputs, feed_inputs
 from cardsift.modelling.neighbours import nearest_neighbours
 from cardsift.modelling.oversampling import synthetic_rows
@@ -67,5 +68,5 @@ def _frauds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _points(feed: DataFrame) -> DataFrame:
     """The payments whose components are all known, as labelled points."""
-    payments = unique_payments(feed, *COMPONENTS, "class").dropna(subset=list(COMPONENTS))
+    payments = unique_payments(feed, *COMPONENTS, "class").where(all_known(COMPONENTS))
     return materialize(payments.select("id", fraud_label().alias("label"), as_array(COMPONENTS).alias("features")))

@@ -34,17 +34,15 @@ BROADCAST_POINTS = SizeSetting("spark.cardsift.broadcastPoints", 50_000)
 TILE_POINTS = SizeSetting("spark.cardsift.tilePoints", 16_384)
 
 
-def build_session(app_name: str = "cardsift", *, metastore: bool = False) -> SparkSession:
-    """A session for the command line; master and sizes come from ``spark-submit``.
-
-    With ``metastore``, published tables are registered in the Hive metastore and outlive the session.
-    """
-    builder = (
-        SparkSession.builder.appName(app_name)
+def build_session() -> SparkSession:
+    """A session whose published tables outlive it, in the metastore. Its size comes from ``spark-submit``."""
+    return (
+        SparkSession.builder.appName("cardsift")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.cleaner.referenceTracking.cleanCheckpoints", "true")
+        .enableHiveSupport()
+        .getOrCreate()
     )
-    return (builder.enableHiveSupport() if metastore else builder).getOrCreate()
 
 
 def is_local(spark: SparkSession) -> bool:

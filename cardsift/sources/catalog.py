@@ -9,6 +9,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructField, StructType
 
 from cardsift.functions.clock import instant, micros_of, utc_date
 from cardsift.schema import DESCRIPTIONS
@@ -59,15 +60,9 @@ class Namespace:
         Rebalancing splits the bucket of a very busy card over several tasks.
         """
         buckets = min(max(math.ceil(row_count / _ROWS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
-        described = features.select(
-            *(
-                F.col(name).alias(name, metadata={"comment": DESCRIPTIONS[name]}) if name in DESCRIPTIONS else name
-                for name in features.columns
-            ),
-            utc_date().alias(DATE_PARTITION),
-            F.pmod(F.hash("card_id"), F.lit(buckets)).alias("_bucket"),
-        )
-        writer = described.hint("rebalance", DATE_PARTITION, "class", "_bucket").drop("_bucket").write
+        layout = {DATE_PARTITION: utc_date(), "_bucket": F.pmod(F.hash("card_id"), F.lit(buckets))}
+        rows = described(features).withColumns(layout)
+        writer = rows.hint("rebalance", DATE_PARTITION, "class", "_bucket").drop("_bucket").write
         writer = writer.partitionBy(DATE_PARTITION, "class").bucketBy(buckets, "card_id")
         self._save(table, writer.sortBy("transaction_ts"))
         return self.read(table).select(*features.columns)
@@ -89,6 +84,13 @@ def made_between(start: datetime, end: datetime) -> Column:
     return dates & (at >= instant(micros_of(start))) & (at < instant(micros_of(end)))
 
 
+def described(features: DataFrame) -> DataFrame:
+    """The feature table with each column's description as its comment."""
+    comments = {name: {"comment": text} for name, text in DESCRIPTIONS.items()}
+    fields = [StructField(field.name, field.dataType, metadata=comments.get(field.name)) for field in features.schema]
+    return features.to(StructType(fields))
+
+
 def column_descriptions(table: DataFrame) -> DataFrame:
     """The comments stored with a published table, one row per column that has one."""
     comments = [(field.name, field.metadata["comment"]) for field in table.schema if "comment" in field.metadata]

@@ -50,8 +50,8 @@ class DatabaseTable:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession) -> DatabaseTable | None:
-        """The table that the session's settings name, if they name one."""
+    def from_settings(cls, spark: SparkSession, table: str | None = None) -> DatabaseTable | None:
+        """The table in the database that the session's settings name, if they name one."""
         settings = {
             key.removeprefix(SETTINGS_PREFIX): spark.conf.get(key)
             for key in spark.conf.getAll
@@ -59,7 +59,8 @@ class DatabaseTable:
         }
         if "url" not in settings:
             return None
-        return cls(spark, settings.pop("url"), settings.pop("table", cls.table), settings)
+        url, configured_table = settings.pop("url"), settings.pop("table", cls.table)
+        return cls(spark, url, table or configured_table, settings)
 
     @classmethod
     def embedded(cls, spark: SparkSession) -> DatabaseTable:

@@ -14,7 +14,7 @@ from cardsift.modelling.fraud_model import FraudModel, ModelError
 from cardsift.modelling.matrix import model_inputs
 from cardsift.modelling.settings import DEFAULT_SETTINGS, ModelSettings
 from cardsift.modelling.training_set import TrainingSet
-from cardsift.operators.cleaning import fill_gaps, fill_values, finite_only, has_card_and_time
+from cardsift.operators.cleaning import fill_gaps, fill_values, finite_only, has_card_and_time, unique_payments
 from cardsift.operators.features import SPEND_SPAN, with_card_features_on_arrival, with_row_features
 from cardsift.schema import FEED_COLUMNS, TYPICAL_SPEND, VELOCITY, schema_of
 from cardsift.sources.files import SharedPath
@@ -38,6 +38,11 @@ def is_actionable() -> Column:
     return has_card_and_time() & (F.unix_micros("raw_loaded_at") - F.unix_micros("transaction_ts") <= LONGEST_DELAY)
 
 
+def actionable_payments(feed: DataFrame) -> DataFrame:
+    """The payments of a stored feed that a stream would act on, each once."""
+    return materialize(unique_payments(feed.where(is_actionable())))
+
+
 class CardFeatures(StreamJob):
     """Appends each payment's velocity and typical spend, from the payments that arrived before it.
 
@@ -98,7 +103,7 @@ class FraudScoring(CardFeatures):
 
 
 def train_arrival_model(payments: DataFrame, model_folder: str, settings: ModelSettings = DEFAULT_SETTINGS) -> None:
-    """Fit and store a model for ``FraudScoring`` on all of the given actionable payments, a stored table.
+    """Fit and store a model for ``FraudScoring`` on all of the given ``actionable_payments``.
 
     It learns from the features as known on arrival, which are the ones that it will be given.
     """
