@@ -14,7 +14,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.functions.labels import is_flagged
+from cardsift.functions.labels import FRAUD, is_flagged
 from cardsift.modelling.boosting import BoostedTrees, boost
 from cardsift.modelling.settings import DEFAULT_SETTINGS, ModelSettings
 from cardsift.schema import MODEL_FEATURES
@@ -50,11 +50,14 @@ class MLlibClassifier:
         return self.model.featureImportances.toArray().tolist()
 
 
-class Uninformed:
-    """Stands in for a model that had no row to learn from. It flags nothing."""
+@dataclass(frozen=True)
+class SingleLabel:
+    """Stands in for a model that never saw both labels. It gives every row the label that it did see."""
+
+    saw_fraud: bool
 
     def with_score(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn("score", F.lit(0.5))
+        return rows.withColumn("score", F.lit(float(self.saw_fraud)))
 
     def importances(self) -> list[float]:
         return [0.0] * len(MODEL_FEATURES)
@@ -62,9 +65,9 @@ class Uninformed:
 
 def fit_logistic(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> Classifier:
     """Minimise the summed log loss plus half the squared weights; the intercept goes unpenalised."""
-    row_count = rows.count()
-    if not row_count:
-        return Uninformed()
+    row_count, frauds = label_counts(rows)
+    if frauds in (0, row_count):
+        return SingleLabel(saw_fraud=frauds > 0)
     # MLlib averages the loss over the rows, so the penalty is divided by their number too.
     estimator = LogisticRegression(
         featuresCol="vector",
@@ -78,9 +81,9 @@ def fit_logistic(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
 
 def fit_forest(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> Classifier:
     """A random forest on bootstrap samples, split by Gini impurity."""
-    row_count = rows.count()
-    if not row_count:
-        return Uninformed()
+    row_count, frauds = label_counts(rows)
+    if frauds in (0, row_count):
+        return SingleLabel(saw_fraud=frauds > 0)
     estimator = RandomForestClassifier(
         featuresCol="vector",
         numTrees=settings.forest_trees,
@@ -121,6 +124,11 @@ def with_prediction(classifier: Classifier, rows: DataFrame) -> DataFrame:
     return classifier.with_score(rows).withColumn("prediction", is_flagged().cast("int")).drop("features")
 
 
+def label_counts(rows: DataFrame) -> tuple[int, int]:
+    """The number of rows, and of frauds among them."""
+    return tuple(rows.agg(F.count("*"), F.count_if(F.col("label") == FRAUD)).first())
+
+
 def _spread(rows: DataFrame, row_count: int) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(row_count / _FEWEST_TASK_ROWS), cores), math.ceil(row_count / _MOST_TASK_ROWS), 1)
@@ -128,6 +136,7 @@ def _spread(rows: DataFrame, row_count: int) -> DataFrame:
 
 
 def _as_vectors(rows: DataFrame) -> DataFrame:
-    """Declaring two classes saves MLlib a scan, and keeps the model binary if only one label occurs."""
-    label = F.col("label").cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}})
+    """Declaring the two classes saves MLlib a scan."""
+    two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+    label = F.col("label").cast("double").alias("label", metadata=two_classes)
     return rows.select(label, array_to_vector("features").alias("vector"))

@@ -65,11 +65,13 @@ def running_totals(
 
     Args:
         rows: The rows, best read from a stored table.
-        by: The columns that form the groups.
+        by: The columns that form the groups; with none, the whole table is one group.
         order: The order within a group. Rows that tie are summed in any order.
         totals: The name of each new column, with the column that it sums.
         largest_group: A bound on the rows of any group. If the caller knows one, they are not counted.
     """
+    if largest_group is None and not by:
+        largest_group = rows.count()
     if largest_group is not None:
         fits_one_task = largest_group <= BUSY_GROUP_ROWS.of(rows.sparkSession)
         return (_whole_totals if fits_one_task else sliced_totals)(rows, by, order, totals)

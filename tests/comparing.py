@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+
 import duckdb
 import numpy as np
 import pyarrow as pa
@@ -45,3 +48,9 @@ def _kind(data_type: pa.DataType) -> str:
     if pa.types.is_timestamp(data_type):
         return "instant" if data_type.tz else "local time"
     return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        rows.explain("formatted")
+    return plan.getvalue()
