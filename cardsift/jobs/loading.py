@@ -53,9 +53,11 @@ def load_with_quarantine(folder: str, namespace: Namespace, loaded_at: datetime
 
 
 def _file_summaries(judged: DataFrame) -> DataFrame:
-    fault = F.when(F.col("line").isNotNull(), F.struct("line_no", "reason", "bad_column", "line"))
-    files = judged.groupBy("file", "file_name").agg(F.count("*").alias("lines"), F.min(fault).alias("fault"))
-    return materialize(files)
+    """One row per file: its number of ``lines`` and its first ``fault``, if it has one."""
+    sizes = judged.groupBy("file", "file_name").agg(F.count("*").alias("lines"))
+    fault = F.struct("line_no", "reason", "bad_column", "line")
+    faults = invalid_lines(judged).groupBy("file").agg(F.min(fault).alias("fault"))
+    return materialize(sizes.join(faults, "file", "left"))
 
 
 def _raw_rows(judged: DataFrame, files: DataFrame, loaded_at: datetime | None) -> DataFrame:

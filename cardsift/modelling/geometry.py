@@ -33,11 +33,10 @@ def closest_pairs(seekers: Points, candidates: Points, k: int) -> Iterator[pa.Re
     A matrix product shortlists them, with room for its rounding error. The shortlist is then measured
     directly, so a pair's distance does not depend on which other points share its task.
     """
-    place = min(k, len(candidates.ids) - 1)
+    lifted = np.vstack([-2 * candidates.vectors.T, _squared_lengths(candidates.vectors)])
     for part in _slices(len(seekers.ids), len(candidates.ids)):
         ids, vectors = seekers.ids[part], seekers.vectors[part]
-        ceiling = np.partition(_squared(vectors, candidates.vectors, +_SLACK), place, axis=1)[:, [place]]
-        seeker, candidate = np.nonzero(~(_squared(vectors, candidates.vectors, -_SLACK) > ceiling))
+        seeker, candidate = _shortlist(vectors, lifted, k + 1)
         others = ids[seeker] != candidates.ids[candidate]
         seeker, candidate = seeker[others], candidate[others]
 
@@ -83,11 +82,28 @@ def cells_to_visit(
     return np.concatenate(cells), np.concatenate(counts)
 
 
+def _shortlist(vectors: np.ndarray, lifted: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """Index pairs that include each vector's ``size`` nearest candidates, and all that tie with them."""
+    candidates, lengths = lifted.shape[1], _squared_lengths(vectors)
+    # The squared distances, less the vector's own squared length.
+    closeness = np.column_stack([vectors, np.ones(len(vectors))]) @ lifted
+    # Some candidate of each group is as near as the group's minimum, which bounds the search cheaply.
+    minima = np.minimum.reduceat(closeness, np.arange(0, candidates, candidates // (64 * size) + 1), axis=1)
+    place = min(size, candidates) - 1
+    ceiling = np.partition(minima, place, axis=1)[:, place]
+    ceiling += _SLACK * (lengths + np.abs(ceiling))
+    return np.divmod(np.flatnonzero(~(closeness > ceiling[:, None])), candidates)
+
+
+def _squared_lengths(vectors: np.ndarray) -> np.ndarray:
+    return np.einsum("ij,ij->i", vectors, vectors)
+
+
 def _squared(left: np.ndarray, right: np.ndarray, slack: float = 0.0) -> np.ndarray:
     """All squared distances; a positive slack makes them upper bounds, a negative one lower bounds."""
     distances = (-2 * left) @ right.T
-    distances += (1 + slack) * np.einsum("ij,ij->i", left, left)[:, None]
-    distances += (1 + slack) * np.einsum("ij,ij->i", right, right)
+    distances += (1 + slack) * _squared_lengths(left)[:, None]
+    distances += (1 + slack) * _squared_lengths(right)
     return distances
 
 

@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.clock import DAY, HOUR, SECOND, is_night, offset_to_timestamp, utc_hour
 from cardsift.functions.money import AMOUNT_PARTS, amount_parts, mean_amount
+from cardsift.operators.arrival import trailing_sums_on_arrival
 from cardsift.operators.cleaning import card_payments, fill_gaps, fill_values, keep_first
 from cardsift.operators.pseudo_cards import PSEUDO_CARDS, with_pseudo_cards
-from cardsift.operators.rolling import Lookback, trailing_sums, trailing_sums_on_arrival
+from cardsift.operators.rolling import Lookback, trailing_sums
 from cardsift.schema import (
     CARD_FEATURE_COLUMNS,
     FEATURE_TABLE_COLUMNS,

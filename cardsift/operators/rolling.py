@@ -13,8 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.numbers import literal
-from cardsift.operators.ordering import Order, join_on_equal, running_totals, sliced_totals, split_busy
-from cardsift.sources.scratch import materialize
+from cardsift.operators.ordering import join_on_equal, sliced_totals, split_busy
 
 
 @dataclass(frozen=True)
@@ -29,7 +28,11 @@ class Lookback:
             raise ValueError(f"A lookback needs 0 <= newest <= oldest, got {self}.")
 
 
-def trailing_sums(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Lookback]) -> DataFrame:
+# The columns to sum, each with the span to sum it over.
+Measures = Mapping[str, Lookback]
+
+
+def trailing_sums(rows: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
     """Replace each measure column by its sum over the group's rows within the measure's lookback.
 
     Time is ``transaction_ts``. For a row without it, every span holds exactly the group's rows without it.
@@ -41,7 +44,7 @@ def trailing_sums(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Loo
     return result.drop("_at")
 
 
-def _by_window(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Lookback]) -> DataFrame:
+def _by_window(rows: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
     """One shuffle and one sort; frames that only grow are summed in a single sweep."""
     in_time = Window.partitionBy(*by).orderBy("_at")
     timed = F.col("_at").isNotNull()
@@ -58,94 +61,40 @@ def _by_window(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Lookba
     )
 
 
-def _by_slices(rows: DataFrame, by: Sequence[str], measures: Mapping[str, Lookback]) -> DataFrame:
+def _by_slices(rows: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
     """The same sums for groups of any size.
 
-    Rows at one instant are merged first. Each instant then puts an empty marker on the group's time line
-    at every edge of its spans, and the markers pick up the sliced running totals. Adaptive execution
-    splits the final join where very many rows share one instant.
+    Rows at one instant are merged first, and the markers of each instant pick up the sliced running
+    totals. Adaptive execution splits the final join where very many rows share one instant.
     """
+    markers = with_edge_markers(merged_instants(rows, by, measures), measures)
+    totals = sliced_totals(markers, by, ["_edge", "_lag"], {measure: measure for measure in measures})
+    sums = totals.groupBy(*by, "_at").agg(*sums_between_edges(measures))
+    return join_on_equal(rows.drop(*measures), sums, [*by, "_at"], "inner")
+
+
+def merged_instants(rows: DataFrame, by: Sequence[str], measures: Measures) -> DataFrame:
+    """One row per group and time ``_at``, with the measures summed."""
+    return rows.groupBy(*by, "_at").agg(*(F.sum(measure).alias(measure) for measure in measures))
+
+
+def with_edge_markers(rows: DataFrame, measures: Measures) -> DataFrame:
+    """Put each row on a time line, ``_edge``, and an empty copy of it at every edge of its spans."""
     lags = sorted({0, *(lag for span in measures.values() for lag in (span.newest, span.oldest + 1))})
     lag = F.col("_lag")
-    time_line = (
-        rows.groupBy(*by, "_at")
-        .agg(*(F.sum(measure).alias(measure) for measure in measures))
-        .withColumn("_lag", F.explode(literal(lags)))
-        .withColumns({measure: F.when(lag == 0, F.col(measure)) for measure in measures})
+    return (
+        rows.withColumn("_lag", F.explode(literal(lags)))
+        .withColumns({measure: F.when(lag == 0, F.col(measure)).otherwise(0) for measure in measures})
         .withColumn("_edge", F.col("_at") - lag)
     )
-    totals = sliced_totals(time_line, by, ["_edge", "_lag"], {measure: measure for measure in measures})
-
-    def difference(measure: str, span: Lookback) -> Column:
-        before_span = (lag == span.oldest + 1) & F.col("_at").isNotNull()
-        signed = F.when(lag == span.newest, F.col(measure)).when(before_span, -F.col(measure))
-        return F.coalesce(F.sum(signed), F.lit(0)).alias(measure)
 
-    sums = totals.groupBy(*by, "_at").agg(*(difference(measure, span) for measure, span in measures.items()))
-    return join_on_equal(rows.drop(*measures), sums, [*by, "_at"], "inner")
 
+def sums_between_edges(measures: Measures) -> list[Column]:
+    """Aggregates over one row's markers, once they hold running totals: the sum within each span."""
+    lag = F.col("_lag")
 
-def trailing_sums_on_arrival(
-    rows: DataFrame,
-    key: str,
-    measures: Mapping[str, Lookback],
-    arrival: Order,
-    history: DataFrame | None = None,
-) -> DataFrame:
-    """Like ``trailing_sums``, but a row sees only itself and the rows that arrived before it.
-
-    That is a condition on two orders, time and arrival, which no window states. So a key's arrivals are
-    halved again and again, and in each pair of halves the later half reads plain trailing sums over the
-    earlier one. Any two rows face each other in exactly one such pair, and a key with m rows costs
-    m log m entries rather than m * m.
-
-    Args:
-        rows: Rows with a unique ``id``, and with ``key`` and ``transaction_ts`` filled.
-        key: The column that forms the groups.
-        measures: The columns to replace by their sums, each with its span.
-        arrival: The order in which the rows arrived, without ties.
-        history: Rows that arrived before all of ``rows``. They are summed but not returned.
-    """
-    turns = running_totals(
-        rows.withColumn("_turn", F.lit(1)), [key], arrival, {"_turn": "_turn"}
-    ).select("id", key, "transaction_ts", *measures, (F.col("_turn") - 1).alias("_turn"))
-    at = F.unix_micros("transaction_ts")
-    reach = materialize(
-        rows.groupBy(key).agg(
-            (F.count("*") - 1).alias("_last_turn"),
-            (F.min(at) - max(span.oldest for span in measures.values())).alias("_from"),
-            F.max(at).alias("_until"),
-        )
-    )
+    def difference(measure: str, span: Lookback) -> Column:
+        before_span = (lag == span.oldest + 1) & F.col("_edge").isNotNull()
+        return F.sum(F.when(lag == span.newest, F.col(measure)).when(before_span, -F.col(measure)))
 
-    # Level 0 pairs the history with all new rows; level n pairs the halves that differ in the n-th bit.
-    reads = F.expr("_level = 0 OR shiftright(_turn, _level - 1) % 2 = 1")
-    entries = (
-        turns.join(reach, key)
-        .withColumn("_level", F.explode(F.expr("sequence(0, if(_last_turn = 0, 0, length(bin(_last_turn))))")))
-        .select(
-            key,
-            "transaction_ts",
-            "_level",
-            F.expr("if(_level = 0, 0, shiftright(_turn, _level))").alias("_pair"),
-            F.when(reads, F.col("id")).alias("id"),
-            *(F.when(~reads, F.col(measure)).alias(measure) for measure in measures),
-        )
-    )
-    if history is not None:
-        in_reach = history.join(reach, key).where(at.between(F.col("_from"), F.col("_until")))
-        past = in_reach.select(key, "transaction_ts", *measures)
-        past = past.withColumns({"_level": F.lit(0), "_pair": F.lit(0)})
-        entries = entries.unionByName(past, allowMissingColumns=True)
-
-    seen = (
-        trailing_sums(materialize(entries), [key, "_level", "_pair"], measures)
-        .where(F.col("id").isNotNull())
-        .groupBy("id")
-        .agg(F.struct(*(F.sum(measure).alias(measure) for measure in measures)).alias("_seen"))
-    )
-    with_own_row = {
-        measure: F.col("_seen")[measure] + (F.col(measure) if span.newest == 0 else 0)
-        for measure, span in measures.items()
-    }
-    return rows.join(seen, "id").withColumns(with_own_row).drop("_seen")
+    return [difference(measure, span).alias(measure) for measure, span in measures.items()]

@@ -13,7 +13,7 @@ from cardsift.sources.tables import card_feed, label_updates, line_archive, scor
 from cardsift.streaming.alerts import NightAlerts
 from cardsift.streaming.card_features import CardFeatures, FraudScoring, actionable_payments, train_arrival_model
 from cardsift.streaming.csv_ingest import CsvIngest
-from cardsift.streaming.feed import PaymentLedger
+from cardsift.streaming.feed import FeedJob, PaymentLedger
 from cardsift.streaming.job import StreamJob
 from cardsift.streaming.live_reports import CardRiskProfiles, HourlyReport
 from cardsift.streaming.monitoring import ScorerMonitor
@@ -27,32 +27,27 @@ def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the at-least-once feed into a table that holds every payment exactly once."""
-    feed = parquet_deliveries(card_feed(spark, data_dir))
-    return _replay(PaymentLedger(spark, feed.inbox, scratch_path(spark, "stream")), feed)
+    return _replay_feed(card_feed(spark, data_dir), PaymentLedger)
 
 
 def stream_hourly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the hourly fraud report live, with repeats removed and late payments counted."""
-    feed = parquet_deliveries(card_feed(spark, data_dir))
-    return _replay(HourlyReport(spark, feed.inbox, scratch_path(spark, "stream")), feed)
+    return _replay_feed(card_feed(spark, data_dir), HourlyReport)
 
 
 def stream_card_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep a live risk profile of every card."""
-    feed = parquet_deliveries(card_feed(spark, data_dir))
-    return _replay(CardRiskProfiles(spark, feed.inbox, scratch_path(spark, "stream")), feed)
+    return _replay_feed(card_feed(spark, data_dir), CardRiskProfiles)
 
 
 def stream_night_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raise an alert for each night-time payment, with the card's count and spend so far that night."""
-    feed = parquet_deliveries(card_feed(spark, data_dir))
-    return _replay(NightAlerts(spark, feed.inbox, scratch_path(spark, "stream")), feed)
+    return _replay_feed(card_feed(spark, data_dir), NightAlerts)
 
 
 def stream_card_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each arriving payment its card features as they were known at that moment."""
-    feed = parquet_deliveries(card_feed(spark, data_dir))
-    features = _replay(CardFeatures(spark, feed.inbox, scratch_path(spark, "stream")), feed)
+    features = _replay_feed(card_feed(spark, data_dir), CardFeatures)
     return features.select("id", "card_id", "transaction_ts", VELOCITY, TYPICAL_SPEND)
 
 
@@ -60,13 +55,11 @@ def stream_fraud_scoring(
     spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
     """Score payments as they arrive, with a model that was fitted on the first three quarters of them."""
-    table, model_folder = card_feed(spark, data_dir), scratch_path(spark, "model")
-    payments = actionable_payments(table)
+    feed, model_folder = card_feed(spark, data_dir), scratch_path(spark, "model")
+    payments = actionable_payments(feed)
     is_test = latest_test_rule(payments, "raw_loaded_at", settings.test_share)
     train_arrival_model(payments.where(~is_test), model_folder, settings)
-
-    feed = parquet_deliveries(table)
-    scores = _replay(FraudScoring(spark, feed.inbox, scratch_path(spark, "stream"), model_folder), feed)
+    scores = _replay_feed(feed, FraudScoring, model_folder)
     return scores.select("id", VELOCITY, TYPICAL_SPEND, is_test.alias("is_test"), "label", "score", "prediction")
 
 
@@ -78,6 +71,12 @@ def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay(monitor, scores, verdicts)
 
 
+def _replay_feed(feed: DataFrame, job: type[FeedJob], *arguments: str) -> DataFrame:
+    spark = feed.sparkSession
+    files = parquet_deliveries(feed, "raw_loaded_at", job.columns)
+    return _replay(job(spark, files.inbox, scratch_path(spark, "stream"), *arguments), files)
+
+
 def _replay(job: StreamJob, *inputs: Deliveries) -> DataFrame:
     for number in range(max(deliveries.count for deliveries in inputs)):
         for deliveries in inputs:

@@ -61,7 +61,7 @@ class UpsertTable:
     def replace_partitions(self, rows: DataFrame, bookmark: Mapping | None = None) -> None:
         """Make ``rows`` the whole content of their partitions, and update the bookmark in the same step."""
         note = {"change": uuid.uuid4().hex, "bookmark": {**self.bookmark(), **(bookmark or {})}}
-        by_partition = rows.select(*self.schema.names).to(self.schema).hint("rebalance", self.partition)
+        by_partition = rows.to(self.schema).hint("rebalance", self.partition)
         write_folder(by_partition.sortWithinPartitions(self.partition), str(self._staged), replace=True)
         self._staged_note.create_text(json.dumps(note))
         self._finish_staged_change()
@@ -114,9 +114,11 @@ class BatchLog:
         self._stored_schema = StructType([*self.schema, StructField("batch", LongType())])
 
     def append(self, batch_id: int, rows: DataFrame) -> None:
-        layout = [] if self.partition is None else [self.partition]
-        rows = rows.select(*self.schema.names).to(self.schema).hint("rebalance", *layout)
-        write_partitions(rows.withColumn("batch", F.lit(batch_id)), self.path, [*layout, "batch"])
+        rows = rows.to(self.schema).withColumn("batch", F.lit(batch_id))
+        if self.partition is None:
+            write_partitions(rows, self.path, ["batch"])
+        else:
+            write_partitions(rows.hint("rebalance", self.partition), self.path, [self.partition, "batch"])
 
     def read(self) -> DataFrame:
         return read_folder(self.spark, self.path, self._stored_schema).drop("batch")

@@ -5,7 +5,7 @@ No row is made up, changed or left out; only the packaging differs.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -53,10 +53,12 @@ def instalment_by_time(rows: DataFrame, clock: str, count: int = INSTALMENTS) ->
     return sum(((F.col(clock) > moment).cast("int") for moment in _moments(rows, clock, count)), F.lit(0))
 
 
-def parquet_deliveries(rows: DataFrame, clock: str = "raw_loaded_at", count: int = INSTALMENTS) -> Deliveries:
-    """The table as Parquet files that arrive in the order of ``clock``."""
+def parquet_deliveries(
+    rows: DataFrame, clock: str, columns: Sequence[str] = ("*",), count: int = INSTALMENTS
+) -> Deliveries:
+    """Columns of the table as Parquet files that arrive in the order of ``clock``."""
     deliveries, waiting = _new_deliveries(rows, count)
-    numbered = rows.withColumn("instalment", instalment_by_time(rows, clock, count))
+    numbered = rows.select(*columns, instalment_by_time(rows, clock, count).alias("instalment"))
     with prunable_timestamps(rows.sparkSession):
         numbered.write.parquet(waiting, partitionBy="instalment")
     return deliveries

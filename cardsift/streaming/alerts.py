@@ -13,8 +13,7 @@ from cardsift.operators.ordering import running_totals
 from cardsift.sources.growing_tables import BatchLog
 from cardsift.sources.parquet import partition_values
 from cardsift.sources.scratch import materialize
-from cardsift.streaming.feed import feed_stream, once_each
-from cardsift.streaming.job import StreamJob
+from cardsift.streaming.feed import FeedJob
 
 _ALERT_SCHEMA = (
     "id long, card_id string, transaction_ts timestamp, amount double, night_count long, night_spend double, "
@@ -23,30 +22,30 @@ _ALERT_SCHEMA = (
 _CARD_NIGHT = ["card_id", "date"]
 
 
-class NightAlerts(StreamJob):
+class NightAlerts(FeedJob):
     """One alert per night-time payment, with the card's count and spend so far that night, as they arrived.
 
     The totals carry over between batches through the stored alerts, not through state keyed by card. That
     way even the payments of one very busy card are shared among tasks.
     """
 
+    columns = ("id", "card_id", "transaction_ts", "amount", "raw_loaded_at")
+
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.inbox = inbox
+        super().__init__(spark, inbox, folder)
         self.alerts = BatchLog(spark, f"{folder}/alerts", _ALERT_SCHEMA, "date")
 
     def stream(self) -> DataFrame:
-        at_night = feed_stream(self.spark, self.inbox).where(F.col("card_id").isNotNull() & is_night(utc_hour()))
-        payments = finite_only(at_night.select("id", "card_id", "transaction_ts", "amount", "raw_loaded_at"))
-        return once_each(payments).withColumn("date", utc_date())
+        at_night = self.first_copies(F.col("card_id").isNotNull() & is_night(utc_hour()))
+        return finite_only(at_night).withColumn("date", utc_date())
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         so_far = (
             self.alerts.read_before(batch_id, partition_values(batch, "date"))
-            .join(batch, _CARD_NIGHT, "left_semi")
             .withColumns(amount_parts())
             .groupBy(*_CARD_NIGHT)
             .agg(F.count("*").alias("night_count"), *summed_parts())
+            .join(batch.select(*_CARD_NIGHT).distinct(), _CARD_NIGHT, "left_semi")
         )
         # The totals so far have no arrival time, and so come first.
         payments = batch.withColumns({"night_count": F.lit(1), **amount_parts()})

@@ -21,8 +21,7 @@ from cardsift.sources.files import SharedPath
 from cardsift.sources.growing_tables import BatchLog
 from cardsift.sources.parquet import dates_around
 from cardsift.sources.scratch import materialize, temporary_scratch
-from cardsift.streaming.feed import feed_stream, once_each
-from cardsift.streaming.job import StreamJob
+from cardsift.streaming.feed import FeedJob
 
 # A payment that reaches the feed more than this long after it was made is too stale to act on.
 LONGEST_DELAY = 7 * DAY
@@ -43,24 +42,23 @@ def actionable_payments(feed: DataFrame) -> DataFrame:
     return materialize(unique_payments(feed.where(is_actionable())))
 
 
-class CardFeatures(StreamJob):
+class CardFeatures(FeedJob):
     """Appends each payment's velocity and typical spend, from the payments that arrived before it.
 
     The stored rows double as the cards' history, of which a batch reads only the dates that it can reach.
     State keyed by card would instead put a busy card's whole week into one task.
     """
 
-    input_columns = ("id", "card_id", "transaction_ts", "amount", "raw_loaded_at")
+    columns = ("id", "card_id", "transaction_ts", "amount", "raw_loaded_at")
     stored_columns = _FEATURE_COLUMNS
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.inbox = inbox
+        super().__init__(spark, inbox, folder)
         self.payments = BatchLog(spark, f"{folder}/payments", self.stored_columns, "date")
-        self.set_aside = BatchLog(spark, f"{folder}/set_aside", schema_of(self.input_columns))
+        self.set_aside = BatchLog(spark, f"{folder}/set_aside", schema_of(self.columns))
 
     def stream(self) -> DataFrame:
-        return once_each(feed_stream(self.spark, self.inbox).select(*self.input_columns))
+        return self.first_copies()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.set_aside.append(batch_id, batch.where(~is_actionable()))
@@ -83,7 +81,7 @@ class FraudScoring(CardFeatures):
     The model is loaded once. A restart with another model is refused, as it would mix two kinds of score.
     """
 
-    input_columns = FEED_COLUMNS
+    columns = FEED_COLUMNS
     stored_columns = f"{_FEATURE_COLUMNS}, label int, score double, prediction int"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, model_folder: str) -> None:

@@ -6,26 +6,32 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
-from cardsift.schema import FEED_SCHEMA
+from cardsift.schema import FEED_COLUMNS, FEED_SCHEMA, schema_of
 from cardsift.sources.growing_tables import BatchLog
 from cardsift.streaming.job import StreamJob, parquet_stream
 
 
-def feed_stream(spark: SparkSession, inbox: str) -> DataFrame:
-    """The feed's files under a watched folder, repeats included."""
-    return parquet_stream(spark, inbox, FEED_SCHEMA)
+class FeedJob(StreamJob):
+    """A job on the feed's Parquet files, which appear under ``inbox``. It reads just its ``columns``."""
 
+    columns: tuple[str, ...] = FEED_COLUMNS
 
-def once_each(payments: DataFrame) -> DataFrame:
-    """Let only the first copy of each payment through.
+    def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
+        super().__init__(spark, folder)
+        self.inbox = inbox
+
+    def first_copies(self, wanted: Column | None = None) -> DataFrame:
+        """The stream of the wanted payments, each once.
 
-    A copy may come any time later and no payment may be dropped as late, so there is no watermark: the
-    state holds every id seen, on disk. Spark does not merge copies before it shuffles a stream, so they are
-    thinned out within each task first; otherwise a storm of retries would all land on one task.
-    """
-    return payments.mapInArrow(_without_near_copies, payments.schema).dropDuplicates(["id"])
+        A copy may come any time later and no payment may be dropped as late, so there is no watermark: the
+        state holds every id seen, on disk. Spark does not merge copies before it shuffles a stream, so they
+        are thinned out within each task first; otherwise a storm of retries would all land on one task.
+        """
+        feed = parquet_stream(self.spark, self.inbox, schema_of(self.columns))
+        feed = feed if wanted is None else feed.where(wanted)
+        return feed.mapInArrow(_without_near_copies, feed.schema).dropDuplicates(["id"])
 
 
 def _without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -34,16 +40,19 @@ def _without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
         yield batch.take(firsts)
 
 
-class PaymentLedger(StreamJob):
+class PaymentLedger(FeedJob):
     """A table that holds each payment of the at-least-once feed exactly once, unchanged."""
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.inbox = inbox
+        super().__init__(spark, inbox, folder)
         self.payments = BatchLog(spark, f"{folder}/payments", FEED_SCHEMA)
 
     def stream(self) -> DataFrame:
-        return once_each(feed_stream(self.spark, self.inbox))
+        return self.first_copies()
+
+    def evaluate(self, batch: DataFrame) -> DataFrame:
+        """The batch is used only once, so it goes straight to its table."""
+        return batch
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.payments.append(batch_id, batch)

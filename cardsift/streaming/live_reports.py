@@ -16,8 +16,7 @@ from cardsift.operators.risk import HIGH_RISK_RATE
 from cardsift.operators.summaries import card_activity, hourly_summary
 from cardsift.report_schemas import REPORT_SCHEMAS
 from cardsift.sources.growing_tables import KeyedTable, UpsertTable
-from cardsift.streaming.feed import feed_stream, once_each
-from cardsift.streaming.job import StreamJob
+from cardsift.streaming.feed import FeedJob
 
 _PROFILE_SCHEMA = (
     "card_id string, total_transactions long, fraud_transactions long, fraud_rate double, avg_amount double, "
@@ -25,19 +24,18 @@ _PROFILE_SCHEMA = (
 )
 
 
-class HourlyReport(StreamJob):
+class HourlyReport(FeedJob):
     """The hourly fraud summary; a batch rewrites only the dates that it touches."""
 
+    columns = ("id", "transaction_ts", "amount", "class")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
-        super().__init__(spark, folder)
-        self.inbox = inbox
+        super().__init__(spark, inbox, folder)
         self.report = UpsertTable(spark, f"{folder}/hours", REPORT_SCHEMAS["fraud_summary_by_hour"], "date")
 
     def stream(self) -> DataFrame:
-        timed = feed_stream(self.spark, self.inbox).where(F.col("transaction_ts").isNotNull())
-        return hourly_summary(once_each(finite_only(timed.select("id", "transaction_ts", "amount", "class"))))
+        return hourly_summary(finite_only(self.first_copies(F.col("transaction_ts").isNotNull())))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.report.upsert(batch, ["date", "transaction_hour"])
@@ -46,22 +44,22 @@ class HourlyReport(StreamJob):
         return self.report.read()
 
 
-class CardRiskProfiles(StreamJob):
+class CardRiskProfiles(FeedJob):
     """A risk profile of every card; ``is_high_risk`` marks a fraud rate above ``high_risk_rate``."""
 
+    columns = ("id", "card_id", "transaction_ts", "amount", "class")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, high_risk_rate: float = HIGH_RISK_RATE) -> None:
-        super().__init__(spark, folder)
-        self.inbox = inbox
+        super().__init__(spark, inbox, folder)
         self.high_risk_rate = high_risk_rate
         self.profiles = KeyedTable(spark, f"{folder}/profiles", _PROFILE_SCHEMA, "card_id")
 
     def stream(self) -> DataFrame:
-        with_card = feed_stream(self.spark, self.inbox).where(F.col("card_id").isNotNull())
-        payments = once_each(finite_only(with_card.select("id", "card_id", "transaction_ts", "amount", "class")))
+        payments = finite_only(self.first_copies(F.col("card_id").isNotNull()))
         last_fraud = F.max(F.when(is_fraud(), F.col("transaction_ts"))).alias("last_fraud_ts")
-        return card_activity(payments, last_fraud).withColumn("is_high_risk", F.col("fraud_rate") > self.high_risk_rate)
+        profiles = card_activity(payments, last_fraud)
+        return profiles.withColumn("is_high_risk", F.col("fraud_rate") > self.high_risk_rate)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.profiles.upsert(batch)

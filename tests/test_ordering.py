@@ -19,6 +19,7 @@ from cardsift.operators.pseudo_cards import with_pseudo_cards
 from cardsift.operators.quantiles import exact_medians, exact_quantiles
 from cardsift.operators.rolling import Lookback
 from cardsift.schema import RAW_SCHEMA, TYPICAL_SPEND, VELOCITY, schema_of
+from cardsift.session import overridden
 from cardsift.sources.tables import small_table
 from tests.rows import DAY, by_key, frame, payment, raw_row
 
@@ -40,7 +41,7 @@ def random_payments(count, timeless=False):
         payment(
             number,
             draws.choice(times),
-            draws.choice(["busy", f"card {draws.randrange(25)}"]),
+            draws.choice(["busy", "busy", "lively", f"card {draws.randrange(25)}"]),
             draws.choice([None, 0.0, -5.1, 0.00123, round(draws.uniform(0, 500), 2)]),
             arrived=draws.randrange(40),
         )
@@ -114,7 +115,8 @@ def test_another_span_can_be_chosen_but_not_a_reversed_one(spark):
 def test_features_on_arrival_see_only_earlier_arrivals(spark):
     rows = sorted(random_payments(333), key=lambda row: (row["raw_loaded_at"], row["id"]))
     history, fresh = (frame(spark, part, PAYMENT_SCHEMA) for part in (rows[:100], rows[100:]))
-    features = by_key(with_card_features_on_arrival(fresh, history), "id", VELOCITY, TYPICAL_SPEND)
+    with overridden(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 16}):
+        features = by_key(with_card_features_on_arrival(fresh, history), "id", VELOCITY, TYPICAL_SPEND)
     assert features == {
         rows[turn]["id"]: features_by_brute_force(rows[turn], rows[: turn + 1]) for turn in range(100, 333)
     }
