@@ -174,7 +174,7 @@ class CardFeatureUpkeep(IncrementalJob):
 
         history = self.table.read(dates_around(fresh, -days, days)).select(*self._INPUTS)
         context = history.unionByName(fresh.select(*self._INPUTS)).join(spans, "card_id").where(needed)
-        restated = with_card_features(context).where(affected).withColumn("date", utc_date())
+        restated = with_card_features(materialize(context)).where(affected).withColumn("date", utc_date())
 
         touched = self.table.read(dates_around(fresh, 0, days)).join(spans, "card_id", "left")
         return touched.where(~F.coalesce(affected, F.lit(False))).unionByName(restated)

@@ -105,7 +105,7 @@ class _Block(NamedTuple):
 
 
 def boost(rows: DataFrame, row_count: int, width: int, settings: ModelSettings) -> BoostedTrees:
-    """Fit on ``row_count`` rows with a 0/1 ``label`` and an array ``features`` of ``width`` numbers."""
+    """Fit on ``row_count`` ``matrix.examples`` of ``width`` features each, keeping their partitions."""
     checkpoint_root(rows.sparkSession)
     borders = _bin_borders(rows, row_count, width, settings.seed)
     blocks = _blocks(rows, borders).persist(StorageLevel.MEMORY_AND_DISK)
@@ -139,7 +139,7 @@ def boost(rows: DataFrame, row_count: int, width: int, settings: ModelSettings)
 
 def _bin_borders(rows: DataFrame, row_count: int, width: int, seed: int) -> np.ndarray:
     """Per feature, the ascending values that end all bins but the last."""
-    sample = rows.where(random_fraction("features", "bins", seed) * row_count < _BORDER_SAMPLE)
+    sample = rows.where(random_fraction("draw", "bins", seed) * row_count < _BORDER_SAMPLE)
     shares = literal([border / BINS for border in range(1, BINS)])
     quantiles = sample.select(F.posexplode("features")).groupBy("pos").agg(F.percentile("col", shares))
     borders = np.zeros((width, BINS - 1))

@@ -1,4 +1,4 @@
-"""The three classifiers. Each is fitted on rows with a 0/1 ``label`` and an array of scaled ``features``."""
+"""The three classifiers. Each is fitted on ``matrix.examples`` with scaled features."""
 
 from __future__ import annotations
 
@@ -92,9 +92,9 @@ def fit_forest(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> C
         seed=settings.seed,
         cacheNodeIds=True,
     )
-    # Bootstrap draws go by a row's place, so the rows get an order that depends on their values alone.
+    # Bootstrap draws go by a row's place, so the rows get a fixed order.
     # Rows of one label take similar paths through the trees, and fit faster when they follow each other.
-    ordered = _spread(rows, row_count).sortWithinPartitions("label", F.xxhash64("features"))
+    ordered = _spread(rows, row_count).sortWithinPartitions("label", "draw")
     return MLlibClassifier(estimator.fit(_as_vectors(ordered)))
 
 
@@ -132,7 +132,7 @@ def label_counts(rows: DataFrame) -> tuple[int, int]:
 def _spread(rows: DataFrame, row_count: int) -> DataFrame:
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(math.ceil(row_count / _FEWEST_TASK_ROWS), cores), math.ceil(row_count / _MOST_TASK_ROWS), 1)
-    return rows.repartition(tasks, F.xxhash64("features"))
+    return rows.repartition(tasks, "draw")
 
 
 def _as_vectors(rows: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from cardsift.functions.draws import random_long
 from cardsift.functions.labels import fraud_label
 from cardsift.functions.numbers import all_known
 from cardsift.operators.features import card_feature_rows
@@ -25,3 +26,11 @@ def complete_inputs(features: DataFrame, *kept: str) -> DataFrame:
 def feed_inputs(feed: DataFrame, *kept: str) -> DataFrame:
     """The ``complete_inputs`` of the feed's feature table, stored for the several scans that follow."""
     return materialize(complete_inputs(card_feature_rows(feed), *kept))
+
+
+def examples(rows: DataFrame, identity: str = "id") -> DataFrame:
+    """What a classifier is fitted on: ``label``, the array ``features``, and a ``draw`` by the row's identity.
+
+    Fitting spreads and orders rows by their draws. So it is repeatable, and equal rows do not crowd a task.
+    """
+    return rows.select("label", "features", random_long(identity, "example").alias("draw"))

@@ -26,12 +26,13 @@ class Scaler:
     @classmethod
     def fit(cls, training: DataFrame, columns: Sequence[str]) -> Scaler:
         """Learn the statistics in one scan, skipping nulls. A constant column is divided by 1."""
-        # The mean of equal values may be off in its last bit; the value itself scales to exactly 0.
-        mean = F.when(F.min("value") == F.max("value"), F.min("value")).otherwise(F.avg("value"))
-        figures = stack_columns(training, columns).groupBy("slot").agg(mean, F.stddev_pop("value"))
+        by_column = stack_columns(training, columns).groupBy("slot")
+        figures = by_column.agg(F.min("value"), F.max("value"), F.avg("value"), F.stddev_pop("value"))
         means, deviations = [None] * len(columns), [1.0] * len(columns)
-        for slot, column_mean, deviation in figures.collect():
-            means[slot], deviations[slot] = column_mean, deviation or 1.0
+        for slot, lowest, highest, mean, deviation in figures.collect():
+            # Rounding can give equal values a tiny deviation, so a constant is told by its range.
+            varies = lowest != highest and deviation > 0
+            means[slot], deviations[slot] = (mean, deviation) if varies else (lowest, 1.0)
         return cls(list(columns), means, deviations)
 
     def transform(self, rows: DataFrame) -> DataFrame:

@@ -7,6 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.modelling.matrix import examples
 from cardsift.modelling.oversampling import synthetic_rows
 from cardsift.modelling.scaling import Scaler
 from cardsift.modelling.settings import DEFAULT_SETTINGS, ModelSettings
@@ -46,9 +47,9 @@ class TrainingSet:
         return cls(originals, synthetic, scaler, is_test)
 
     def training_rows(self, oversampled: bool = True) -> DataFrame:
-        """``label`` and ``features`` of the rows to fit on."""
-        rows = self.originals.where(F.col("split") == "train").select("label", "features")
-        return rows.unionByName(self.synthetic.select("label", "features")) if oversampled else rows
+        """The ``examples`` to fit on."""
+        rows = examples(self.originals.where(F.col("split") == "train"))
+        return rows.unionByName(examples(self.synthetic, identity="step")) if oversampled else rows
 
     def test_rows(self) -> DataFrame:
         return self.originals.where(F.col("split") == "test")

@@ -14,7 +14,7 @@ _SKETCH_BITS = 14
 def active_cards(payments: DataFrame) -> DataFrame:
     """Per date: its payments, and the cards used that day, in the week up to it, and ever up to it.
 
-    Card ids are never shuffled. The window sees one sketch per calendar day.
+    Nothing is grouped by card, and the window sees one sketch per calendar day.
     """
     days = payments.groupBy(utc_date().alias("date")).agg(
         F.count("*").alias("total_transactions"),
@@ -24,12 +24,17 @@ def active_cards(payments: DataFrame) -> DataFrame:
 
     def cards_since(first_day: int) -> Column:
         span = Window.orderBy(F.unix_date("date")).rangeBetween(first_day, Window.currentRow)
-        return F.hll_sketch_estimate(F.hll_union_agg("cards").over(span))
+        return _estimate(F.hll_union_agg("cards").over(span))
 
     return days.select(
         "date",
         "total_transactions",
-        F.hll_sketch_estimate("cards").alias("cards_day"),
+        _estimate(F.col("cards")).alias("cards_day"),
         cards_since(-6).alias("cards_7d"),
         cards_since(Window.unboundedPreceding).alias("cards_to_date"),
     )
+
+
+def _estimate(sketch: Column) -> Column:
+    """An unmerged sketch's estimate depends on the order in which it saw the cards; a merged one's does not."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

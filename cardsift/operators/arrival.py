@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from cardsift.operators.joins import look_up
 from cardsift.operators.ordering import split_busy, with_position
 from cardsift.operators.rolling import Lookback, Measures, merged_instants, sums_between_edges, with_edge_markers
 from cardsift.session import BUSY_GROUP_ROWS
@@ -36,7 +37,7 @@ def trailing_sums_on_arrival(
     """
     if history is not None:
         # Without an arrival time they sort first, and without an id they are told from the rows.
-        past = history.select(key, "transaction_ts", *measures).join(rows.select(key).distinct(), key, "left_semi")
+        past = look_up(history.select(key, "transaction_ts", *measures), rows.select(key).distinct(), key, "left_semi")
         rows = rows.unionByName(past, allowMissingColumns=True)
     ordinary, busy = split_busy(rows.withColumn("_at", F.unix_micros("transaction_ts")), [key])
     result = _within_tasks(ordinary, [key], measures, arrival)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import utc_date
 from cardsift.functions.labels import FLAG_THRESHOLD, fraud_label, is_flagged
 from cardsift.functions.numbers import finite, literal, ratio_or_zero
+from cardsift.operators.joins import look_up
 from cardsift.operators.ordering import running_totals
 from cardsift.sources.scratch import materialize
 
@@ -118,27 +119,20 @@ def quality_by_threshold(scored: DataFrame) -> DataFrame:
     ``is_best`` marks the scorer's highest F1, and the highest threshold among equals.
     """
     levels = materialize(_score_levels(_with_class_counts(scored), ["name"]))
-    # The per-scorer tables are stored so that Spark sees their size and need not shuffle by scorer.
-    classes = materialize(levels.groupBy("name").agg(*_class_totals()))
+    sweep = _sweep(levels, ["name"]).drop("positives", "negatives")
     tp, fp = F.col("positives_from"), F.col("negatives_from")
-    curve = (
-        _sweep(levels, ["name"])
-        .drop("positives", "negatives")
-        .join(classes, "name")
-        .select(
-            "name",
-            F.col("score").alias("threshold"),
-            tp.alias("tp"),
-            fp.alias("fp"),
-            ratio_or_zero(tp, tp + fp).alias("precision"),
-            ratio_or_zero(tp, "positives").alias("recall"),
-            ratio_or_zero(fp, "negatives").alias("false_positive_rate"),
-            ratio_or_zero(2 * tp, tp + fp + F.col("positives")).alias("f1"),
-        )
+    curve = look_up(sweep, levels.groupBy("name").agg(*_class_totals()), "name").select(
+        "name",
+        F.col("score").alias("threshold"),
+        tp.alias("tp"),
+        fp.alias("fp"),
+        ratio_or_zero(tp, tp + fp).alias("precision"),
+        ratio_or_zero(tp, "positives").alias("recall"),
+        ratio_or_zero(fp, "negatives").alias("false_positive_rate"),
+        ratio_or_zero(2 * tp, tp + fp + F.col("positives")).alias("f1"),
     )
     best = curve.groupBy("name").agg(F.max(F.struct("f1", "threshold"))["threshold"].alias("best"))
-    marked = curve.join(materialize(best), "name").withColumn("is_best", F.col("threshold") == F.col("best"))
-    return marked.drop("best")
+    return look_up(curve, best, "name").withColumn("is_best", F.col("threshold") == F.col("best")).drop("best")
 
 
 def _with_class_counts(scored: DataFrame) -> DataFrame:

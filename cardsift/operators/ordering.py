@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.numbers import literal
+from cardsift.operators.joins import join_on_equal
 from cardsift.session import BUSY_GROUP_ROWS
 from cardsift.sources.scratch import materialize
 
@@ -33,13 +34,6 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
     return tagged.withColumn("position", position).drop("_tag")
 
 
-def join_on_equal(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null keys match each other."""
-    renamed = {key: f"_right_{key}" for key in keys}
-    condition = [F.col(key).eqNullSafe(F.col(other)) for key, other in renamed.items()]
-    return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
-
-
 def split_busy(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
     """Part the rows of ordinary groups from those of groups too large for one task, if there are any.
 

@@ -13,7 +13,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.functions.numbers import literal
-from cardsift.operators.ordering import join_on_equal, sliced_totals, split_busy
+from cardsift.operators.joins import join_on_equal
+from cardsift.operators.ordering import sliced_totals, split_busy
 
 
 @dataclass(frozen=True)

@@ -46,12 +46,8 @@ PSEUDO_CARDS = f"WITH {RAW} SELECT id, card_bucket, {_CARD} FROM (SELECT id, {_B
 FEATURE_TABLE = f"WITH {RAW}, {CLEANING} SELECT * FROM clean"
 
 _VARIABLES = ("amount", *MODEL_FEATURES)
-CORRELATIONS = f"""
-WITH {RAW}, {CLEANING},
-cells AS (
-    SELECT id, unnest([{each("'{c}'", _VARIABLES)}]) AS name, unnest([{each("{c}::DOUBLE", _VARIABLES)}]) AS value
-    FROM clean
-)
-SELECT a.name AS variable_1, b.name AS variable_2,
-    nullif(corr(a.value, b.value), 'NaN'::DOUBLE) AS correlation_value
-FROM cells a JOIN cells b USING (id) GROUP BY ALL"""
+_CORRELATIONS_OF_ONE = f"""
+SELECT '{{c}}' AS variable_1, unnest([{each("'{c}'", _VARIABLES)}]) AS variable_2,
+    nullif(unnest([{each("corr({{c}}::DOUBLE, {c}::DOUBLE)", _VARIABLES)}]), 'NaN'::DOUBLE) AS correlation_value
+FROM clean"""
+CORRELATIONS = f"WITH {RAW}, {CLEANING} {each(_CORRELATIONS_OF_ONE, _VARIABLES, ' UNION ALL ')}"

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardsift.jobs.loading import load_whole_files, load_with_quarantine
 from cardsift.jobs.preparation import prepare_drop
+from cardsift.operators.joins import look_up
 from cardsift.operators.ordering import running_totals
 from cardsift.operators.quality import column_profile, load_audit
 from cardsift.sources.catalog import Namespace
@@ -24,7 +25,7 @@ def csv_load_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     archive = line_archive(spark, data_dir)
     quarantine = load_with_quarantine(restore_drop(archive), Namespace.temporary(spark))
     # The loader counts a file's lines, whereas the archive's own numbers may have gaps.
-    numbers = archive.join(quarantine.select("file_name").distinct(), "file_name", "left_semi")
+    numbers = look_up(archive, quarantine.select("file_name").distinct(), "file_name", "left_semi")
     numbers = numbers.select("file_name", "line_no", F.lit(1).alias("place"))
     places = running_totals(numbers, ["file_name"], ["line_no"], {"place": "place"})
     located = quarantine.withColumnRenamed("line_no", "place").join(places, ["file_name", "place"])

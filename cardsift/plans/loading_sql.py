@@ -44,17 +44,13 @@ WITH {JUDGED_LINES} SELECT file_name, line_no, reason, bad_column, line FROM jud
 
 FEATURE_TABLE_OF_DROP = f"WITH {JUDGED_LINES}, {_ACCEPTED}, {CLEANING} SELECT * FROM clean"
 
-COLUMN_PROFILE = f"""
-WITH cells AS (
-    SELECT unnest([{each("'{c}'", VALUE_COLUMNS)}]) AS column_name,
-        unnest([{each("{c}::DOUBLE", VALUE_COLUMNS)}]) AS value
-    FROM transactions_raw
-)
-SELECT column_name, count(usable) AS value_count, count(*) - count(value) AS null_count,
-    count(value) - count(usable) AS non_finite_count, count(DISTINCT usable) AS distinct_count,
+_PROFILE = """
+SELECT '{c}' AS column_name, count(usable) AS value_count, count(*) - count({c}) AS null_count,
+    count({c}) - count(usable) AS non_finite_count, count(DISTINCT usable) AS distinct_count,
     min(usable) AS min_value, max(usable) AS max_value, avg(usable) AS mean_value,
     stddev_pop(usable) AS stddev_value
-FROM (SELECT *, CASE WHEN isfinite(value) THEN value END AS usable FROM cells) GROUP BY column_name"""
+FROM (SELECT {c}, CASE WHEN isfinite({c}) THEN {c}::DOUBLE END AS usable FROM transactions_raw)"""
+COLUMN_PROFILE = each(_PROFILE, VALUE_COLUMNS, " UNION ALL ")
 
 LOAD_AUDIT = f"""
 WITH {RAW}, marked AS (

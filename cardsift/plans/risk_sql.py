@@ -1,16 +1,13 @@
 """The results of the risk queries, stated in DuckDB SQL."""
 
-from cardsift.plans.common_sql import COUNTS, NUMBERS, PAYMENTS, RATE, VELOCITY_24H, each, share
+from cardsift.plans.common_sql import COUNTS, PAYMENTS, RATE, VELOCITY_24H, each, share
+from cardsift.schema import COMPONENTS
 
 _CARDS = f"""{PAYMENTS}, cards AS (
     SELECT card_id, {COUNTS}, {RATE}, avg(amount) AS avg_amount
     FROM payments WHERE card_id IS NOT NULL GROUP BY card_id
 )"""
 
-_CELLS = f"""{PAYMENTS}, cells AS (
-    SELECT fraud, unnest([{each("'{c}'")}]) AS feature, unnest([{NUMBERS}]) AS value FROM payments
-)"""
-
 RISKIEST_CARDS = f"""
 WITH {_CARDS}
 SELECT (row_number() OVER (ORDER BY fraud_rate DESC, card_id))::INT AS rank, * EXCLUDE (avg_amount)
@@ -55,21 +52,24 @@ SELECT pow(2, floor(log2(velocity)))::BIGINT AS velocity_band, transaction_hour
     {COUNTS}, {RATE}, count(DISTINCT card_id) AS cards
 FROM counted GROUP BY 1, 2"""
 
-CLASS_CONTRAST = f"""
-WITH {_CELLS}
-SELECT feature,
-    count(value) FILTER (NOT fraud) AS legit_count, avg(value) FILTER (NOT fraud) AS legit_mean,
-    stddev_pop(value) FILTER (NOT fraud) AS legit_stddev,
-    count(value) FILTER (fraud) AS fraud_count, avg(value) FILTER (fraud) AS fraud_mean,
-    stddev_pop(value) FILTER (fraud) AS fraud_stddev,
-    nullif(corr(value, fraud::INT), 'NaN'::DOUBLE) AS label_correlation
-FROM cells GROUP BY feature"""
+_CONTRAST = """
+SELECT '{c}' AS feature,
+    count({c}) FILTER (NOT fraud) AS legit_count, avg({c}) FILTER (NOT fraud) AS legit_mean,
+    stddev_pop({c}) FILTER (NOT fraud) AS legit_stddev,
+    count({c}) FILTER (fraud) AS fraud_count, avg({c}) FILTER (fraud) AS fraud_mean,
+    stddev_pop({c}) FILTER (fraud) AS fraud_stddev,
+    nullif(corr({c}, fraud::INT), 'NaN'::DOUBLE) AS label_correlation
+FROM payments"""
+CLASS_CONTRAST = f"WITH {PAYMENTS} {each(_CONTRAST, between=' UNION ALL ')}"
 
 DECILE_RISK = f"""
-WITH {_CELLS}, ranked AS (
+WITH {PAYMENTS}, cells AS (
+    SELECT fraud, unnest([{each("'{c}'", COMPONENTS)}]) AS feature, unnest([{each("{c}", COMPONENTS)}]) AS value
+    FROM payments
+), ranked AS (
     SELECT *, rank() OVER (PARTITION BY feature ORDER BY value) - 1 AS smaller,
         count(*) OVER (PARTITION BY feature) AS n
-    FROM cells WHERE value IS NOT NULL AND feature <> 'amount'
+    FROM cells WHERE value IS NOT NULL
 )
 SELECT feature, (1 + 10 * smaller // n)::INT AS decile, min(value) AS min_value, max(value) AS max_value,
     {COUNTS}, {RATE}

@@ -68,20 +68,23 @@ FROM ({HEADLINE_FIGURES})"""
 
 
 def _page(page: str, item: str, source: str, *measures: str) -> str:
-    names, values = each("'{c}'", measures), each("{c}::DOUBLE", measures)
-    return f"SELECT '{page}' AS page, {item} AS item, unnest([{names}]) AS measure, unnest([{values}]) AS value {source}"
+    return f"""
+    SELECT '{page}' AS page, {item} AS item, unnest([{each("'{c}'", measures)}]) AS measure,
+        unnest([{each("{c}::DOUBLE", measures)}]) AS value
+    {source}"""
 
 
 _OVERVIEW = f"FROM (SELECT *, (SELECT max(avg_roc_auc) FROM ({AUC_RANKING})) AS avg_roc_auc FROM ({KPI_FIGURES}))"
 _NOTABLE_CARDS = f"""FROM ({CARD_SUMMARY})
     WHERE card_id IN (SELECT card_id FROM ({RISKIEST_CARDS}) UNION SELECT card_id FROM ({SAFE_BUSY_CARDS}))"""
 _SCORERS = f"FROM ({DECISION_QUALITY}) JOIN ({AUC_RANKING}) USING (name)"
+_HOURS = f"FROM ({HOUR_PROFILE})"
 _TWO_DIGITS = "lpad(transaction_hour::VARCHAR, 2, '0')"
 
 PAGE_FIGURES = " UNION ALL ".join(
     [
         _page("overview", "'all'", _OVERVIEW, "total_transactions", "fraud_transactions", "fraud_rate", "avg_roc_auc"),
-        _page("temporal", _TWO_DIGITS, f"FROM ({HOUR_PROFILE})", "legit_transactions", "fraud_transactions", "fraud_rate"),
+        _page("temporal", _TWO_DIGITS, _HOURS, "legit_transactions", "fraud_transactions", "fraud_rate"),
         _page("behaviour", "card_id", _NOTABLE_CARDS, "total_transactions", "avg_amount", "fraud_rate"),
         _page("models", "name", _SCORERS, "accuracy", "precision", "recall", "f1", "roc_auc"),
     ]

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import contextvars
+import threading
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -14,6 +16,10 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+_override_lock = threading.Lock()
+_open_overrides: Counter[tuple[SparkSession, str]] = Counter()
+_original_settings: dict[tuple[SparkSession, str], str | None] = {}
+
 
 @dataclass(frozen=True)
 class SizeSetting:
@@ -53,18 +59,32 @@ def is_local(spark: SparkSession) -> bool:
 
 @contextmanager
 def overridden(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply SQL settings for the length of a block, then hand the session back as it was."""
-    previous = {key: spark.conf.get(key, None) for key in settings}
-    for key, value in settings.items():
-        spark.conf.set(key, str(value))
+    """Apply SQL settings for the length of a block, then hand the session back as it was.
+
+    Blocks that set the same value may overlap in several threads; the last to end restores the setting.
+    """
+    with _override_lock:
+        for key, value in settings.items():
+            if not _open_overrides[spark, key]:
+                _original_settings[spark, key] = spark.conf.get(key, None)
+            spark.conf.set(key, str(value))
+            _open_overrides[spark, key] += 1
     try:
         yield
     finally:
-        for key, value in previous.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+        with _override_lock:
+            for key in settings:
+                _open_overrides[spark, key] -= 1
+                if not _open_overrides[spark, key]:
+                    del _open_overrides[spark, key]
+                    _restore(spark, key, _original_settings.pop((spark, key)))
+
+
+def _restore(spark: SparkSession, key: str, value: str | None) -> None:
+    if value is None:
+        spark.conf.unset(key)
+    else:
+        spark.conf.set(key, value)
 
 
 def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:

@@ -5,12 +5,14 @@ import uuid
 from collections.abc import Iterator
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import SparkSession
 
 from cardsift.session import BUSY_GROUP_ROWS, overridden
 from cardsift.sources.catalog import Namespace
 from tests.awkward import write_awkward_tables
+from tests.comparing import TABLES
 
 
 @pytest.fixture(scope="session")
@@ -49,6 +51,14 @@ def awkward_tables(small_tables: str, tmp_path_factory: pytest.TempPathFactory)
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_tables(small_tables: str, tmp_path_factory: pytest.TempPathFactory) -> str:
+    folder = tmp_path_factory.mktemp("empty")
+    for table in TABLES:
+        pq.write_table(pq.read_schema(f"{small_tables}/{table}.parquet").empty_table(), folder / f"{table}.parquet")
+    return str(folder)
+
+
 @pytest.fixture
 def namespace(spark: SparkSession, tmp_path: Path) -> Namespace:
     return Namespace(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "namespace"))

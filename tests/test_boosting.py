@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from cardsift.modelling.boosting import BoostedTrees, boost
+from cardsift.modelling.matrix import examples
 from cardsift.modelling.settings import ModelSettings
 from cardsift.sources.tables import small_table
 from tests.rows import by_key
@@ -26,7 +27,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def model(rows):
-    return boost(rows.repartition(3), 600, 4, SETTINGS)
+    return boost(examples(rows).repartition(3), 600, 4, SETTINGS)
 
 
 def derivatives(log_odds):
@@ -62,9 +63,9 @@ def test_every_split_is_the_best_and_every_leaf_a_newton_step(rows, model):
             members[2 * node + 1], members[2 * node + 2] = members[node] & ~chosen, members[node] & chosen
 
         slope, curvature = derivatives(after[-1])
-        steps = {leaf: -0.3 * slope[members[leaf]].sum() / (curvature[members[leaf]].sum() + 1) for leaf in range(7, 15)}
-        assert tree.value[7:] == pytest.approx(list(steps.values()), abs=1e-4)
-        after.append(after[-1] + sum(tree.value[leaf] * members[leaf] for leaf in steps))
+        leaves = np.array([members[leaf] for leaf in range(7, 15)])
+        assert tree.value[7:] == pytest.approx(-0.3 * (leaves @ slope) / (leaves @ curvature + 1), abs=1e-4)
+        after.append(after[-1] + tree.value[7:] @ leaves)
 
     assert len(model.trees) == 52
     scores = by_key(model.with_score(rows), "id", "score")
@@ -72,8 +73,8 @@ def test_every_split_is_the_best_and_every_leaf_a_newton_step(rows, model):
 
 
 def test_the_model_does_not_depend_on_partitions_or_on_the_shape_of_the_merge(rows, model):
-    few_trees = ModelSettings(boosted_trees=3, boosted_depth=3)
-    assert boost(rows.repartition(40), 600, 4, few_trees).to_json() == model._replace(trees=model.trees[:3]).to_json()
+    scattered = boost(examples(rows).repartition(40), 600, 4, ModelSettings(boosted_trees=3, boosted_depth=3))
+    assert scattered.to_json() == model._replace(trees=model.trees[:3]).to_json()
 
 
 def test_contributions_add_up_to_the_log_odds(rows, model):

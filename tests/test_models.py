@@ -136,7 +136,8 @@ def test_the_latest_quarter_is_held_out_in_time_order(spark, awkward_tables, mat
     latest = in_order.tail(math.ceil(len(matrix) / 4))
     result = models.out_of_time_evaluation(spark, awkward_tables, FEW_TREES)
     sizes = (latest["transaction_ts"].min(), len(matrix) - len(latest), len(latest), latest["label"].sum())
-    assert by_key(result, "name", "test_from", "train_rows", "test_rows", "test_frauds") == dict.fromkeys(FITTERS, sizes)
+    reported = by_key(result, "name", "test_from", "train_rows", "test_rows", "test_frauds")
+    assert reported == dict.fromkeys(FITTERS, sizes)
 
 
 def test_test_rows_never_affect_a_model(inputs):
@@ -144,7 +145,9 @@ def test_test_rows_never_affect_a_model(inputs):
     tampered = inputs.withColumns(
         {name: F.when(is_test, 1 - F.col(name)).otherwise(F.col(name)) for name in ("label", "v14")}
     )
-    first, second = (Experiment.run(TrainingSet.build(rows, is_test=is_test), settings=FEW_TREES) for rows in (inputs, tampered))
+    first, second = (
+        Experiment.run(TrainingSet.build(rows, is_test=is_test), settings=FEW_TREES) for rows in (inputs, tampered)
+    )
     for name in FITTERS:
         assert_same_rows(first.scores(name).where(~is_test), second.scores(name).where(~is_test))
 

@@ -97,6 +97,23 @@ def test_slicing_busy_groups_changes_nothing(spark, awkward_tables, query):
     assert_same_rows(query(spark, awkward_tables), run_sql(STATEMENTS[query], awkward_tables))
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        loading.csv_to_clean_table,
+        loading.raw_column_profile,
+        cleaning.column_medians,
+        cleaning.correlation_matrix_long,
+        summaries.dashboard_refresh,
+        risk.feature_class_contrast,
+        incremental.card_features_incremental,
+        streams.stream_hourly_summary,
+    ],
+)
+def test_empty_tables_are_no_error(spark, empty_tables, query):
+    assert_same_rows(query(spark, empty_tables), run_sql(STATEMENTS[query], empty_tables))
+
+
 def test_raw_load_matches_its_statement_and_has_one_load_time(spark, awkward_tables):
     started = datetime.now(UTC)
     rows = loading.csv_load_raw(spark, awkward_tables).toArrow()

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import re
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -16,7 +17,7 @@ from cardsift.jobs.preparation import CARD_FEATURE_TABLE, SET_ASIDE_TABLE, prepa
 from cardsift.plans.cleaning import feature_descriptions
 from cardsift.report_schemas import REPORT_SCHEMAS
 from cardsift.schema import FEATURE_TABLE_COLUMNS, FEATURE_TABLE_SCHEMA, FEED_SCHEMA, RAW_SCHEMA, SchemaError
-from cardsift.session import overridden
+from cardsift.session import concurrently, overridden
 from cardsift.sources.catalog import made_between
 from cardsift.sources.csv_reports import ReportError, ReportFolder
 from cardsift.sources.database import SETTINGS_PREFIX, DatabaseError, DatabaseTable
@@ -43,9 +44,9 @@ def test_a_folder_that_exists_cannot_be_claimed_for_removal(spark, tmp_path):
         OwnFolder(spark, str(tmp_path))
 
 
-def test_writing_leaves_the_session_settings_as_they_were(spark):
+def test_overlapping_writes_leave_the_session_settings_as_they_were(spark):
     before = spark.conf.getAll
-    materialize(spark.range(1))
+    concurrently(spark, *(partial(materialize, spark.range(10**size)) for size in range(6)))
     assert spark.conf.getAll == before
 
 

@@ -79,7 +79,7 @@ def assert_card_estimates_are_close(estimates, visits):
         assert cards == pytest.approx(truth, rel=0.05, abs=2)
 
 
-def test_card_estimates_span_calendar_days_not_rows(spark):
+def test_card_estimates_span_calendar_days_and_ignore_a_cards_further_payments(spark):
     payments = spark.range(120_000).selectExpr(
         "element_at(array(0, 1, 6, 7, 20), int(id % 5) + 1) AS day",
         "timestamp_seconds(day * 86400) AS transaction_ts",
@@ -88,6 +88,10 @@ def test_card_estimates_span_calendar_days_not_rows(spark):
     visits = payments.select(F.date_from_unix_date("day").alias("date"), "card_id").toArrow().to_pandas()
     assert_card_estimates_are_close(active_cards(payments), visits)
 
+    with_repeats = payments.orderBy(F.desc("card_id")).unionByName(payments).coalesce(1)
+    once, twice = (active_cards(rows).drop("total_transactions") for rows in (payments.coalesce(1), with_repeats))
+    assert_same_rows(once, twice)
+
 
 def test_card_estimates_of_the_feed(spark, awkward_tables):
     payments = pd.read_parquet(f"{awkward_tables}/card_transactions.parquet").drop_duplicates("id")

@@ -64,7 +64,8 @@ def test_night_totals_follow_arrival_and_carry_over_batches(fed):
 
 def test_card_features_are_never_revised_and_stale_payments_are_set_aside(fed):
     job = fed(CardFeatures)
-    assert by_key(job.result(), "id", VELOCITY, TYPICAL_SPEND) == {1: (1, 0.0), 2: (2, 10.0), 4: (2, 10.0), 6: (1, 20.0)}
+    features = by_key(job.result(), "id", VELOCITY, TYPICAL_SPEND)
+    assert features == {1: (1, 0.0), 2: (2, 10.0), 4: (2, 10.0), 6: (1, 20.0)}
     assert set(by_key(job.set_aside.read(), "id", "card_id")) == {3, 5}
 
 

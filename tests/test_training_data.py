@@ -111,6 +111,13 @@ def test_scaling_learns_from_the_training_rows_alone(spark):
     assert by_key(scaled, *rows.columns) == expected
 
 
+def test_a_constant_is_divided_by_one_however_its_sums_round(spark):
+    prices = [0.1, 0.7, 9.99, 1 / 3, 123.456]
+    rows = spark.range(343, numPartitions=7).select(*(F.lit(price).alias(f"c{n}") for n, price in enumerate(prices)))
+    scaler = Scaler.fit(rows, rows.columns)
+    assert (scaler.means, scaler.deviations) == (prices, [1.0] * 5)
+
+
 @pytest.mark.parametrize("limits", [{}, PARTITIONED], ids=["broadcast", "partitioned"])
 def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, limits):
     draws = np.random.default_rng(1)
@@ -126,7 +133,8 @@ def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, limits):
 def test_fewer_points_than_neighbours_pair_with_all_others(spark, count, limits):
     vectors = np.arange(2.0 * count).reshape(count, 2)
     with overridden(spark, limits):
-        assert found_neighbours(nearest_neighbours(points_of(spark, vectors)), count) == neighbours_by_brute_force(vectors)
+        pairs = nearest_neighbours(points_of(spark, vectors))
+        assert found_neighbours(pairs, count) == neighbours_by_brute_force(vectors)
 
 
 def test_the_approximate_search_keeps_its_tolerance_without_being_exact(spark):
