@@ -24,8 +24,8 @@ LOGISTIC = "LogisticRegression"
 FOREST = "RandomForest"
 BOOSTED = "GradientBoostedTrees"
 
-# Fitting takes hundreds of short jobs, so a task should hold enough rows to be worth starting.
-_FEWEST_TASK_ROWS, _MOST_TASK_ROWS = 4_000, 500_000
+# Per model, the fewest rows that are worth a task in each of its many jobs, and the most that fit one.
+_TASK_ROWS = {LOGISTIC: (32_000, 500_000), FOREST: (2_000, 200_000), BOOSTED: (8_000, 4_000_000)}
 
 
 class Classifier(Protocol):
@@ -76,7 +76,7 @@ def fit_logistic(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
         standardization=False,
         tol=settings.logistic_tolerance,
     )
-    return MLlibClassifier(estimator.fit(_as_vectors(_spread(rows, row_count))))
+    return MLlibClassifier(estimator.fit(_as_vectors(_spread(rows, row_count, LOGISTIC))))
 
 
 def fit_forest(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> Classifier:
@@ -94,14 +94,14 @@ def fit_forest(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> C
     )
     # Bootstrap draws go by a row's place, so the rows get a fixed order.
     # Rows of one label take similar paths through the trees, and fit faster when they follow each other.
-    ordered = _spread(rows, row_count).sortWithinPartitions("label", "draw")
+    ordered = _spread(rows, row_count, FOREST).sortWithinPartitions("label", "draw")
     return MLlibClassifier(estimator.fit(_as_vectors(ordered)))
 
 
 def fit_boosted(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> BoostedTrees:
     """Gradient-boosted trees with log loss."""
     row_count = rows.count()
-    return boost(_spread(rows, row_count), row_count, len(MODEL_FEATURES), settings)
+    return boost(_spread(rows, row_count, BOOSTED), row_count, len(MODEL_FEATURES), settings)
 
 
 FITTERS: Mapping[str, Callable[[DataFrame, ModelSettings], Classifier]] = {
@@ -129,10 +129,10 @@ def label_counts(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.agg(F.count("*"), F.count_if(F.col("label") == FRAUD)).first())
 
 
-def _spread(rows: DataFrame, row_count: int) -> DataFrame:
+def _spread(rows: DataFrame, row_count: int, model: str) -> DataFrame:
+    worthwhile, needed = (math.ceil(row_count / size) for size in _TASK_ROWS[model])
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(math.ceil(row_count / _FEWEST_TASK_ROWS), cores), math.ceil(row_count / _MOST_TASK_ROWS), 1)
-    return rows.repartition(tasks, "draw")
+    return rows.repartition(max(min(worthwhile, cores), needed, 2), "draw")
 
 
 def _as_vectors(rows: DataFrame) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql.types import StructField, StructType
 
 from cardsift.functions.clock import instant, micros_of, utc_date
 from cardsift.schema import DESCRIPTIONS
-from cardsift.sources.parquet import prunable_timestamps
+from cardsift.sources.parquet import parquet_writer
 from cardsift.sources.scratch import scratch_path
 from cardsift.sources.tables import small_table
 
@@ -49,7 +49,8 @@ class Namespace:
 
     def publish(self, table: str, rows: DataFrame) -> DataFrame:
         """Store the rows as the named table, in place of any earlier one, and return that table."""
-        self._save(table, rows.write)
+        with parquet_writer(rows) as writer:
+            self._save(table, writer)
         return self.read(table)
 
     def publish_features(self, table: str, features: DataFrame, row_count: int) -> DataFrame:
@@ -62,9 +63,9 @@ class Namespace:
         buckets = min(max(math.ceil(row_count / _ROWS_PER_BUCKET), _FEWEST_BUCKETS), _MOST_BUCKETS)
         layout = {DATE_PARTITION: utc_date(), "_bucket": F.pmod(F.hash("card_id"), F.lit(buckets))}
         rows = described(features).withColumns(layout)
-        writer = rows.hint("rebalance", DATE_PARTITION, "class", "_bucket").drop("_bucket").write
-        writer = writer.partitionBy(DATE_PARTITION, "class").bucketBy(buckets, "card_id")
-        self._save(table, writer.sortBy("transaction_ts"))
+        with parquet_writer(rows.hint("rebalance", DATE_PARTITION, "class", "_bucket").drop("_bucket")) as writer:
+            writer.partitionBy(DATE_PARTITION, "class").bucketBy(buckets, "card_id").sortBy("transaction_ts")
+            self._save(table, writer)
         return self.read(table).select(*features.columns)
 
     def _save(self, table: str, writer: DataFrameWriter) -> None:
@@ -72,9 +73,7 @@ class Namespace:
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)}{place}")
         # With an explicit path, files left by a stopped run are replaced instead of blocking the table.
         path = f"{self.spark.catalog.getDatabase(_quoted(self.name)).locationUri}/{table}"
-        writer = writer.options(path=path, partitionOverwriteMode="static")
-        with prunable_timestamps(self.spark):
-            writer.saveAsTable(self.qualified(table), format="parquet", mode="overwrite")
+        writer.saveAsTable(self.qualified(table), mode="overwrite", path=path, partitionOverwriteMode="static")
 
 
 def made_between(start: datetime, end: datetime) -> Column:

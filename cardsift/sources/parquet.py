@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
-from contextlib import AbstractContextManager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,25 +14,32 @@ from cardsift.session import overridden
 from cardsift.sources.files import SharedPath
 from cardsift.sources.tables import small_table
 
+_DICTIONARY = "parquet.enable.dictionary"
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-def prunable_timestamps(spark: SparkSession) -> AbstractContextManager[None]:
-    """Write timestamps as microseconds; Spark's default encoding has no statistics to skip data by."""
-    return overridden(spark, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"})
+@contextmanager
+def parquet_writer(rows: DataFrame) -> Iterator[DataFrameWriter]:
+    """A writer with the encodings that suit payment data.
+
+    Timestamps are written as microseconds, because Spark's default has no statistics to skip data by. Only
+    texts and small integers get a dictionary; trying one on the components triples the time of a write.
+    """
+    dictionaries = {f"{_DICTIONARY}#{name}": True for name, kind in rows.dtypes if kind in ("string", "int")}
+    with overridden(rows.sparkSession, {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}):
+        yield rows.write.format("parquet").options(**{_DICTIONARY: False, **dictionaries})
 
 
 def write_folder(rows: DataFrame, path: str, *, replace: bool = False) -> None:
     """Write the rows to a new folder, or with ``replace`` in place of what it held."""
-    with prunable_timestamps(rows.sparkSession):
-        rows.write.parquet(path, mode="overwrite" if replace else "errorifexists")
+    with parquet_writer(rows) as writer:
+        writer.save(path, mode="overwrite" if replace else "errorifexists")
 
 
 def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
     """Replace the partitions in which the rows fall, and leave all others as they are."""
-    with prunable_timestamps(rows.sparkSession):
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy=list(partition_by))
+    with parquet_writer(rows) as writer:
+        writer.save(path, mode="overwrite", partitionBy=list(partition_by), partitionOverwriteMode="dynamic")
 
 
 def partition_values(rows: DataFrame, column: str) -> list[str]:

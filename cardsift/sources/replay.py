@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import instant
 from cardsift.functions.numbers import literal
 from cardsift.sources.files import SharedPath
-from cardsift.sources.parquet import prunable_timestamps
+from cardsift.sources.parquet import parquet_writer
 from cardsift.sources.scratch import materialize, scratch_path
 
 INSTALMENTS = 3
@@ -59,8 +59,8 @@ def parquet_deliveries(
     """Columns of the table as Parquet files that arrive in the order of ``clock``."""
     deliveries, waiting = _new_deliveries(rows, count)
     numbered = rows.select(*columns, instalment_by_time(rows, clock, count).alias("instalment"))
-    with prunable_timestamps(rows.sparkSession):
-        numbered.write.parquet(waiting, partitionBy="instalment")
+    with parquet_writer(numbered) as writer:
+        writer.save(waiting, partitionBy="instalment")
     return deliveries
 
 

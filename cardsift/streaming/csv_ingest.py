@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.schema import VALUE_COLUMNS, schema_of
 from cardsift.sources.csv_drop import invalid_lines, judge_lines, read_lines, valid_lines
 from cardsift.sources.growing_tables import BatchLog
-from cardsift.streaming.job import StreamJob
+from cardsift.streaming.job import StreamJob, file_watcher
 
 _QUARANTINE_SCHEMA = "file string, file_name string, line_no long, reason string, bad_column string, line string"
 
@@ -22,7 +22,7 @@ class CsvIngest(StreamJob):
         self.quarantine = BatchLog(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
 
     def stream(self) -> DataFrame:
-        return read_lines(self.spark.readStream, self.inbox)
+        return read_lines(file_watcher(self.spark), self.inbox)
 
     def evaluate(self, batch: DataFrame) -> DataFrame:
         return judge_lines(batch)

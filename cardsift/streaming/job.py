@@ -5,7 +5,7 @@ from __future__ import annotations
 from abc import ABC, abstractmethod
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
 from cardsift.session import overridden
@@ -75,6 +75,11 @@ class StreamJob(ABC):
             self.store(self.evaluate(batch), batch_id)
 
 
+def file_watcher(spark: SparkSession) -> DataStreamReader:
+    """A reader that takes every new file. By default Spark ignores one that was last modified a week ago."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def parquet_stream(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
     """The Parquet files that appear anywhere under a folder, as a stream."""
-    return spark.readStream.schema(schema).parquet(inbox, recursiveFileLookup=True)
+    return file_watcher(spark).schema(schema).parquet(inbox, recursiveFileLookup=True)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from cardsift.schema import FEED_SCHEMA, LABEL_UPDATE_SCHEMA, SCORE_LOG_SCHEMA, TYPICAL_SPEND, VELOCITY
@@ -69,7 +71,7 @@ def test_card_features_are_never_revised_and_stale_payments_are_set_aside(fed):
     assert set(by_key(job.set_aside.read(), "id", "card_id")) == {3, 5}
 
 
-def test_dropped_files_are_appended_once_also_by_a_running_stream(spark, tmp_path):
+def test_dropped_files_are_appended_once_however_old_they_are(spark, tmp_path):
     inbox = tmp_path / "inbox"
     job = CsvIngest(spark, str(inbox), str(tmp_path / "store"))
     write_csv(inbox, "b.csv", [csv_line(amount=1), "cut,short", csv_line(amount=1)])
@@ -78,6 +80,7 @@ def test_dropped_files_are_appended_once_also_by_a_running_stream(spark, tmp_pat
     running = job.start(every="100 milliseconds")
     try:
         write_csv(tmp_path / "upload", "a.csv", [csv_line(amount=2)])
+        os.utime(tmp_path / "upload" / "a.csv", (at(0).timestamp(),) * 2)
         (tmp_path / "upload" / "a.csv").rename(inbox / "a.csv")
         running.processAllAvailable()
     finally:
