@@ -30,6 +30,11 @@ def instant(micros: int) -> Column:
     return F.timestamp_micros(F.lit(micros))
 
 
+def taken_as_utc(column: str) -> Column:
+    """A timestamp that was stored without a time zone, as an instant."""
+    return F.expr(f"cast(string(`{column}`) || 'Z' AS timestamp_ltz)")
+
+
 def offset_to_timestamp(seconds: str = "time_seconds", origin: datetime = TIME_ORIGIN) -> Column:
     """``origin`` plus elapsed seconds, to the nearest microsecond; null outside the years 1 to 9999."""
     offset = F.when(F.abs(seconds) < _LONGEST_OFFSET_SECONDS, F.col(seconds))

@@ -34,6 +34,15 @@ _MEASURES = {
 }
 
 
+def payments_and_quality(feed: DataFrame, score_log: DataFrame) -> list[DataFrame]:
+    """The two stored tables from which all reports on the feed follow: its payments and its scorers' quality."""
+    return concurrently(
+        feed.sparkSession,
+        lambda: materialize(unique_payments(feed, "transaction_ts", "card_id", "amount", "class")),
+        lambda: materialize(full_quality(label_scores(score_log, feed))),
+    )
+
+
 def export_feed_reports(feed: DataFrame, score_log: DataFrame, output: str) -> None:
     """Write the ``FEED_REPORTS`` on the live feed and the scorers in service."""
     spark = feed.sparkSession
@@ -43,11 +52,7 @@ def export_feed_reports(feed: DataFrame, score_log: DataFrame, output: str) -> N
         folder.write(name, report.select(*as_struct(REPORT_SCHEMAS[name]).names))
 
     with temporary_scratch(spark):
-        payments, quality = concurrently(
-            spark,
-            lambda: materialize(unique_payments(feed, "transaction_ts", "card_id", "amount", "class")),
-            lambda: materialize(full_quality(label_scores(score_log, feed))),
-        )
+        payments, quality = payments_and_quality(feed, score_log)
         reports = {
             "kpi_summary": kpi_report(payments, quality),
             "fraud_summary_by_hour": hourly_summary(payments),

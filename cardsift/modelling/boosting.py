@@ -14,21 +14,22 @@ from __future__ import annotations
 import math
 import operator
 from collections.abc import Iterator, Sequence
+from contextlib import closing
 from functools import partial
-from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from cardsift.functions.draws import random_fraction
 from cardsift.functions.numbers import literal
-from cardsift.modelling.arrays import to_lists, to_matrix
+from cardsift.modelling.arrays import to_matrix
+from cardsift.modelling.boosted_trees import BoostedTrees
 from cardsift.modelling.settings import ModelSettings
-from cardsift.modelling.trees import BINS, Tree
+from cardsift.modelling.trees import BINS, Tree, log_odds_of, probability_of, to_bins
 from cardsift.sources.scratch import checkpoint_root
 
 # Rows from which the bin borders are estimated. The trees themselves are grown on all rows.
@@ -36,104 +37,27 @@ _BORDER_SAMPLE = 5_000
 # Slopes are rounded to this grid. Their sums are then exact, so the model does not depend on how the rows
 # are partitioned or on the order in which tasks finish.
 _GRID = 2.0**-20
-# Finished trees are folded into the cached log-odds this often, and lineage is cut at every fifth fold.
+# Finished trees are folded into the cached log-odds in groups, and every few folds the lineage is cut.
 _TREES_PER_FOLD = 10
-_TREES_PER_CHECKPOINT = 50
+_FOLDS_PER_CHECKPOINT = 5
+# Histograms that one task merges.
 _MERGE_FAN_IN = 32
 
 
-class BoostedTrees(NamedTuple):
-    """The fitted model: the bin ``borders`` of each feature, and the trees whose leaves add up to log-odds."""
-
-    borders: np.ndarray
-    trees: Sequence[Tree]
-
-    def with_score(self, rows: DataFrame) -> DataFrame:
-        """Add ``score``, the probability of fraud given ``features``."""
-
-        @F.arrow_udf("double")
-        def probability(features: pa.Array) -> pa.Array:
-            return pa.array(_sigmoid(_log_odds(self.trees, _binned(features, self.borders))))
-
-        return rows.withColumn("score", probability("features"))
-
-    def contributions(self) -> Column:
-        """Per feature, what its splits add to a row's log-odds along the row's path through each tree.
-
-        Together with ``baseline`` they add up to the row's log-odds.
-        """
-
-        @F.arrow_udf("array<double>")
-        def by_feature(features: pa.Array) -> pa.Array:
-            bins = _binned(features, self.borders)
-            width, rows = bins.shape
-            totals, starts = np.zeros(rows * width), np.arange(rows) * width
-            for tree in self.trees:
-                for node, child in pairwise(tree.path(bins)):
-                    totals[starts + tree.feature[node]] += tree.value[child] - tree.value[node]
-            return to_lists(totals, np.full(rows, width))
-
-        return by_feature("features")
-
-    def baseline(self) -> float:
-        """The log-odds before any feature is looked at."""
-        return float(sum(tree.value[0] for tree in self.trees))
-
-    def importances(self) -> list[float]:
-        """Per feature, the mean gain of the splits on it, as a share of all features' means."""
-        feature, gain = (np.concatenate(part) for part in zip(*((t.feature, t.gain) for t in self.trees)))
-        total, splits = (np.bincount(feature, weights, len(self.borders)) for weights in (gain, gain > 0))
-        mean = total / np.maximum(splits, 1)
-        return (mean / (mean.sum() or 1)).tolist()
-
-    def to_json(self) -> dict:
-        trees = [{name: part.tolist() for name, part in tree._asdict().items()} for tree in self.trees]
-        return {"borders": self.borders.tolist(), "trees": trees}
-
-    @classmethod
-    def from_json(cls, stored: dict) -> BoostedTrees:
-        trees = [Tree(**{name: np.array(part) for name, part in tree.items()}) for tree in stored["trees"]]
-        return cls(np.array(stored["borders"]), trees)
-
-
-class _Block(NamedTuple):
-    """A few thousand rows: their bins (one line per feature), labels and log-odds so far."""
-
-    bins: np.ndarray
-    labels: np.ndarray
-    log_odds: np.ndarray
-
-
 def boost(rows: DataFrame, row_count: int, width: int, settings: ModelSettings) -> BoostedTrees:
     """Fit on ``row_count`` ``matrix.examples`` of ``width`` features each, keeping their partitions."""
-    checkpoint_root(rows.sparkSession)
     borders = _bin_borders(rows, row_count, width, settings.seed)
-    blocks = _blocks(rows, borders).persist(StorageLevel.MEMORY_AND_DISK)
-    merge_depth = max(math.ceil(math.log(max(blocks.getNumPartitions(), 1), _MERGE_FAN_IN)), 1)
-    cached, finished, growing, folded = [blocks], [], [], 0
-    try:
+    finished, growing = [], []
+    with closing(_BinnedRows(rows, borders)) as binned:
         while len(finished) < settings.boosted_trees:
             if len(finished) + len(growing) < settings.boosted_trees:
                 growing.append(Tree.seedling())
-            if len(finished) - folded == _TREES_PER_FOLD:
-                blocks = blocks.map(partial(_advanced, finished[folded:])).persist(StorageLevel.MEMORY_AND_DISK)
-                cached.append(blocks)
-                folded = len(finished)
-                if folded % _TREES_PER_CHECKPOINT == 0:
-                    blocks.checkpoint()
-
-            scan = blocks.mapPartitions(partial(_histogram, width, finished[folded:], tuple(growing)))
-            histogram = scan.treeReduce(operator.add, merge_depth)
-            parts = np.split(histogram, _first_slots(growing)[1:-1], axis=2)
-            grown = [tree.grown(part) for tree, part in zip(growing, parts, strict=True)]
+            grown = [tree.grown(sums) for tree, sums in zip(growing, binned.histograms(growing), strict=True)]
             growing = [tree for tree, _ in grown]
-            if growing[0].depth == settings.boosted_depth:
-                finished.append(growing.pop(0).finished(grown[0][1], settings.learning_rate))
-            while len(cached) > 1:
-                cached.pop(0).unpersist()
-    finally:
-        for leftover in cached:
-            leftover.unpersist()
+            oldest, leaf_sums = grown[0]
+            if oldest.depth == settings.boosted_depth:
+                finished.append(growing.pop(0).finished(leaf_sums, settings.learning_rate))
+                binned.add(finished[-1])
     return BoostedTrees(borders, finished)
 
 
@@ -148,11 +72,54 @@ def _bin_borders(rows: DataFrame, row_count: int, width: int, seed: int) -> np.n
     return borders
 
 
+class _Block(NamedTuple):
+    """A few thousand rows: their bins (one line per feature), labels and log-odds so far."""
+
+    bins: np.ndarray
+    labels: np.ndarray
+    log_odds: np.ndarray
+
+
+class _BinnedRows:
+    """The training rows with their log-odds under the finished trees, cached on the executors."""
+
+    def __init__(self, rows: DataFrame, borders: np.ndarray) -> None:
+        checkpoint_root(rows.sparkSession)
+        self._width = len(borders)
+        self._blocks = _blocks(rows, borders).persist(StorageLevel.MEMORY_AND_DISK)
+        self._merge_depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _MERGE_FAN_IN))
+        self._unfolded: list[Tree] = []
+        self._superseded: list[RDD[_Block]] = []
+        self._folds = 0
+
+    def add(self, tree: Tree) -> None:
+        self._unfolded.append(tree)
+        if len(self._unfolded) == _TREES_PER_FOLD:
+            self._superseded.append(self._blocks)
+            self._blocks = self._blocks.map(partial(_advanced, self._unfolded)).persist(StorageLevel.MEMORY_AND_DISK)
+            self._unfolded = []
+            self._folds += 1
+            if self._folds % _FOLDS_PER_CHECKPOINT == 0:
+                self._blocks.checkpoint()
+
+    def histograms(self, growing: Sequence[Tree]) -> list[np.ndarray]:
+        """Scan the rows once, and return the histogram that each tree needs for its next level."""
+        by_task = self._blocks.mapPartitions(partial(_histogram, self._width, self._unfolded, growing))
+        side_by_side = by_task.treeReduce(operator.add, self._merge_depth)
+        while self._superseded:
+            self._superseded.pop().unpersist()
+        return np.split(side_by_side, _first_slots(growing)[1:-1], axis=2)
+
+    def close(self) -> None:
+        for blocks in (*self._superseded, self._blocks):
+            blocks.unpersist()
+
+
 def _blocks(rows: DataFrame, borders: np.ndarray) -> RDD[_Block]:
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            lines = np.vstack([_binned(batch["features"], borders), batch["label"].to_numpy().astype(np.uint8)])
-            yield pa.RecordBatch.from_pydict({"block": [lines.tobytes()]})
+            bins, labels = to_bins(to_matrix(batch["features"]), borders), batch["label"].to_numpy()
+            yield pa.RecordBatch.from_pydict({"block": [bins.tobytes() + labels.astype(np.uint8).tobytes()]})
 
     def unpacked(row: Row) -> _Block:
         lines = np.frombuffer(row.block, np.uint8).reshape(len(borders) + 1, -1)
@@ -161,20 +128,8 @@ def _blocks(rows: DataFrame, borders: np.ndarray) -> RDD[_Block]:
     return rows.mapInArrow(packed, "block binary").rdd.map(unpacked)
 
 
-def _binned(features: pa.Array, borders: np.ndarray) -> np.ndarray:
-    return np.array(list(map(np.searchsorted, borders, to_matrix(features).T)), dtype=np.uint8)
-
-
-def _log_odds(trees: Sequence[Tree], bins: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
-    return sum((tree.value.take(tree.last_nodes(bins)) for tree in trees), start + np.zeros(bins.shape[1]))
-
-
-def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -log_odds))
-
-
 def _advanced(trees: Sequence[Tree], block: _Block) -> _Block:
-    return block._replace(log_odds=_log_odds(trees, block.bins, block.log_odds))
+    return block._replace(log_odds=log_odds_of(trees, block.bins, block.log_odds))
 
 
 def _first_slots(trees: Sequence[Tree]) -> np.ndarray:
@@ -190,7 +145,7 @@ def _histogram(
     # Slope and curvature travel as one complex number, so that a single scatter adds both.
     histogram = np.zeros((width, slots * BINS), dtype=complex)
     for bins, labels, log_odds in (_advanced(unfolded, block) for block in blocks):
-        probability = _sigmoid(log_odds)
+        probability = probability_of(log_odds)
         slope, curvature = probability - labels, probability * (1 - probability)
         derivatives = np.rint((slope + 1j * curvature) / _GRID) * _GRID
         # Rows that the model has already settled would add nothing but zeros.

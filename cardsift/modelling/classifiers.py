@@ -15,7 +15,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.labels import FRAUD, is_flagged
-from cardsift.modelling.boosting import BoostedTrees, boost
+from cardsift.modelling.boosted_trees import BoostedTrees
+from cardsift.modelling.boosting import boost
 from cardsift.modelling.settings import DEFAULT_SETTINGS, ModelSettings
 from cardsift.schema import MODEL_FEATURES
 from cardsift.session import concurrently
@@ -24,8 +25,32 @@ LOGISTIC = "LogisticRegression"
 FOREST = "RandomForest"
 BOOSTED = "GradientBoostedTrees"
 
-# Per model, the fewest rows that are worth a task in each of its many jobs, and the most that fit one.
-_TASK_ROWS = {LOGISTIC: (32_000, 500_000), FOREST: (2_000, 200_000), BOOSTED: (8_000, 4_000_000)}
+
+@dataclass(frozen=True)
+class _Layout:
+    """How a model's training rows are spread over tasks.
+
+    Attributes:
+        fewest_rows: The rows that are worth a task in each of the fit's many jobs.
+        most_rows: The rows that fit a task's memory.
+        core_share: The cores to take while memory allows, which leaves room for models fitted alongside.
+    """
+
+    fewest_rows: int
+    most_rows: int
+    core_share: float
+
+    def spread(self, rows: DataFrame, row_count: int) -> DataFrame:
+        cores = rows.sparkSession.sparkContext.defaultParallelism * self.core_share
+        tasks = max(min(row_count / self.fewest_rows, cores), row_count / self.most_rows, 2)
+        return rows.repartition(math.ceil(tasks), "draw")
+
+
+_LAYOUTS = {
+    LOGISTIC: _Layout(fewest_rows=32_000, most_rows=500_000, core_share=0.5),
+    FOREST: _Layout(fewest_rows=2_000, most_rows=200_000, core_share=0.75),
+    BOOSTED: _Layout(fewest_rows=24_000, most_rows=4_000_000, core_share=0.75),
+}
 
 
 class Classifier(Protocol):
@@ -76,7 +101,7 @@ def fit_logistic(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
         standardization=False,
         tol=settings.logistic_tolerance,
     )
-    return MLlibClassifier(estimator.fit(_as_vectors(_spread(rows, row_count, LOGISTIC))))
+    return MLlibClassifier(estimator.fit(_as_vectors(_LAYOUTS[LOGISTIC].spread(rows, row_count))))
 
 
 def fit_forest(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> Classifier:
@@ -94,14 +119,14 @@ def fit_forest(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> C
     )
     # Bootstrap draws go by a row's place, so the rows get a fixed order.
     # Rows of one label take similar paths through the trees, and fit faster when they follow each other.
-    ordered = _spread(rows, row_count, FOREST).sortWithinPartitions("label", "draw")
+    ordered = _LAYOUTS[FOREST].spread(rows, row_count).sortWithinPartitions("label", "draw")
     return MLlibClassifier(estimator.fit(_as_vectors(ordered)))
 
 
 def fit_boosted(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> BoostedTrees:
     """Gradient-boosted trees with log loss."""
     row_count = rows.count()
-    return boost(_spread(rows, row_count, BOOSTED), row_count, len(MODEL_FEATURES), settings)
+    return boost(_LAYOUTS[BOOSTED].spread(rows, row_count), row_count, len(MODEL_FEATURES), settings)
 
 
 FITTERS: Mapping[str, Callable[[DataFrame, ModelSettings], Classifier]] = {
@@ -129,12 +154,6 @@ def label_counts(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.agg(F.count("*"), F.count_if(F.col("label") == FRAUD)).first())
 
 
-def _spread(rows: DataFrame, row_count: int, model: str) -> DataFrame:
-    worthwhile, needed = (math.ceil(row_count / size) for size in _TASK_ROWS[model])
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(max(min(worthwhile, cores), needed, 2), "draw")
-
-
 def _as_vectors(rows: DataFrame) -> DataFrame:
     """Declaring the two classes saves MLlib a scan."""
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}

@@ -32,5 +32,12 @@ class ModelSettings:
     boosted_depth: int = 6
     learning_rate: float = 0.3
 
+    def __post_init__(self) -> None:
+        if not 0 <= self.test_share < 1:
+            raise ValueError(f"test_share must be at least 0 and below 1, not {self.test_share}.")
+        for name in ("neighbours", "forest_trees", "forest_depth", "boosted_trees", "boosted_depth"):
+            if getattr(self, name) < 1:
+                raise ValueError(f"{name} must be at least 1.")
+
 
 DEFAULT_SETTINGS = ModelSettings()

@@ -7,7 +7,7 @@ descend it one level at a time.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from typing import NamedTuple
 
 import numpy as np
@@ -84,6 +84,20 @@ class Tree(NamedTuple):
         return self._replace(value=np.concatenate(levels))
 
 
+def to_bins(vectors: np.ndarray, borders: np.ndarray) -> np.ndarray:
+    """The bin of every value, with one line per feature and one column per vector."""
+    return np.array(list(map(np.searchsorted, borders, vectors.T)), dtype=np.uint8)
+
+
+def log_odds_of(trees: Sequence[Tree], bins: np.ndarray, start: np.ndarray | float = 0.0) -> np.ndarray:
+    """Each row's ``start`` plus the leaves that it reaches."""
+    return sum((tree.value.take(tree.last_nodes(bins)) for tree in trees), start + np.zeros(bins.shape[1]))
+
+
+def probability_of(log_odds: np.ndarray) -> np.ndarray:
+    return np.exp(-np.logaddexp(0, -log_odds))
+
+
 def _merit(sums: np.ndarray) -> np.ndarray:
     """By how much a Newton step lowers the loss of rows with these sums."""
     slope, curvature = sums

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from cardsift.operators.joins import look_up
 from cardsift.operators.ordering import split_busy, with_position
 from cardsift.operators.rolling import Lookback, Measures, merged_instants, sums_between_edges, with_edge_markers
-from cardsift.session import BUSY_GROUP_ROWS
+from cardsift.session import task_rows
 
 _FOREVER = 2**62
 
@@ -54,7 +54,8 @@ def _by_grid(entries: DataFrame, key: str, measures: Measures, arrival: Sequence
     earlier slices and earlier chunks, and enters each chunk as one opening balance per slice. Slices hold
     at least the square root of all entries, so the balances never outnumber the entries by much.
     """
-    size = max(BUSY_GROUP_ROWS.of(entries.sparkSession), math.isqrt(entries.count()))
+    total = entries.count()
+    size = max(task_rows(entries.sparkSession, total), math.isqrt(total))
     rows = entries.where(F.col("id").isNotNull())
     past = merged_instants(entries.where(F.col("id").isNull()), [key], measures).withColumnRenamed("_at", "_edge")
 

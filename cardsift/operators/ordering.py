@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.numbers import literal
 from cardsift.operators.joins import join_on_equal
-from cardsift.session import BUSY_GROUP_ROWS
+from cardsift.session import BUSY_GROUP_ROWS, task_rows
 from cardsift.sources.scratch import materialize
 
 Order = Sequence[Column | str]
@@ -39,11 +39,12 @@ def split_busy(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame
 
     This reads ``rows`` once more, so they should come from a stored table.
     """
-    limit = BUSY_GROUP_ROWS.of(rows.sparkSession)
-    busy = rows.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).select(*by)
-    if busy.isEmpty():
+    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
+    largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
+    limit = task_rows(rows.sparkSession, total or 0)
+    if not total or largest <= limit:
         return rows, None
-    busy = materialize(busy)
+    busy = materialize(sizes.where(F.col("_rows") > limit).select(*by))
     return join_on_equal(rows, busy, by, "left_anti"), join_on_equal(rows, busy, by, "left_semi")
 
 

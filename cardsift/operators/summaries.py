@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import is_night, utc_date, utc_hour
 from cardsift.functions.labels import LEGITIMATE, is_fraud
 from cardsift.functions.numbers import round_half_even
+from cardsift.sources.scratch import materialize
 
 
 def fraud_counts() -> list[Column]:
@@ -85,8 +86,9 @@ def card_activity(payments: DataFrame, *more: Column) -> DataFrame:
 
 def card_summary(payments: DataFrame) -> DataFrame:
     """One row per card. ``is_risky`` marks a fraud rate above that of all payments, with a card or not."""
-    overall_rate = with_fraud_rate(payments.agg(*fraud_counts())).select("fraud_rate").scalar()
-    cards = card_activity(payments.where(F.col("card_id").isNotNull()))
+    activity = materialize(card_activity(payments))
+    overall_rate = with_fraud_rate(activity.agg(*summed_counts())).select("fraud_rate").scalar()
+    cards = activity.where(F.col("card_id").isNotNull())
     return cards.withColumn("is_risky", (F.col("fraud_rate") > overall_rate).cast("int"))
 
 
@@ -114,7 +116,7 @@ def kpi_report(payments: DataFrame, performance: DataFrame, run_at: datetime | N
     """The one-row report behind the dashboard's KPI cards. Here alone, ``fraud_rate`` is a percentage.
 
     Args:
-        payments: The payments to report on.
+        payments: The payments to report on; read twice.
         performance: One row per model, with ``name``, ``roc_auc``, ``accuracy`` and ``f1``.
         run_at: The time to stamp the report with; now by default.
     """

@@ -4,10 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.jobs.dashboard import export_feed_reports, refresh_pages
+from cardsift.jobs.dashboard import export_feed_reports, payments_and_quality, refresh_pages
 from cardsift.operators.active_cards import active_cards
 from cardsift.operators.cleaning import card_payments, unique_payments
-from cardsift.operators.metrics import full_quality, label_scores
 from cardsift.operators.summaries import (
     card_summary,
     class_balance,
@@ -64,9 +63,7 @@ def approx_unique_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Produce the one-row KPI report of the feed, with the best scorer in service."""
-    feed = card_feed(spark, data_dir)
-    payments = unique_payments(feed, "card_id", "transaction_ts", "amount", "class")
-    return kpi_report(payments, full_quality(label_scores(score_log(spark, data_dir), feed)))
+    return kpi_report(*payments_and_quality(card_feed(spark, data_dir), score_log(spark, data_dir)))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:

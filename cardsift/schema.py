@@ -16,6 +16,8 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
+from cardsift.functions.clock import taken_as_utc
+
 COMPONENTS = tuple(f"v{number}" for number in range(1, 29))
 NUMERIC_COLUMNS = (*COMPONENTS, "amount")
 VALUE_COLUMNS = ("time_seconds", *NUMERIC_COLUMNS, "class")
@@ -97,13 +99,18 @@ CARD_FEATURE_SCHEMA = schema_of(CARD_FEATURE_COLUMNS)
 
 
 def conform(frame: DataFrame, schema: StructType, subject: str) -> DataFrame:
-    """Select the columns of ``schema``, or raise one error that names every mismatch."""
+    """Select the columns of ``schema``, or raise one error that names every mismatch.
+
+    A timestamp without a time zone is accepted, and taken as UTC.
+    """
     found = dict(frame.dtypes)
     faults = []
     for field in schema:
         expected = field.dataType.simpleString()
         if field.name not in found:
             faults.append(f"{field.name} is missing")
+        elif (found[field.name], expected) == ("timestamp_ntz", "timestamp"):
+            frame = frame.withColumn(field.name, taken_as_utc(field.name))
         elif found[field.name] != expected:
             faults.append(f"{field.name} is {found[field.name]}, not {expected}")
     if faults:

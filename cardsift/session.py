@@ -32,14 +32,20 @@ class SizeSetting:
         return int(spark.conf.get(self.key, str(self.default)))
 
 
-# A card or other group with more rows than this is cut into slices instead of going to one task.
-BUSY_GROUP_ROWS = SizeSetting("spark.cardsift.busyGroupRows", 50_000)
+# No more rows of one card or other group than this ever go to one task; see ``task_rows``.
+BUSY_GROUP_ROWS = SizeSetting("spark.cardsift.busyGroupRows", 1_000_000)
 # The neighbour search broadcasts its points up to this many (14 MB), and partitions them beyond.
 BROADCAST_POINTS = SizeSetting("spark.cardsift.broadcastPoints", 50_000)
 # Points on either side of one task of the partitioned neighbour search.
 TILE_POINTS = SizeSetting("spark.cardsift.tilePoints", 16_384)
 
 
+def task_rows(spark: SparkSession, total_rows: int) -> int:
+    """How many rows of a table one task may get: about a core's share, but enough to be worth a task."""
+    cores = max(spark.sparkContext.defaultParallelism, 8)
+    return min(max(total_rows // cores, 25_000), BUSY_GROUP_ROWS.of(spark))
+
+
 def build_session() -> SparkSession:
     """A session whose published tables outlive it, in the metastore. Its size comes from ``spark-submit``."""
     return (

@@ -15,6 +15,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.functions.clock import taken_as_utc
 from cardsift.schema import FEATURE_TABLE_SCHEMA, SchemaError
 from cardsift.session import is_local
 from cardsift.sources.files import SharedPath
@@ -159,5 +160,5 @@ def _as_instant(stored_as: str) -> Column:
     if stored_as == "timestamp":
         return F.col("transaction_ts")
     if stored_as == "timestamp_ntz":
-        return F.expr("timestamp_micros(timestampdiff(MICROSECOND, TIMESTAMP_NTZ '1970-01-01', transaction_ts))")
+        return taken_as_utc("transaction_ts")
     return F.timestamp_micros(F.col("transaction_ts").cast("long"))

@@ -12,15 +12,13 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.clock import instant
 from cardsift.functions.numbers import literal
+from cardsift.session import task_rows
 from cardsift.sources.files import SharedPath
 from cardsift.sources.parquet import parquet_writer
 from cardsift.sources.scratch import materialize, scratch_path
 
 INSTALMENTS = 3
 
-# About 128 MB of transaction lines.
-LINES_PER_PIECE = 250_000
-
 
 class Deliveries:
     """Files that wait in numbered instalments, to appear in a watched folder one instalment at a time."""
@@ -68,14 +66,14 @@ def csv_deliveries(archive: DataFrame, count: int = INSTALMENTS) -> Deliveries:
     """The files of a line archive, each arriving whole, in no particular order."""
     deliveries, waiting = _new_deliveries(archive, count)
     numbered = archive.withColumn("instalment", F.pmod(F.xxhash64("file_name"), F.lit(count)))
-    _write_files(numbered, waiting, ["instalment"], LINES_PER_PIECE)
+    _write_files(numbered, waiting, "instalment")
     return deliveries
 
 
-def restore_drop(archive: DataFrame, lines_per_piece: int = LINES_PER_PIECE) -> str:
+def restore_drop(archive: DataFrame) -> str:
     """Write the files of a line archive to a new scratch folder, and return that folder."""
     folder = scratch_path(archive.sparkSession, "drop")
-    _write_files(archive, folder, [], lines_per_piece)
+    _write_files(archive, folder)
     return folder
 
 
@@ -90,13 +88,14 @@ def _moments(rows: DataFrame, clock: str, count: int) -> list[Column]:
     return [instant(moment) for moment in sorted(set((micros or [])[1:]))]
 
 
-def _write_files(archive: DataFrame, folder: str, outer: list[str], lines_per_piece: int) -> None:
+def _write_files(archive: DataFrame, folder: str, *outer: str) -> None:
     """Write each file in pieces, so that a huge one is shared among tasks."""
     headers = materialize(archive.groupBy("file_name").agg(F.min("line_no").alias("header_no")))
+    piece = F.expr(f"(line_no - header_no) div {task_rows(archive.sparkSession, archive.count())}")
     layout = [*outer, "file", "piece"]
     pieces = (
         archive.join(headers, "file_name")
-        .withColumns({"file": F.col("file_name"), "piece": F.expr(f"(line_no - header_no) div {lines_per_piece}")})
+        .withColumns({"file": F.col("file_name"), "piece": piece})
         .repartition(*layout)
         .sortWithinPartitions(*layout, "line_no")
     )

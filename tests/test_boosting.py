@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import itertools
+
 import numpy as np
 import pytest
+from pyspark import RDD
 
-from cardsift.modelling.boosting import BoostedTrees, boost
+from cardsift.modelling.boosted_trees import BoostedTrees
+from cardsift.modelling.boosting import boost
 from cardsift.modelling.matrix import examples
 from cardsift.modelling.settings import ModelSettings
 from cardsift.sources.tables import small_table
@@ -77,6 +81,20 @@ def test_the_model_does_not_depend_on_partitions_or_on_the_shape_of_the_merge(ro
     assert scattered.to_json() == model._replace(trees=model.trees[:3]).to_json()
 
 
+def test_losing_all_cached_rows_midway_changes_nothing(spark, rows, model, monkeypatch):
+    scan, scans = RDD.treeReduce, itertools.count(1)
+
+    def lose_the_cache_and_scan(*arguments):
+        if next(scans) == 25:
+            for cached in list(spark.sparkContext._jsc.getPersistentRDDs().values()):
+                cached.unpersist(True)
+        return scan(*arguments)
+
+    monkeypatch.setattr(RDD, "treeReduce", lose_the_cache_and_scan)
+    recovered = boost(examples(rows).repartition(2), 600, 4, ModelSettings(boosted_trees=25, boosted_depth=3))
+    assert recovered.to_json() == model._replace(trees=model.trees[:25]).to_json()
+
+
 def test_contributions_add_up_to_the_log_odds(rows, model):
     explained = model.with_score(rows).select("score", model.contributions().alias("parts")).toArrow()
     parts, scores = np.array(explained["parts"].to_pylist()), explained["score"].to_numpy()

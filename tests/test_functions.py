@@ -1,6 +1,6 @@
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, datetime
 from math import inf, nan
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import is_night, offset_to_timestamp, utc_date, utc_hour
 from cardsift.functions.money import amount_parts, mean_amount, summed_parts, total_amount
 from cardsift.functions.numbers import finite, pearson, plain_decimal, power_of_two_floor, round_half_even
+from cardsift.schema import conform, schema_of
 from cardsift.session import overridden
 from cardsift.sources.tables import small_table
 from tests.rows import at
@@ -49,6 +50,13 @@ def test_dates_hours_and_nights_are_those_of_utc(spark):
     assert timed.select(utc_date(), utc_hour(), is_night(utc_hour())).collect() == list(cases.values())
 
 
+def test_a_timestamp_without_a_zone_is_utc_even_where_the_local_clock_skips_it(spark):
+    texts = ["2013-01-01 00:00:00.000001", "2013-03-10 02:30:00", "2013-07-01 00:00:00"]
+    rows = column_x(spark, texts, "string").select(F.col("x").cast("timestamp_ntz").alias("transaction_ts"))
+    instants = evaluate(conform(rows, schema_of(["transaction_ts"]), "the rows"), "transaction_ts")
+    assert instants == [datetime.fromisoformat(f"{text}Z") for text in texts]
+
+
 def test_plain_decimals_have_no_exponent_or_trailing_zero(spark):
     cases = {406.0: "406", 100.0: "100", 12.5: "12.5", -0.4: "-0.4", -0.0: "0", -1e-9: "0", 1e7: "10000000"}
     cases |= {1e-6: "0.000001", 0.1234567: "0.123457", 1e40: "1" + "0" * 40, None: None}

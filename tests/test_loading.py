@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import gzip
 
+import pytest
+
 from cardsift.jobs.loading import RAW_TABLE, REFUSED_FILES_TABLE, load_whole_files, load_with_quarantine
 from cardsift.jobs.preparation import FEATURE_TABLE, prepare_drop
 from cardsift.schema import LINE_ARCHIVE_SCHEMA
 from cardsift.session import overridden
+from cardsift.sources.files import SharedPath
 from cardsift.sources.replay import restore_drop
 from cardsift.sources.tables import small_table
 from tests.awkward import AMOUNT_SPELLINGS, BAD_LINES
@@ -30,11 +33,13 @@ def test_ids_follow_file_and_line_across_splits_and_encodings(spark, namespace,
     assert by_key(raw, "id", "amount", "raw_loaded_at") == {number: (number, at(5)) for number in range(1, 701)}
 
 
+@pytest.mark.usefixtures("small_groups_are_busy")
 def test_a_file_in_pieces_loads_like_a_whole_one(spark, namespace):
-    lines = [HEADER, *numbered_lines(range(1, 25))]
+    lines = [HEADER, *numbered_lines(range(1, 144))]
     archive = small_table(spark, [("x.csv", number, line) for number, line in enumerate(lines, 1)], LINE_ARCHIVE_SCHEMA)
-    raw = load_whole_files(restore_drop(archive, lines_per_piece=2), namespace)
-    assert by_key(raw, "id", "amount") == {number: number for number in range(1, 25)}
+    drop = restore_drop(archive)
+    assert len(SharedPath(spark, f"{drop}/file=x.csv").child_names()) == 12
+    assert by_key(load_whole_files(drop, namespace), "id", "amount") == {number: number for number in range(1, 144)}
 
 
 def test_a_file_with_a_bad_line_is_refused_and_takes_no_ids(namespace, tmp_path, caplog):

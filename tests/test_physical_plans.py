@@ -22,6 +22,8 @@ def steps(plan: str, name: str) -> int:
 @pytest.mark.parametrize(
     "query",
     [
+        summaries.class_counts,
+        summaries.fraud_summary_by_hour,
         summaries.fraud_summary_by_user,
         summaries.kpi_summary,
         summaries.approx_unique_cards,
