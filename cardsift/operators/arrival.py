@@ -17,7 +17,14 @@ from pyspark.sql import functions as F
 
 from cardsift.operators.joins import look_up
 from cardsift.operators.ordering import split_busy, with_position
-from cardsift.operators.rolling import Lookback, Measures, merged_instants, sums_between_edges, with_edge_markers
+from cardsift.operators.rolling import (
+    Lookback,
+    Measures,
+    edge_lags,
+    merged_instants,
+    sums_between_edges,
+    with_edge_markers,
+)
 from cardsift.session import task_rows
 
 _FOREVER = 2**62
@@ -52,10 +59,12 @@ def _by_grid(entries: DataFrame, key: str, measures: Measures, arrival: Sequence
     What had arrived and lies before an edge has three parts. One is in the edge's own slice, and is summed
     by slice. One is in earlier slices but the row's own chunk, and is summed by chunk. The rest is in
     earlier slices and earlier chunks, and enters each chunk as one opening balance per slice. Slices hold
-    at least the square root of all entries, so the balances never outnumber the entries by much.
+    at least the square root of all markers, so there are no more balances than markers.
     """
-    total = entries.count()
-    size = max(task_rows(entries.sparkSession, total), math.isqrt(total))
+    markers_per_row = len(edge_lags(measures))
+    total = markers_per_row * entries.count()
+    slice_markers = max(task_rows(entries.sparkSession, total), math.isqrt(total))
+    chunk_rows = math.ceil(slice_markers / markers_per_row)
     rows = entries.where(F.col("id").isNotNull())
     past = merged_instants(entries.where(F.col("id").isNull()), [key], measures).withColumnRenamed("_at", "_edge")
 
@@ -63,7 +72,10 @@ def _by_grid(entries: DataFrame, key: str, measures: Measures, arrival: Sequence
     arrived = with_position(narrow, [key, *arrival]).withColumnRenamed("position", "_arrival")
     markers = with_edge_markers(arrived, measures).unionByName(past, allowMissingColumns=True)
     grid = with_position(markers, [key, "_edge", "_arrival"]).withColumns(
-        {"_slice": F.expr(f"position div {size}"), "_chunk": F.expr(f"coalesce(_arrival div {size}, -1)")}
+        {
+            "_slice": F.expr(f"position div {slice_markers}"),
+            "_chunk": F.expr(f"coalesce(_arrival div {chunk_rows}, -1)"),
+        }
     )
 
     by_slice = grid.withColumn("_at", F.col("_edge"))

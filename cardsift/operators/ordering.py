@@ -40,10 +40,12 @@ def split_busy(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame
     This reads ``rows`` once more, so they should come from a stored table.
     """
     sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
-    largest, total = sizes.agg(F.max("_rows"), F.sum("_rows")).first()
+    smallest, largest, total = sizes.agg(F.min("_rows"), F.max("_rows"), F.sum("_rows")).first()
     limit = task_rows(rows.sparkSession, total or 0)
     if not total or largest <= limit:
         return rows, None
+    if smallest > limit:
+        return rows.where(F.lit(False)), rows
     busy = materialize(sizes.where(F.col("_rows") > limit).select(*by))
     return join_on_equal(rows, busy, by, "left_anti"), join_on_equal(rows, busy, by, "left_semi")
 

@@ -79,12 +79,16 @@ def merged_instants(rows: DataFrame, by: Sequence[str], measures: Measures) -> D
     return rows.groupBy(*by, "_at").agg(*(F.sum(measure).alias(measure) for measure in measures))
 
 
+def edge_lags(measures: Measures) -> list[int]:
+    """How far behind a row the running totals must be read, starting with 0 for the row itself."""
+    return sorted({0, *(lag for span in measures.values() for lag in (span.newest, span.oldest + 1))})
+
+
 def with_edge_markers(rows: DataFrame, measures: Measures) -> DataFrame:
     """Put each row on a time line, ``_edge``, and an empty copy of it at every edge of its spans."""
-    lags = sorted({0, *(lag for span in measures.values() for lag in (span.newest, span.oldest + 1))})
     lag = F.col("_lag")
     return (
-        rows.withColumn("_lag", F.explode(literal(lags)))
+        rows.withColumn("_lag", F.explode(literal(edge_lags(measures))))
         .withColumns({measure: F.when(lag == 0, F.col(measure)).otherwise(0) for measure in measures})
         .withColumn("_edge", F.col("_at") - lag)
     )

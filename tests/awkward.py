@@ -27,9 +27,11 @@ AWKWARD_TEXTS = (
     "null",
     "NaN",
     "tab\t",
-    "﻿marked",
-    "café",
-    "café",
+    "nul\x00byte",
+    "\r",
+    "\N{ZERO WIDTH NO-BREAK SPACE}marked",
+    "caf\N{LATIN SMALL LETTER E WITH ACUTE}",
+    "cafe\N{COMBINING ACUTE ACCENT}",
     "カード💳",
     "x" * 5000,
 )
@@ -50,7 +52,7 @@ BAD_LINES = {
     csv_line(v2="0x1p3"): ("bad_value", "v2"),
     csv_line(v3="nan"): ("bad_value", "v3"),
     csv_line(v4="+Infinity"): ("bad_value", "v4"),
-    csv_line(v5="−1"): ("bad_value", "v5"),
+    csv_line(v5="\N{MINUS SIGN}1"): ("bad_value", "v5"),
     csv_line(v6="١٢"): ("bad_value", "v6"),
     csv_line(v7="1 2"): ("bad_value", "v7"),
     csv_line(v8="."): ("bad_value", "v8"),

@@ -76,9 +76,11 @@ def test_every_split_is_the_best_and_every_leaf_a_newton_step(rows, model):
     assert [scores[number] for number in range(600)] == pytest.approx(1 / (1 + np.exp(-after[-1])))
 
 
-def test_the_model_does_not_depend_on_partitions_or_on_the_shape_of_the_merge(rows, model):
+def test_a_fit_does_not_depend_on_partitions_and_leaves_nothing_cached(spark, rows, model):
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
     scattered = boost(examples(rows).repartition(40), 600, 4, ModelSettings(boosted_trees=3, boosted_depth=3))
     assert scattered.to_json() == model._replace(trees=model.trees[:3]).to_json()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
 
 def test_losing_all_cached_rows_midway_changes_nothing(spark, rows, model, monkeypatch):
@@ -108,7 +110,6 @@ def test_importances_are_shares_that_favour_the_signal(model):
     assert min(importances[:2]) > importances[2] > importances[3] == 0
 
 
-def test_a_model_survives_its_stored_form_and_leaves_nothing_cached(spark, rows, model):
+def test_a_model_survives_its_stored_form(rows, model):
     restored = BoostedTrees.from_json(model.to_json())
     assert by_key(restored.with_score(rows), "id", "score") == by_key(model.with_score(rows), "id", "score")
-    assert not spark.sparkContext._jsc.getPersistentRDDs()

@@ -19,13 +19,14 @@ from cardsift.modelling.fraud_model import FraudModel, ModelError
 from cardsift.modelling.matrix import feed_inputs
 from cardsift.modelling.settings import ModelSettings
 from cardsift.modelling.training_set import TrainingSet
+from cardsift.operators.features import with_card_features_on_arrival
 from cardsift.operators.metrics import QUALITY
 from cardsift.plans import models, streams, streams_sql, training_data_sql
-from cardsift.schema import MODEL_FEATURES, SchemaError
+from cardsift.schema import FEED_SCHEMA, MODEL_FEATURES, TYPICAL_SPEND, SchemaError
 from cardsift.sources.tables import card_feed
-from cardsift.streaming.card_features import FraudScoring
+from cardsift.streaming.card_features import FraudScoring, actionable_payments
 from tests.comparing import assert_same_rows, run_sql
-from tests.rows import by_key
+from tests.rows import HOUR, by_key, deliver, frame, payment
 
 FEW_TREES = ModelSettings(forest_trees=8, boosted_trees=8, logistic_iterations=15)
 
@@ -60,6 +61,13 @@ def inputs(spark, awkward_tables):
     return feed_inputs(card_feed(spark, awkward_tables))
 
 
+@pytest.fixture(scope="module")
+def stored_model(spark, small_tables, tmp_path_factory):
+    folder = str(tmp_path_factory.mktemp("model"))
+    train_model(card_feed(spark, small_tables), folder, FEW_TREES)
+    return folder
+
+
 def test_all_three_models_find_held_out_fraud_and_are_measured_right(full_experiment):
     performance = by_key(full_experiment.performance(), "name", *QUALITY)
     assert set(performance) == {LOGISTIC, FOREST, BOOSTED}
@@ -170,25 +178,34 @@ def test_unlabelled_payments_are_scored_but_belong_to_no_split(spark, awkward_ta
     assert (scored["split"] == "test").sum() == math.ceil(scored["labelled"].sum() / 4)
 
 
-def test_a_stored_model_brings_its_own_preparation_and_guards_its_use(spark, small_tables, namespace, tmp_path):
-    feed, folder = card_feed(spark, small_tables), str(tmp_path / "model")
+def test_a_stored_model_brings_its_own_preparation_and_checks_its_input(spark, small_tables, stored_model, namespace):
+    feed = card_feed(spark, small_tables)
     with pytest.raises(ModelError, match="No whole model"):
-        score_feed(feed, folder, namespace)
-    train_model(feed, folder, FEW_TREES)
+        score_feed(feed, f"{stored_model}/elsewhere", namespace)
     with pytest.raises(SchemaError, match="v14 is missing"):
-        score_feed(feed.drop("v14"), folder, namespace)
+        score_feed(feed.drop("v14"), stored_model, namespace)
 
     # One card's payments have other medians and means than the whole feed, yet must score the same.
     gappy = feed.withColumn("v14", F.when(F.col("id") % 2 == 0, F.col("v14")))
-    together = by_key(score_feed(gappy, folder, namespace), "id", "score")
-    alone = by_key(score_feed(gappy.where("card_id = 'card_00000007'"), folder, namespace), "id", "score")
+    together = by_key(score_feed(gappy, stored_model, namespace), "id", "score")
+    alone = by_key(score_feed(gappy.where("card_id = 'card_00000007'"), stored_model, namespace), "id", "score")
     assert alone and alone.items() <= together.items()
 
-    stream = (spark, str(tmp_path / "inbox"), str(tmp_path / "stream"), folder)
-    model = FraudScoring(*stream).model
-    FraudModel({}, model.scaler, model.trees).save(spark, folder)
+
+def test_live_scores_equal_batch_scores_and_a_restart_must_keep_its_model(spark, stored_model, tmp_path):
+    amounts = (None, 80.0, -7.0, 12.5, math.nan, 300.0)
+    rows = [payment(n, n * HOUR, amount=amount, v14=None if n == 3 else -n) for n, amount in enumerate(amounts)]
+    folders = (str(tmp_path / "inbox"), str(tmp_path / "stream"))
+    for batch in (rows[:3], rows[2:]):
+        deliver(tmp_path / "inbox", batch, FEED_SCHEMA)
+        job = FraudScoring(spark, *folders, stored_model)
+        job.catch_up()
+    at_once = job.complete(with_card_features_on_arrival(actionable_payments(frame(spark, rows, FEED_SCHEMA))))
+    assert by_key(job.result(), "id", TYPICAL_SPEND, "score") == by_key(at_once, "id", TYPICAL_SPEND, "score")
+
+    FraudModel({}, job.model.scaler, job.model.trees).save(spark, str(tmp_path / "other"))
     with pytest.raises(ModelError, match="another model"):
-        FraudScoring(*stream)
+        FraudScoring(spark, *folders, str(tmp_path / "other"))
 
 
 def test_explanations_name_the_features_that_raised_a_flag(spark, awkward_tables, matrix):

@@ -74,6 +74,7 @@ def test_only_large_groups_count_as_busy(spark):
     rows = small_table(spark, [["large"]] * 13 + [[None]] * 20 + [["small"]] * 12, "key string")
     ordinary, busy = (Counter(key for (key,) in part.collect()) for part in split_busy(rows, ["key"]))
     assert (ordinary, busy) == ({"small": 12}, {"large": 13, None: 20})
+    assert [part.count() for part in split_busy(rows.where("key = 'large'"), ["key"])] == [0, 13]
 
 
 @pytest.mark.usefixtures("either_path")
