@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.ml import Model
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -101,7 +101,7 @@ def fit_logistic(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
         standardization=False,
         tol=settings.logistic_tolerance,
     )
-    return MLlibClassifier(estimator.fit(_as_vectors(_LAYOUTS[LOGISTIC].spread(rows, row_count))))
+    return _fit(estimator, _LAYOUTS[LOGISTIC].spread(rows, row_count))
 
 
 def fit_forest(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> Classifier:
@@ -120,7 +120,7 @@ def fit_forest(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> C
     # Bootstrap draws go by a row's place, so the rows get a fixed order.
     # Rows of one label take similar paths through the trees, and fit faster when they follow each other.
     ordered = _LAYOUTS[FOREST].spread(rows, row_count).sortWithinPartitions("label", "draw")
-    return MLlibClassifier(estimator.fit(_as_vectors(ordered)))
+    return _fit(estimator, ordered)
 
 
 def fit_boosted(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> BoostedTrees:
@@ -154,8 +154,12 @@ def label_counts(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.agg(F.count("*"), F.count_if(F.col("label") == FRAUD)).first())
 
 
-def _as_vectors(rows: DataFrame) -> DataFrame:
-    """Declaring the two classes saves MLlib a scan."""
+def _fit(estimator: Estimator, rows: DataFrame) -> MLlibClassifier:
+    """MLlib evaluates its input several times, so it is cached. Declaring the classes saves another scan."""
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = F.col("label").cast("double").alias("label", metadata=two_classes)
-    return rows.select(label, array_to_vector("features").alias("vector"))
+    vectors = rows.select(label, array_to_vector("features").alias("vector")).persist()
+    try:
+        return MLlibClassifier(estimator.fit(vectors))
+    finally:
+        vectors.unpersist()

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.labels import LEGITIMATE
 from cardsift.functions.numbers import finite
-from cardsift.operators.quantiles import exact_medians
+from cardsift.operators.quantiles import MEDIAN, exact_quantiles
 from cardsift.schema import NUMERIC_COLUMNS, VALUE_COLUMNS
 
 
@@ -48,8 +48,7 @@ def keep_first(rows: DataFrame, keys: Sequence[str] = VALUE_COLUMNS) -> DataFram
 
 def fill_values(rows: DataFrame, columns: Sequence[str] = NUMERIC_COLUMNS) -> dict[str, float]:
     """The exact median of each column that has any value. Reads ``rows`` twice."""
-    medians = exact_medians(rows, columns).collect()
-    return {row.column_name: row.median for row in medians if row.median is not None}
+    return {name: median for name, (count, [median]) in exact_quantiles(rows, columns, MEDIAN).items() if count}
 
 
 def fill_gaps(rows: DataFrame, medians: Mapping[str, float]) -> DataFrame:

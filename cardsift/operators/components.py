@@ -43,8 +43,7 @@ def decile_risk(payments: DataFrame, columns: Sequence[str] = COMPONENTS) -> Dat
     therefore share a decile, and no value has to be ranked.
     """
     shares = [Fraction(tenth, 10) for tenth in range(1, 10)]
-    found = {row.slot: row.quantiles for row in exact_quantiles(payments, columns, shares).collect()}
-    borders = [found.get(slot, [None] * len(shares)) for slot in range(len(columns))]
+    borders = [quantiles.values for quantiles in exact_quantiles(payments, columns, shares).values()]
     exceeded = " + ".join(f"int(value > borders[{border}])" for border in range(len(shares)))
     deciles = (
         stack_columns(payments, columns, "class")

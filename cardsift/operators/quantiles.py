@@ -1,8 +1,8 @@
 """Exact and estimated quantiles of many columns at once.
 
-Spark's exact ``percentile_disc`` gathers all distinct values of a column in one task. Here a sketch first
-brackets each quantile. A second scan counts the values inside the brackets one by one and all others in
-bulk, so well under one percent of the values is shuffled.
+Spark's exact ``percentile_disc`` gathers all distinct values of a column in one task. Here each quantile
+is bracketed first (Floyd and Rivest, 1975). A scan of all rows then counts the values inside the brackets
+one by one and all others in bulk, so that only a sliver of the values is shuffled.
 """
 
 from __future__ import annotations
@@ -10,72 +10,107 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from cardsift.functions.draws import SEED
 from cardsift.functions.numbers import literal
 from cardsift.operators.long_form import name_slots, stack_columns
 from cardsift.operators.ordering import running_totals
+from cardsift.sources.scratch import materialize
+from cardsift.sources.tables import small_table
 
-# The sketch misplaces a value by at most 1 / accuracy of the rows; a bracket allows for three times that.
+MEDIAN = (Fraction(1, 2),)
+
+# The sketch misplaces a value by at most 1 / accuracy of the rows that it has seen.
 SKETCH_ACCURACY = 2_000
-_BRACKET = 3 / SKETCH_ACCURACY
+# Per quantile, brackets are placed by at least this many rows.
+_FEWEST_PILOT_ROWS = 20_000
 
 
-def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction]) -> DataFrame:
-    """For each ascending share, the value at position ceil(share * n) among a column's n values.
+class Quantiles(NamedTuple):
+    """A column's number of values, and its quantiles; they are None if it has no value."""
 
-    Reads ``rows`` twice. Returns ``slot``, ``value_count`` and the array ``quantiles`` for each column
-    that has a value.
-    """
-    values = _known_values(rows, columns)
-    sides = [min(max(share + side, 0.0), 1.0) for share in shares for side in (-_BRACKET, _BRACKET)]
-    sketches = {row.slot: row for row in _sketch(values, sides).collect()}
-    slots = range(len(columns))
-    counts = [sketches[slot].value_count if slot in sketches else 0 for slot in slots]
-    edges = [sketches[slot].quantiles if slot in sketches else [None] * len(sides) for slot in slots]
-
-    cells = (
-        values.withColumn("edges", literal(edges)[F.col("slot")])
-        .withColumn("cell", _cell(len(shares)))
-        .groupBy("slot", "cell", F.col("cell").eqNullSafe(F.col("value")).alias("bracketed"))
-        .agg(F.count("*").alias("weight"))
-    )
-    most_cells = len(shares) * (math.ceil(max(counts) * 3 * _BRACKET) + 8)
-    order = [F.asc_nulls_last("cell"), "bracketed"]
-    cells = running_totals(cells, ["slot"], order, {"reached": "weight"}, largest_group=most_cells)
+    value_count: int
+    values: list[float | None]
 
-    def quantile(share: Fraction) -> Column:
-        position = literal([math.ceil(share * count) for count in counts])[F.col("slot")]
-        holds_position = position.between(F.col("reached") - F.col("weight") + 1, F.col("reached"))
-        value = F.expr("if(bracketed, cell, raise_error('A quantile fell outside its bracket.'))")
-        return F.max(F.when(holds_position, value))
 
-    return cells.groupBy("slot").agg(
-        F.sum("weight").alias("value_count"), F.array(*map(quantile, shares)).alias("quantiles")
-    )
+def exact_quantiles(rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction]) -> dict[str, Quantiles]:
+    """For each ascending share, the value at position ceil(share * n) among a column's n values.
+
+    Reads ``rows`` twice. A pilot sample only places the brackets: the counts over all rows prove whether
+    they hold the quantiles, and in the rare case that one does not, the search is repeated with wider ones.
+    """
+    total = max(rows.count(), 1)
+    pilot_rows = len(shares) * max(4 * total ** (2 / 3), _FEWEST_PILOT_ROWS)
+    fraction = min(pilot_rows / total, 1.0)
+    # The error of the sketch, and four standard deviations of the sample's.
+    margin = 2 / SKETCH_ACCURACY + 2 * math.sqrt((1 - fraction) / pilot_rows)
+    while margin < 2:
+        brackets = _brackets(rows.sample(fraction, SEED), columns, shares, margin)
+        if found := _select(rows, columns, shares, brackets):
+            return dict(zip(columns, found, strict=True))
+        fraction, margin = min(16 * fraction, 1.0), 2 * margin
+    raise ValueError("Quantiles need shares above 0 and up to 1, and columns without NaN.")
 
 
 def exact_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per column, its ``value_count`` and the lower middle value as ``median``. Reads ``rows`` twice."""
-    return _median_table(exact_quantiles(rows, columns, [Fraction(1, 2)]), columns)
+    medians = [(name, count, median) for name, (count, [median]) in exact_quantiles(rows, columns, MEDIAN).items()]
+    return small_table(rows.sparkSession, medians, "column_name string, value_count long, median double")
 
 
 def estimated_medians(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """``exact_medians`` in one scan: a value at most n / ``SKETCH_ACCURACY`` places from the middle."""
-    return _median_table(_sketch(_known_values(rows, columns), [0.5]), columns)
+    median = F.percentile_approx("value", 0.5, SKETCH_ACCURACY).alias("median")
+    medians = _known_values(rows, columns).groupBy("slot").agg(F.count("*").alias("value_count"), median)
+    return name_slots(medians, columns, "column_name").fillna(0, ["value_count"])
 
 
 def _known_values(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     return stack_columns(rows, columns).where(F.col("value").isNotNull())
 
 
-def _sketch(values: DataFrame, shares: list[float]) -> DataFrame:
-    return values.groupBy("slot").agg(
-        F.count("*").alias("value_count"),
-        F.percentile_approx("value", literal(shares), SKETCH_ACCURACY).alias("quantiles"),
+def _brackets(pilot: DataFrame, columns: Sequence[str], shares: Sequence[Fraction], margin: float) -> list[list[float]]:
+    """Per column, the lower and upper edge of each share's bracket. An edge that is not known is open."""
+    sides = [share + side for share in shares for side in (-margin, margin)]
+    sketch = F.percentile_approx("value", literal([min(max(side, 0.0), 1.0) for side in sides]), SKETCH_ACCURACY)
+    brackets = [[-math.inf, math.inf] * len(shares) for _ in columns]
+    for slot, edges in _known_values(pilot, columns).groupBy("slot").agg(sketch).collect():
+        for place, side in enumerate(sides):
+            if 0 < side < 1:
+                brackets[slot][place] = edges[place]
+    return brackets
+
+
+def _select(
+    rows: DataFrame, columns: Sequence[str], shares: Sequence[Fraction], brackets: list[list[float]]
+) -> list[Quantiles] | None:
+    """The quantiles of each column, or None if any lies outside the brackets."""
+    cells = materialize(
+        _known_values(rows, columns)
+        .withColumn("edges", literal(brackets)[F.col("slot")])
+        .withColumn("cell", _cell(len(shares)))
+        .groupBy("slot", "cell", F.col("cell").eqNullSafe(F.col("value")).alias("bracketed"))
+        .agg(F.count("*").alias("weight"))
     )
+    counts, most_cells = [0] * len(columns), 0
+    for slot, count, cell_count in cells.groupBy("slot").agg(F.sum("weight"), F.count("*")).collect():
+        counts[slot], most_cells = count, max(most_cells, cell_count)
+
+    def quantile(share: Fraction) -> Column:
+        position = literal([math.ceil(share * count) for count in counts])[F.col("slot")]
+        holds_position = position.between(F.col("reached") - F.col("weight") + 1, F.col("reached"))
+        return F.max(F.when(F.col("bracketed") & holds_position, F.col("cell")))
+
+    order = [F.asc_nulls_last("cell"), "bracketed"]
+    ranked = running_totals(cells, ["slot"], order, {"reached": "weight"}, largest_group=most_cells)
+    found = dict(ranked.groupBy("slot").agg(F.array(*map(quantile, shares))).collect())
+    if any(None in values for values in found.values()):
+        return None
+    return [Quantiles(count, found.get(slot, [None] * len(shares))) for slot, count in enumerate(counts)]
 
 
 def _cell(brackets: int) -> Column:
@@ -85,8 +120,3 @@ def _cell(brackets: int) -> Column:
         for low in range(0, 2 * brackets, 2)
     )
     return F.expr(f"CASE {' '.join(branches)} END")
-
-
-def _median_table(quantiles: DataFrame, columns: Sequence[str]) -> DataFrame:
-    medians = quantiles.select("slot", "value_count", F.col("quantiles")[0].alias("median"))
-    return name_slots(medians, columns, "column_name").fillna(0, ["value_count"])

@@ -13,10 +13,15 @@ from pyspark.sql.streaming import DataStreamReader
 from cardsift.functions.csv_line import first_bad_column, is_valid, typed_values
 from cardsift.functions.numbers import finite
 from cardsift.schema import VALUE_COLUMNS
+from cardsift.session import overridden
 from cardsift.sources.scratch import materialize
 
 _PIECE_SUFFIX = r"/file=([^/]*)/piece=(\d+)/[^/]+$"
 
+# Opening a file costs as much as parsing this many bytes. Spark assumes far more, and so would give the
+# large files of a drop with many small ones to just a few tasks.
+_PARSING = {"spark.sql.files.openCostInBytes": "256k"}
+
 
 def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
     """Every line of the drop, with the ``path`` and the ``split`` of the file that it came from."""
@@ -36,12 +41,14 @@ def judge_lines(lines: DataFrame) -> DataFrame:
     the reason ``field_count``, or ``bad_value`` together with the ``bad_column``.
     """
     line, valid = F.col("line"), F.col("valid")
-    parsed = materialize(
+    typed = (
         lines.withColumns({"turn": F.monotonically_increasing_id(), "valid": is_valid(line)})
         .withColumns({"values": F.when(valid, typed_values(line)), "line": F.when(~valid, line)})
         .select("path", "split", "turn", "line", "values.*")
         .withColumns({name: finite(name) for name in VALUE_COLUMNS if name != "class"})
     )
+    with overridden(lines.sparkSession, _PARSING):
+        parsed = materialize(typed)
     line_no = F.col("turn") + F.col("first_line_no") - F.col("first_turn")
     is_header = F.col("opens_file") & (F.col("turn") == F.col("first_turn"))
     reason = F.when(F.col("bad_column").isNotNull(), "bad_value").when(line.isNotNull(), "field_count")

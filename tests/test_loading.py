@@ -28,7 +28,7 @@ def test_ids_follow_file_and_line_across_splits_and_encodings(spark, namespace,
     write_csv(drop, "b.csv", [])
     (drop / "c.csv").write_text("")
     (drop / "d.csv.gz").write_bytes(gzip.compress("\n".join([HEADER, *numbered_lines(range(601, 701))]).encode()))
-    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 2500, "spark.sql.files.openCostInBytes": 1}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": 2500}):
         raw = load_whole_files(str(drop), namespace, loaded_at=at(5))
     assert by_key(raw, "id", "amount", "raw_loaded_at") == {number: (number, at(5)) for number in range(1, 701)}
 

@@ -124,20 +124,29 @@ def test_features_on_arrival_see_only_earlier_arrivals(spark):
 
 
 @pytest.mark.usefixtures("either_path")
-def test_quantiles_are_exact_beyond_the_accuracy_of_the_sketch(spark):
+@pytest.mark.parametrize("shares", [[Fraction(1, 2)], [Fraction(1, 1000), Fraction(1, 10), Fraction(1)]])
+def test_quantiles_are_exact_beyond_the_accuracy_of_their_brackets(spark, shares):
     columns = {
         "spread": "tan(id)",
         "ascending": "double(id)",
         "one_common_value": "if(id % 3 = 0, 0.25, sin(id))",
         "mostly_null": "if(id % 1000 = 0, -id, null)",
+        "single": "if(id = 77, 7, null)",
         "both_zeros": "if(id % 2 = 0, 0D, -0D)",
     }
     rows = spark.range(60_001, numPartitions=5).selectExpr(*(f"{sql} AS {name}" for name, sql in columns.items()))
-    shares = [Fraction(1, 1000), Fraction(1, 10), Fraction(1, 2), Fraction(1)]
-    found = by_key(exact_quantiles(rows, list(columns), shares), "slot", "value_count", "quantiles")
-    for slot, column in enumerate(rows.toArrow().columns):
+    found = exact_quantiles(rows, list(columns), shares)
+    for name, column in zip(columns, rows.toArrow().columns, strict=True):
         values = sorted(column.drop_null().to_pylist())
-        assert found[slot] == (len(values), [values[math.ceil(share * len(values)) - 1] for share in shares])
+        assert found[name] == (len(values), [values[math.ceil(share * len(values)) - 1] for share in shares])
+
+
+def test_a_misleading_pilot_sample_costs_another_scan_but_no_accuracy(spark, monkeypatch):
+    rows = spark.range(1, 1001).selectExpr("double(id) AS x")
+    pilots = [rows, rows.where("x < 100"), rows.where("x > 900")]
+    monkeypatch.setattr(type(rows), "sample", lambda *_: pilots.pop())
+    assert fill_values(rows, ["x"]) == {"x": 500.0}
+    assert not pilots
 
 
 def test_the_median_is_the_lower_middle_value_and_null_without_values(spark):
