@@ -9,13 +9,13 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
-from cardsift.jobs.dashboard import export_feed_reports, refresh_pages
+from cardsift.jobs.dashboard import export_feed_reports, refresh_model_pages, refresh_pages
 from cardsift.jobs.full_run import run_everything
 from cardsift.jobs.incremental import CardFeatureUpkeep, DailyReport, LabelStore, RawTableMerge
 from cardsift.jobs.loading import load_whole_files, load_with_quarantine
 from cardsift.jobs.preparation import prepare_drop, prepare_feed, prepare_raw
 from cardsift.jobs.reporting import export_reports, report_on_table
-from cardsift.jobs.scoring import score_feed, train_model
+from cardsift.jobs.scoring import explain_flags, score_feed, train_model
 from cardsift.modelling.fraud_model import ModelError
 from cardsift.schema import SchemaError
 from cardsift.session import build_session
@@ -98,6 +98,11 @@ def run(spark: SparkSession, given: Arguments) -> None:
     run_everything(given.drop, _namespace(spark, given), given.output).drop("header").show(truncate=False)
 
 
+def pages(spark: SparkSession, given: Arguments) -> None:
+    """Add the figures of the dashboard's pages to the nine reports."""
+    refresh_model_pages(spark, given.output)
+
+
 def dashboard(spark: SparkSession, given: Arguments) -> None:
     """Export the feed's reports, and the figures of the dashboard's pages."""
     export_feed_reports(spark.read.parquet(given.feed), spark.read.parquet(given.scores), given.output)
@@ -118,6 +123,11 @@ def score(spark: SparkSession, given: Arguments) -> None:
     score_feed(spark.read.parquet(given.feed), given.model, _namespace(spark, given))
 
 
+def explain(spark: SparkSession, given: Arguments) -> None:
+    """Publish why a stored model flags the payments that it flags."""
+    explain_flags(spark.read.parquet(given.feed), given.model, _namespace(spark, given))
+
+
 def update(spark: SparkSession, given: Arguments) -> None:
     """Bring a stored table up to date with the new rows of its source."""
     _UPDATES[given.kind](spark, given.store).run(spark.read.parquet(given.source))
@@ -150,9 +160,11 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     card_features: ("feed", *_NAMESPACE),
     report: ("table", "output"),
     run: ("drop", "output", *_NAMESPACE),
+    pages: ("output",),
     dashboard: ("feed", "scores", "output"),
     train: ("feed", "model", "--on-arrival"),
     score: ("feed", "model", *_NAMESPACE),
+    explain: ("feed", "model", *_NAMESPACE),
     update: ("kind", "source", "store"),
     relabel: ("verdicts", "store"),
     watch: ("stream", "inbox", "store", "--every"),

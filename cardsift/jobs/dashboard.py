@@ -64,19 +64,38 @@ def export_feed_reports(feed: DataFrame, score_log: DataFrame, output: str) -> N
 
 
 def refresh_pages(spark: SparkSession, reports: str) -> DataFrame:
-    """Write and return one row per page, item and measure. Fails on a missing report or a wrong header."""
+    """From the ``FEED_REPORTS``, write and return one row per page, item and measure.
+
+    Fails on a missing report or a wrong header.
+    """
+    folder = ReportFolder(spark, reports)
+    scorers = _read(folder, "classification_metrics").join(_read(folder, "roc_auc_ranking"), "name")
+    return _write_pages(folder, scorers)
+
+
+def refresh_model_pages(spark: SparkSession, reports: str) -> DataFrame:
+    """``refresh_pages`` for the reports of the modelling job, whose three models take the scorers' place."""
     folder = ReportFolder(spark, reports)
-    kpis, hourly, cards, decisions, ranking = (folder.read(name, REPORT_SCHEMAS[name]) for name in FEED_REPORTS)
-    overview = kpis.withColumn("avg_roc_auc", ranking.agg(F.max("avg_roc_auc")).scalar())
+    return _write_pages(folder, _read(folder, "model_performance_summary"))
+
+
+def _write_pages(folder: ReportFolder, models: DataFrame) -> DataFrame:
+    overview = _read(folder, "kpi_summary").withColumn("avg_roc_auc", models.agg(F.avg("roc_auc")).scalar())
+    hours = hour_profile(_read(folder, "fraud_summary_by_hour"))
+    cards = _read(folder, "fraud_summary_by_user")
     notable_cards = riskiest_cards(cards).drop("rank").unionByName(safe_busy_cards(cards))
     pages = [
         _page("overview", overview, F.lit("all")),
-        _page("temporal", hour_profile(hourly), F.format_string("%02d", "transaction_hour")),
+        _page("temporal", hours, F.format_string("%02d", "transaction_hour")),
         _page("behaviour", notable_cards, F.col("card_id")),
-        _page("models", decisions.join(ranking, "name"), F.col("name")),
+        _page("models", models, F.col("name")),
     ]
     folder.write(PAGE_FIGURES, reduce(DataFrame.unionByName, pages))
-    return folder.read(PAGE_FIGURES, REPORT_SCHEMAS[PAGE_FIGURES])
+    return _read(folder, PAGE_FIGURES)
+
+
+def _read(folder: ReportFolder, name: str) -> DataFrame:
+    return folder.read(name, REPORT_SCHEMAS[name])
 
 
 def _page(page: str, rows: DataFrame, item: Column) -> DataFrame:

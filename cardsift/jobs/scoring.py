@@ -18,6 +18,7 @@ from cardsift.sources.catalog import Namespace
 from cardsift.sources.scratch import materialize, temporary_scratch
 
 SCORES_TABLE = "fraud_scores"
+EXPLANATIONS_TABLE = "flag_explanations"
 
 _NEEDED = schema_of(("id", "transaction_ts", "card_id", *NUMERIC_COLUMNS, "class"))
 
@@ -28,7 +29,7 @@ def train_model(feed: DataFrame, model_folder: str, settings: ModelSettings = DE
     Returns the condition on ``id`` and ``label`` that tells which labelled payments were held out.
     """
     with temporary_scratch(feed.sparkSession):
-        payments = placed_payments(conform(feed, _NEEDED, "the payments to train on"))
+        payments = _payments(feed)
         medians = fill_values(payments)
         data = TrainingSet.build(materialize(_inputs(payments, medians).where("labelled")), settings)
         FraudModel.fit(data, medians, settings).save(feed.sparkSession, model_folder)
@@ -39,11 +40,21 @@ def score_feed(feed: DataFrame, model_folder: str, namespace: Namespace) -> Data
     """Score all usable payments, labelled or not, with a stored model; publish and return the scores."""
     model = FraudModel.load(feed.sparkSession, model_folder)
     with temporary_scratch(feed.sparkSession):
-        payments = placed_payments(conform(feed, _NEEDED, "the payments to score"))
-        scores = model.score(_inputs(payments, model.medians))
+        scores = model.score(_inputs(_payments(feed), model.medians))
         return namespace.publish(SCORES_TABLE, scores.select("id", "labelled", "label", "score", "prediction"))
 
 
+def explain_flags(feed: DataFrame, model_folder: str, namespace: Namespace) -> DataFrame:
+    """Publish and return the features that made a stored model flag each payment that it flags."""
+    model = FraudModel.load(feed.sparkSession, model_folder)
+    with temporary_scratch(feed.sparkSession):
+        return namespace.publish(EXPLANATIONS_TABLE, model.explain(_inputs(_payments(feed), model.medians)))
+
+
+def _payments(feed: DataFrame) -> DataFrame:
+    return placed_payments(conform(feed, _NEEDED, "the payment feed"))
+
+
 def _inputs(payments: DataFrame, medians: Mapping[str, float]) -> DataFrame:
     marked = payments.withColumn("labelled", F.col("class").isNotNull())
     return complete_inputs(with_all_features(marked, medians), "labelled")

@@ -27,7 +27,7 @@ _PROFILE_SCHEMA = (
 class HourlyReport(FeedJob):
     """The hourly fraud summary; a batch rewrites only the dates that it touches."""
 
-    columns = ("id", "transaction_ts", "amount", "class")
+    columns = ("id", "transaction_ts", "amount", "class", "raw_loaded_at")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
@@ -47,7 +47,7 @@ class HourlyReport(FeedJob):
 class CardRiskProfiles(FeedJob):
     """A risk profile of every card; ``is_high_risk`` marks a fraud rate above ``high_risk_rate``."""
 
-    columns = ("id", "card_id", "transaction_ts", "amount", "class")
+    columns = ("id", "card_id", "transaction_ts", "amount", "class", "raw_loaded_at")
     output_mode = "update"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, high_risk_rate: float = HIGH_RISK_RATE) -> None:

@@ -10,6 +10,7 @@ import pytest
 
 from cardsift import cli
 from cardsift.jobs import full_run, reporting
+from cardsift.jobs.dashboard import PAGE_FIGURES
 from cardsift.jobs.full_run import run_everything
 from cardsift.jobs.loading import QUARANTINE_TABLE
 from cardsift.modelling.settings import ModelSettings
@@ -71,6 +72,12 @@ def test_a_stopped_run_resumes_and_a_changed_drop_starts_afresh(namespace, tmp_p
     kpis = reports["kpi_summary"].iloc[0]
     assert (kpis["best_model"], kpis["best_model_f1"]) == (best["name"], round(best["f1"], 4))
 
+    assert cli.main(["pages", str(output)]) == 0
+    figures = read_report(output / PAGE_FIGURES).set_index(["page", "item", "measure"])["value"]
+    mean_auc = reports["model_performance_summary"]["roc_auc"].mean()
+    assert len(figures) == 4 + 24 * 3 + 3 * 3 + 3 * 5
+    assert figures["overview", "all", "avg_roc_auc"] == pytest.approx(mean_auc)
+
     write_csv(drop, "more.csv", [csv_line()])
     with stopping(full_run, "prepare_drop"):
         run_everything(*arguments)

@@ -12,7 +12,7 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from cardsift.jobs.scoring import score_feed, train_model
+from cardsift.jobs.scoring import explain_flags, score_feed, train_model
 from cardsift.modelling.classifiers import BOOSTED, FITTERS, FOREST, LOGISTIC
 from cardsift.modelling.experiments import Experiment, odds_ratios
 from cardsift.modelling.fraud_model import FraudModel, ModelError
@@ -191,6 +191,9 @@ def test_a_stored_model_brings_its_own_preparation_and_checks_its_input(spark, s
     alone = by_key(score_feed(gappy.where("card_id = 'card_00000007'"), stored_model, namespace), "id", "score")
     assert alone and alone.items() <= together.items()
 
+    explained = by_key(explain_flags(gappy, stored_model, namespace).where("rank = 1"), "id", "score")
+    assert explained and explained == {number: score for number, score in together.items() if score > 0.5}
+
 
 def test_live_scores_equal_batch_scores_and_a_restart_must_keep_its_model(spark, stored_model, tmp_path):
     amounts = (None, 80.0, -7.0, 12.5, math.nan, 300.0)

@@ -84,8 +84,8 @@ def test_the_dashboard_refuses_a_missing_unfinished_or_misnamed_report(spark, tm
         reports.write(name, small_table(spark, [], REPORT_SCHEMAS[name]).withColumnRenamed("is_risky", "risky"))
     with pytest.raises(ReportError, match="fraud_summary_by_user has the header"):
         refresh_pages(spark, str(tmp_path))
-    (tmp_path / "kpi_summary" / "_SUCCESS").unlink()
-    with pytest.raises(ReportError, match="kpi_summary.*never finished"):
+    (tmp_path / "roc_auc_ranking" / "_SUCCESS").unlink()
+    with pytest.raises(ReportError, match="roc_auc_ranking.*never finished"):
         refresh_pages(spark, str(tmp_path))
 
 

@@ -7,10 +7,11 @@ import os
 import pytest
 
 from cardsift.schema import FEED_SCHEMA, LABEL_UPDATE_SCHEMA, SCORE_LOG_SCHEMA, TYPICAL_SPEND, VELOCITY
+from cardsift.session import overridden
 from cardsift.streaming.alerts import NightAlerts
 from cardsift.streaming.card_features import CardFeatures
 from cardsift.streaming.csv_ingest import CsvIngest
-from cardsift.streaming.feed import PaymentLedger
+from cardsift.streaming.feed import FEED_DISORDER, PaymentLedger
 from cardsift.streaming.live_reports import CardRiskProfiles, HourlyReport
 from cardsift.streaming.monitoring import ScorerMonitor
 from tests.faults import stopping
@@ -54,6 +55,18 @@ def test_late_payments_count_in_their_own_hour(fed):
     assert hours == {1: (2, 20.0, 0.0), 3: (2, 20.0, 0.5), 12: (1, 100.0, 0.0)}
 
 
+def test_an_orderly_feed_needs_to_remember_only_recent_ids(spark, tmp_path):
+    job = HourlyReport(spark, str(tmp_path / "inbox"), str(tmp_path / "store"))
+    early = [payment(number, HOUR) for number in range(50)]
+    with overridden(spark, {FEED_DISORDER: "2 days"}):
+        for batch in ([*early, payment(50, HOUR, arrived=9 * DAY)], [*early, payment(51, HOUR, arrived=8 * DAY)]):
+            deliver(tmp_path / "inbox", batch, FEED_SCHEMA)
+            query = job.start()
+            query.awaitTermination()
+    assert by_key(job.result(), "transaction_hour", "total_transactions") == {1: 52}
+    assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) == 2
+
+
 def test_card_profiles_count_late_and_timeless_payments(fed):
     profiles = by_key(fed(CardRiskProfiles).result(), "card_id", "total_transactions", "last_fraud_ts", "is_high_risk")
     assert profiles == {"card_a": (5, at(3 * HOUR), True), "b": (1, None, False)}
