@@ -6,6 +6,7 @@ import math
 import uuid
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -72,7 +73,7 @@ class Namespace:
         place = "" if self.location is None else f" LOCATION {_string(self.location)}"
         self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(self.name)}{place}")
         # With an explicit path, files left by a stopped run are replaced instead of blocking the table.
-        path = f"{self.spark.catalog.getDatabase(_quoted(self.name)).locationUri}/{table}"
+        path = f"{unquote(self.spark.catalog.getDatabase(_quoted(self.name)).locationUri)}/{table}"
         writer.saveAsTable(self.qualified(table), mode="overwrite", path=path, partitionOverwriteMode="static")
 
 

@@ -61,7 +61,7 @@ def empty_tables(small_tables: str, tmp_path_factory: pytest.TempPathFactory) ->
 
 @pytest.fixture
 def namespace(spark: SparkSession, tmp_path: Path) -> Namespace:
-    return Namespace(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "namespace"))
+    return Namespace(spark, f"test_{uuid.uuid4().hex}", str(tmp_path / "the team's tables"))
 
 
 @pytest.fixture

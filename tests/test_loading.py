@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+from pathlib import Path
 
 import pytest
 
@@ -67,7 +68,7 @@ def test_preparation_compares_lines_by_value_and_replaces_what_a_stopped_run_lef
     drop = tmp_path / "drop"
     write_csv(drop, "1.csv", [csv_line(amount="1e+05"), csv_line(amount=7)])
     write_csv(drop, "2.csv", [csv_line('"0"', amount=" 100000 "), csv_line(amount="")])
-    leftover = tmp_path / "namespace" / FEATURE_TABLE / "_temporary"
+    leftover = Path(namespace.location, FEATURE_TABLE, "_temporary")
     leftover.mkdir(parents=True)
     (leftover.parent / "half-written.parquet").write_text("cut short")
 
