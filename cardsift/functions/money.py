@@ -3,7 +3,7 @@
 Window sums are differences of running totals. With plain doubles, the rounding error of a card's whole
 past would leak into each window, and the result would depend on where batches and slices are cut. Whole
 cents add exactly (up to 9e13 in money). Fractions of a cent and absurdly large amounts go to totals of
-their own, so that they are neither lost nor able to disturb the cents.
+their own, which have ordinary floating-point accuracy but cannot disturb the cents.
 """
 
 from __future__ import annotations

@@ -36,7 +36,10 @@ class Namespace:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> Namespace:
-        """A new namespace in scratch space, for results that need not outlive the application."""
+        """A new namespace in scratch space, for results that need not outlive the application.
+
+        Its files go when the application ends, but a persistent metastore would keep its name.
+        """
         return cls(spark, f"cardsift_{uuid.uuid4().hex}", scratch_path(spark, "namespace"))
 
     def qualified(self, table: str) -> str:

@@ -45,6 +45,8 @@ def actionable_payments(feed: DataFrame) -> DataFrame:
 class CardFeatures(FeedJob):
     """Appends each payment's velocity and typical spend, from the payments that arrived before it.
 
+    Payments arrive batch by batch, and within a batch in the order of ``raw_loaded_at``, then ``id``.
+
     The stored rows double as the cards' history, of which a batch reads only the dates that it can reach.
     State keyed by card would instead put a busy card's whole week into one task.
     """
