@@ -23,6 +23,10 @@ class SharedPath:
     def exists(self) -> bool:
         return self._system.exists(self._path)
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, as libraries outside Spark need it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
     def on_local_disk(self) -> str | None:
         """The path as the operating system knows it, or None if it lies on another file system."""
         uri = self._system.makeQualified(self._path).toUri()
