@@ -8,9 +8,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.llm import bpe
+from cardsift.llm.class_lm import ClassBigramModel
 from cardsift.llm.decontamination import find_overlap
 from cardsift.llm.language_id import LanguageIdentifier
+from cardsift.llm.licenses import scan_licenses
+from cardsift.llm.main_text import with_main_text
+from cardsift.llm.pii import PersonalDataModel
+from cardsift.llm.simhash import SimHash
 from cardsift.llm.token_files import Packing, write_token_files
+from cardsift.llm.vector_search import VectorIndex
 from cardsift.sources.scratch import scratch_path
 
 LIBRARY_TOKENIZER = "byte_bpe_50k.json"
@@ -47,6 +53,21 @@ def language_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return predicted.select("doc_id", held_out(5), "lang_pred", "score", "bits_per_byte")
 
 
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, the number and a digest of its pattern matches, and all its spans of personal data."""
+    docs = read_table(spark, data_dir, "documents")
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter("pattern_spans", lambda span: span.kind == kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(spans: str) -> Column:
+        return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span.kind, span.start, span.end)), ",")
+
+    found = PersonalDataModel.fit(docs).find(docs)
+    digest = F.sha2(listed("pattern_spans"), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, ("email", "ip", "card", "phone")), digest, listed("spans").alias("spans"))
+
+
 def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document repeat ten words of a benchmark item, and a digest of those items."""
     found = find_overlap(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
@@ -60,8 +81,42 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    return VectorIndex.build(embeddings).search(embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def page_articles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    pages = with_main_text(read_table(spark, data_dir, "pages"))
+    return pages.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's token ids and of the bytes that they decode to."""
     coded = bpe.round_trip(read_table(spark, data_dir, "documents"), tokenizer_file(MULTILINGUAL_RANKS))
     digests = [F.sha2("packed_ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256")]
     return coded.select("doc_id", "n_tokens", *digests)
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states and the sentences behind them, as comma-separated lists."""
+    scanned = scan_licenses(read_table(spark, data_dir, "documents"))
+    lists = (F.array_join(name, ",").alias(name) for name in ("licenses", "sentence_ids", "unmatched_ids"))
+    return scanned.select("doc_id", "license_category", *lists)
+
+
+def perplexity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document with a class bigram model, and with unigrams, that a tenth of them are kept from."""
+    docs = read_table(spark, data_dir, "documents")
+    model = ClassBigramModel.fit(docs.where(~held_out(10)))
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    columns = ("doc_id", held_out(10), "n_tokens", "n_known", train_tokens, "base_score", "score", "perplexity")
+    return model.score(docs).select(*columns)
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's SimHash fingerprint, and the smallest id in its group of near-duplicates."""
+    groups = SimHash().groups(read_table(spark, data_dir, "documents"))
+    return groups.withColumn("fingerprint", F.lpad(F.lower(F.hex("fingerprint")), 16, "0"))
