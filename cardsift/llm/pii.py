@@ -36,7 +36,7 @@ class PersonalDataModel:
 
     lexicon: Lexicon
     field: RandomField
-    threshold: float = 0.9
+    threshold: float = 0.8
 
     @classmethod
     def fit(cls, docs: DataFrame, sample_docs: int = 500, longest: int = 2000, seed: int = 42) -> PersonalDataModel:

@@ -11,14 +11,14 @@ import re
 from random import Random
 from typing import NamedTuple
 
-from cardsift.llm.pii_graph import CUES
+from cardsift.llm.pii_graph import ABBREVIATED, CONNECTIVES, CUES
 from cardsift.llm.pii_patterns import Span, is_card, pattern_spans
 
 # Formats in which each # becomes a digit.
 _LOCAL_PHONES = ("###-####", "###-###-####", "(###) ###-####", "###.###.####", "0## #######", "0#### ######")
 _HARMLESS_NUMBERS = (
     *("#", "##", "###", "19##", "20##", "######", "19##-20##", "20##-##-##", "##.##.20##", "##:##"),
-    *("#.#", "#.#.#", "$##.##", "#,###", "##%", "AB####", "a#f##c#e###b#d##", '"#c##e#ab###f#"'),
+    *("#.#", "#.#.#", "$##.##", "#,###", "##%", "AB####"),
 )
 _NOT_NAMES = ("Customer", "Reader", "Team", "Sir", "Friends", "All", "The", "This")
 
@@ -35,7 +35,7 @@ def labelled_text(carrier: str, random: Random) -> tuple[str, list[Span]]:
     """A text with mentions planted between its words, and all its personal data."""
     gaps = [match.end() for match in re.finditer(r"(?:^|(?<![0-9)])\s)(?=[^\W\d])", carrier)] or [0]
     makers = random.choices([_person, _phone, _card, _email, _ip], [5, 3, 2, 1, 1], k=random.randint(1, 4))
-    makers += random.choices([_harmless_name, _harmless_number], k=random.randint(1, 4))
+    makers += random.choices([_harmless_name, _harmless_number, _harmless_code], [2, 2, 1], k=random.randint(1, 4))
     placed = [(random.choice(gaps), mention) for maker in makers for mention in maker(random)]
     idle_cues = (Mention(random.choice(words)) for words in CUES.values())
     placed += [(gap, cue) for cue in idle_cues if carrier[(gap := random.choice(gaps)) :][:1].islower()]
@@ -62,7 +62,7 @@ def _word(random: Random) -> str:
 
 def _cue(kind: str, random: Random) -> str:
     cue = random.choice(CUES[kind])
-    endings = ["", "."] if len(cue) <= 3 else ["", "", ":", ",", " is" if cue == "name" or kind != "name" else ""]
+    endings = ["", "."] if len(cue) <= ABBREVIATED else ["", ":", ",", f" {random.choice(CONNECTIVES[kind])}"]
     return f"{random.choice([cue, cue.capitalize()])}{random.choice(endings)} "
 
 
@@ -106,7 +106,7 @@ def _email(random: Random) -> list[Mention]:
 
 def _ip(random: Random) -> list[Mention]:
     parts = [str(random.randrange(256)) for _ in range(4)]
-    return [Mention(".".join(parts), "ip"), *_repeats(["[.]".join(parts), "-".join(parts)], "ip", random)]
+    return [Mention(".".join(parts), "ip"), *_repeats(["[.]".join(parts)], "ip", random)]
 
 
 def _harmless_name(random: Random) -> list[Mention]:
@@ -121,3 +121,10 @@ def _harmless_number(random: Random) -> list[Mention]:
     is_long = random.random() < 0.25
     number = _card_like(random, valid=False) if is_long else _digits(random.choice(_HARMLESS_NUMBERS), random)
     return [Mention(number), *_repeats([number], None, random)]
+
+
+def _harmless_code(random: Random) -> list[Mention]:
+    """A token of a shape that occurs nowhere else, such as a checksum."""
+    alphabet = random.choice(["0123456789abcdef", "0123456789$%&/_=", "ABCDEFGHabcdefgh0123"])
+    code = "".join(random.choices(alphabet, k=random.randint(8, 40)))
+    return [Mention(code), *_repeats([code], None, random)]

@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 from collections.abc import Mapping
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -26,25 +27,31 @@ LABELS = (None, *KINDS)
 
 # Words that often stand shortly before personal data, in English, German, French and Spanish.
 CUES = {
-    "name": "mr mrs ms dr prof dear name author signed regards sincerely herr frau monsieur madame señor señora".split(),
+    "name": "mr mrs ms dr dear name author signed regards sincerely herr frau monsieur madame señor señora".split(),
     "phone": "call phone tel mobile fax telefon téléphone teléfono".split(),
     "card": "card visa mastercard karte carte tarjeta".split(),
 }
 
+# Words that may stand between a cue and what it introduces.
+CONNECTIVES = {"name": ["is", "ist"], "phone": "is at on me us number".split(), "card": "is number ending in".split()}
+# A cue of up to this many letters is an abbreviation, whose full stop ends no sentence.
+ABBREVIATED = 3
+
 OPENERS, CLOSERS = "\"'“‘«([{<¿¡", "\"'”’»)]}>.,;:!?"
 _AT_SIGN = r"@|\(at\)|\[at\]"
 _MAY_BE_PERSONAL = rf"^\P{{L}}*\p{{Lu}}|[0-9]|{_AT_SIGN}"
 # The punctuation that a token may end in, numbered from 1.
 _TAILS = np.array([b".,:;!?".find(byte) + 1 for byte in range(256)])
-_CUE_REACH = 3
+# The places in a run of tokens that are told apart after a cue.
+_PLACES = 4
 
-# Each feature is an attribute of the token at an offset from the node.
+# Features that are an attribute of the token at an offset from the node. One more says what introduces the node.
 _TEMPLATES = (
     *(("word", offset) for offset in (-1, 0)),
     *(("shape", offset) for offset in (-1, 0, 1)),
     *(("form", offset) for offset in (-2, -1, 0)),
     *(("tail", offset) for offset in (-1, 0)),
-    *(("cue", offset) for offset in range(-_CUE_REACH, 1)),
+    ("cue", 0),
 )
 
 
@@ -56,10 +63,10 @@ class Lexicon:
     shapes: pa.StringArray
 
     def first_features(self) -> np.ndarray:
-        """The number of each template's first feature, and then the number of all features."""
+        """The number of each template's first feature, and then the number of all. Each value has two features."""
         sizes = {"word": len(self.words) + 1, "shape": len(self.shapes) + 1, "form": 4 + len(LABELS)}
         sizes |= {"tail": _TAILS.max() + 1, "cue": len(CUES) + 1}
-        return np.cumsum([0, *(sizes[attribute] for attribute, _ in _TEMPLATES)])
+        return 2 * np.cumsum([0, *(sizes[attribute] for attribute, _ in _TEMPLATES), sizes["cue"] * _PLACES])
 
 
 class Tokens:
@@ -73,7 +80,10 @@ class Tokens:
         cores = pc.utf8_rtrim(pc.utf8_ltrim(distinct, OPENERS), CLOSERS)
         self._words = pc.utf8_lower(cores)
         data, offsets = binary_parts(distinct)
-        self._tails = _TAILS[data[offsets[1:] - 1]]
+        kinds = np.repeat(np.arange(len(CUES) + 1), [1, *map(len, CUES.values())])
+        self._cues = kinds[_numbers(self._words, pa.array(chain(*CUES.values())))]
+        is_abbreviation = (self._cues > 0) & (pc.utf8_length(self._words).to_numpy() <= ABBREVIATED)
+        self._tails = _TAILS[data[offsets[1:] - 1]] * ~is_abbreviation
 
         self._is_open = pc.match_substring_regex(distinct, _MAY_BE_PERSONAL).to_numpy(zero_copy_only=False)
         candidates = cores.filter(self._is_open).to_numpy(zero_copy_only=False)
@@ -111,22 +121,36 @@ class Tokens:
         return labels
 
     def graph(self, lexicon: Lexicon, observed: np.ndarray) -> Graph:
-        cues = np.repeat(np.arange(len(CUES) + 1), [1, *map(len, CUES.values())])
         attributes = {
             "word": _numbers(self._words, lexicon.words),
             "shape": self._for_all_types(_numbers(self._shapes, lexicon.shapes)),
             "form": self._for_all_types(self._forms),
             "tail": self._tails,
-            "cue": cues[_numbers(self._words, pa.array([cue for words in CUES.values() for cue in words]))],
+            "cue": self._cues,
         }
-        values = {(name, offset): self._at(attributes[name], offset) for name, offset in _TEMPLATES}
-        features = np.stack(list(values.values())) + lexicon.first_features()[:-1, None]
-
-        is_cued = np.any([values["cue", -back] for back in range(1, _CUE_REACH + 1)], axis=0)
+        cues, places = self._introductions()
+        values = [*(self._at(attributes[name], offset) for name, offset in _TEMPLATES), cues * _PLACES + places]
         chains = (np.flatnonzero(self.runs_on), np.flatnonzero(self._follows & ~self.runs_on))
-        skips = self._skip_edges(2 * (observed != UNOBSERVED) + is_cued)
+        skips = self._skip_edges(2 * (observed != UNOBSERVED) + (cues > 0))
+
+        # Repeats of a token with evidence have weights of their own. With those of all other tokens, a few repeats
+        # in unremarkable places, such as the start of a sentence, would outvote the evidence.
+        features = 2 * np.stack(values) + lexicon.first_features()[:-1, None]
+        features[:, skips[0][1]] += 1
         return Graph(features, observed, [*((left, left + 1) for left in chains), *skips])
 
+    def _introductions(self) -> tuple[np.ndarray, np.ndarray]:
+        """Per node, the cue that stands before its run of nodes in the same sentence, and its place in that run."""
+        live = self._cues * (self._tails != _TAILS[ord(".")])
+        connects = _numbers(self._words, pa.array(chain(*CONNECTIVES.values()))) > 0
+        cues = np.zeros(len(self._nodes), np.int64)
+        for offset in (-3, -2, -1):
+            cues = np.where(self._at(connects, offset), cues, self._at(live, offset))
+        numbers = np.arange(len(self._nodes))
+        starts_run = (cues > 0) | np.append(True, ~self.runs_on)[: len(cues)]
+        firsts = np.maximum.accumulate(numbers * starts_run)
+        return cues[firsts], np.minimum(numbers - firsts, _PLACES - 1)
+
     def _for_all_types(self, of_candidates: np.ndarray | list[int]) -> np.ndarray:
         values = np.zeros(len(self._words), np.int64)
         values[self._is_open] = of_candidates
@@ -163,10 +187,10 @@ def _shape(token: str) -> str:
 
 
 def _form(token: str) -> int:
-    """1 for a word, 2 with an at sign, 3 with a digit, and beyond that the label of a pattern that it matches alone."""
+    """1 for a word, 2 with an at sign, 3 with a digit, and more if it matches a pattern alone, disguised or not."""
     if token.isalpha():
         return 1
-    if spans := pattern_spans(token):
+    if spans := pattern_spans(re.sub(_AT_SIGN, "@", token).replace("[.]", ".")):
         return 3 + LABELS.index(spans[0].kind)
     return 2 if re.search(_AT_SIGN, token) else 3 if re.search("[0-9]", token) else 1
 

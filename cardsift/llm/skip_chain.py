@@ -42,7 +42,7 @@ class RandomField:
 
     @classmethod
     def fit(
-        cls, graph: Graph, labels: np.ndarray, shape: tuple[int, int], steps: int = 80, penalty: float = 0.05
+        cls, graph: Graph, labels: np.ndarray, shape: tuple[int, int], steps: int = 80, penalty: float = 0.02
     ) -> RandomField:
         """Maximise the L2-penalised likelihood by Adam, with beliefs in place of the exact marginals.
 
