@@ -27,6 +27,14 @@ class Points(NamedTuple):
         return cls(rows["id"].to_numpy(), to_matrix(rows["features"]))
 
 
+class Cells(NamedTuple):
+    """Per cell its centre, its number of points, and the distance from the centre to the farthest of them."""
+
+    centres: np.ndarray
+    sizes: np.ndarray
+    reaches: np.ndarray
+
+
 def closest_pairs(seekers: Points, candidates: Points, k: int) -> Iterator[pa.RecordBatch]:
     """Each seeker's k nearest candidates other than itself, ties by lower id.
 
@@ -47,39 +55,40 @@ def closest_pairs(seekers: Points, candidates: Points, k: int) -> Iterator[pa.Re
         yield pa.RecordBatch.from_pydict({**pairs, "distance": distance[best]})
 
 
-def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    """The cell of each vector: the number of the centre nearest to it."""
+def nearest_centres(vectors: np.ndarray, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The cell of each vector, which is the number of the centre nearest to it, and the distance to that centre."""
     parts = _slices(len(vectors), len(centres))
-    return np.concatenate([_squared(vectors[part], centres).argmin(axis=1) for part in parts]).astype(np.int32)
+    cells = np.concatenate([_squared(vectors[part], centres).argmin(axis=1) for part in parts])
+    return cells.astype(np.int32), np.sqrt(_squared_lengths(vectors - centres[cells]))
 
 
 def cells_to_visit(
-    vectors: np.ndarray, radii: np.ndarray, centres: np.ndarray, sizes: np.ndarray, depths: tuple[float, float]
+    vectors: np.ndarray, homes: np.ndarray, radii: np.ndarray, cells: Cells, depths: tuple[float, float]
 ) -> tuple[np.ndarray, np.ndarray]:
     """The cells that each vector has to search next, as a flat array and a count per vector.
 
-    A vector takes the cells in order of their centres' distance. A cell's depth is the number of
-    candidates in the cells before it, and only depths in [depths[0], depths[1]) are due now. A cell is
-    also skipped if the plane that parts it from the vector's own cell lies beyond the vector's radius.
+    A vector takes its home cell first, and the others in order of their centres' distance. A cell's depth is the
+    number of points in the cells before it, and only depths in [depths[0], depths[1]) are due now. A cell is also
+    skipped if the ball around its points, or the plane that parts it from the home cell, lies beyond the radius.
     """
-    cells, counts = [], []
+    (centres, sizes, reaches), visits, counts = cells, [], []
     for part in _slices(len(vectors), len(centres)):
-        distances = _squared(vectors[part], centres)
-        order = np.argsort(distances, axis=1, kind="stable")
+        home, radius = homes[part, None], radii[part, None]
+        at_least = _squared(vectors[part], centres, -_SLACK)
+        order = np.argsort(np.where(np.arange(len(centres)) == home, -np.inf, at_least), axis=1, kind="stable")
         depth = np.empty_like(order)
         np.put_along_axis(depth, order, np.cumsum(sizes[order], axis=1) - sizes[order], axis=1)
 
-        home, radius = order[:, :1], radii[part, None]
         to_home = np.take_along_axis(_squared(vectors[part], centres, +_SLACK), home, axis=1)
-        further = _squared(vectors[part], centres, -_SLACK) - to_home
         between = np.sqrt(_squared(centres[home[:, 0]], centres, +_SLACK))
         with np.errstate(invalid="ignore"):
-            out_of_reach = further > 2 * radius * between
+            beyond_plane = at_least - to_home > 2 * radius * between
+        beyond_ball = at_least > (1 + _SLACK) * (radius + reaches) ** 2
 
-        due = (depth >= depths[0]) & (depth < depths[1]) & (sizes > 0) & ~out_of_reach
-        cells.append(np.nonzero(due)[1].astype(np.int32))
+        due = (depth >= depths[0]) & (depth < depths[1]) & (sizes > 0) & ~beyond_plane & ~beyond_ball
+        visits.append(np.nonzero(due)[1].astype(np.int32))
         counts.append(due.sum(axis=1))
-    return np.concatenate(cells), np.concatenate(counts)
+    return np.concatenate(visits), np.concatenate(counts)
 
 
 def _shortlist(vectors: np.ndarray, lifted: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:

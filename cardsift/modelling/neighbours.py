@@ -1,18 +1,16 @@
-"""The k nearest neighbours of every point among the other points.
+"""The k nearest neighbours of every point among the other points, by one method at every size.
 
-Few points are broadcast, behind a check of their number. Many are parted into cells around k-means
-centres, and each point is sent only to cells that can still hold a closer point than it has found (Lu,
-Shen, Chen and Ooi, 2012). Crowded cells are cut into tiles of bounded size. Either way a task returns at
-most k pairs per point, never all pairs.
+The points are parted into cells around centres. Each searches its own cell first, and is then sent only to cells
+that can still hold a closer point (Lu, Shen, Chen and Ooi, 2012). Crowded cells are cut into tiles of bounded size.
+A task returns at most k pairs per point, never all pairs, and a crowd of equal points is not searched at all.
 
-In 28 or more dimensions few cells can be ruled out, so the exact search stays close to quadratic. A
-``tolerance`` lets the search stop at the nearest cells, once a sample shows that the rest would not matter.
+In 28 or more dimensions few cells can be ruled out, so the exact search stays close to quadratic. A ``tolerance``
+lets the search stop at the nearest cells, once an audit shows that the rest would not matter.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -24,18 +22,17 @@ from pyspark.sql import functions as F
 from cardsift.functions.draws import random_below, random_fraction
 from cardsift.functions.numbers import literal
 from cardsift.modelling.arrays import to_lists, to_matrix
-from cardsift.modelling.geometry import PAIR_SCHEMA, Points, cells_to_visit, closest_pairs, nearest_centres
-from cardsift.session import BROADCAST_POINTS, TILE_POINTS
+from cardsift.modelling.geometry import PAIR_SCHEMA, Cells, Points, cells_to_visit, closest_pairs, nearest_centres
+from cardsift.session import TILE_POINTS
 from cardsift.sources.scratch import materialize
+from cardsift.sources.tables import small_table
 
-# Work worth a task of its own in the broadcast search.
-_PAIRS_PER_TASK = 20_000_000
 # The centres are broadcast, so their number has a ceiling (17 MB at 33 dimensions).
-_MOST_CELLS = 65_536
+_FEWEST_CELLS, _MOST_CELLS = 4, 65_536
 # An approximate search starts with this many cells' worth of candidates, and doubles that as needed.
 _FIRST_CELLS = 8
-# Points whose true neighbours are found to judge an approximate search.
-_AUDITED_POINTS = 500
+# The chance that an audit passes a result which exceeds the tolerance.
+_AUDIT_RISK = 1e-6
 
 
 def nearest_neighbours(points: DataFrame, k: int = 5, tolerance: float = 0.0) -> DataFrame:
@@ -50,10 +47,16 @@ def nearest_neighbours(points: DataFrame, k: int = 5, tolerance: float = 0.0) ->
             With 0 the search is exact.
     """
     points = points.select("id", "features")
-    count = points.count()
-    if count <= BROADCAST_POINTS.of(points.sparkSession):
-        return _ranked(_search_broadcast(points, count, k), k)
-    return _ranked(_CellIndex.build(points, count, k, tolerance).search(tolerance), k)
+    candidates = materialize(_first_copies(points, k + 1))
+    if not (count := candidates.count()):
+        return _ranked(small_table(points.sparkSession, [], PAIR_SCHEMA), k)
+    index = _CellIndex.build(candidates.drop("copy"), count, k, tolerance)
+    pairs = index.close_pairs(tolerance) if tolerance else index.closest_pairs()
+    if count < points.count():
+        firsts = candidates.where(F.col("copy") <= k).select("features", F.col("id").alias("neighbour_id"))
+        later_copies = points.join(candidates, "id", "left_anti").join(firsts, "features")
+        pairs = pairs.unionByName(later_copies.select("id", "neighbour_id", F.lit(0.0).alias("distance")))
+    return _ranked(pairs, k)
 
 
 def _ranked(pairs: DataFrame, k: int) -> DataFrame:
@@ -61,55 +64,33 @@ def _ranked(pairs: DataFrame, k: int) -> DataFrame:
     return pairs.select("id", rank.alias("rank"), "neighbour_id", "distance").where(F.col("rank") <= k)
 
 
-def _candidates(points: DataFrame, k: int) -> DataFrame:
+def _first_copies(points: DataFrame, count: int) -> DataFrame:
     """Of any number of equal points, only the k + 1 lowest ids can ever be someone's neighbour.
 
     Spark applies this limit within each task before the shuffle, so a huge group of copies costs little.
     """
     copy = F.row_number().over(Window.partitionBy("features").orderBy("id"))
-    return points.withColumn("copy", copy).where(F.col("copy") <= k + 1).drop("copy")
+    return points.withColumn("copy", copy).where(F.col("copy") <= count)
 
 
-def _search_broadcast(points: DataFrame, count: int, k: int) -> DataFrame:
-    shared = points.sparkSession.sparkContext.broadcast(_candidates(points, k).toArrow())
+def _with_cell(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add the ``cell`` of the nearest centre, and the ``reach`` from that centre to the point."""
+    shared = points.sparkSession.sparkContext.broadcast(centres)
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from closest_pairs(Points.of(batch), Points.of(shared.value), k)
+    @F.arrow_udf("cell int, reach double")
+    def place(features: pa.Array) -> pa.Array:
+        return pa.StructArray.from_arrays(nearest_centres(to_matrix(features), shared.value), ["cell", "reach"])
 
-    return points.repartition(count * count // _PAIRS_PER_TASK + 1, "id").mapInArrow(search, PAIR_SCHEMA)
-
-
-def _sample(points: DataFrame, count: int, size: int, purpose: str) -> Points:
-    """Up to ``size`` of the ``count`` points, the same ones on every run."""
-    draw = random_fraction("id", purpose)
-    return Points.of(points.where(draw < (2 * size + 100) / count).orderBy(draw).limit(size).toArrow())
-
-
-def _cell_of(centres: Broadcast) -> Column:
-    @F.arrow_udf("int")
-    def cell(features: pa.Array) -> pa.Array:
-        return pa.array(nearest_centres(to_matrix(features), centres.value))
-
-    return cell("features")
-
-
-def _cell_sizes(rows: DataFrame, cells: int) -> np.ndarray:
-    sizes = np.zeros(cells, dtype=np.int64)
-    for cell, size in rows.groupBy("cell").count().collect():
-        sizes[cell] = size
-    return sizes
+    return points.withColumn("place", place("features")).select("id", "features", "place.*")
 
 
 @dataclass(frozen=True)
 class _CellIndex:
-    """The candidates, each stored with the cell of its nearest centre."""
+    """The points, each stored with the cell of its nearest centre."""
 
     points: DataFrame
-    count: int
     k: int
-    candidates: DataFrame
-    centres: Broadcast
+    cells: Broadcast[Cells]
     sizes: np.ndarray
 
     @classmethod
@@ -117,78 +98,102 @@ class _CellIndex:
         spark = points.sparkSession
         # An exact search sends a point to most cells, so it wants them as large as a tile.
         cell_size = max(math.isqrt(count), 1 if tolerance else TILE_POINTS.of(spark) // 2)
-        distinct = materialize(_candidates(points, k))
-        available = distinct.count()
-        seeds = _sample(distinct, available, min(math.ceil(available / cell_size), _MOST_CELLS), "centres")
-
-        # One step of k-means evens out the cells. Single precision hides the order of summation.
-        means = [f"float(avg(features[{axis}]))" for axis in range(seeds.vectors.shape[1])]
-        by_seed = distinct.withColumn("cell", _cell_of(spark.sparkContext.broadcast(seeds.vectors)))
-        moved = by_seed.groupBy("cell").agg(F.expr(f"array({', '.join(means)})").alias("centre")).toArrow()
-        centres = np.unique(np.nan_to_num(to_matrix(moved["centre"])).astype(float), axis=0)
-
-        shared = spark.sparkContext.broadcast(centres)
-        candidates = materialize(distinct.withColumn("cell", _cell_of(shared)))
-        return cls(points, count, k, candidates, shared, _cell_sizes(candidates, len(centres)))
-
-    def search(self, tolerance: float) -> DataFrame:
-        """Search in waves of ever more distant cells, until none is left or the result is close enough."""
-        depth = self.k + 1 + (_FIRST_CELLS * self.sizes.mean() if tolerance else 0)
-        found = self._keep_best(self._wave(self.points.withColumn("radius", F.lit(math.inf)), (0, depth)))
-        truth = self._audit_sample() if tolerance else None
-        while depth < self.sizes.sum() and not (truth and _close_enough(found, truth, tolerance)):
-            depths = (depth, 2 * depth if tolerance else math.inf)
-            radii = found.groupBy("id").agg(F.max("distance").alias("radius"))
-            found = self._keep_best(found.unionByName(self._wave(self.points.join(radii, "id"), depths)))
-            depth = depths[1]
-        return found
-
-    def _keep_best(self, pairs: DataFrame) -> DataFrame:
-        return materialize(_ranked(pairs, self.k).drop("rank"))
+        wanted = min(max(math.ceil(count / cell_size), _FEWEST_CELLS), _MOST_CELLS)
+        draw = random_fraction("id", "centres")
+        centres = points.where(draw < (2 * wanted + 100) / count).orderBy(draw).limit(wanted).toArrow()["features"]
+        if tolerance:
+            # One step of k-means evens out the cells. Single precision hides the order of summation.
+            means = ", ".join(f"float(avg(features[{axis}]))" for axis in range(len(centres[0])))
+            centres = _with_cell(points, to_matrix(centres)).groupBy("cell").agg(F.expr(f"array({means})")).toArrow()[1]
+        centres = np.unique(np.nan_to_num(to_matrix(centres)).astype(float), axis=0)
+
+        placed = materialize(_with_cell(points, centres))
+        cells = Cells(centres, np.zeros(len(centres), np.int64), np.zeros(len(centres)))
+        for cell, size, reach in placed.groupBy("cell").agg(F.count("*"), F.max("reach")).collect():
+            cells.sizes[cell], cells.reaches[cell] = size, reach
+        return cls(placed.drop("reach"), k, spark.sparkContext.broadcast(cells), cells.sizes)
+
+    def closest_pairs(self) -> DataFrame:
+        at_home = self._search_at_home()
+        return at_home.unionByName(self._wave(self._seekers(at_home), (1, math.inf)))
+
+    def close_pairs(self, tolerance: float) -> DataFrame:
+        """Search in waves of ever more distant cells, until none is left or the result passes an audit."""
+        found, depths = self._search_at_home(), (1, self.k + 1 + _FIRST_CELLS * self.sizes.mean())
+        while True:
+            found = self._keep_best(found, self._wave(self._seekers(found), depths))
+            if depths[1] >= self.sizes.sum():
+                return found
+            found, passed = self._audit(found, tolerance, f"audit at {depths[1]}")
+            if passed:
+                return found
+            depths = (depths[1], 2 * depths[1])
+
+    def _audit(self, found: DataFrame, tolerance: float, purpose: str) -> tuple[DataFrame, bool]:
+        """Finish some points exactly, and say whether their excess bounds that of all within the tolerance.
+
+        A point is drawn with a chance in proportion to its distances, so those that carry the sum are never missed.
+        Weighted by that chance, no drawn point adds more than ``unit`` to the estimate, which makes a Chernoff
+        bound hold however the distances are spread.
+        """
+        total = found.agg(F.sum("distance")).first()[0]
+        if not total:
+            return found, True
+        allowed, surprise = total * tolerance / (1 + tolerance), math.log(1 / _AUDIT_RISK)
+        unit = allowed / (8 * surprise)
+        seekers = self._seekers(found).withColumn("chance", F.least(F.col("summed") / unit, F.lit(1.0)))
+        audited = materialize(seekers.where(random_fraction("id", purpose) < F.col("chance")))
+        mended = self._keep_best(found, self._wave(audited, (1, math.inf)))
+
+        truth = mended.groupBy("id").agg(F.sum("distance").alias("least"))
+        excess = F.sum((F.col("summed") - F.col("least")) / F.col("chance"))
+        estimate = audited.join(truth, "id").agg(excess).first()[0] or 0.0
+        return mended, estimate <= allowed - math.sqrt(2 * surprise * allowed * unit)
+
+    def _keep_best(self, found: DataFrame, more: DataFrame) -> DataFrame:
+        return materialize(_ranked(found.unionByName(more).repartition("id").distinct(), self.k).drop("rank"))
+
+    def _seekers(self, found: DataFrame) -> DataFrame:
+        """The points with their ``summed`` distances so far, and the ``radius`` within which a closer one lies."""
+        radius = F.when(F.count("*") == self.k, F.max("distance")).alias("radius")
+        reached = found.groupBy("id").agg(radius, F.sum("distance").alias("summed"))
+        return self.points.join(reached, "id", "left").fillna(math.inf, ["radius"])
+
+    def _search_at_home(self) -> DataFrame:
+        return materialize(_ranked(self._search(self.points, self.sizes), self.k).drop("rank"))
 
     def _wave(self, seekers: DataFrame, depths: tuple[float, float]) -> DataFrame:
         """The best pairs that the seekers find in their cells between two depths."""
-        centres, sizes, k = self.centres, self.sizes, self.k
+        cells = self.cells
 
         @F.arrow_udf("array<int>")
-        def due_cells(features: pa.Array, radii: pa.Array) -> pa.Array:
-            return to_lists(*cells_to_visit(to_matrix(features), radii.to_numpy(), centres.value, sizes, depths))
+        def due(features: pa.Array, homes: pa.Array, radii: pa.Array) -> pa.Array:
+            vectors = to_matrix(features)
+            return to_lists(*cells_to_visit(vectors, homes.to_numpy(), radii.to_numpy(), cells.value, depths))
+
+        routes = materialize(seekers.select("id", "features", due("features", "cell", "radius").alias("cell")))
+        visits = routes.withColumn("cell", F.explode("cell"))
+        visitors = np.zeros_like(self.sizes)
+        for cell, count in visits.groupBy("cell").count().collect():
+            visitors[cell] = count
+        return self._search(visits, visitors)
+
+    def _search(self, visits: DataFrame, visitors: np.ndarray) -> DataFrame:
+        """Let each visit search its cell. Visitors are cut into lanes and members into shards, to fit a tile."""
+        k, tile_points = self.k, TILE_POINTS.of(visits.sparkSession)
+        lanes, shards = (literal((size // tile_points + 1).tolist())[F.col("cell")] for size in (visitors, self.sizes))
 
         def search_tile(guests: pa.Table, hosts: pa.Table) -> pa.Table:
             if not guests.num_rows or not hosts.num_rows:
                 return pa.table({})
             return pa.Table.from_batches(closest_pairs(Points.of(guests), Points.of(hosts), k))
 
-        routes = materialize(seekers.select("id", "features", due_cells("features", "radius").alias("cell")))
-        visits = routes.withColumn("cell", F.explode("cell"))
-        lanes, shards = self._parts(_cell_sizes(visits, len(sizes))), self._parts(sizes)
         tile = ["cell", "lane", "shard"]
         guests = visits.withColumn("lane", _one_of(lanes)).withColumn("shard", _each_of(shards))
-        hosts = self.candidates.withColumn("shard", _one_of(shards)).withColumn("lane", _each_of(lanes))
+        members = self.points.toDF(*self.points.columns)
+        hosts = members.withColumn("shard", _one_of(shards)).withColumn("lane", _each_of(lanes))
         return guests.groupBy(*tile).cogroup(hosts.groupBy(*tile)).applyInArrow(search_tile, PAIR_SCHEMA)
 
-    def _parts(self, sizes: np.ndarray) -> Column:
-        """Into how many parts the row's cell is cut for each to fit a tile."""
-        tile_points = TILE_POINTS.of(self.points.sparkSession)
-        return literal((sizes // tile_points + 1).tolist())[F.col("cell")]
-
-    def _audit_sample(self) -> DataFrame:
-        """The true neighbours of a few points, found by one scan of all candidates."""
-        audited, k = _sample(self.points, self.count, _AUDITED_POINTS, "audit"), self.k
-
-        def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                yield from closest_pairs(audited, Points.of(batch), k)
-
-        return self._keep_best(self.candidates.mapInArrow(search, PAIR_SCHEMA))
-
-
-def _close_enough(found: DataFrame, truth: DataFrame, tolerance: float) -> bool:
-    """Half of the tolerance is held back for what the audited sample may have missed."""
-    audited = found.join(truth.select("id"), "id", "left_semi")
-    reached, best = (pairs.agg(F.sum("distance")).first()[0] for pairs in (audited, truth))
-    return reached <= best * (1 + tolerance / 2)
-
 
 def _one_of(parts: Column) -> Column:
     return random_below(parts, "id", "tile")

@@ -34,10 +34,13 @@ class SizeSetting:
 
 # No more rows of one card or other group than this ever go to one task; see ``task_rows``.
 BUSY_GROUP_ROWS = SizeSetting("spark.cardsift.busyGroupRows", 1_000_000)
-# The neighbour search broadcasts its points up to this many (14 MB), and partitions them beyond.
-BROADCAST_POINTS = SizeSetting("spark.cardsift.broadcastPoints", 50_000)
-# Points on either side of one task of the partitioned neighbour search.
-TILE_POINTS = SizeSetting("spark.cardsift.tilePoints", 16_384)
+# Points on either side of one task of the neighbour search (17 MB at 33 dimensions).
+TILE_POINTS = SizeSetting("spark.cardsift.tilePoints", 65_536)
+# The bytes of files that a stream takes into one micro-batch. The rest of a backlog waits for the next.
+BATCH_BYTES = SizeSetting("spark.cardsift.batchBytes", 32 << 30)
+# The connections that read or write a database table at once, and the rows that one statement reads.
+DATABASE_CONNECTIONS = SizeSetting("spark.cardsift.databaseConnections", 8)
+DATABASE_RANGE_ROWS = SizeSetting("spark.cardsift.databaseRangeRows", 1_000_000)
 
 
 def task_rows(spark: SparkSession, total_rows: int) -> int:

@@ -17,13 +17,13 @@ from cardsift.modelling.oversampling import synthetic_rows
 from cardsift.modelling.scaling import Scaler
 from cardsift.modelling.splitting import class_quotas, latest_test_rule, stratified_test_rule
 from cardsift.plans import training_data, training_data_sql
-from cardsift.session import BROADCAST_POINTS, TILE_POINTS, overridden
+from cardsift.session import TILE_POINTS, overridden
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import small_table
 from tests.comparing import assert_same_rows, run_sql
 from tests.rows import by_key
 
-PARTITIONED = {BROADCAST_POINTS.key: 0, TILE_POINTS.key: 64}
+SMALL_TILES = {TILE_POINTS.key: 64}
 
 
 def points_of(spark, vectors, labels=None):
@@ -118,7 +118,7 @@ def test_a_constant_is_divided_by_one_however_its_sums_round(spark):
     assert (scaler.means, scaler.deviations) == (prices, [1.0] * 5)
 
 
-@pytest.mark.parametrize("limits", [{}, PARTITIONED], ids=["broadcast", "partitioned"])
+@pytest.mark.parametrize("limits", [{}, SMALL_TILES], ids=["large tiles", "small tiles"])
 def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, limits):
     draws = np.random.default_rng(1)
     grid = draws.integers(0, 6, size=(400, 3)) + 40 * draws.integers(0, 3, size=(400, 1))
@@ -129,7 +129,7 @@ def test_neighbours_are_exact_among_copies_ties_and_outliers(spark, limits):
         assert found_neighbours(pairs, len(vectors)) == neighbours_by_brute_force(vectors)
 
 
-@pytest.mark.parametrize(("count", "limits"), [(0, {}), (1, {}), (3, {}), (3, PARTITIONED)])
+@pytest.mark.parametrize(("count", "limits"), [(0, {}), (1, {}), (3, {}), (3, SMALL_TILES)])
 def test_fewer_points_than_neighbours_pair_with_all_others(spark, count, limits):
     vectors = np.arange(2.0 * count).reshape(count, 2)
     with overridden(spark, limits):
@@ -139,14 +139,24 @@ def test_fewer_points_than_neighbours_pair_with_all_others(spark, count, limits)
 
 def test_the_approximate_search_keeps_its_tolerance_without_being_exact(spark):
     vectors = np.random.default_rng(2).normal(size=(4000, 28))
-    with overridden(spark, {BROADCAST_POINTS.key: 0}):
-        found = np.array(found_neighbours(nearest_neighbours(points_of(spark, vectors), tolerance=0.05), 4000))
+    found = np.array(found_neighbours(nearest_neighbours(points_of(spark, vectors), tolerance=0.05), 4000))
     distances, others = found[..., 0], found[..., 1].astype(int)
     assert all(len({number, *row}) == 6 for number, row in enumerate(others))
     np.testing.assert_allclose(distances, np.linalg.norm(vectors[others] - vectors[:, None], axis=2))
     assert 1 < distances.sum() / np.array(neighbours_by_brute_force(vectors))[..., 0].sum() <= 1.05
 
 
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_a_few_loners_that_carry_the_whole_sum_do_not_escape_the_audit(spark, seed):
+    draws = np.random.default_rng(seed)
+    crowds = draws.normal(size=(8500, 28))
+    vectors = np.vstack([crowds[:40] + draws.normal(scale=0.65, size=(40, 28)), np.repeat(crowds, 6, axis=0)])
+    least = sum(np.sort(np.linalg.norm(vectors - loner, axis=1))[1:6].sum() for loner in vectors[:40])
+    found = nearest_neighbours(points_of(spark, vectors), tolerance=0.05)
+    pairs, summed = found.agg(F.count("*"), F.sum("distance")).first()
+    assert pairs == 5 * len(vectors) and summed <= 1.05 * least
+
+
 def test_few_frauds_get_their_true_neighbours_even_when_close_ones_would_do(spark, awkward_tables):
     exact = run_sql(training_data_sql.NEAREST_FRAUDS, awkward_tables)
     assert_same_rows(training_data.approx_fraud_neighbours(spark, awkward_tables), exact)
