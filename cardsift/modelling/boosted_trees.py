@@ -57,7 +57,8 @@ class BoostedTrees(NamedTuple):
         """Per feature, the mean gain of the splits on it, as a share of all features' means."""
         features = np.concatenate([tree.feature for tree in self.trees])
         gains = np.concatenate([tree.gain for tree in self.trees])
-        splits = np.bincount(features[gains > 0], minlength=len(self.borders))
+        is_split = np.concatenate([tree.cut for tree in self.trees]) < self.borders.shape[1]
+        splits = np.bincount(features[is_split], minlength=len(self.borders))
         means = np.bincount(features, weights=gains, minlength=len(self.borders)) / np.maximum(splits, 1)
         return (means / (means.sum() or 1)).tolist()
 

@@ -3,7 +3,7 @@
 MLlib's booster is first-order, has no penalty on its leaves, and scans the data once per level of every
 tree: 1,200 Spark jobs for 200 trees of depth 6. Here one scan grows six staggered trees by a level each
 and finishes the oldest, so 205 jobs do. Only the choice of a tree's upper splits looks at slopes that are
-a few trees old. Its last splits and all its leaf values see every earlier tree, as in plain boosting.
+a few trees old. Its last splits, its gains and its leaf values see every earlier tree, as in plain boosting.
 
 Rows stay on the executors, one byte per feature. A scan sums them into histograms of fixed size, which
 Spark merges in a tree. The loop uses an RDD because it keeps NumPy blocks cached between scans.
@@ -22,18 +22,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark import RDD, StorageLevel
 from pyspark.sql import DataFrame, Row
-from pyspark.sql import functions as F
 
-from cardsift.functions.draws import random_fraction
-from cardsift.functions.numbers import literal
 from cardsift.modelling.arrays import to_matrix
+from cardsift.modelling.binning import bin_borders
 from cardsift.modelling.boosted_trees import BoostedTrees
 from cardsift.modelling.settings import ModelSettings
-from cardsift.modelling.trees import BINS, Tree, log_odds_of, probability_of, to_bins
+from cardsift.modelling.trees import Tree, log_odds_of, probability_of, to_bins
 from cardsift.sources.scratch import checkpoint_root
 
-# Rows from which the bin borders are estimated. The trees themselves are grown on all rows.
-_BORDER_SAMPLE = 5_000
 # Slopes are rounded to this grid. Their sums are then exact, so the model does not depend on how the rows
 # are partitioned or on the order in which tasks finish.
 _GRID = 2.0**-20
@@ -44,9 +40,9 @@ _FOLDS_PER_CHECKPOINT = 5
 _MERGE_FAN_IN = 32
 
 
-def boost(rows: DataFrame, row_count: int, width: int, settings: ModelSettings) -> BoostedTrees:
-    """Fit on ``row_count`` ``matrix.examples`` of ``width`` features each, keeping their partitions."""
-    borders = _bin_borders(rows, row_count, width, settings.seed)
+def boost(rows: DataFrame, width: int, settings: ModelSettings) -> BoostedTrees:
+    """Fit on ``matrix.examples`` of ``width`` features each, keeping their partitions."""
+    borders = bin_borders(rows, width, settings.boosted_bins)
     finished, growing = [], []
     with closing(_BinnedRows(rows, borders)) as binned:
         while len(finished) < settings.boosted_trees:
@@ -61,17 +57,6 @@ def boost(rows: DataFrame, row_count: int, width: int, settings: ModelSettings)
     return BoostedTrees(borders, finished)
 
 
-def _bin_borders(rows: DataFrame, row_count: int, width: int, seed: int) -> np.ndarray:
-    """Per feature, the ascending values that end all bins but the last."""
-    sample = rows.where(random_fraction("draw", "bins", seed) * row_count < _BORDER_SAMPLE)
-    shares = literal([border / BINS for border in range(1, BINS)])
-    quantiles = sample.select(F.posexplode("features")).groupBy("pos").agg(F.percentile("col", shares))
-    borders = np.zeros((width, BINS - 1))
-    for feature, values in quantiles.collect():
-        borders[feature] = sorted(values)
-    return borders
-
-
 class _Block(NamedTuple):
     """A few thousand rows: their bins (one line per feature), labels and log-odds so far."""
 
@@ -85,7 +70,7 @@ class _BinnedRows:
 
     def __init__(self, rows: DataFrame, borders: np.ndarray) -> None:
         checkpoint_root(rows.sparkSession)
-        self._width = len(borders)
+        self._shape = (len(borders), borders.shape[1] + 1)
         self._blocks = _blocks(rows, borders).persist(StorageLevel.MEMORY_AND_DISK)
         self._merge_depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _MERGE_FAN_IN))
         self._unfolded: list[Tree] = []
@@ -104,7 +89,7 @@ class _BinnedRows:
 
     def histograms(self, growing: Sequence[Tree]) -> list[np.ndarray]:
         """Scan the rows once, and return the histogram that each tree needs for its next level."""
-        by_task = self._blocks.mapPartitions(partial(_histogram, self._width, self._unfolded, growing))
+        by_task = self._blocks.mapPartitions(partial(_histogram, self._shape, self._unfolded, growing))
         side_by_side = by_task.treeReduce(operator.add, self._merge_depth)
         while self._superseded:
             self._superseded.pop().unpersist()
@@ -138,12 +123,12 @@ def _first_slots(trees: Sequence[Tree]) -> np.ndarray:
 
 
 def _histogram(
-    width: int, unfolded: Sequence[Tree], growing: Sequence[Tree], blocks: Iterator[_Block]
+    shape: tuple[int, int], unfolded: Sequence[Tree], growing: Sequence[Tree], blocks: Iterator[_Block]
 ) -> Iterator[np.ndarray]:
     """One task's summed slope and curvature of the loss, by feature, lowest node and bin."""
-    *firsts, slots = _first_slots(growing)
+    (width, bin_count), (*firsts, slots) = shape, _first_slots(growing)
     # Slope and curvature travel as one complex number, so that a single scatter adds both.
-    histogram = np.zeros((width, slots * BINS), dtype=complex)
+    histogram = np.zeros((width, slots * bin_count), dtype=complex)
     for bins, labels, log_odds in (_advanced(unfolded, block) for block in blocks):
         probability = probability_of(log_odds)
         slope, curvature = probability - labels, probability * (1 - probability)
@@ -155,7 +140,7 @@ def _histogram(
         slots_by_tree = [
             tree.last_nodes(bins) - len(tree.feature) + first for tree, first in zip(growing, firsts, strict=True)
         ]
-        starts = BINS * np.array(slots_by_tree)
+        starts = bin_count * np.array(slots_by_tree)
         for sums, line in zip(histogram, bins, strict=True):
             np.add.at(sums, (starts + line.astype(np.int64)).ravel(), derivatives)
-    yield np.array([histogram.real, histogram.imag]).reshape(2, width, slots, BINS)
+    yield np.array([histogram.real, histogram.imag]).reshape(2, width, slots, bin_count)

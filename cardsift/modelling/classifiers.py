@@ -30,26 +30,26 @@ BOOSTED = "GradientBoostedTrees"
 class _Layout:
     """How a model's training rows are spread over tasks.
 
+    That depends on their number alone and never on the cluster, because the forest's bootstrap follows the tasks.
+
     Attributes:
-        fewest_rows: The rows that are worth a task in each of the fit's many jobs.
+        fewest_rows: The rows that are worth a task in each of the fit's many jobs. From there on, the tasks
+            and their rows both grow with the square root of all rows.
         most_rows: The rows that fit a task's memory.
-        core_share: The cores to take while memory allows, which leaves room for models fitted alongside.
     """
 
     fewest_rows: int
     most_rows: int
-    core_share: float
 
     def spread(self, rows: DataFrame, row_count: int) -> DataFrame:
-        cores = rows.sparkSession.sparkContext.defaultParallelism * self.core_share
-        tasks = max(min(row_count / self.fewest_rows, cores), row_count / self.most_rows, 2)
+        tasks = max(math.sqrt(row_count / self.fewest_rows), row_count / self.most_rows, 2)
         return rows.repartition(math.ceil(tasks), "draw")
 
 
 _LAYOUTS = {
-    LOGISTIC: _Layout(fewest_rows=32_000, most_rows=500_000, core_share=0.5),
-    FOREST: _Layout(fewest_rows=2_000, most_rows=200_000, core_share=0.75),
-    BOOSTED: _Layout(fewest_rows=24_000, most_rows=4_000_000, core_share=0.75),
+    LOGISTIC: _Layout(fewest_rows=16_000, most_rows=500_000),
+    FOREST: _Layout(fewest_rows=2_000, most_rows=200_000),
+    BOOSTED: _Layout(fewest_rows=8_000, most_rows=4_000_000),
 }
 
 
@@ -125,8 +125,7 @@ def fit_forest(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> C
 
 def fit_boosted(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> BoostedTrees:
     """Gradient-boosted trees with log loss."""
-    row_count = rows.count()
-    return boost(_LAYOUTS[BOOSTED].spread(rows, row_count), row_count, len(MODEL_FEATURES), settings)
+    return boost(_LAYOUTS[BOOSTED].spread(rows, rows.count()), len(MODEL_FEATURES), settings)
 
 
 FITTERS: Mapping[str, Callable[[DataFrame, ModelSettings], Classifier]] = {

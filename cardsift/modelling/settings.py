@@ -31,6 +31,8 @@ class ModelSettings:
     boosted_trees: int = 200
     boosted_depth: int = 6
     learning_rate: float = 0.3
+    # Bins per feature, at most 256. Up to 30, a task's histogram stays below the 1 MiB that Spark returns directly.
+    boosted_bins: int = 30
 
     def __post_init__(self) -> None:
         if not 0 <= self.test_share < 1:
@@ -38,6 +40,10 @@ class ModelSettings:
         for name in ("neighbours", "forest_trees", "forest_depth", "boosted_trees", "boosted_depth"):
             if getattr(self, name) < 1:
                 raise ValueError(f"{name} must be at least 1.")
+        if not 2 <= self.boosted_bins <= 256:
+            raise ValueError(f"boosted_bins must be from 2 to 256, not {self.boosted_bins}.")
+        if not self.neighbour_tolerance >= 0:
+            raise ValueError(f"neighbour_tolerance must be at least 0, not {self.neighbour_tolerance}.")
 
 
 DEFAULT_SETTINGS = ModelSettings()

@@ -12,8 +12,8 @@ from typing import NamedTuple
 
 import numpy as np
 
-# With this many bins per feature, a task's histogram stays below the 1 MiB that Spark returns directly.
-BINS = 30
+# The cut of a node without a split. No bin lies beyond it.
+NO_SPLIT = 255
 
 # The penalty on a leaf's squared value, and the least curvature of the loss that a leaf must hold.
 _L2_PENALTY = 1.0
@@ -24,8 +24,8 @@ _LEAST_GAIN = 1e-6
 class Tree(NamedTuple):
     """Per inner node its ``feature``, last left bin (``cut``) and ``gain``; per node its ``value``.
 
-    A leaf's value is what it adds to the log-odds, and an inner node's is the mean of its leaves. Values
-    stay empty until the tree is finished.
+    A leaf's value is what it adds to the log-odds, and an inner node's is the mean of its leaves. Gains and
+    values stay empty until the tree is finished.
     """
 
     feature: np.ndarray
@@ -63,17 +63,31 @@ class Tree(NamedTuple):
         left = histogram.cumsum(axis=3).swapaxes(1, 2).reshape(2, histogram.shape[2], -1)
         whole = left[:, :, -1:]
         right = whole - left
-        gains = _merit(left) + _merit(right) - _merit(whole)
-        gains[(left[1] < _LEAST_CURVATURE) | (right[1] < _LEAST_CURVATURE) | (gains < _LEAST_GAIN)] = 0
+        gains = _gains(left, right)
 
-        nodes = np.arange(len(gains))
-        best = np.where(gains.any(axis=1), gains.argmax(axis=1), BINS - 1)
-        level = (*np.divmod(best, BINS), gains[nodes, best])
+        nodes, bins, splits = np.arange(len(gains)), histogram.shape[3], gains.any(axis=1)
+        best = np.where(splits, gains.argmax(axis=1), bins - 1)
+        features = np.append(self.feature, best // bins)
+        cuts = np.append(self.cut, np.where(splits, best % bins, NO_SPLIT))
         children = np.stack([left[:, nodes, best], right[:, nodes, best]], axis=2).reshape(2, -1)
-        return Tree(*map(np.append, self[:3], level), self.value), children
+        return self._replace(feature=features, cut=cuts), children
 
     def finished(self, leaf_sums: np.ndarray, learning_rate: float) -> Tree:
-        """Give each leaf a damped Newton step on the loss of its rows."""
+        """Work out all gains from the leaves' sums, and give each leaf a damped Newton step on the loss of its rows.
+
+        A split that gains nothing by now, and has no split below it, is taken back.
+        """
+        cut, gain = self.cut.copy(), np.zeros(len(self.cut))
+        leaf_sums, splits_below = leaf_sums.copy(), np.zeros(leaf_sums.shape[1], bool)
+        for level in reversed(range(self.depth)):
+            nodes, by_node = slice(2**level - 1, 2 ** (level + 1) - 1), leaf_sums.reshape(2, 2**level, -1)
+            left, right = (half.sum(axis=2) for half in np.split(by_node, 2, axis=2))
+            gain[nodes] = _gains(left, right)
+            splits_below = (gain[nodes] > 0) | splits_below.reshape(-1, 2).any(axis=1)
+            cut[nodes][~splits_below] = NO_SPLIT
+            by_node[:, ~splits_below] = 0
+            by_node[:, ~splits_below, 0] = (left + right)[:, ~splits_below]
+
         slope, weight = leaf_sums
         levels = [-learning_rate * slope / (weight + _L2_PENALTY)]
         while len(weight) > 1:
@@ -81,7 +95,7 @@ class Tree(NamedTuple):
             weight = weights.sum(axis=1)
             to_the_right = np.divide(weights[:, 1], weight, out=np.zeros_like(weight), where=weight > 0)
             levels.insert(0, values[:, 0] + to_the_right * (values[:, 1] - values[:, 0]))
-        return self._replace(value=np.concatenate(levels))
+        return Tree(self.feature, cut, gain, np.concatenate(levels))
 
 
 def to_bins(vectors: np.ndarray, borders: np.ndarray) -> np.ndarray:
@@ -98,6 +112,12 @@ def probability_of(log_odds: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -log_odds))
 
 
+def _gains(left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """What parting rows with these sums gains; 0 if that is next to nothing or leaves a side too light."""
+    gains = _merit(left) + _merit(right) - _merit(left + right)
+    return np.where((left[1] < _LEAST_CURVATURE) | (right[1] < _LEAST_CURVATURE) | (gains < _LEAST_GAIN), 0, gains)
+
+
 def _merit(sums: np.ndarray) -> np.ndarray:
     """By how much a Newton step lowers the loss of rows with these sums."""
     slope, curvature = sums

@@ -8,10 +8,12 @@ import numpy as np
 import pytest
 from pyspark import RDD
 
+from cardsift.modelling.binning import bin_borders
 from cardsift.modelling.boosted_trees import BoostedTrees
 from cardsift.modelling.boosting import boost
 from cardsift.modelling.matrix import examples
 from cardsift.modelling.settings import ModelSettings
+from cardsift.modelling.trees import NO_SPLIT, Tree
 from cardsift.sources.tables import small_table
 from tests.rows import by_key
 
@@ -31,7 +33,7 @@ def rows(spark):
 
 @pytest.fixture(scope="module")
 def model(rows):
-    return boost(examples(rows).repartition(3), 600, 4, SETTINGS)
+    return boost(examples(rows).repartition(3), 4, SETTINGS)
 
 
 def derivatives(log_odds):
@@ -52,7 +54,7 @@ def test_every_split_is_the_best_and_every_leaf_a_newton_step(rows, model):
     candidates = {
         (feature, cut): VECTORS[:, feature] > border
         for feature, borders in enumerate(model.borders)
-        for cut, border in enumerate([*borders, np.inf])
+        for cut, border in [*enumerate(borders), (NO_SPLIT, np.inf)]
     }
     after = [np.zeros(600)]
     for number, tree in enumerate(model.trees):
@@ -61,9 +63,11 @@ def test_every_split_is_the_best_and_every_leaf_a_newton_step(rows, model):
             # Each level above the last was chosen one tree earlier.
             seen = after[max(number - (3 - (node + 1).bit_length()), 0)]
             chosen = candidates[tree.feature[node], tree.cut[node]]
-            best = max(split_gain(seen, members[node], goes_right) for goes_right in candidates.values())
-            assert split_gain(seen, members[node], chosen) == pytest.approx(best, abs=1e-3)
-            assert tree.gain[node] == pytest.approx(best, abs=1e-3)
+            best = max(candidates.values(), key=lambda goes_right: split_gain(seen, members[node], goes_right))
+            promised, kept = (split_gain(seen, members[node], goes_right) for goes_right in (best, chosen))
+            taken_back = tree.cut[node] == NO_SPLIT and split_gain(after[-1], members[node], best) < 1e-3
+            assert taken_back or kept == pytest.approx(promised, abs=1e-3)
+            assert tree.gain[node] == pytest.approx(split_gain(after[-1], members[node], chosen), abs=1e-3)
             members[2 * node + 1], members[2 * node + 2] = members[node] & ~chosen, members[node] & chosen
 
         slope, curvature = derivatives(after[-1])
@@ -76,9 +80,24 @@ def test_every_split_is_the_best_and_every_leaf_a_newton_step(rows, model):
     assert [scores[number] for number in range(600)] == pytest.approx(1 / (1 + np.exp(-after[-1])))
 
 
+def test_a_split_that_no_longer_gains_is_taken_back():
+    grown = Tree(np.array([0, 1, 1]), np.array([3, 4, 5]), np.empty(0), np.empty(0))
+    tree = grown.finished(np.array([[-8.0, -8.0, 9.0, 1.0], [5.0, 5.0, 5.0, 5.0]]), learning_rate=1.0)
+    assert tree.cut.tolist() == [3, NO_SPLIT, 5] and (tree.gain > 0).tolist() == [True, False, True]
+    assert tree.value[3:] == pytest.approx([16 / 11, 0, -9 / 6, -1 / 6])
+
+
+def test_bin_borders_are_quantiles_of_all_rows_and_reach_into_the_tails(spark):
+    values = np.random.default_rng(5).standard_t(3, size=(40_000, 2))
+    borders = bin_borders(small_table(spark, zip(values.tolist()), "features array<double>"), 2, bins=64)
+    shares = (1 - np.cos(np.pi * np.arange(1, 64) / 64)) / 2
+    assert borders == pytest.approx(np.quantile(values, shares, axis=0, method="inverted_cdf").T, rel=2**-7)
+    assert 0 < (values[:, 0] > borders[0, -1]).mean() < 0.001
+
+
 def test_a_fit_does_not_depend_on_partitions_and_leaves_nothing_cached(spark, rows, model):
     cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
-    scattered = boost(examples(rows).repartition(40), 600, 4, ModelSettings(boosted_trees=3, boosted_depth=3))
+    scattered = boost(examples(rows).repartition(40), 4, ModelSettings(boosted_trees=3, boosted_depth=3))
     assert scattered.to_json() == model._replace(trees=model.trees[:3]).to_json()
     assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
 
@@ -93,7 +112,7 @@ def test_losing_all_cached_rows_midway_changes_nothing(spark, rows, model, monke
         return scan(*arguments)
 
     monkeypatch.setattr(RDD, "treeReduce", lose_the_cache_and_scan)
-    recovered = boost(examples(rows).repartition(2), 600, 4, ModelSettings(boosted_trees=25, boosted_depth=3))
+    recovered = boost(examples(rows).repartition(2), 4, ModelSettings(boosted_trees=25, boosted_depth=3))
     assert recovered.to_json() == model._replace(trees=model.trees[:25]).to_json()
 
 
