@@ -12,6 +12,7 @@ from cardsift.jobs.reporting import REPORTS, export_reports
 from cardsift.jobs.stages import ResumableStages
 from cardsift.modelling.settings import DEFAULT_SETTINGS, ModelSettings
 from cardsift.sources.catalog import Namespace
+from cardsift.sources.csv_drop import hidden_csv_files
 from cardsift.sources.csv_reports import ReportFolder
 
 
@@ -49,4 +50,5 @@ def _fingerprint(folder: str, namespace: Namespace, settings: ModelSettings) ->
     """Changes whenever a file of the drop is added, removed or rewritten. No file is opened."""
     files = namespace.spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
     count, digest = files.agg(F.count("*"), F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()
-    return f"{count} files with digest {digest} into {namespace.name} with {settings}"
+    hidden = hidden_csv_files(namespace.spark, folder)
+    return f"{count} files with digest {digest}, hiding {hidden}, into {namespace.name} with {settings}"

@@ -12,7 +12,14 @@ from cardsift.functions.clock import instant, micros_of
 from cardsift.operators.ordering import running_totals
 from cardsift.schema import RAW_SCHEMA
 from cardsift.sources.catalog import Namespace
-from cardsift.sources.csv_drop import invalid_lines, judge_lines, read_lines, valid_lines
+from cardsift.sources.csv_drop import (
+    hidden_csv_files,
+    hidden_file_faults,
+    invalid_lines,
+    judge_lines,
+    read_lines,
+    valid_lines,
+)
 from cardsift.sources.scratch import materialize, temporary_scratch
 
 RAW_TABLE = "transactions_raw"
@@ -32,11 +39,11 @@ def load_whole_files(folder: str, namespace: Namespace, loaded_at: datetime | No
 
 
 def accepted_rows(folder: str, namespace: Namespace, loaded_at: datetime | None = None) -> DataFrame:
-    """The raw rows of the faultless files. Each other file is published with its first bad line."""
+    """The raw rows of the faultless files. Each other file is published with its first bad line or its bad name."""
     judged = judge_lines(read_lines(namespace.spark.read, folder))
     files = _file_summaries(judged)
     refused = files.where(F.col("fault").isNotNull()).select("file", "file_name", "fault.*")
-    if count := namespace.publish(REFUSED_FILES_TABLE, refused).count():
+    if count := namespace.publish(REFUSED_FILES_TABLE, _with_hidden_files(refused, folder)).count():
         _log.warning("Refused %d file(s); see %s.%s.", count, namespace.name, REFUSED_FILES_TABLE)
     return _raw_rows(judged, files.where(F.col("fault").isNull()), loaded_at)
 
@@ -49,15 +56,21 @@ def load_with_quarantine(folder: str, namespace: Namespace, loaded_at: datetime
     with temporary_scratch(namespace.spark):
         judged = judge_lines(read_lines(namespace.spark.read, folder))
         namespace.publish(RAW_TABLE, _raw_rows(judged, _file_summaries(judged), loaded_at))
-        return namespace.publish(QUARANTINE_TABLE, invalid_lines(judged))
+        return namespace.publish(QUARANTINE_TABLE, _with_hidden_files(invalid_lines(judged), folder))
+
+
+def _with_hidden_files(faults: DataFrame, folder: str) -> DataFrame:
+    if hidden := hidden_csv_files(faults.sparkSession, folder):
+        _log.warning("%d file(s), such as %s, cannot be read until they are renamed.", len(hidden), hidden[0])
+        return faults.unionByName(hidden_file_faults(faults.sparkSession, hidden))
+    return faults
 
 
 def _file_summaries(judged: DataFrame) -> DataFrame:
     """One row per file: its number of ``lines`` and its first ``fault``, if it has one."""
-    sizes = judged.groupBy("file", "file_name").agg(F.count("*").alias("lines"))
-    fault = F.struct("line_no", "reason", "bad_column", "line")
-    faults = invalid_lines(judged).groupBy("file").agg(F.min(fault).alias("fault"))
-    return materialize(sizes.join(faults, "file", "left"))
+    fault = F.when(F.col("line").isNotNull(), F.struct("line_no", "reason", "bad_column", "line"))
+    by_file = judged.groupBy("file", "file_name")
+    return materialize(by_file.agg(F.count("*").alias("lines"), F.min(fault).alias("fault")))
 
 
 def _raw_rows(judged: DataFrame, files: DataFrame, loaded_at: datetime | None) -> DataFrame:

@@ -6,7 +6,9 @@ A file is either a plain file, compressed or not, or was uploaded in pieces that
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, DataFrameReader, Window
+import re
+
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -14,7 +16,11 @@ from cardsift.functions.csv_line import first_bad_column, is_valid, typed_values
 from cardsift.functions.numbers import finite
 from cardsift.schema import VALUE_COLUMNS
 from cardsift.session import overridden
+from cardsift.sources.files import SharedPath
 from cardsift.sources.scratch import materialize
+from cardsift.sources.tables import small_table
+
+FAULT_SCHEMA = "file string, file_name string, line_no long, reason string, bad_column string, line string"
 
 _PIECE_SUFFIX = r"/file=([^/]*)/piece=(\d+)/[^/]+$"
 
@@ -33,6 +39,18 @@ def read_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
     )
 
 
+def hidden_csv_files(spark: SparkSession, folder: str) -> list[str]:
+    """The drop's CSV files that Spark cannot read, because their names start with ``_`` or ``.``."""
+    is_csv = re.compile(r"\.csv(\.(gz|bz2|deflate|lz4|snappy|zst))?$", re.IGNORECASE).search
+    return list(filter(is_csv, SharedPath(spark, folder).hidden_files()))
+
+
+def hidden_file_faults(spark: SparkSession, files: list[str]) -> DataFrame:
+    """One row per hidden file, shaped like an invalid line, with the reason ``hidden_name``."""
+    faults = ((file, file.rpartition("/")[2], None, "hidden_name", None, None) for file in files)
+    return small_table(spark, faults, FAULT_SCHEMA)
+
+
 def judge_lines(lines: DataFrame) -> DataFrame:
     """Parse and number the result of ``read_lines``, leaving out each file's header.
 

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import SparkSession
 
 
@@ -38,6 +40,20 @@ class SharedPath:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path))
 
+    def hidden_files(self) -> list[str]:
+        """The files at any depth whose names start with ``_`` or ``.``, which Spark's readers pass over.
+
+        The listing stays in the JVM, so only those few names cross into Python.
+        """
+        found, level = [], self._text
+        while self._glob(f"{level}/*"):
+            found += [entry.getPath().toString() for entry in self._glob(f"{level}/[_.]*") if entry.isFile()]
+            level += "/*"
+        return sorted(found)
+
+    def _glob(self, pattern: str) -> Sequence:
+        return self._system.globStatus(self._spark._jvm.org.apache.hadoop.fs.Path(pattern)) or []
+
     def make_folder(self) -> None:
         self._system.mkdirs(self._path)
 
@@ -72,6 +88,16 @@ class SharedPath:
         draft.write_text(text)
         draft.move_to(self)
 
+    def replace_text(self, text: str) -> None:
+        """Create or replace a small file, so that a reader never finds a part of it."""
+        draft = SharedPath(self._spark, f"{self._text}.draft")
+        draft.write_text(text)
+        hadoop = self._spark._jvm.org.apache.hadoop.fs
+        overwrite = self._spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        overwrite[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(self._system.getUri(), self._spark._jsc.hadoopConfiguration())
+        context.rename(draft._path, self._path, overwrite)
+
 
 class OwnFolder(SharedPath):
     """A folder that this run created, and the only kind of path that the library ever removes."""

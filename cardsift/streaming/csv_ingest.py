@@ -2,26 +2,39 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.schema import VALUE_COLUMNS, schema_of
-from cardsift.sources.csv_drop import invalid_lines, judge_lines, read_lines, valid_lines
+from cardsift.sources.csv_drop import (
+    FAULT_SCHEMA,
+    hidden_csv_files,
+    invalid_lines,
+    judge_lines,
+    read_lines,
+    valid_lines,
+)
 from cardsift.sources.growing_tables import BatchLog
 from cardsift.streaming.job import StreamJob, file_watcher
 
-_QUARANTINE_SCHEMA = "file string, file_name string, line_no long, reason string, bad_column string, line string"
+_log = logging.getLogger(__name__)
 
 
 class CsvIngest(StreamJob):
-    """Appends the valid lines of each new CSV file to the raw rows, and quarantines the others."""
+    """Appends the valid lines of each new CSV file to the raw rows, and quarantines the others.
+
+    A file with a hidden name is reported at every start and with every batch, and is loaded once it is renamed.
+    """
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         super().__init__(spark, folder)
         self.inbox = inbox
         self.rows = BatchLog(spark, f"{folder}/rows", schema_of(("file_name", *VALUE_COLUMNS)))
-        self.quarantine = BatchLog(spark, f"{folder}/quarantine", _QUARANTINE_SCHEMA)
+        self.quarantine = BatchLog(spark, f"{folder}/quarantine", FAULT_SCHEMA)
 
     def stream(self) -> DataFrame:
+        self._report_hidden_files()
         return read_lines(file_watcher(self.spark), self.inbox)
 
     def evaluate(self, batch: DataFrame) -> DataFrame:
@@ -30,6 +43,11 @@ class CsvIngest(StreamJob):
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.rows.append(batch_id, valid_lines(batch))
         self.quarantine.append(batch_id, invalid_lines(batch))
+        self._report_hidden_files()
 
     def result(self) -> DataFrame:
         return self.rows.read()
+
+    def _report_hidden_files(self) -> None:
+        for file in hidden_csv_files(self.spark, self.inbox):
+            _log.warning("%s cannot be read until it is renamed.", file)

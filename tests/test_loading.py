@@ -54,6 +54,16 @@ def test_a_file_with_a_bad_line_is_refused_and_takes_no_ids(namespace, tmp_path,
     assert "Refused 1 file" in caplog.text
 
 
+def test_files_that_spark_would_pass_over_are_reported(namespace, tmp_path):
+    drop = tmp_path / "drop"
+    for folder, name in ((drop, "a.csv"), (drop, "_late.csv"), (drop / "more", ".b.csv"), (drop, "_SUCCESS")):
+        write_csv(folder, name, [csv_line()])
+    hidden = {"_late.csv": "hidden_name", ".b.csv": "hidden_name"}
+    assert load_whole_files(str(drop), namespace).count() == 1
+    assert by_key(namespace.read(REFUSED_FILES_TABLE), "file_name", "reason") == hidden
+    assert by_key(load_with_quarantine(str(drop), namespace), "file_name", "reason") == hidden
+
+
 def test_quarantine_explains_each_bad_line_and_loads_the_rest(namespace, tmp_path):
     good = [csv_line(time_seconds=place, amount=text) for place, text in enumerate(AMOUNT_SPELLINGS)]
     write_csv(tmp_path / "drop", "mixed 5%.csv", [*BAD_LINES, *good])
