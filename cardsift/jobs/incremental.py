@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import time
 from abc import ABC, abstractmethod
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from cardsift.functions.clock import DAY, instant, offset_to_timestamp, utc_date
+from cardsift.functions.clock import DAY, offset_to_timestamp, utc_date
 from cardsift.functions.labels import LEGITIMATE
 from cardsift.operators.cleaning import finite_only, has_card_and_time, unique_payments
 from cardsift.operators.features import SPEND_SPAN, with_card_features
@@ -20,33 +21,40 @@ from cardsift.schema import (
     TYPICAL_SPEND,
     VALUE_COLUMNS,
     VELOCITY,
+    SchemaError,
     schema_of,
 )
-from cardsift.sources.growing_tables import UpsertTable
-from cardsift.sources.parquet import dates_around, read_folder, write_folder
+from cardsift.sources.growing_tables import BatchLog, UpsertTable
+from cardsift.sources.parquet import dates_around, partition_values, rows_with_keys
 from cardsift.sources.scratch import materialize, temporary_scratch
 
 
 class IncrementalJob(ABC):
-    """Keeps a table, partitioned by ``date``, in step with a source that grows in ``raw_loaded_at`` order.
+    """Keeps a table, partitioned by ``date``, in step with a growing source.
 
-    The table's bookmark holds the latest load time that it has taken in. More rows with that same time may
-    still come, so the ids already taken at that moment are kept beside it. A run can therefore be cut
-    anywhere, repeated or resumed, and no row counts twice.
+    A ledger holds the ids that were taken in, by the date of their ``raw_loaded_at``. A run first compares a digest
+    of each such date's ids with the table's bookmark, which scans two columns and shuffles no rows. Only the dates
+    that differ are then held against the ledger. So a load is found however late it turns up, and a run can be
+    cut anywhere, repeated or resumed without counting a row twice.
     """
 
     def __init__(self, spark: SparkSession, path: str, columns: StructType | str) -> None:
         ddl = columns if isinstance(columns, str) else columns.toDDL()
         self.spark = spark
         self.table = UpsertTable(spark, path, f"{ddl}, date date", "date")
+        self._ledger = BatchLog(spark, f"{path}/taken", "id long, loaded_on date", "loaded_on")
 
     @abstractmethod
     def relevant(self, source: DataFrame) -> DataFrame:
-        """The rows and columns that the job needs, each row once, with ``id`` and ``raw_loaded_at``."""
+        """The rows and columns that the job needs, each row once, with ``id``, ``date`` and ``raw_loaded_at``."""
+
+    def changed_dates(self, fresh: DataFrame) -> list[str]:
+        """The dates whose stored rows the fresh rows can change."""
+        return partition_values(fresh, "date")
 
     @abstractmethod
-    def merged(self, fresh: DataFrame) -> DataFrame:
-        """The whole new content of every date that the fresh rows change."""
+    def merged(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        """The whole new content of the ``changed_dates``, given all that they hold so far."""
 
     def result(self) -> DataFrame:
         return self.table.read().drop("date")
@@ -54,26 +62,27 @@ class IncrementalJob(ABC):
     def run(self, source: DataFrame) -> bool:
         """Take in the rows of the source that are new, and say whether there were any."""
         bookmark = self.table.bookmark()
-        number, taken_until = bookmark.get("runs", 0), bookmark.get("taken_until")
-        fresh, taken = self.relevant(source), None
-        if taken_until is not None:
-            taken = read_folder(self.spark, self._boundary(number - 1), schema_of(["id"]))
-            fresh = fresh.where(F.col("raw_loaded_at") >= instant(taken_until)).join(taken, "id", "left_anti")
-
+        if bookmark and "digests" not in bookmark:
+            raise SchemaError(f"The table in {self.table.path} has no ledger of its loads; build it in a new folder.")
+        digests, runs = bookmark.get("digests", {}), bookmark.get("runs", {})
+        loaded_on = utc_date("raw_loaded_at").alias("loaded_on")
+        digest = F.concat_ws("/", F.count("*"), F.sum(F.shiftright(F.xxhash64("id"), 32)))
+        seen = dict(source.groupBy(loaded_on.cast("string")).agg(digest).collect())
+        if not (days := [day for day in seen if seen[day] != digests.get(day)]):
+            return False
+
+        taken = self._ledger.read_batches({run for day in days for run in runs.get(day, [])}, days)
+        # The first condition follows from the second, but unlike it reaches the scan.
+        since = F.col("raw_loaded_at") >= F.lit(f"{min(days)} 00:00:00Z").cast("timestamp")
+        candidates = self.relevant(source.where(since & loaded_on.cast("string").isin(days)))
         with temporary_scratch(self.spark):
-            fresh = materialize(fresh)
-            (latest,) = fresh.agg(F.max(F.unix_micros("raw_loaded_at"))).first()
-            if latest is None:
-                return False
-            boundary = fresh.where(F.col("raw_loaded_at") == instant(latest)).select("id")
-            boundary = boundary.unionByName(taken) if latest == taken_until else boundary
-            write_folder(boundary, self._boundary(number), replace=True)
-            self.table.replace_partitions(self.merged(fresh), {"runs": number + 1, "taken_until": latest})
-        return True
-
-    def _boundary(self, run: int) -> str:
-        """Two folders take turns, so a run that stops never damages what the last finished one left."""
-        return str(self.table.path / f"boundary-{run % 2}")
+            fresh = materialize(candidates.join(taken, "id", "left_anti"))
+            # Only runs that the bookmark names count, so what a stopped one left in the ledger does no harm.
+            run, dates = time.time_ns(), self.changed_dates(fresh)
+            self._ledger.append(run, fresh.select("id", loaded_on))
+            bookmark = {"digests": digests | seen, "runs": runs | {day: [*runs.get(day, []), run] for day in days}}
+            self.table.replace_partitions(dates, self.merged(self.table.read(dates), fresh), bookmark)
+        return bool(dates)
 
 
 class RawTableMerge(IncrementalJob):
@@ -89,8 +98,8 @@ class RawTableMerge(IncrementalJob):
         timed = finite_only(source).withColumn("transaction_ts", offset_to_timestamp())
         return timed.select(*RAW_SCHEMA.names, utc_date().alias("date"))
 
-    def merged(self, fresh: DataFrame) -> DataFrame:
-        rows = self.table.touched_by(fresh).unionByName(fresh.withColumn("copies", F.lit(1)))
+    def merged(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        rows = stored.unionByName(fresh.withColumn("copies", F.lit(1)))
         return rows.groupBy("date", *VALUE_COLUMNS).agg(
             F.min("id").alias("id"),
             F.min_by("raw_loaded_at", "id").alias("raw_loaded_at"),
@@ -112,10 +121,9 @@ class DailyReport(IncrementalJob):
 
     def relevant(self, source: DataFrame) -> DataFrame:
         timed = source.where(F.col("transaction_ts").isNotNull())
-        return unique_payments(timed, "transaction_ts", "amount", "class", "raw_loaded_at")
+        return _dated(unique_payments(timed, "transaction_ts", "amount", "class", "raw_loaded_at"))
 
-    def merged(self, fresh: DataFrame) -> DataFrame:
-        fresh = fresh.withColumn("date", utc_date())
+    def merged(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
         additions = fresh.groupBy("date").agg(
             *fraud_counts(),
             F.count_if(utc_date("raw_loaded_at") > F.col("date")).alias("late_transactions"),
@@ -125,8 +133,7 @@ class DailyReport(IncrementalJob):
             F.min("amount").alias("min_amount"),
         )
         days = (
-            self.table.touched_by(fresh)
-            .unionByName(additions, allowMissingColumns=True)
+            stored.unionByName(additions, allowMissingColumns=True)
             .groupBy("date")
             .agg(
                 *(F.sum(name).alias(name) for name in self._SUMS),
@@ -153,31 +160,35 @@ class CardFeatureUpkeep(IncrementalJob):
     """Velocity and typical spend of every payment, restated where a late payment falls into their spans.
 
     A fresh payment reaches seven days ahead, and the rows that it reaches look seven days back. Only those
-    dates are read, and within them only the fresh payments' cards are recomputed.
+    dates are read, and within them only the days of the fresh payments' cards are recomputed.
     """
 
     _INPUTS = ("id", "card_id", "transaction_ts", "amount")
-    _REACH = SPEND_SPAN.oldest
+    _REACH = SPEND_SPAN.oldest // DAY
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         super().__init__(spark, path, schema_of((*self._INPUTS, VELOCITY, TYPICAL_SPEND)))
 
     def relevant(self, source: DataFrame) -> DataFrame:
         placed = source.where(has_card_and_time())
-        return unique_payments(placed, "card_id", "transaction_ts", "amount", "raw_loaded_at")
-
-    def merged(self, fresh: DataFrame) -> DataFrame:
-        at, days = F.unix_micros("transaction_ts"), self._REACH // DAY
-        spans = materialize(fresh.groupBy("card_id").agg(F.min(at).alias("first"), F.max(at).alias("last")))
-        affected = at.between(F.col("first"), F.col("last") + self._REACH)
-        needed = at.between(F.col("first") - self._REACH, F.col("last") + self._REACH)
-
-        history = self.table.read(dates_around(fresh, -days, days)).select(*self._INPUTS)
-        context = history.unionByName(fresh.select(*self._INPUTS)).join(spans, "card_id").where(needed)
-        restated = with_card_features(materialize(context)).where(affected).withColumn("date", utc_date())
-
-        touched = self.table.read(dates_around(fresh, 0, days)).join(spans, "card_id", "left")
-        return touched.where(~F.coalesce(affected, F.lit(False))).unionByName(restated)
+        return _dated(unique_payments(placed, "card_id", "transaction_ts", "amount", "raw_loaded_at"))
+
+    def changed_dates(self, fresh: DataFrame) -> list[str]:
+        return dates_around(fresh, 0, self._REACH)
+
+    def merged(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        card_day = ["card_id", "date"]
+        within_reach = materialize(
+            fresh.select(*card_day)
+            .distinct()
+            .withColumn("ahead", F.explode(F.sequence(F.lit(-self._REACH), F.lit(self._REACH))))
+            .groupBy("card_id", F.date_add("date", "ahead").alias("date"))
+            .agg((F.max("ahead") >= 0).alias("affected"))
+        )
+        history = self.table.read(dates_around(fresh, -self._REACH, self._REACH))
+        payments = history.select(*self._INPUTS, "date").unionByName(fresh.select(*self._INPUTS, "date"))
+        restated = with_card_features(materialize(payments.join(within_reach, card_day))).where("affected")
+        return stored.join(within_reach.where("affected"), card_day, "left_anti").unionByName(restated.drop("affected"))
 
     def result(self) -> DataFrame:
         return super().result().drop("amount")
@@ -198,31 +209,37 @@ class LabelStore(IncrementalJob):
         self._waiting = UpsertTable(spark, f"{path}/unmatched", f"{LABEL_UPDATE_SCHEMA.toDDL()}, date date", "date")
 
     def relevant(self, source: DataFrame) -> DataFrame:
-        return unique_payments(source, "card_id", "transaction_ts", "class", "raw_loaded_at")
+        return _dated(unique_payments(source, "card_id", "transaction_ts", "class", "raw_loaded_at"))
 
-    def merged(self, fresh: DataFrame) -> DataFrame:
-        fresh = fresh.withColumn("date", utc_date()).withColumnRenamed("class", "original_class")
+    def merged(self, stored: DataFrame, fresh: DataFrame) -> DataFrame:
+        fresh = fresh.withColumnRenamed("class", "original_class")
         judged = _relabelled(fresh.join(winning_verdicts(self._waiting.read()), "id", "left"), F.col("verdict"))
-        return self.table.touched_by(fresh).unionByName(judged.select(*self.table.schema.names))
+        return stored.unionByName(judged.select(*self.table.schema.names))
 
     def merge_verdicts(self, updates: DataFrame) -> None:
         """Apply a batch of label updates. Batches may come in any order, and more than once."""
         with temporary_scratch(self.spark):
-            dates = self.table.read().select("id", "date", F.lit(True).alias("known"))
-            located = materialize(decided(updates).distinct().join(dates, "id", "left"))
+            verdicts = materialize(decided(updates).distinct())
+            dates = rows_with_keys(self.table.read().select("id", "date", F.lit(True).alias("known")), verdicts, "id")
+            located = materialize(verdicts.join(dates, "id", "left"))
             unmatched = located.where(F.col("known").isNull()).withColumn("date", utc_date("reported_at"))
             self._waiting.upsert(unmatched, ["update_id"])
 
             matched = located.where("known")
-            stored = self.table.touched_by(matched).join(winning_verdicts(matched), "id", "left")
+            changed = partition_values(matched, "date")
+            stored = self.table.read(changed).join(winning_verdicts(matched), "id", "left")
             in_force = F.when(F.col("update_id").isNotNull(), verdict())
-            self.table.replace_partitions(_relabelled(stored, F.greatest(in_force, "verdict")))
+            self.table.replace_partitions(changed, _relabelled(stored, F.greatest(in_force, "verdict")))
 
     def unmatched_verdicts(self) -> DataFrame:
         """The verdicts whose payment has not been stored so far."""
         return self._waiting.read().drop("date").join(self.table.read().select("id"), "id", "left_anti")
 
 
+def _dated(payments: DataFrame) -> DataFrame:
+    return payments.withColumn("date", utc_date())
+
+
 def _relabelled(payments: DataFrame, winner: Column) -> DataFrame:
     return payments.withColumns(
         {

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cardsift.modelling.settings import DEFAULT_SETTINGS, ModelSettings
 from cardsift.modelling.splitting import latest_test_rule
 from cardsift.schema import TYPICAL_SPEND, VELOCITY
+from cardsift.session import BATCH_BYTES, overridden
 from cardsift.sources.replay import Deliveries, csv_deliveries, parquet_deliveries
 from cardsift.sources.scratch import scratch_path
 from cardsift.sources.tables import card_feed, label_updates, line_archive, score_log
@@ -74,7 +75,9 @@ def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def _replay_feed(feed: DataFrame, job: type[FeedJob], *arguments: str) -> DataFrame:
     spark = feed.sparkSession
     files = parquet_deliveries(feed, "raw_loaded_at", job.columns)
-    return _replay(job(spark, files.inbox, scratch_path(spark, "stream"), *arguments), files)
+    # The files of one instalment are in no order among themselves, so they must not be parted.
+    with overridden(spark, {BATCH_BYTES.key: 2**62}):
+        return _replay(job(spark, files.inbox, scratch_path(spark, "stream"), *arguments), files)
 
 
 def _replay(job: StreamJob, *inputs: Deliveries) -> DataFrame:

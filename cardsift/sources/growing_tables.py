@@ -15,9 +15,11 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from cardsift.sources.files import SharedPath
 from cardsift.sources.parquet import (
+    partition_name,
     partition_values,
     read_folder,
     read_partitions,
+    rows_with_keys,
     write_folder,
     write_partitions,
 )
@@ -48,31 +50,35 @@ class UpsertTable:
             return read_folder(self.spark, self._data, self.schema)
         return read_partitions(self.spark, self._data, self.schema, self.partition, partitions)
 
-    def touched_by(self, rows: DataFrame) -> DataFrame:
-        """The stored rows of the partitions in which the given rows fall."""
-        return self.read(partition_values(rows, self.partition))
-
     def bookmark(self) -> dict:
         """What the job noted with its last change, such as how far it has read its input."""
         self._finish_staged_change()
         note = self._applied_note.read_text()
         return json.loads(note)["bookmark"] if note else {}
 
-    def replace_partitions(self, rows: DataFrame, bookmark: Mapping | None = None) -> None:
-        """Make ``rows`` the whole content of their partitions, and update the bookmark in the same step."""
+    def replace_partitions(self, partitions: Sequence[str], rows: DataFrame, bookmark: Mapping | None = None) -> None:
+        """Make ``rows`` the whole content of their partitions, and update the bookmark in the same step.
+
+        ``partitions`` are those that the caller has read whole. A row for any other would wipe out what that one
+        holds, so it fails the change before anything is replaced.
+        """
         note = {"change": uuid.uuid4().hex, "bookmark": {**self.bookmark(), **(bookmark or {})}}
-        by_partition = rows.to(self.schema).hint("rebalance", self.partition)
+        name = partition_name(self.partition)
+        refusal = F.raise_error(F.concat(F.lit("Cannot replace a partition that was not read: "), name))
+        checked = F.when(name.isin(*partitions), F.col(self.partition)).otherwise(refusal)
+        by_partition = rows.withColumn(self.partition, checked).to(self.schema).hint("rebalance", self.partition)
         write_folder(by_partition.sortWithinPartitions(self.partition), str(self._staged), replace=True)
         self._staged_note.create_text(json.dumps(note))
         self._finish_staged_change()
 
-    def upsert(self, rows: DataFrame, key: Sequence[str], bookmark: Mapping | None = None) -> None:
+    def upsert(self, rows: DataFrame, key: Sequence[str]) -> None:
         """Insert the rows in place of any with the same key. A key never changes its partition.
 
         Reads ``rows`` three times, so they should come from a stored table.
         """
-        unchanged = self.touched_by(rows).join(rows.select(*key), list(key), "left_anti")
-        self.replace_partitions(unchanged.unionByName(rows.select(*self.schema.names)), bookmark)
+        if partitions := partition_values(rows, self.partition):
+            unchanged = self.read(partitions).join(rows.select(*key), list(key), "left_anti")
+            self.replace_partitions(partitions, unchanged.unionByName(rows.select(*self.schema.names)))
 
     def _finish_staged_change(self) -> None:
         note = self._staged_note.read_text()
@@ -82,25 +88,6 @@ class UpsertTable:
             self._applied_note.write_text(note)
 
 
-class KeyedTable:
-    """An ``UpsertTable`` for rows without a date, partitioned by a hash of their key.
-
-    The first upsert fixes the number of buckets at one per core, and the table remembers it.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, columns: str, key: str) -> None:
-        self.key = key
-        self._table = UpsertTable(spark, path, f"{columns}, bucket int", "bucket")
-
-    def upsert(self, rows: DataFrame) -> None:
-        buckets = self._table.bookmark().get("buckets", rows.sparkSession.sparkContext.defaultParallelism)
-        bucketed = rows.withColumn("bucket", F.pmod(F.hash(self.key), F.lit(buckets)))
-        self._table.upsert(bucketed, [self.key], {"buckets": buckets})
-
-    def read(self) -> DataFrame:
-        return self._table.read().drop("bucket")
-
-
 class BatchLog:
     """A table to which each micro-batch adds its own folders, so a repeated batch replaces only itself."""
 
@@ -125,5 +112,60 @@ class BatchLog:
 
     def read_before(self, batch_id: int, partitions: Iterable[str]) -> DataFrame:
         """Some partitions as they were before a batch, whatever a failed attempt at it has left."""
-        stored = read_partitions(self.spark, self.path, self._stored_schema, self.partition, partitions)
-        return stored.where(F.col("batch") < batch_id).drop("batch")
+        return self._read_partitions(partitions).where(F.col("batch") < batch_id).drop("batch")
+
+    def read_batches(self, batch_ids: Iterable[int], partitions: Iterable[str]) -> DataFrame:
+        """What certain batches have added to some partitions."""
+        return self._read_partitions(partitions).where(F.col("batch").isin(*batch_ids)).drop("batch")
+
+    def _read_partitions(self, partitions: Iterable[str]) -> DataFrame:
+        return read_partitions(self.spark, self.path, self._stored_schema, self.partition, partitions)
+
+
+class KeyedTable:
+    """A table with one row per key, for which a micro-batch writes only the rows that it changed.
+
+    Each row carries its batch as ``version``, and readers take the latest. Once the changes outnumber the rows
+    beneath them, they are folded into a new snapshot; that is looked at every ``fold_every`` batches. Two snapshots
+    take turns and the folders of folded changes are used again, so a stop never damages what is being read.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, columns: str, key: str, fold_every: int = 16) -> None:
+        self._spark, self._path, self._key, self._fold_every = spark, SharedPath(spark, path), key, fold_every
+        self._changes = BatchLog(spark, f"{path}/changes", f"{columns}, version long")
+
+    def upsert(self, batch_id: int, rows: DataFrame) -> None:
+        """Store a batch's rows, one per key. Batches come in order, and only the last may be repeated."""
+        folds, first_unfolded = self._last_fold()
+        if batch_id > first_unfolded and (batch_id - first_unfolded) % self._fold_every == 0:
+            snapshot, changes = self._layers(batch_id)
+            if changes.count() >= snapshot.count():
+                latest = self._latest(snapshot.unionByName(changes)).orderBy(self._key)
+                write_folder(latest, self._snapshot(folds + 1), replace=True)
+                (self._path / "folds" / f"{batch_id:019d}").create_text("")
+                first_unfolded = batch_id
+        self._changes.append(batch_id - first_unfolded, rows.withColumn("version", F.lit(batch_id)))
+
+    def read(self) -> DataFrame:
+        return self._latest(DataFrame.unionByName(*self._layers())).drop("version")
+
+    def read_before(self, batch_id: int, keys: DataFrame) -> DataFrame:
+        """The rows of some keys, which come from a stored table, as they were before a batch."""
+        versions = rows_with_keys(DataFrame.unionByName(*self._layers(batch_id)), keys, self._key)
+        return self._latest(versions).drop("version")
+
+    def _last_fold(self) -> tuple[int, int]:
+        """The number of folds so far, and the first batch that none of them has taken in."""
+        folds = [int(name) for name in (self._path / "folds").child_names() if name.isdigit()]
+        return len(folds), max(folds, default=0)
+
+    def _snapshot(self, folds: int) -> str:
+        return str(self._path / f"snapshot-{folds % 2}")
+
+    def _layers(self, before: int = 2**63 - 1) -> tuple[DataFrame, DataFrame]:
+        folds, first_unfolded = self._last_fold()
+        changes = self._changes.read().where(F.col("version").between(first_unfolded, before - 1))
+        return read_folder(self._spark, self._snapshot(folds), self._changes.schema), changes
+
+    def _latest(self, versions: DataFrame) -> DataFrame:
+        return versions.groupBy(self._key).agg(F.max_by(F.struct("*"), "version").alias("row")).select("row.*")

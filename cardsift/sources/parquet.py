@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator, Sequence
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -42,10 +42,24 @@ def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) ->
         writer.save(path, mode="overwrite", partitionBy=list(partition_by), partitionOverwriteMode="dynamic")
 
 
+def partition_name(column: str) -> Column:
+    """A row's partition, as it is written in the folder's name."""
+    return F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))
+
+
 def partition_values(rows: DataFrame, column: str) -> list[str]:
     """The partitions in which the rows fall. ``column`` is a date or a bucket, so there are few."""
-    values = rows.select(F.coalesce(F.col(column).cast("string"), F.lit(_NULL_PARTITION))).distinct()
-    return [value for (value,) in values.collect()]
+    return [value for (value,) in rows.select(partition_name(column)).distinct().collect()]
+
+
+def rows_with_keys(stored: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of a large table whose key occurs in another stored table.
+
+    The range of those keys reaches the scan, which skips the row groups outside it. If they are few, Spark sees
+    that from the size of their files and broadcasts them, so that the large table is not shuffled.
+    """
+    lowest, highest = keys.agg(F.min(key), F.max(key)).first()
+    return stored.where(F.col(key).between(F.lit(lowest), F.lit(highest))).join(keys.select(key), key, "left_semi")
 
 
 def dates_around(payments: DataFrame, first: int, last: int) -> list[str]:

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cardsift.functions.clock import instant
 from cardsift.functions.numbers import literal
-from cardsift.session import task_rows
+from cardsift.session import BATCH_BYTES, task_rows
 from cardsift.sources.files import SharedPath
 from cardsift.sources.parquet import parquet_writer
 from cardsift.sources.scratch import materialize, scratch_path
@@ -51,10 +51,9 @@ def instalment_by_time(rows: DataFrame, clock: str, count: int = INSTALMENTS) ->
     return sum(((F.col(clock) > moment).cast("int") for moment in _moments(rows, clock, count)), F.lit(0))
 
 
-def parquet_deliveries(
-    rows: DataFrame, clock: str, columns: Sequence[str] = ("*",), count: int = INSTALMENTS
-) -> Deliveries:
-    """Columns of the table as Parquet files that arrive in the order of ``clock``."""
+def parquet_deliveries(rows: DataFrame, clock: str, columns: Sequence[str] = ("*",)) -> Deliveries:
+    """Columns of the table as Parquet files that arrive in the order of ``clock``, about a micro-batch at a time."""
+    count = max(8 * len(rows.select(*columns).columns) * rows.count() // BATCH_BYTES.of(rows.sparkSession), INSTALMENTS)
     deliveries, waiting = _new_deliveries(rows, count)
     numbered = rows.select(*columns, instalment_by_time(rows, clock, count).alias("instalment"))
     with parquet_writer(numbered) as writer:
@@ -84,7 +83,7 @@ def _new_deliveries(rows: DataFrame, count: int) -> tuple[Deliveries, str]:
 
 def _moments(rows: DataFrame, clock: str, count: int) -> list[Column]:
     shares = literal([part / count for part in range(count)])
-    (micros,) = rows.agg(F.percentile_approx(F.unix_micros(clock), shares, 100)).first()
+    (micros,) = rows.agg(F.percentile_approx(F.unix_micros(clock), shares, 32 * count)).first()
     return [instant(moment) for moment in sorted(set((micros or [])[1:]))]
 
 

@@ -12,11 +12,12 @@ from cardsift.functions.clock import DAY, utc_date
 from cardsift.functions.labels import fraud_label
 from cardsift.modelling.fraud_model import FraudModel, ModelError
 from cardsift.modelling.matrix import model_inputs
+from cardsift.modelling.registry import ModelRegistry
 from cardsift.modelling.settings import DEFAULT_SETTINGS, ModelSettings
 from cardsift.modelling.training_set import TrainingSet
 from cardsift.operators.cleaning import fill_gaps, fill_values, finite_only, has_card_and_time, unique_payments
 from cardsift.operators.features import SPEND_SPAN, with_card_features_on_arrival, with_row_features
-from cardsift.schema import FEED_COLUMNS, TYPICAL_SPEND, VELOCITY, schema_of
+from cardsift.schema import FEED_COLUMNS, FEED_SCHEMA, TYPICAL_SPEND, VELOCITY
 from cardsift.sources.files import SharedPath
 from cardsift.sources.growing_tables import BatchLog
 from cardsift.sources.parquet import dates_around
@@ -49,22 +50,24 @@ class CardFeatures(FeedJob):
 
     The stored rows double as the cards' history, of which a batch reads only the dates that it can reach.
     State keyed by card would instead put a busy card's whole week into one task.
+
+    Payments that cannot be acted on are set aside whole; of the others, only the ``inputs`` go any further.
     """
 
-    columns = ("id", "card_id", "transaction_ts", "amount", "raw_loaded_at")
+    inputs = ("id", "card_id", "transaction_ts", "amount", "raw_loaded_at")
     stored_columns = _FEATURE_COLUMNS
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str) -> None:
         super().__init__(spark, inbox, folder)
         self.payments = BatchLog(spark, f"{folder}/payments", self.stored_columns, "date")
-        self.set_aside = BatchLog(spark, f"{folder}/set_aside", schema_of(self.columns))
+        self.set_aside = BatchLog(spark, f"{folder}/set_aside", FEED_SCHEMA)
 
     def stream(self) -> DataFrame:
         return self.first_copies()
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
         self.set_aside.append(batch_id, batch.where(~is_actionable()))
-        payments = finite_only(batch.where(is_actionable()))
+        payments = finite_only(batch.where(is_actionable()).select(*self.inputs))
         history = self.payments.read_before(batch_id, dates_around(payments, -SPEND_SPAN.oldest // DAY, 0))
         features = with_card_features_on_arrival(payments, history).withColumn("date", utc_date())
         self.payments.append(batch_id, self.complete(features))
@@ -83,12 +86,12 @@ class FraudScoring(CardFeatures):
     The model is loaded once. A restart with another model is refused, as it would mix two kinds of score.
     """
 
-    columns = FEED_COLUMNS
+    inputs = FEED_COLUMNS
     stored_columns = f"{_FEATURE_COLUMNS}, label int, score double, prediction int"
 
     def __init__(self, spark: SparkSession, inbox: str, folder: str, model_folder: str) -> None:
         super().__init__(spark, inbox, folder)
-        self.model = FraudModel.load(spark, model_folder)
+        self.model = ModelRegistry(spark, model_folder).in_service()
         digest = hashlib.sha256(self.model.to_json().encode()).hexdigest()
         pinned = SharedPath(spark, folder) / "model.sha256"
         if not pinned.exists():

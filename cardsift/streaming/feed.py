@@ -12,9 +12,6 @@ from cardsift.schema import FEED_COLUMNS, FEED_SCHEMA, schema_of
 from cardsift.sources.growing_tables import BatchLog
 from cardsift.streaming.job import StreamJob, parquet_stream
 
-# A session setting, such as "2 days". It cannot be added to or removed from a stream that has run.
-FEED_DISORDER = "spark.cardsift.feedDisorder"
-
 
 class FeedJob(StreamJob):
     """A job on the feed's Parquet files, which appear under ``inbox``. It reads just its ``columns``."""
@@ -31,16 +28,11 @@ class FeedJob(StreamJob):
         Spark does not merge copies before it shuffles a stream, so they are thinned out within each task
         first; otherwise a storm of retries would all land on one task.
 
-        By default the state holds every id seen, so files may come in any order. ``FEED_DISORDER`` bounds
-        it. A copy keeps the time of its first receipt, so in a feed that is never more out of order than
-        that, any row with an older ``raw_loaded_at`` is a copy. Payments that were made long ago still pass.
+        The state holds every id seen, on disk, so files may come in any order and no payment is ever too late.
         """
         feed = parquet_stream(self.spark, self.inbox, schema_of(self.columns))
         feed = feed if wanted is None else feed.where(wanted)
-        thinned = feed.mapInArrow(_without_near_copies, feed.schema)
-        if disorder := self.spark.conf.get(FEED_DISORDER, None):
-            return thinned.withWatermark("raw_loaded_at", disorder).dropDuplicates(["id", "raw_loaded_at"])
-        return thinned.dropDuplicates(["id"])
+        return feed.mapInArrow(_without_near_copies, feed.schema).dropDuplicates(["id"])
 
 
 def _without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

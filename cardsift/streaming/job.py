@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 from pyspark.sql.types import StructType
 
-from cardsift.session import overridden
+from cardsift.session import BATCH_BYTES, overridden
 from cardsift.sources.parquet import read_folder, write_folder
 from cardsift.sources.scratch import scratch_path, temporary_scratch
 
@@ -76,8 +76,11 @@ class StreamJob(ABC):
 
 
 def file_watcher(spark: SparkSession) -> DataStreamReader:
-    """A reader that takes every new file. By default Spark ignores one that was last modified a week ago."""
-    return spark.readStream.option("maxFileAge", "36500d")
+    """A reader that takes every new file, the oldest first, in micro-batches of at most ``BATCH_BYTES``.
+
+    By default Spark would ignore a file that was last modified a week ago.
+    """
+    return spark.readStream.options(maxFileAge="36500d", maxBytesPerTrigger=BATCH_BYTES.of(spark))
 
 
 def parquet_stream(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:

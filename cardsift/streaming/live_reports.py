@@ -62,7 +62,7 @@ class CardRiskProfiles(FeedJob):
         return profiles.withColumn("is_high_risk", F.col("fraud_rate") > self.high_risk_rate)
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.profiles.upsert(batch)
+        self.profiles.upsert(batch_id, batch)
 
     def result(self) -> DataFrame:
         return self.profiles.read()

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.operators.metrics import decision_quality, usable_scores
+from cardsift.operators.metrics import CONFUSION, decision_quality, usable_scores, with_rates
 from cardsift.operators.verdicts import decided, verdict
 from cardsift.schema import LABEL_UPDATE_SCHEMA, SCORE_LOG_SCHEMA
 from cardsift.sources.growing_tables import KeyedTable
@@ -23,6 +23,9 @@ class ScorerMonitor(StreamJob):
     A verdict may precede its score, follow it by weeks or overturn an earlier one, which a stream-stream
     join cannot express. So both streams feed one aggregation by payment, whose state is a score per scorer
     and the winning verdict. Repeats change neither. Only payments that have both are stored and counted.
+
+    A batch moves the counts by what it changed: it adds the payments' new outcomes and takes off their earlier
+    ones. The counts take turns between two folders, so a repeated batch starts from the same figures again.
     """
 
     output_mode = "update"
@@ -46,9 +49,20 @@ class ScorerMonitor(StreamJob):
         return payments.where(F.col("label").isNotNull() & (F.size("scores") > 0))
 
     def store(self, batch: DataFrame, batch_id: int) -> None:
-        self.outcomes.upsert(batch)
-        quality = decision_quality(self.outcomes.read().select("label", F.inline("scores")))
-        write_folder(quality.to(as_struct(_METRICS_SCHEMA)), self._metrics, replace=True)
+        def confusion(outcomes: DataFrame, sign: int) -> DataFrame:
+            counts = decision_quality(outcomes.select("label", F.inline("scores")))
+            return counts.select("name", *((sign * F.col(cell)).alias(cell) for cell in CONFUSION))
+
+        before, after = (f"{self.folder}/counts-{number % 2}" for number in (batch_id - 1, batch_id))
+        changes = confusion(batch, 1).union(confusion(self.outcomes.read_before(batch_id, batch), -1))
+        entries = self._read(before).select("name", *CONFUSION).union(changes)
+        counts = entries.groupBy("name").agg(*(F.sum(cell).alias(cell) for cell in CONFUSION))
+        write_folder(with_rates(counts).to(as_struct(_METRICS_SCHEMA)), after, replace=True)
+        self.outcomes.upsert(batch_id, batch)
+        write_folder(self._read(after), self._metrics, replace=True)
 
     def result(self) -> DataFrame:
-        return read_folder(self.spark, self._metrics, as_struct(_METRICS_SCHEMA))
+        return self._read(self._metrics)
+
+    def _read(self, folder: str) -> DataFrame:
+        return read_folder(self.spark, folder, as_struct(_METRICS_SCHEMA))

@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+import random
+from statistics import fmean
+
 import pytest
 
 from cardsift.jobs.incremental import CardFeatureUpkeep, DailyReport, LabelStore, RawTableMerge
 from cardsift.schema import FEED_SCHEMA, LABEL_UPDATE_SCHEMA, RAW_SCHEMA, TYPICAL_SPEND, VELOCITY
 from cardsift.sources import growing_tables
+from cardsift.sources.growing_tables import KeyedTable, UpsertTable
+from cardsift.sources.tables import small_table
 from tests.faults import stopping
 from tests.rows import DAY, HOUR, at, by_key, frame, label_update, payment, raw_row
 
@@ -59,6 +64,62 @@ def test_a_late_payment_restates_just_the_week_after_it(spark, tmp_path):
     assert len(out_of_reach) == 2 and all(path.exists() for path in out_of_reach)
 
 
+def test_a_load_that_turns_up_with_an_old_load_time_is_merged_once(spark, tmp_path):
+    rows = [raw_row(5, load=1), raw_row(7, 9.0, load=8), raw_row(2, load=1), raw_row(9, 4.0, load=3)]
+    merge = RawTableMerge(spark, str(tmp_path))
+    assert [merge.run(frame(spark, part, RAW_SCHEMA)) for part in (rows[:2], rows, rows[2:])] == [True, True, False]
+    assert by_key(merge.result(), "id", "copies") == {2: 2, 7: 1, 9: 1}
+
+
+def test_other_cards_survive_on_a_date_between_two_fresh_payments(spark, tmp_path):
+    stored = [payment(number, 9 * DAY, card, amount=50.0) for number, card in enumerate("abc")]
+    fresh = [payment(3, 10 * DAY, "a"), payment(4, DAY, "a", arrived=10 * DAY)]
+    upkeep = CardFeatureUpkeep(spark, str(tmp_path))
+    for rows in (stored, stored + fresh):
+        upkeep.run(frame(spark, rows, FEED_SCHEMA))
+    assert by_key(upkeep.result(), "id", TYPICAL_SPEND) == {0: 0.0, 1: 0.0, 2: 0.0, 3: 50.0, 4: 0.0}
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_card_features_equal_a_rebuild_for_any_cuts_and_delays(spark, tmp_path, seed):
+    draws = random.Random(seed)
+    made = [(draws.randrange(120) * DAY // 2, draws.choice("abcd"), float(draws.randrange(100))) for _ in range(50)]
+    delays = [draws.choice([0, 0, draws.randrange(41)]) * DAY for _ in made]
+    rows = [payment(n, *own, arrived=own[0] + delays[n]) for n, own in enumerate(made)]
+    rows.sort(key=lambda row: row["raw_loaded_at"])
+    upkeep = CardFeatureUpkeep(spark, str(tmp_path))
+    for cut in (*sorted(draws.sample(range(30, 50), 3)), 50):
+        upkeep.run(frame(spark, rows[:cut], FEED_SCHEMA))
+
+    def rebuilt(time, card, _):
+        ages = [(time - other, amount) for other, owner, amount in made if owner == card]
+        week = [amount for age, amount in ages if 1 <= age <= 7 * DAY]
+        return sum(0 <= age <= DAY for age, _ in ages), pytest.approx(fmean(week or [0]))
+
+    assert by_key(upkeep.result(), "id", VELOCITY, TYPICAL_SPEND) == {n: rebuilt(*own) for n, own in enumerate(made)}
+
+
+def test_a_partition_that_was_not_read_cannot_be_replaced(spark, tmp_path):
+    table = UpsertTable(spark, str(tmp_path), "id long, part int", "part")
+    table.upsert(small_table(spark, [(1, 1), (2, 2)], table.schema), ["id"])
+    with pytest.raises(Exception, match="partition that was not read: 2"):
+        table.replace_partitions(["1"], small_table(spark, [(3, 1), (4, 2)], table.schema))
+    assert by_key(table.read(), "id", "part") == {1: 1, 2: 2}
+
+
+def test_a_keyed_table_keeps_the_latest_rows_through_folds_repeats_and_empty_batches(spark, tmp_path):
+    table, expected = KeyedTable(spark, str(tmp_path), "id long, value long", "id", fold_every=2), {}
+    for batch_id, keys in enumerate([[1, 2], [2], [], [1, 3], [3], []]):
+        rows = small_table(spark, [(key, batch_id) for key in keys], "id long, value long")
+        table.upsert(batch_id, rows)
+        before = by_key(table.read_before(batch_id, rows), "id", "value")
+        assert before == {key: expected[key] for key in keys if key in expected}
+        table.upsert(batch_id, rows)
+        expected |= dict.fromkeys(keys, batch_id)
+    assert by_key(table.read(), "id", "value") == expected
+    assert len(list(tmp_path.glob("snapshot-*"))) == len(list(tmp_path.glob("changes/batch=*"))) == 2
+
+
 def test_an_older_verdict_never_wins_and_an_early_one_waits_for_its_payment(spark, tmp_path):
     newer = frame(spark, [label_update(1, 1, 1, day=9), label_update(2, 3, 1, day=4)], LABEL_UPDATE_SCHEMA)
     older = frame(spark, [label_update(3, 1, 0, day=5), label_update(4, 2, None, day=6)], LABEL_UPDATE_SCHEMA)

@@ -4,14 +4,15 @@ from __future__ import annotations
 
 import os
 
+import pyarrow.parquet as pq
 import pytest
 
 from cardsift.schema import FEED_SCHEMA, LABEL_UPDATE_SCHEMA, SCORE_LOG_SCHEMA, TYPICAL_SPEND, VELOCITY
-from cardsift.session import overridden
+from cardsift.session import BATCH_BYTES, overridden
 from cardsift.streaming.alerts import NightAlerts
 from cardsift.streaming.card_features import CardFeatures
 from cardsift.streaming.csv_ingest import CsvIngest
-from cardsift.streaming.feed import FEED_DISORDER, PaymentLedger
+from cardsift.streaming.feed import PaymentLedger
 from cardsift.streaming.live_reports import CardRiskProfiles, HourlyReport
 from cardsift.streaming.monitoring import ScorerMonitor
 from tests.faults import stopping
@@ -55,16 +56,34 @@ def test_late_payments_count_in_their_own_hour(fed):
     assert hours == {1: (2, 20.0, 0.0), 3: (2, 20.0, 0.5), 12: (1, 100.0, 0.0)}
 
 
-def test_an_orderly_feed_needs_to_remember_only_recent_ids(spark, tmp_path):
-    job = HourlyReport(spark, str(tmp_path / "inbox"), str(tmp_path / "store"))
-    early = [payment(number, HOUR) for number in range(50)]
-    with overridden(spark, {FEED_DISORDER: "2 days"}):
-        for batch in ([*early, payment(50, HOUR, arrived=9 * DAY)], [*early, payment(51, HOUR, arrived=8 * DAY)]):
-            deliver(tmp_path / "inbox", batch, FEED_SCHEMA)
-            query = job.start()
-            query.awaitTermination()
-    assert by_key(job.result(), "transaction_hour", "total_transactions") == {1: 52}
-    assert max(state.numRowsTotal for state in query.lastProgress.stateOperators) == 2
+def test_a_backlog_is_cut_into_batches_oldest_file_first_and_nothing_is_too_late(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    for number, day in enumerate((6, 0, 3)):
+        deliver(inbox, [payment(number, HOUR, arrived=day * DAY)], FEED_SCHEMA)
+        os.utime(inbox / f"{number}.parquet", (at(-number).timestamp(),) * 2)
+    job = CardFeatures(spark, str(inbox), str(tmp_path / "store"))
+    with overridden(spark, {BATCH_BYTES.key: 1}):
+        job.catch_up()
+    assert by_key(job.result(), "id", VELOCITY) == {2: 1, 1: 2, 0: 3}
+
+
+def test_a_small_batch_leaves_the_stored_profiles_and_outcomes_untouched(spark, tmp_path):
+    feed, scores, verdicts = (tmp_path / name for name in ("feed", "scores", "verdicts"))
+    profiles = CardRiskProfiles(spark, str(feed), str(tmp_path / "risk"))
+    monitor = ScorerMonitor(spark, str(scores), str(verdicts), str(tmp_path / "monitor"))
+
+    def files_after(numbers):
+        deliver(feed, [payment(number, card=f"card {number % 500}") for number in numbers], FEED_SCHEMA)
+        deliver(scores, [logged_score(number, "m", 0.9) for number in numbers], SCORE_LOG_SCHEMA)
+        deliver(verdicts, [label_update(number, number, 1, day=1) for number in numbers], LABEL_UPDATE_SCHEMA)
+        profiles.catch_up()
+        monitor.catch_up()
+        return {*tmp_path.glob("risk/profiles/**/*.parquet"), *tmp_path.glob("monitor/outcomes/**/*.parquet")}
+
+    before, after = files_after(range(500)), files_after([500])
+    assert before < after and sum(pq.read_metadata(file).num_rows for file in after - before) == 2
+    assert by_key(profiles.result().where("total_transactions > 1"), "card_id", "total_transactions") == {"card 0": 2}
+    assert by_key(monitor.result(), "name", "tp") == {"m": 501}
 
 
 def test_card_profiles_count_late_and_timeless_payments(fed):
@@ -81,14 +100,16 @@ def test_card_features_are_never_revised_and_stale_payments_are_set_aside(fed):
     job = fed(CardFeatures)
     features = by_key(job.result(), "id", VELOCITY, TYPICAL_SPEND)
     assert features == {1: (1, 0.0), 2: (2, 10.0), 4: (2, 10.0), 6: (1, 20.0)}
-    assert set(by_key(job.set_aside.read(), "id", "card_id")) == {3, 5}
+    assert job.set_aside.read().toArrow().sort_by("id").to_pylist() == [FIRST_BATCH[2], SECOND_BATCH[4]]
 
 
-def test_dropped_files_are_appended_once_however_old_they_are(spark, tmp_path):
+def test_dropped_files_are_appended_once_however_old_they_are(spark, tmp_path, caplog):
     inbox = tmp_path / "inbox"
     job = CsvIngest(spark, str(inbox), str(tmp_path / "store"))
     write_csv(inbox, "b.csv", [csv_line(amount=1), "cut,short", csv_line(amount=1)])
+    write_csv(inbox, "_late.csv", [csv_line()])
     run_with_a_stop(job)
+    assert "_late.csv cannot be read" in caplog.text
 
     running = job.start(every="100 milliseconds")
     try:
