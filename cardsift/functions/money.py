@@ -3,18 +3,24 @@
 Window sums are differences of running totals. With plain doubles, the rounding error of a card's whole
 past would leak into each window, and the result would depend on where batches and slices are cut. Whole
 cents add exactly (up to 9e13 in money). Fractions of a cent and absurdly large amounts go to totals of
-their own, which have ordinary floating-point accuracy but cannot disturb the cents.
+their own, so that they cannot disturb the cents.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-AMOUNT_PARTS = ("amount_count", "amount_cents", "amount_subcents", "outsized_count", "outsized_amount")
+from cardsift.functions.numbers import sql_literal
+
+AMOUNT_PARTS = ("amount_count", "amount_cents", "amount_subcents", "outsized_amount")
 
 _OUTSIZED = 1e9
-_REMAINDER = "(amount_subcents + if(outsized_count > 0, outsized_amount, 0))"
+_REMAINDER = "(amount_subcents + outsized_amount)"
+# Digits of this many bits add exactly over eight billion rows.
+_DIGIT_BITS = 20
 
 
 def amount_parts(column: str = "amount") -> dict[str, Column]:
@@ -25,7 +31,6 @@ def amount_parts(column: str = "amount") -> dict[str, Column]:
         "amount_count": F.expr(f"if({amount} IS NULL, 0L, 1L)"),
         "amount_cents": F.expr(f"if({ordinary}, rint({amount} * 100), 0)"),
         "amount_subcents": F.expr(f"if({ordinary}, {amount} - rint({amount} * 100) / 100, 0)"),
-        "outsized_count": F.expr(f"if({outsized}, 1L, 0L)"),
         "outsized_amount": F.expr(f"if({outsized}, {amount}, 0)"),
     }
 
@@ -43,3 +48,39 @@ def total_amount() -> Column:
 def mean_amount() -> Column:
     """The mean of the amounts whose parts have been totalled; null if there were none."""
     return F.expr(f"try_divide(amount_cents, amount_count * 100) + try_divide({_REMAINDER}, amount_count)")
+
+
+@dataclass(frozen=True)
+class RunningAmounts:
+    """The parts of amounts for running totals that are subtracted from each other.
+
+    One total of all outsized amounts would let a huge one swallow a smaller one for good. So they are written in
+    binary digits, with a total per ``place``. Only places that occur get one, and in sound data none does.
+    """
+
+    places: tuple[int, ...]
+
+    @classmethod
+    def fitted_to(cls, payments: DataFrame) -> RunningAmounts:
+        """Parquet's statistics let this skip all stored rows but those next to an outsized amount."""
+        outsized = payments.where((F.col("amount") >= _OUTSIZED) | (F.col("amount") <= -_OUTSIZED))
+        highest = outsized.select(F.floor(F.log2(F.abs("amount")) / _DIGIT_BITS)).distinct().collect()
+        places = {place for (top,) in highest for place in range(top - 3, top + 2)}
+        return cls(tuple(sorted((place for place in places if _DIGIT_BITS * place < 1024), reverse=True)))
+
+    def parts(self) -> dict[str, Column]:
+        parts = amount_parts()
+        del parts["outsized_amount"]
+        for name, unit in self._units().items():
+            digit = f"(amount % ({unit} * {2**_DIGIT_BITS}) - amount % {unit}) / {unit}"
+            parts[name] = F.expr(f"if(abs(amount) >= {_OUTSIZED}D, {digit}, 0)")
+        return parts
+
+    def mean(self) -> Column:
+        """The mean of the amounts whose parts have been totalled; null if there were none."""
+        digits = (f"try_divide({name}, amount_count) * {unit} + " for name, unit in self._units().items())
+        ordinary = "try_divide(amount_cents, amount_count * 100) + try_divide(amount_subcents, amount_count)"
+        return F.expr("".join(digits) + ordinary)
+
+    def _units(self) -> dict[str, str]:
+        return {f"amount_digit_{n}": sql_literal(2.0 ** (_DIGIT_BITS * place)) for n, place in enumerate(self.places)}

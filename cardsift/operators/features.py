@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.clock import DAY, HOUR, SECOND, is_night, offset_to_timestamp, utc_hour
-from cardsift.functions.money import AMOUNT_PARTS, amount_parts, mean_amount
+from cardsift.functions.money import RunningAmounts
 from cardsift.operators.arrival import trailing_sums_on_arrival
 from cardsift.operators.cleaning import card_payments, fill_gaps, fill_values, keep_first
 from cardsift.operators.pseudo_cards import PSEUDO_CARDS, with_pseudo_cards
@@ -29,9 +29,6 @@ SPEND_SPAN = Lookback(7 * DAY, 1 * SECOND)
 
 ARRIVAL_ORDER = ("raw_loaded_at", "id")
 
-_SPEND_MEASURES = dict.fromkeys(AMOUNT_PARTS, SPEND_SPAN)
-_CARD_MEASURES = {VELOCITY: VELOCITY_SPAN, **_SPEND_MEASURES}
-
 
 def with_row_features(payments: DataFrame) -> DataFrame:
     """Add the features that need no other row: hour, night flag and log amount."""
@@ -51,13 +48,16 @@ def with_velocity(payments: DataFrame, span: Lookback = VELOCITY_SPAN) -> DataFr
 
 def with_typical_spend(payments: DataFrame, span: Lookback = SPEND_SPAN) -> DataFrame:
     """Add the card's mean amount within the span, by default the seven days before; 0 without any."""
-    measures = dict.fromkeys(AMOUNT_PARTS, span)
-    return _finish_spend(trailing_sums(payments.withColumns(amount_parts()), ["card_id"], measures))
+    amounts = RunningAmounts.fitted_to(payments)
+    parts = amounts.parts()
+    return _finish_spend(trailing_sums(payments.withColumns(parts), ["card_id"], dict.fromkeys(parts, span)), amounts)
 
 
 def with_card_features(payments: DataFrame) -> DataFrame:
     """Add both velocity and typical spend, sharing one shuffle and sort."""
-    return _finish_spend(trailing_sums(_with_measures(payments), ["card_id"], _CARD_MEASURES))
+    amounts = RunningAmounts.fitted_to(payments)
+    values, spans = _card_measures(amounts)
+    return _finish_spend(trailing_sums(payments.withColumns(values), ["card_id"], spans), amounts)
 
 
 def with_card_features_on_arrival(payments: DataFrame, history: DataFrame | None = None) -> DataFrame:
@@ -65,17 +65,22 @@ def with_card_features_on_arrival(payments: DataFrame, history: DataFrame | None
 
     ``history`` holds card, time and amount of payments that arrived before all of these.
     """
-    past = None if history is None else _with_measures(history)
-    sums = trailing_sums_on_arrival(_with_measures(payments), "card_id", _CARD_MEASURES, ARRIVAL_ORDER, past)
-    return _finish_spend(sums)
+    paid = payments.select("amount")
+    amounts = RunningAmounts.fitted_to(paid if history is None else paid.union(history.select("amount")))
+    values, spans = _card_measures(amounts)
+    past = None if history is None else history.withColumns(values)
+    sums = trailing_sums_on_arrival(payments.withColumns(values), "card_id", spans, ARRIVAL_ORDER, past)
+    return _finish_spend(sums, amounts)
 
 
-def _with_measures(payments: DataFrame) -> DataFrame:
-    return payments.withColumns({VELOCITY: F.lit(1), **amount_parts()})
+def _card_measures(amounts: RunningAmounts) -> tuple[dict[str, Column], dict[str, Lookback]]:
+    """The columns to sum for both card features, and the span of each."""
+    parts = amounts.parts()
+    return {VELOCITY: F.lit(1), **parts}, {VELOCITY: VELOCITY_SPAN, **dict.fromkeys(parts, SPEND_SPAN)}
 
 
-def _finish_spend(sums: DataFrame) -> DataFrame:
-    return sums.withColumn(TYPICAL_SPEND, F.coalesce(mean_amount(), F.lit(0.0))).drop(*AMOUNT_PARTS)
+def _finish_spend(sums: DataFrame, amounts: RunningAmounts) -> DataFrame:
+    return sums.withColumn(TYPICAL_SPEND, F.coalesce(amounts.mean(), F.lit(0.0))).drop(*amounts.parts())
 
 
 def card_snapshot(payments: DataFrame) -> DataFrame:
@@ -105,10 +110,15 @@ def distinct_transactions(raw: DataFrame) -> DataFrame:
 
 
 def anonymous_feature_rows(transactions: DataFrame, cards: int = PSEUDO_CARDS) -> DataFrame:
-    """The 39-column feature table of stored, deduplicated transactions that name no card."""
+    """The 39-column feature table of stored, deduplicated transactions that name no card.
+
+    Only time and amount go through the sorts that deal the cards and sum their spans. The rest is joined back once.
+    """
     filled = fill_gaps(transactions.select("id", *VALUE_COLUMNS), fill_values(transactions))
-    payments = with_pseudo_cards(filled, cards).withColumn("transaction_ts", offset_to_timestamp())
-    return with_row_features(with_card_features(payments)).select(*FEATURE_TABLE_COLUMNS)
+    dealt = with_pseudo_cards(filled.select("id", "time_seconds", "amount"), cards)
+    features = with_card_features(dealt.withColumn("transaction_ts", offset_to_timestamp()))
+    whole = features.join(filled.drop("time_seconds", "amount"), "id")
+    return with_row_features(whole).select(*FEATURE_TABLE_COLUMNS)
 
 
 def placed_payments(feed: DataFrame) -> DataFrame:

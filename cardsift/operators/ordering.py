@@ -39,15 +39,18 @@ def split_busy(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame
 
     This reads ``rows`` once more, so they should come from a stored table.
     """
-    sizes = rows.groupBy(*by).agg(F.count("*").alias("_rows"))
-    smallest, largest, total = sizes.agg(F.min("_rows"), F.max("_rows"), F.sum("_rows")).first()
-    limit = task_rows(rows.sparkSession, total or 0)
-    if not total or largest <= limit:
+    total = rows.count()
+    limit = task_rows(rows.sparkSession, total)
+    if total <= limit:
         return rows, None
-    if smallest > limit:
+    # At most total / limit groups can exceed the limit, which is one per task.
+    busy = rows.groupBy(*by).agg(F.count("*").alias("_rows")).where(F.col("_rows") > limit).toArrow()
+    if not busy.num_rows:
+        return rows, None
+    if sum(busy["_rows"].to_pylist()) == total:
         return rows.where(F.lit(False)), rows
-    busy = materialize(sizes.where(F.col("_rows") > limit).select(*by))
-    return join_on_equal(rows, busy, by, "left_anti"), join_on_equal(rows, busy, by, "left_semi")
+    keys = rows.sparkSession.createDataFrame(busy.drop_columns("_rows"))
+    return join_on_equal(rows, keys, by, "left_anti"), join_on_equal(rows, keys, by, "left_semi")
 
 
 def running_totals(

@@ -176,3 +176,13 @@ def test_cleaning_and_dealing_a_hand_worked_case(spark):
         6: (3.0, 20.0, 1, "card_0001"),
         7: (4.0, 40.0, 0, "card_0000"),
     }
+
+
+@pytest.mark.usefixtures("either_path")
+@pytest.mark.parametrize("add_features", [with_card_features, with_card_features_on_arrival])
+def test_a_huge_amount_outside_the_week_does_not_spoil_its_mean(spark, add_features):
+    amounts = {0: 1e30, 1: 2.5, 20: 2e9 + 0.125, 21: -0.25, 22: 1.0, **dict.fromkeys(range(40, 50), 3.0)}
+    rows = [payment(day, day * DAY, amount=amount) for day, amount in amounts.items()]
+    columns = schema_of(("id", "card_id", "transaction_ts", "amount", "raw_loaded_at"))
+    means = by_key(add_features(frame(spark, rows, columns)), "id", TYPICAL_SPEND)
+    assert [means[day] for day in (1, 20, 21, 22, 41)] == [1e30, 0.0, 2e9 + 0.125, 1e9 - 0.0625, 3.0]
