@@ -67,6 +67,12 @@ def hourly_summary(payments: DataFrame) -> DataFrame:
     return summary.withColumn("is_night", is_night(F.col("transaction_hour")).cast("int"))
 
 
+def hourly_counts(payments: DataFrame) -> DataFrame:
+    """The ``hourly_summary`` with its counts alone, for which the payments need no amount."""
+    timed = payments.where(F.col("transaction_ts").isNotNull())
+    return timed.groupBy(utc_date().alias("date"), utc_hour().alias("transaction_hour")).agg(*fraud_counts())
+
+
 def daily_summary(payments: DataFrame) -> DataFrame:
     """One row per UTC date that has payments."""
     return _period_summary(payments, utc_date().alias("date"))

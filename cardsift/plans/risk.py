@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from cardsift.operators.cleaning import card_payments, unique_payments
 from cardsift.operators.components import class_contrast, decile_risk
+from cardsift.operators.drift import daily_drift
 from cardsift.operators.risk import (
     night_and_day,
     risk_by_velocity,
@@ -15,7 +16,7 @@ from cardsift.operators.risk import (
     spend_risk_correlation,
     watch_list_backtest,
 )
-from cardsift.operators.summaries import card_activity
+from cardsift.operators.summaries import fraud_counts, with_fraud_rate
 from cardsift.schema import COMPONENTS, NUMERIC_COLUMNS
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import card_feed
@@ -23,13 +24,14 @@ from cardsift.sources.tables import card_feed
 
 def top_risky_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the three cards with the highest fraud rate above 1.5 percent."""
-    leaders = riskiest_cards(_cards(spark, data_dir))
+    leaders = riskiest_cards(with_fraud_rate(_by_card(spark, data_dir).agg(*fraud_counts())))
     return leaders.select("rank", "card_id", "total_transactions", "fraud_transactions", "fraud_rate")
 
 
 def safe_high_volume_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the cards with at least 140 payments and no fraud."""
-    return safe_busy_cards(_cards(spark, data_dir)).select("card_id", "total_transactions", "avg_amount")
+    cards = _by_card(spark, data_dir, "amount").agg(*fraud_counts(), F.avg("amount").alias("avg_amount"))
+    return safe_busy_cards(cards).select("card_id", "total_transactions", "avg_amount")
 
 
 def spend_vs_risk(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,6 +64,12 @@ def component_decile_risk(spark: SparkSession, data_dir: str) -> DataFrame:
     return decile_risk(materialize(unique_payments(card_feed(spark, data_dir), *COMPONENTS, "class")))
 
 
-def _cards(spark: SparkSession, data_dir: str) -> DataFrame:
+def daily_input_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how far each day's components, amounts and gaps have moved from those of the first week."""
+    timed = card_feed(spark, data_dir).where(F.col("transaction_ts").isNotNull())
+    return daily_drift(materialize(unique_payments(timed, "transaction_ts", *NUMERIC_COLUMNS)))
+
+
+def _by_card(spark: SparkSession, data_dir: str, *columns: str) -> GroupedData:
     with_card = card_feed(spark, data_dir).where(F.col("card_id").isNotNull())
-    return card_activity(unique_payments(with_card, "card_id", "transaction_ts", "amount", "class"))
+    return unique_payments(with_card, "card_id", "class", *columns).groupBy("card_id")

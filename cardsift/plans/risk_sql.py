@@ -74,3 +74,34 @@ WITH {PAYMENTS}, cells AS (
 SELECT feature, (1 + 10 * smaller // n)::INT AS decile, min(value) AS min_value, max(value) AS max_value,
     {COUNTS}, {RATE}
 FROM ranked GROUP BY 1, 2"""
+
+INPUT_DRIFT = f"""
+WITH {PAYMENTS}, cells AS (
+    SELECT CASE WHEN day > 7 THEN date END AS date,
+        unnest([{each("'{c}'")}]) AS feature, unnest([{each("{c}")}]) AS value
+    FROM (SELECT *, dense_rank() OVER (ORDER BY date) AS day FROM payments WHERE date IS NOT NULL)
+), ranked AS (
+    SELECT feature, value, row_number() OVER (PARTITION BY feature ORDER BY value) AS place,
+        count(*) OVER (PARTITION BY feature) AS n
+    FROM cells WHERE date IS NULL AND value IS NOT NULL
+), bins AS (
+    SELECT feature, value AS upper FROM ranked WHERE place IN [(k * n + 9) // 10 FOR k IN range(1, 10)]
+    UNION SELECT feature, unnest(['infinity'::DOUBLE, NULL]) FROM (SELECT DISTINCT feature FROM cells)
+), counts AS (
+    SELECT date, cells.feature, upper, count(*) AS n
+    FROM cells ASOF LEFT JOIN (FROM bins WHERE upper IS NOT NULL) cuts
+        ON cells.feature = cuts.feature AND value <= upper
+    GROUP BY ALL
+), shares AS (
+    SELECT periods.*, bins.upper,
+        (coalesce(n, 0) + 0.5::DOUBLE)
+            / (total + count(*) OVER (PARTITION BY periods.date, periods.feature) / 2) AS share
+    FROM (SELECT date, feature, count(*) AS total, count(*) - count(value) AS nulls FROM cells GROUP BY ALL) periods
+    JOIN bins USING (feature)
+    LEFT JOIN counts ON counts.feature = periods.feature AND counts.date IS NOT DISTINCT FROM periods.date
+        AND counts.upper IS NOT DISTINCT FROM bins.upper
+)
+SELECT p.date, p.feature, p.total AS total_transactions, p.nulls AS null_count,
+    sum((p.share - q.share) * ln(p.share / q.share)) AS psi
+FROM shares p JOIN shares q ON p.feature = q.feature AND p.upper IS NOT DISTINCT FROM q.upper
+WHERE p.date IS NOT NULL AND q.date IS NULL GROUP BY ALL"""

@@ -13,6 +13,7 @@ from cardsift.operators.summaries import (
     daily_summary,
     headline_figures,
     hour_profile,
+    hourly_counts,
     hourly_summary,
     kpi_report,
     peak_periods,
@@ -48,12 +49,12 @@ def fraud_summary_by_user(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def hour_of_day_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare legitimate and fraudulent activity by hour of day, over all dates."""
-    return hour_profile(fraud_summary_by_hour(spark, data_dir))
+    return hour_profile(hourly_counts(unique_payments(card_feed(spark, data_dir), "transaction_ts", "class")))
 
 
 def peak_fraud_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """Name the worst single hour, the worst day and the worst time of day."""
-    return peak_periods(fraud_summary_by_hour(spark, data_dir))
+    return peak_periods(hourly_counts(unique_payments(card_feed(spark, data_dir), "transaction_ts", "class")))
 
 
 def approx_unique_cards(spark: SparkSession, data_dir: str) -> DataFrame:

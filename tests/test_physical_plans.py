@@ -40,6 +40,11 @@ def test_reports_read_no_components_stay_in_the_jvm_and_force_no_broadcast(spark
     assert not re.search(r"ReadSchema: .*v1:|Cartesian|Broadcast|Python", plan)
 
 
+@pytest.mark.parametrize("query", [risk.top_risky_cards, summaries.hour_of_day_profile, summaries.peak_fraud_periods])
+def test_reports_of_counts_read_no_amounts(spark, small_tables, query):
+    assert "amount" not in physical_plan(query(spark, small_tables))
+
+
 def test_row_features_need_no_shuffle(spark, small_tables):
     assert steps(physical_plan(cleaning.time_amount_features(spark, small_tables)), "Exchange") == 0
 
