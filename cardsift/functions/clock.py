@@ -32,7 +32,13 @@ def instant(micros: int) -> Column:
 
 def taken_as_utc(column: str) -> Column:
     """A timestamp that was stored without a time zone, as an instant."""
-    return F.expr(f"cast(string(`{column}`) || 'Z' AS timestamp_ltz)")
+    return F.expr(f"cast(trim(string(`{column}`)) || 'Z' AS timestamp_ltz)")
+
+
+def utc_text(timestamp: str = "transaction_ts") -> Column:
+    """An instant as SQL writes a timestamp, in UTC and without the zone."""
+    elapsed = f"INTERVAL '0.000001' SECOND * unix_micros(`{timestamp}`)"
+    return F.expr(f"string(TIMESTAMP_NTZ'1970-01-01 00:00:00' + {elapsed})")
 
 
 def offset_to_timestamp(seconds: str = "time_seconds", origin: datetime = TIME_ORIGIN) -> Column:

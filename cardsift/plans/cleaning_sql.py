@@ -51,3 +51,5 @@ SELECT '{{c}}' AS variable_1, unnest([{each("'{c}'", _VARIABLES)}]) AS variable_
     nullif(unnest([{each("corr({{c}}::DOUBLE, {c}::DOUBLE)", _VARIABLES)}]), 'NaN'::DOUBLE) AS correlation_value
 FROM clean"""
 CORRELATIONS = f"WITH {RAW}, {CLEANING} {each(_CORRELATIONS_OF_ONE, _VARIABLES, ' UNION ALL ')}"
+
+FEATURE_TABLE_WITH_DATABASE_HOUR = f"SELECT *, transaction_hour AS database_hour FROM ({FEATURE_TABLE})"

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Mapping
-from contextlib import closing
+from contextlib import closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import NamedTuple
@@ -15,22 +15,41 @@ from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.functions.clock import taken_as_utc
+from cardsift.functions.clock import taken_as_utc, utc_text
 from cardsift.schema import FEATURE_TABLE_SCHEMA, SchemaError
-from cardsift.session import is_local
+from cardsift.session import DATABASE_CONNECTIONS, DATABASE_RANGE_ROWS, is_local
 from cardsift.sources.files import SharedPath
 from cardsift.sources.scratch import scratch_path
 
 # Session settings under this prefix describe the connection: url, table and any JDBC option, such as user.
 SETTINGS_PREFIX = "spark.cardsift.jdbc."
 
+INDEXED_COLUMNS = ("transaction_ts", "card_id", "class", "transaction_hour")
+
 _HISTOGRAM_BARS = 32
+_SQL_TYPES = {"bigint": "BIGINT", "int": "INTEGER", "double": "DOUBLE PRECISION", "boolean": "BOOLEAN"}
+_CARD_TYPE = "VARCHAR(512)"
 
 
 class DatabaseError(RuntimeError):
     """The database cannot be reached, or does not hold the table."""
 
 
+class _Dialect(NamedTuple):
+    """How a database quotes a name, calls a timestamp without a zone, and takes the hour of one."""
+
+    quote: str = '"'
+    timestamp: str = "TIMESTAMP"
+    hour: str = "EXTRACT(HOUR FROM {})"
+
+
+_DIALECTS = {
+    "derby": _Dialect(hour="HOUR({})"),
+    "mysql": _Dialect(quote="`", timestamp="DATETIME(6)"),
+    "mariadb": _Dialect(quote="`", timestamp="DATETIME(6)"),
+}
+
+
 class _IdRange(NamedTuple):
     first: int
     last: int
@@ -41,8 +60,9 @@ class _IdRange(NamedTuple):
 class DatabaseTable:
     """A feature table behind a JDBC URL, keyed by ``id``.
 
-    ``transaction_ts`` is written as microseconds since 1970, which no time zone of database or reader can
-    shift. A table from elsewhere may instead hold a timestamp with a zone, or one without, taken as UTC.
+    ``transaction_ts`` is stored as a timestamp that shows UTC. It travels as text in both directions, because
+    JDBC would shift it by the time zone of the JVM. A table from elsewhere may instead hold a timestamp with a
+    zone, or microseconds since 1970. ``table`` may start with a schema.
     """
 
     spark: SparkSession
@@ -74,41 +94,96 @@ class DatabaseTable:
         spark._jvm.System.setProperty("derby.stream.error.file", f"{home}/derby.log")
         return cls(spark, f"jdbc:derby:{home}/data;create=true")
 
-    def write(self, features: DataFrame, writers: int = 8) -> None:
-        """Replace the table by these rows and index it by ``id``.
+    def write(self, features: DataFrame) -> None:
+        """Replace the table by these rows, keyed by ``id`` and with an index on each of the ``INDEXED_COLUMNS``.
 
-        JDBC cannot take back what a lost task had committed. Should a retry double any row, the unique
-        index makes this call fail, so that it can be repeated.
+        The writers fill a staging table. One transaction then swaps its distinct rows in and drops it, so a task
+        that is retried doubles nothing, and a run that stops leaves the previous table for the next run to replace.
         """
-        rows = features.withColumn("transaction_ts", F.unix_micros("transaction_ts"))
-        options = {"numPartitions": str(writers), "createTableColumnTypes": "card_id VARCHAR(1024)"}
-        rows.write.jdbc(self.url, self.table, "overwrite", {**options, **self.options})
-        index = f"{self.table.rpartition('.')[2]}_by_id"
-        with closing(self._connect()) as connection, closing(connection.createStatement()) as statement:
-            statement.execute(f"CREATE UNIQUE INDEX {index} ON {self.table} ({self._id})")
-
-    def read(self, readers: int = 8) -> DataFrame:
-        """The whole table, in ``readers`` id ranges of about equally many rows."""
-        try:
-            borders = self._borders(readers)
-        except (Py4JJavaError, PySparkException) as error:
-            product = self.url.removeprefix("jdbc:").partition(":")[0]
-            raise DatabaseError(
-                f"Cannot read {self.table} from the {product} database. Check its address, the "
-                "credentials and the table name, and that its JDBC jar is on the class path."
-            ) from error
-        ranges = [self._between(low, high) for low, high in pairwise([None, *borders, None])]
+        schema, _, name = self.table.rpartition(".")
+        staging, dialect = f"{self.table}_staging", self._dialect
+        types = _SQL_TYPES | {"string": _CARD_TYPE, "timestamp": dialect.timestamp}
+        columns = (f"{self._quoted(each.name)} {types[each.dataType.simpleString()]}" for each in FEATURE_TABLE_SCHEMA)
+        # Spark sends a null text as a CLOB, which not every database takes for a VARCHAR, so null travels as "".
+        rows = features.select(*FEATURE_TABLE_SCHEMA.names).withColumn("transaction_ts", F.nvl(utc_text(), F.lit("")))
+        typed = self._columns(f"CAST(NULLIF({{}}, '') AS {dialect.timestamp})")
+        options = {
+            "numPartitions": str(DATABASE_CONNECTIONS.of(self.spark)),
+            "createTableColumnTypes": f"card_id {_CARD_TYPE}, transaction_ts VARCHAR(32)",
+        }
+        with self._explained("write"), closing(self._connect()) as connection:
+            statement = connection.createStatement()
+            if schema and not _lists(connection.getMetaData().getSchemas(), schema):
+                statement.execute(f"CREATE SCHEMA {schema}")
+            rows.write.jdbc(self.url, staging, "overwrite", {**options, **self.options})
+            swap = [
+                *([f"DROP TABLE {self.table}"] if _exists(statement, self.table) else []),
+                f"CREATE TABLE {self.table} ({', '.join(columns)}, PRIMARY KEY ({self._id}))",
+                f"INSERT INTO {self.table} SELECT DISTINCT {typed} FROM {staging}",
+                *(f"CREATE INDEX {name}_by_{by} ON {self.table} ({self._quoted(by)})" for by in INDEXED_COLUMNS),
+                f"DROP TABLE {staging}",
+            ]
+            connection.setAutoCommit(False)
+            try:
+                for step in swap:
+                    statement.execute(step)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def read(self, *, with_database_hour: bool = False) -> DataFrame:
+        """The whole table, in id ranges of about equally many rows, shared among the connections.
+
+        ``with_database_hour`` adds the hour that the database itself sees in ``transaction_ts``.
+        """
+        connections = DATABASE_CONNECTIONS.of(self.spark)
         options = {"fetchsize": "10000", "preferTimestampNTZ": "true", **self.options}
-        rows = self.spark.read.jdbc(self.url, self.table, predicates=ranges, properties=options)
-        stored_as = {name.lower(): kind for name, kind in rows.dtypes}
-        if missing := [name for name in FEATURE_TABLE_SCHEMA.names if name not in stored_as]:
-            raise SchemaError(f"Database table {self.table} lacks {', '.join(missing)}.")
-        rows = rows.withColumn("transaction_ts", _as_instant(stored_as["transaction_ts"]))
-        return rows.select(*(F.col(column.name).cast(column.dataType) for column in FEATURE_TABLE_SCHEMA))
+        with self._explained("read"):
+            stored = self.spark.read.jdbc(self.url, self.table, properties=options)
+            stored_as = {name.lower(): kind for name, kind in stored.dtypes}
+            if missing := [name for name in FEATURE_TABLE_SCHEMA.names if name not in stored_as]:
+                raise SchemaError(f"Database table {self.table} lacks {', '.join(missing)}.")
+            ranges = [self._between(low, high) for low, high in pairwise([None, *self._borders(connections), None])]
+
+        selected = self._columns("CAST({} AS CHAR(32))" if stored_as["transaction_ts"] == "timestamp_ntz" else "{}")
+        wanted = [F.col(column.name).cast(column.dataType) for column in FEATURE_TABLE_SCHEMA]
+        if with_database_hour:
+            selected += f", {self._dialect.hour.format(self._quoted('transaction_ts'))} AS database_hour"
+            wanted.append(F.col("database_hour").cast("int").alias("database_hour"))
+        query = f"(SELECT {selected} FROM {self.table}) stored"
+        rows = self.spark.read.jdbc(self.url, query, predicates=ranges, properties=options).coalesce(connections)
+        return rows.withColumn("transaction_ts", _as_instant(stored_as["transaction_ts"])).select(*wanted)
+
+    @property
+    def _product(self) -> str:
+        return self.url.removeprefix("jdbc:").partition(":")[0]
+
+    @property
+    def _dialect(self) -> _Dialect:
+        return _DIALECTS.get(self._product, _Dialect())
 
     @property
     def _id(self) -> str:
-        return "`id`" if self.url.startswith(("jdbc:mysql", "jdbc:mariadb")) else '"id"'
+        return self._quoted("id")
+
+    def _quoted(self, column: str) -> str:
+        return f"{self._dialect.quote}{column}{self._dialect.quote}"
+
+    def _columns(self, conversion: str) -> str:
+        """All columns for a select list, with ``transaction_ts`` in the place of ``{}`` in its conversion."""
+        time = self._quoted("transaction_ts")
+        columns = map(self._quoted, FEATURE_TABLE_SCHEMA.names)
+        return ", ".join(f"{conversion.format(time)} AS {time}" if column == time else column for column in columns)
+
+    @contextmanager
+    def _explained(self, action: str) -> Iterator[None]:
+        try:
+            yield
+        except (Py4JJavaError, PySparkException) as error:
+            raise DatabaseError(
+                f"Cannot {action} {self.table} {'from' if action == 'read' else 'to'} the {self._product} database. "
+                "Check its address, the credentials and the table name, and that its JDBC jar is on the class path."
+            ) from error
 
     def _connect(self) -> JavaObject:
         properties = self.spark._jvm.java.util.Properties()
@@ -121,12 +196,12 @@ class DatabaseTable:
         limits = [f"{self._id} {sign} {edge}" for sign, edge in ((">=", low), ("<", high)) if edge is not None]
         return " AND ".join(limits) or "1 = 1"
 
-    def _borders(self, readers: int) -> list[int]:
+    def _borders(self, connections: int) -> list[int]:
         """Ids that cut the table evenly. Ranges of equal width would not, as ids may crowd together."""
         (whole,) = self._id_ranges(self.table)
         if whole.rows == 0:
             return []
-        share = math.ceil(whole.rows / readers)
+        share = min(math.ceil(whole.rows / connections), DATABASE_RANGE_ROWS.of(self.spark))
         borders, rows_before = [], 0
         for bar in self._histogram(whole, tallest=math.ceil(share / 2)):
             if rows_before >= share * (len(borders) + 1):
@@ -156,6 +231,20 @@ class DatabaseTable:
         return sorted(_IdRange(*(int(figure or 0) for figure in row)) for row in ranges)
 
 
+def _lists(names: JavaObject, name: str) -> bool:
+    """Whether a result set has the name in its first column, in any case."""
+    with closing(names):
+        return any(names.getString(1).lower() == name.lower() for _ in iter(names.next, False))
+
+
+def _exists(statement: JavaObject, table: str) -> bool:
+    try:
+        statement.executeQuery(f"SELECT 1 FROM {table} WHERE 1 = 0").close()
+    except Py4JJavaError:
+        return False
+    return True
+
+
 def _as_instant(stored_as: str) -> Column:
     if stored_as == "timestamp":
         return F.col("transaction_ts")

@@ -41,6 +41,7 @@ STATEMENTS = {
     cleaning.clean_transactions: cleaning_sql.FEATURE_TABLE,
     cleaning.correlation_matrix_long: cleaning_sql.CORRELATIONS,
     cleaning.database_table_scan: cleaning_sql.FEATURE_TABLE,
+    cleaning.database_table_publish: cleaning_sql.FEATURE_TABLE_WITH_DATABASE_HOUR,
     cards.card_velocity_24h: cards_sql.CARD_VELOCITY,
     cards.card_avg_amount_7d: cards_sql.TYPICAL_SPEND,
     cards.card_feature_snapshot: cards_sql.CARD_SNAPSHOT,
@@ -64,6 +65,7 @@ STATEMENTS = {
     risk.velocity_risk_profile: risk_sql.RISK_BY_VELOCITY,
     risk.feature_class_contrast: risk_sql.CLASS_CONTRAST,
     risk.component_decile_risk: risk_sql.DECILE_RISK,
+    risk.daily_input_drift: risk_sql.INPUT_DRIFT,
     scorers.classification_metrics: scorers_sql.DECISION_QUALITY,
     scorers.roc_auc_ranking: scorers_sql.AUC_RANKING,
     scorers.threshold_curve: scorers_sql.THRESHOLD_CURVE,
@@ -106,6 +108,7 @@ def test_slicing_busy_groups_changes_nothing(spark, awkward_tables, query):
         cleaning.correlation_matrix_long,
         summaries.dashboard_refresh,
         risk.feature_class_contrast,
+        risk.daily_input_drift,
         incremental.card_features_incremental,
         streams.stream_hourly_summary,
     ],
