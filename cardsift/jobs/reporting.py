@@ -46,7 +46,7 @@ def report_on_table(
 
 def export_reports(
     features: DataFrame,
-    output: str,
+    output: str | ReportFolder,
     settings: ModelSettings = DEFAULT_SETTINGS,
     stages: Stages | None = None,
     run_at: datetime | None = None,
@@ -58,7 +58,7 @@ def export_reports(
     """
     spark = features.sparkSession
     features = conform(features, CARD_FEATURE_SCHEMA, "the feature table")
-    folder = ReportFolder(spark, output)
+    folder = ReportFolder(spark, output) if isinstance(output, str) else output
     stages = stages or Stages()
 
     def export(name: str, build: Callable[[], DataFrame]) -> None:
@@ -68,12 +68,13 @@ def export_reports(
         for name, build in _DATA_REPORTS.items():
             export(name, partial(build, features))
 
+    def compare_models() -> None:
+        stages.invalidate(_KPI_REPORT)
+        _compare_models(features, folder, settings)
+
     def export_model_reports() -> None:
-        stages.run(
-            "models",
-            partial(_compare_models, features, folder, settings),
-            lambda: all(map(folder.is_finished, (_PERFORMANCE_REPORT, *_IMPORTANCE_REPORTS))),
-        )
+        outputs = (_PERFORMANCE_REPORT, *_IMPORTANCE_REPORTS)
+        stages.run("models", compare_models, lambda: all(map(folder.is_finished, outputs)))
 
     with temporary_scratch(spark):
         concurrently(spark, export_model_reports, export_data_reports)

@@ -17,6 +17,9 @@ class Stages:
         _log.info("Running stage %s.", name)
         work()
 
+    def invalidate(self, name: str) -> None:
+        """Note that a stage has to run again, because something that it rests on is about to change."""
+
 
 class ResumableStages(Stages):
     """Skips a stage that was finished for the same input and whose output is still there.
@@ -36,3 +39,6 @@ class ResumableStages(Stages):
         marker.write_text("running")
         super().run(name, work, output_exists)
         marker.write_text(self._fingerprint)
+
+    def invalidate(self, name: str) -> None:
+        (self._folder / name).write_text("outdated")

@@ -7,11 +7,13 @@ a timestamp, null as distinct from empty text, and any character inside a text.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from cardsift.sources.files import SharedPath
+from cardsift.sources.scratch import scratch_path, temporary_scratch
 
 _FORMAT = {
     "header": True,
@@ -38,14 +40,17 @@ class ReportFolder:
         self.spark = spark
         self.path = SharedPath(spark, path)
 
+    def location(self, name: str) -> SharedPath:
+        return self.path / name
+
     def write(self, name: str, report: DataFrame) -> None:
         """Replace the named report. Its files, taken by name, keep the order of the rows."""
         writer = report.write.options(**_FORMAT, maxRecordsPerFile=_ROWS_PER_FILE)
-        writer.csv(str(self.path / name), mode="overwrite")
+        writer.csv(str(self.location(name)), mode="overwrite")
 
     def is_finished(self, name: str) -> bool:
         """Whether the report is whole. Spark leaves its marker only after the last file."""
-        return (self.path / name / "_SUCCESS").exists()
+        return (self.location(name) / "_SUCCESS").exists()
 
     def read_as_text(self, name: str) -> DataFrame:
         """The report with the columns that its header names, all of them as text."""
@@ -64,4 +69,33 @@ class ReportFolder:
             raise ReportError(f"Report {name} is missing from {self.path}, or was never finished.")
         # With a null marker that occurs nowhere, an empty field stays null and a quoted one empty text.
         options = {"multiLine": True, "enforceSchema": False, "nullValue": uuid.uuid4().hex}
-        return self.spark.read.options(**_FORMAT, **options).csv(str(self.path / name), schema)
+        return self.spark.read.options(**_FORMAT, **options).csv(str(self.location(name)), schema)
+
+
+class NamedReportFiles(ReportFolder):
+    """Reports under names that never change, ``<report>.csv``, so that a dashboard can keep pointing at them.
+
+    A report is one plain file, replaced in a single step. Those in ``growing`` are too large for that, and are a
+    folder of files to be read in name order. Other files in the folder are left alone.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, growing: Collection[str] = ()) -> None:
+        super().__init__(spark, path)
+        self._growing = growing
+
+    def location(self, name: str) -> SharedPath:
+        return self.path / f"{name}.csv"
+
+    def write(self, name: str, report: DataFrame) -> None:
+        if name in self._growing:
+            super().write(name, report)
+            return
+        with temporary_scratch(self.spark):
+            staging = ReportFolder(self.spark, scratch_path(self.spark, "report"))
+            staging.write(name, report)
+            parts = staging.location(name)
+            first, *others = ((parts / part).read_text() for part in parts.child_names() if part.endswith(".csv"))
+            self.location(name).replace_text(first + "".join(text.partition("\n")[2] for text in others))
+
+    def is_finished(self, name: str) -> bool:
+        return super().is_finished(name) if name in self._growing else self.location(name).exists()

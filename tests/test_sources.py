@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import csv
 import re
+from dataclasses import replace
 from functools import partial
 from pathlib import Path
 
@@ -17,15 +18,17 @@ from cardsift.jobs.preparation import CARD_FEATURE_TABLE, SET_ASIDE_TABLE, prepa
 from cardsift.plans.cleaning import feature_descriptions
 from cardsift.report_schemas import REPORT_SCHEMAS
 from cardsift.schema import FEATURE_TABLE_COLUMNS, FEATURE_TABLE_SCHEMA, FEED_SCHEMA, RAW_SCHEMA, SchemaError
-from cardsift.session import concurrently, overridden
+from cardsift.session import DATABASE_CONNECTIONS, DATABASE_RANGE_ROWS, concurrently, overridden
+from cardsift.sources import database
 from cardsift.sources.catalog import made_between
-from cardsift.sources.csv_reports import ReportError, ReportFolder
-from cardsift.sources.database import SETTINGS_PREFIX, DatabaseError, DatabaseTable
+from cardsift.sources.csv_reports import NamedReportFiles, ReportError, ReportFolder
+from cardsift.sources.database import INDEXED_COLUMNS, SETTINGS_PREFIX, DatabaseError, DatabaseTable
 from cardsift.sources.files import OwnFolder, SharedPath
 from cardsift.sources.scratch import checkpoint_root, materialize, scratch_path, temporary_scratch
 from cardsift.sources.tables import small_table
 from tests.awkward import AWKWARD_TEXTS
 from tests.comparing import assert_same_rows, physical_plan
+from tests.faults import stopping
 from tests.rows import DAY, HOUR, at, by_key, frame, payment, raw_row
 
 
@@ -76,6 +79,19 @@ def test_reports_read_back_exactly(spark, values):
     assert_same_rows(reports.read("any", report.schema), report, tolerance=0)
 
 
+def test_named_report_files_are_replaced_in_place_and_keep_their_order(spark, tmp_path):
+    (tmp_path / "notes.txt").write_text("not ours")
+    files = NamedReportFiles(spark, str(tmp_path), growing=["large"])
+    for size in (50, 0, 7):
+        report = spark.range(size, numPartitions=4).withColumn("text", F.lit('a, "b"\nc'))
+        files.write("small", report)
+        files.write("large", report)
+        with (tmp_path / "small.csv").open(newline="", encoding="utf-8") as file:
+            assert list(csv.reader(file)) == [["id", "text"], *([str(n), 'a, "b"\nc'] for n in range(size))]
+    assert files.read("large", report.schema).count() == 7
+    assert {path.name for path in tmp_path.glob("[!.]*")} == {"notes.txt", "small.csv", "large.csv"}
+
+
 def test_the_dashboard_refuses_a_missing_unfinished_or_misnamed_report(spark, tmp_path):
     with pytest.raises(ReportError, match="missing"):
         refresh_pages(spark, str(tmp_path))
@@ -138,17 +154,47 @@ def test_database_readers_share_crowded_ids_evenly_and_lose_nothing(spark):
     embedded.write(features)
 
     connection = {f"{SETTINGS_PREFIX}url": embedded.url, "spark.sql.session.timeZone": "Asia/Kathmandu"}
-    with overridden(spark, connection):
-        scanned = DatabaseTable.from_settings(spark).read(readers=4)
+    with overridden(spark, {**connection, DATABASE_CONNECTIONS.key: 4}):
+        scanned = DatabaseTable.from_settings(spark).read()
         assert_same_rows(scanned, features, tolerance=0)
     shares = [rows for _, rows in scanned.groupBy(F.spark_partition_id()).count().collect()]
     assert len(shares) == 4 and max(shares) <= 150
     assert not Path("derby.log").exists()
 
 
+def test_the_database_holds_indexed_utc_timestamps_after_a_stop_and_retried_writers(spark):
+    rows = [payment(number, number * 5.000001 * HOUR) for number in range(9)] + [payment(9, None)]
+    features = frame(spark, rows, FEATURE_TABLE_SCHEMA)
+    table = replace(DatabaseTable.embedded(spark), table="fraud.features")
+    zones = spark._jvm.java.util.TimeZone
+    own_zone = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Asia/Kathmandu"))
+    try:
+        table.write(frame(spark, [payment(77)], FEATURE_TABLE_SCHEMA))
+        with stopping(database, "_exists"):
+            table.write(features)
+        assert [row.id for row in table.read().collect()] == [77]
+        table.write(features.union(features))
+        with overridden(spark, {DATABASE_CONNECTIONS.key: 2, DATABASE_RANGE_ROWS.key: 3}):
+            stored = table.read(with_database_hour=True).toArrow().sort_by("id")
+    finally:
+        zones.setDefault(own_zone)
+    assert_same_rows(stored.drop_columns("database_hour"), features, tolerance=0)
+    assert stored["database_hour"].to_pylist() == [0, 5, 10, 15, 20, 1, 6, 11, 16, None]
+
+    def names(query):
+        return {name for (name,) in spark.read.jdbc(table.url, f"({query}) listed").collect()}
+
+    assert names("SELECT tablename FROM sys.systables WHERE tabletype = 'T'") == {"FEATURES"}
+    indexes = names("SELECT conglomeratename FROM sys.sysconglomerates")
+    assert {f"FEATURES_BY_{column.upper()}" for column in INDEXED_COLUMNS} <= indexes
+
+
 def test_an_unreachable_database_gives_a_clear_message_without_the_password(spark):
     # The address and password are made up for the test.
     table = DatabaseTable(spark, "jdbc:nosuchdb://db.invalid/cards?password=not-a-secret")
     with pytest.raises(DatabaseError, match="Cannot read transactions_clean from the nosuchdb database") as caught:
         table.read()
     assert "not-a-secret" not in f"{caught.value} {table}"
+    with pytest.raises(DatabaseError, match="Cannot write transactions_clean to the nosuchdb database"):
+        table.write(frame(spark, [], FEATURE_TABLE_SCHEMA))
