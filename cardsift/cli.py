@@ -10,14 +10,19 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import SparkSession
 
 from cardsift.jobs.dashboard import export_feed_reports, refresh_model_pages, refresh_pages
+from cardsift.jobs.delivery import deliver_reports
 from cardsift.jobs.full_run import run_everything
 from cardsift.jobs.incremental import CardFeatureUpkeep, DailyReport, LabelStore, RawTableMerge
 from cardsift.jobs.loading import load_whole_files, load_with_quarantine
-from cardsift.jobs.preparation import prepare_drop, prepare_feed, prepare_raw
-from cardsift.jobs.reporting import export_reports, report_on_table
+from cardsift.jobs.preparation import FEATURE_TABLE, prepare_database, prepare_drop, prepare_feed, prepare_raw
+from cardsift.jobs.reporting import export_reports
+from cardsift.jobs.retraining import retrain as retrain_model
 from cardsift.jobs.scoring import explain_flags, score_feed, train_model
 from cardsift.modelling.fraud_model import ModelError
-from cardsift.schema import SchemaError
+from cardsift.modelling.settings import ModelSettings
+from cardsift.operators.cleaning import unique_payments
+from cardsift.operators.drift import daily_drift
+from cardsift.schema import FEED_SCHEMA, LABEL_UPDATE_SCHEMA, SchemaError, conform
 from cardsift.session import build_session
 from cardsift.sources.catalog import Namespace, described
 from cardsift.sources.csv_reports import ReportError
@@ -59,6 +64,14 @@ _ARGUMENTS = {
     "--location": {"help": "where to create the namespace (default: in the warehouse)"},
     "--quarantine": {"action": "store_true", "help": "hold back bad lines instead of whole files"},
     "--on-arrival": {"action": "store_true", "help": "learn from the features that a stream will see"},
+    "--neighbour-tolerance": {
+        "type": float,
+        "default": 0.0,
+        "help": "let oversampling use neighbours that are farther by this share in sum, such as 0.05 (default: exact)",
+    },
+    "--named-files": {"action": "store_true", "help": "write each report as <report>.csv instead of as a folder"},
+    "--schema": {"default": "fraud", "help": "database schema to publish in (default: %(default)s)"},
+    "--name": {"default": FEATURE_TABLE, "help": "name of the database table (default: %(default)s)"},
     "--every": {"help": 'keep running at this interval, such as "1 minute" (default: catch up and stop)'},
 }
 _NAMESPACE = ("--namespace", "--location")
@@ -80,6 +93,13 @@ def clean(spark: SparkSession, given: Arguments) -> None:
     prepare_raw(spark.read.parquet(given.source), _namespace(spark, given))
 
 
+def publish(spark: SparkSession, given: Arguments) -> None:
+    """Turn a raw table into the feature table in the database that spark.cardsift.jdbc.url names."""
+    if not (database := DatabaseTable.from_settings(spark)):
+        raise DatabaseError("Set spark.cardsift.jdbc.url to the database to publish in.")
+    prepare_database(spark.read.parquet(given.source), database, given.schema, given.name)
+
+
 def card_features(spark: SparkSession, given: Arguments) -> None:
     """Publish the feature table of the payment feed."""
     prepare_feed(spark.read.parquet(given.feed), _namespace(spark, given))
@@ -87,15 +107,18 @@ def card_features(spark: SparkSession, given: Arguments) -> None:
 
 def report(spark: SparkSession, given: Arguments) -> None:
     """Compare the three models on a feature table, and export the nine reports."""
-    if database := DatabaseTable.from_settings(spark, given.table):
-        export_reports(described(materialize(database.read())), given.output).show(vertical=True)
+    database = DatabaseTable.from_settings(spark, given.table)
+    features = described(materialize(database.read())) if database else spark.table(given.table)
+    if given.named_files:
+        deliver_reports(features, given.output, _settings(given))
     else:
-        report_on_table(spark, given.table, given.output).show(vertical=True)
+        export_reports(features, given.output, _settings(given)).show(vertical=True)
 
 
 def run(spark: SparkSession, given: Arguments) -> None:
     """Prepare and report in one go, resuming after a stop."""
-    run_everything(given.drop, _namespace(spark, given), given.output).drop("header").show(truncate=False)
+    inventory = run_everything(given.drop, _namespace(spark, given), given.output, _settings(given))
+    inventory.drop("header").show(truncate=False)
 
 
 def pages(spark: SparkSession, given: Arguments) -> None:
@@ -113,9 +136,22 @@ def train(spark: SparkSession, given: Arguments) -> None:
     """Fit the boosted model on the feed, and store it."""
     feed = spark.read.parquet(given.feed)
     if given.on_arrival:
-        train_arrival_model(actionable_payments(feed), given.model)
+        train_arrival_model(actionable_payments(feed), given.model, _settings(given))
     else:
-        train_model(feed, given.model)
+        train_model(feed, given.model, _settings(given))
+
+
+def retrain(spark: SparkSession, given: Arguments) -> None:
+    """Fit a new version of the model, and put it in service if it beats the current one."""
+    feed = conform(spark.read.parquet(given.feed), FEED_SCHEMA, "the payment feed")
+    verdicts = conform(spark.read.parquet(given.verdicts), LABEL_UPDATE_SCHEMA, "the label updates")
+    retrain_model(feed, verdicts, given.model, _settings(given)).show()
+
+
+def drift(spark: SparkSession, given: Arguments) -> None:
+    """Publish how far each day's inputs have moved from those of the feed's first week."""
+    feed = conform(spark.read.parquet(given.feed), FEED_SCHEMA, "the payment feed").dropna(subset="transaction_ts")
+    _namespace(spark, given).publish("input_drift", daily_drift(materialize(unique_payments(feed))))
 
 
 def score(spark: SparkSession, given: Arguments) -> None:
@@ -157,12 +193,15 @@ _COMMANDS: dict[Callable[[SparkSession, Arguments], None], Sequence[str]] = {
     load: ("drop", "--quarantine", *_NAMESPACE),
     prepare: ("drop", *_NAMESPACE),
     clean: ("source", *_NAMESPACE),
+    publish: ("source", "--schema", "--name"),
     card_features: ("feed", *_NAMESPACE),
-    report: ("table", "output"),
-    run: ("drop", "output", *_NAMESPACE),
+    report: ("table", "output", "--named-files", "--neighbour-tolerance"),
+    run: ("drop", "output", "--neighbour-tolerance", *_NAMESPACE),
     pages: ("output",),
     dashboard: ("feed", "scores", "output"),
-    train: ("feed", "model", "--on-arrival"),
+    train: ("feed", "model", "--on-arrival", "--neighbour-tolerance"),
+    retrain: ("feed", "verdicts", "model", "--neighbour-tolerance"),
+    drift: ("feed", *_NAMESPACE),
     score: ("feed", "model", *_NAMESPACE),
     explain: ("feed", "model", *_NAMESPACE),
     update: ("kind", "source", "store"),
@@ -197,3 +236,7 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 def _namespace(spark: SparkSession, given: Arguments) -> Namespace:
     return Namespace(spark, given.namespace, given.location)
+
+
+def _settings(given: Arguments) -> ModelSettings:
+    return ModelSettings(neighbour_tolerance=given.neighbour_tolerance)

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from cardsift.modelling.fraud_model import FraudModel
 from cardsift.modelling.matrix import complete_inputs
+from cardsift.modelling.registry import ModelRegistry
 from cardsift.modelling.settings import DEFAULT_SETTINGS, ModelSettings
 from cardsift.modelling.training_set import TrainingSet
 from cardsift.operators.cleaning import fill_values
@@ -37,8 +38,8 @@ def train_model(feed: DataFrame, model_folder: str, settings: ModelSettings = DE
 
 
 def score_feed(feed: DataFrame, model_folder: str, namespace: Namespace) -> DataFrame:
-    """Score all usable payments, labelled or not, with a stored model; publish and return the scores."""
-    model = FraudModel.load(feed.sparkSession, model_folder)
+    """Score all usable payments, labelled or not, with the model in service; publish and return the scores."""
+    model = ModelRegistry(feed.sparkSession, model_folder).in_service()
     with temporary_scratch(feed.sparkSession):
         scores = model.score(_inputs(_payments(feed), model.medians))
         return namespace.publish(SCORES_TABLE, scores.select("id", "labelled", "label", "score", "prediction"))
@@ -46,7 +47,7 @@ def score_feed(feed: DataFrame, model_folder: str, namespace: Namespace) -> Data
 
 def explain_flags(feed: DataFrame, model_folder: str, namespace: Namespace) -> DataFrame:
     """Publish and return the features that made a stored model flag each payment that it flags."""
-    model = FraudModel.load(feed.sparkSession, model_folder)
+    model = ModelRegistry(feed.sparkSession, model_folder).in_service()
     with temporary_scratch(feed.sparkSession):
         return namespace.publish(EXPLANATIONS_TABLE, model.explain(_inputs(_payments(feed), model.medians)))
 

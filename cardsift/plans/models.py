@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+from fractions import Fraction
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from cardsift.jobs.delivery import deliver_reports, delivered_cells
 from cardsift.jobs.full_run import run_everything
 from cardsift.jobs.preparation import FEATURE_TABLE, prepare_raw
 from cardsift.jobs.reporting import report_on_table
+from cardsift.jobs.retraining import retrain
 from cardsift.jobs.scoring import score_feed, train_model
 from cardsift.modelling.classifiers import BOOSTED, FITTERS, FOREST, LOGISTIC
 from cardsift.modelling.experiments import (
@@ -27,7 +31,7 @@ from cardsift.operators.features import placed_payments, with_all_features
 from cardsift.sources.catalog import Namespace
 from cardsift.sources.replay import restore_drop
 from cardsift.sources.scratch import materialize, scratch_path
-from cardsift.sources.tables import card_feed, line_archive, raw_transactions
+from cardsift.sources.tables import card_feed, label_updates, line_archive, raw_transactions
 
 
 def train_logistic(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
@@ -101,6 +105,13 @@ def saved_model_scoring(
     return scores.select("id", "labelled", split, "score", "prediction")
 
 
+def retrain_and_promote(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Deploy a model of the first half of the feed, refit it on three quarters, and keep the better in service."""
+    feed, updates, folder = card_feed(spark, data_dir), label_updates(spark, data_dir), scratch_path(spark, "models")
+    retrain(feed, updates, folder, settings, train_share=Fraction(1, 2))
+    return retrain(feed, updates, folder, settings)
+
+
 def flag_explanations(
     spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS
 ) -> DataFrame:
@@ -120,6 +131,12 @@ def train_and_export_reports(
     return report_on_table(spark, namespace.qualified(FEATURE_TABLE), scratch_path(spark, "reports"), settings)
 
 
+def report_files_publish(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
+    """Deliver the nine reports under file names that never change, and return every cell that a reader finds."""
+    features = prepare_raw(raw_transactions(spark, data_dir), Namespace.temporary(spark))
+    return delivered_cells(deliver_reports(features, scratch_path(spark, "reports"), settings))
+
+
 def csv_to_reports(spark: SparkSession, data_dir: str, settings: ModelSettings = DEFAULT_SETTINGS) -> DataFrame:
     """Run everything from the CSV drop to the nine reports, and describe the files that were written."""
     drop = restore_drop(line_archive(spark, data_dir))

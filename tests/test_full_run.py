@@ -14,8 +14,9 @@ from cardsift.jobs.dashboard import PAGE_FIGURES
 from cardsift.jobs.full_run import run_everything
 from cardsift.jobs.loading import QUARANTINE_TABLE
 from cardsift.modelling.settings import ModelSettings
-from cardsift.plans import cleaning_sql, models
+from cardsift.plans import cleaning_sql, loading_sql, models
 from cardsift.schema import COMPONENTS
+from cardsift.session import overridden
 from tests.comparing import run_sql
 from tests.faults import stopping
 from tests.rows import by_key, csv_line, write_csv
@@ -78,6 +79,10 @@ def test_a_stopped_run_resumes_and_a_changed_drop_starts_afresh(namespace, tmp_p
     assert len(figures) == 4 + 24 * 3 + 3 * 3 + 3 * 5
     assert figures["overview", "all", "avg_roc_auc"] == pytest.approx(mean_auc)
 
+    (output / "rf_feature_importances" / "_SUCCESS").unlink()
+    with stopping(reporting, "kpi_report"):
+        run_everything(*arguments)
+
     write_csv(drop, "more.csv", [csv_line()])
     with stopping(full_run, "prepare_drop"):
         run_everything(*arguments)
@@ -100,6 +105,32 @@ def test_the_modelling_job_reports_on_the_whole_feature_table(spark, awkward_tab
     assert kpis.peak_fraud_hour == is_fraud.groupby([dates, features["transaction_hour"]]).mean().idxmax()[1]
 
 
+def test_the_reports_of_a_drop_cover_all_its_transactions(spark, small_tables):
+    features = run_sql(loading_sql.FEATURE_TABLE_OF_DROP, small_tables).to_pandas()
+    covered = by_key(models.csv_to_reports(spark, small_tables, FEW_TREES), "report", "row_count", "total_transactions")
+    assert set(covered) == set(reporting.REPORTS)
+    assert covered["kpi_summary"] == (1, len(features))
+    assert covered["fraud_summary_by_user"] == (features["card_id"].nunique(), len(features))
+    assert covered["fraud_summary_by_day"][1] == features["transaction_ts"].count()
+
+
+def test_every_cell_of_the_delivered_files_is_found_in_its_place(spark, small_tables):
+    features = run_sql(cleaning_sql.FEATURE_TABLE, small_tables).to_pandas()
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        cells = models.report_files_publish(spark, small_tables, FEW_TREES).toArrow().to_pandas()
+    assert set(cells["path"]) == {f"{name}.csv" for name in reporting.REPORTS}
+    assert not cells.duplicated(["path", "row_key", "column_name"]).any()
+    assert not (cells["number"].notna() & cells["text"].notna()).any()
+
+    cards = cells.query("path == 'fraud_summary_by_user.csv' and column_no == 1").sort_values("row_no")
+    assert cards["text"].tolist() == cards["row_key"].tolist() == sorted(set(features["card_id"]))
+    assert cards["row_no"].tolist() == list(range(1, len(cards) + 1))
+    by_place = cells.set_index(["path", "row_key", "column_name"])
+    assert by_place["number"]["kpi_summary.csv", "all", "total_transactions"] == len(features)
+    first = features["transaction_ts"].min()
+    assert by_place["text"]["fraud_summary_by_hour.csv", f"{first.date()}|{first.hour}", "date"] == str(first.date())
+
+
 def test_the_command_line_runs_a_job(namespace, tmp_path):
     write_csv(tmp_path / "drop", "a.csv", [csv_line(), "cut,short"])
     place = ["--namespace", namespace.name, "--location", namespace.location]
