@@ -10,6 +10,7 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark import SparkContext
 from pyspark.sql import functions as F
 
 from cardsift.jobs.scoring import explain_flags, score_feed, train_model
@@ -29,6 +30,7 @@ from tests.comparing import assert_same_rows, run_sql
 from tests.rows import HOUR, by_key, deliver, frame, payment
 
 FEW_TREES = ModelSettings(forest_trees=8, boosted_trees=8, logistic_iterations=15)
+SOME_TREES = ModelSettings(forest_trees=20, boosted_trees=12, logistic_iterations=15)
 
 
 def roc_auc(scored: pd.DataFrame) -> float:
@@ -160,6 +162,14 @@ def test_test_rows_never_affect_a_model(inputs):
         assert_same_rows(first.scores(name).where(~is_test), second.scores(name).where(~is_test))
 
 
+def test_the_forest_is_the_same_on_a_cluster_of_any_size(full_experiment, monkeypatch):
+    scores = []
+    for cores in (2, 64):
+        monkeypatch.setattr(SparkContext, "defaultParallelism", cores)
+        scores.append(Experiment.run(full_experiment.data, [FOREST], FEW_TREES).scores(FOREST))
+    assert_same_rows(*scores, tolerance=0)
+
+
 def test_rows_without_any_fraud_still_give_a_comparison(inputs):
     honest = inputs.where("label = 0")
     with pytest.warns(UserWarning, match="Too few rows"):
@@ -231,3 +241,21 @@ def test_live_scores_rest_on_the_features_known_on_arrival(spark, awkward_tables
     assert_valid_scores(scored)
     assert scored["is_test"].is_monotonic_increasing and scored["is_test"].sum() == math.ceil(len(scored) / 4)
     assert roc_auc(scored[~scored["is_test"]]) > 0.9
+
+
+def test_with_hundreds_of_test_frauds_every_model_reaches_its_floor(spark, large_tables):
+    areas = by_key(models.model_performance_summary(spark, large_tables, SOME_TREES), "name", "roc_auc")
+    assert min(areas[LOGISTIC], areas[FOREST]) >= 0.95 and areas[BOOSTED] >= 0.9
+
+
+@pytest.mark.parametrize("query", [models.oversampling_effect, models.out_of_time_evaluation])
+def test_every_compared_model_finds_held_out_fraud(spark, medium_tables, query):
+    trials = as_pandas(query(spark, medium_tables, SOME_TREES))
+    assert trials["test_frauds"].min() >= 20 and trials["roc_auc"].min() >= 0.75
+
+
+def test_stored_and_live_scores_find_held_out_fraud(spark, medium_tables):
+    labels = run_sql("SELECT DISTINCT id, class AS label FROM card_transactions", medium_tables).to_pandas()
+    stored = as_pandas(models.saved_model_scoring(spark, medium_tables, SOME_TREES).where("split = 'test'"))
+    live = as_pandas(streams.stream_fraud_scoring(spark, medium_tables, SOME_TREES).where("is_test"))
+    assert min(roc_auc(stored.merge(labels)), roc_auc(live)) >= 0.75
