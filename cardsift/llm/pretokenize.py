@@ -20,7 +20,11 @@ from cardsift.llm.blocks import TextBlock
 from cardsift.llm.ragged import binary_array
 
 # The code points with the Unicode property White_Space.
-_WHITE_SPACE = [*range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_WHITE_SPACE = [
+    *(0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20, 0x85, 0xA0, 0x1680),
+    *range(0x2000, 0x200B),
+    *(0x2028, 0x2029, 0x202F, 0x205F, 0x3000),
+]
 
 # EDGE stands between texts. STMD, RV, L and E are the letters that occur in contractions.
 _Class = IntEnum("_Class", "EDGE SPACE WHITE DIGIT SYMBOL APOSTROPHE LETTER STMD RV L E", start=0)
@@ -74,9 +78,9 @@ def _code_point_classes() -> np.ndarray:
     classes[pc.utf8_is_numeric(characters).to_numpy(zero_copy_only=False)] = _Class.DIGIT
     classes[pc.utf8_is_alpha(characters).to_numpy(zero_copy_only=False)] = _Class.LETTER
     classes[_WHITE_SPACE] = _Class.WHITE
-    named = {" ": _Class.SPACE, "'": _Class.APOSTROPHE, "stmd": _Class.STMD, "rv": _Class.RV, "l": _Class.L, "e": _Class.E}
-    for members, kind in named.items():
-        classes[[ord(member) for member in members]] = kind
+    classes[ord(" ")], classes[ord("'")] = _Class.SPACE, _Class.APOSTROPHE
+    for kind in (_Class.STMD, _Class.RV, _Class.L, _Class.E):
+        classes[[ord(letter) for letter in kind.name.lower()]] = kind
     return classes
 
 

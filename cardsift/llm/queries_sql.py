@@ -15,7 +15,8 @@ following AS (
     FROM (SELECT row, item_id, is_item, unnest(words) AS word, unnest(range(len(words))) AS first FROM texts)
 ),
 windows AS (
-    SELECT DISTINCT item_id, len(ahead) AS size, ahead AS phrase FROM following WHERE is_item AND (size = 10 OR first = 0)
+    SELECT DISTINCT item_id, len(ahead) AS size, ahead AS phrase
+    FROM following WHERE is_item AND (size = 10 OR first = 0)
 ),
 phrases AS (
     SELECT row, first, ahead[:size] AS phrase

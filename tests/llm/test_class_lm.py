@@ -62,7 +62,8 @@ def test_scores_equal_a_token_by_token_computation_and_favour_the_learned_order(
         return np.log10([*transitions[path[:-1], path[1:]], *map(emission, text.split(), path[1:])]).sum()
 
     outcomes = [(word, classes(word)[1]) for word in set(words)] + [("unknown", own) for own in (1, 2, 3)]
-    assert transitions[1, 0] + sum(transitions[1, own] * emission(word, own) for word, own in outcomes) == pytest.approx(1)
+    next_word = sum(transitions[1, own] * emission(word, own) for word, own in outcomes)
+    assert transitions[1, 0] + next_word == pytest.approx(1)
     scores = column(model.score(documents(spark, texts)), "score")
     assert scores == pytest.approx(list(map(plain_score, texts)))
     assert scores[0] > scores[1] + 5

@@ -62,7 +62,8 @@ def test_held_out_documents_are_identified_and_their_labels_are_never_read(spark
     truth = {doc["doc_id"]: doc["lang"] for doc in docs if zlib.crc32(str(doc["doc_id"]).encode()) % 5 == 0}
     mislabelled = [{**doc, "lang": "wrong"} if doc["doc_id"] in truth else doc for doc in docs]
     pq.write_table(pa.Table.from_pylist(mislabelled), tmp_path / "documents.parquet")
-    predicted = {row.doc_id: row.lang_pred for row in queries.language_id(spark, str(tmp_path)).where("held_out").collect()}
+    held_out = queries.language_id(spark, str(tmp_path)).where("held_out")
+    predicted = dict(held_out.select("doc_id", "lang_pred").collect())
     assert predicted.keys() == truth.keys()
     assert np.mean([predicted[doc_id] == lang for doc_id, lang in truth.items()]) >= 0.98
 

@@ -27,7 +27,7 @@ LINKS = "<ul>" + "<li><a href=/x>Another long, tempting, unrelated headline to c
 @pytest.mark.parametrize(
     "page",
     [
-        f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>End</footer>",
+        f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>End",
         f"<div>{LINKS}</div><div>{STORY}</div><div>Made by us</div>",
         f"<div class=post>{STORY}</div><div id=commentList><article>{CHATTER}</article></div>",
         f"<article>{FIRST}<div class='ad-slot'>Buy, buy</div>{LINKS}<form>Join<input></form>{SECOND}"
@@ -81,7 +81,8 @@ def test_the_given_pages_yield_their_article_element(spark, medium_tables):
         text = "\n".join(filter(None, (" ".join(html.unescape(part.replace("<b>", "")).split()) for part in blocks)))
         return page["page_id"], page["url"], text, len(text)
 
-    assert sorted(queries.page_articles(spark, medium_tables).collect()) == sorted(map(article, rows_of(medium_tables, "pages")))
+    extracted = queries.page_articles(spark, medium_tables).collect()
+    assert sorted(extracted) == sorted(map(article, rows_of(medium_tables, "pages")))
 
 
 def test_null_repeated_and_long_pages_each_get_their_text(spark):

@@ -22,6 +22,7 @@ from cardsift.llm.skip_chain import Graph, RandomField
 from tests.llm.corpus import block_of, column, documents, rows_of
 
 FILLER = " and the talk went on about other things for a while," * 30
+FRAGMENTS = [*"@.+- (_é", "a", "b.c", "@d.e", "0", "1.2", "256", "0007", "42424242", "+1 "]
 
 
 def digits(match):
@@ -41,8 +42,13 @@ PLAIN_PATTERNS = {
 
 
 def plain_spans(text):
-    patterns = {kind: rule for kind, rule in PLAIN_PATTERNS.items() if kind != "email" or "@" in text}
-    spans = [(kind, *m.span()) for kind, (form, check) in patterns.items() for m in re.finditer(form, text) if check(m[0])]
+    spans = [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in PLAIN_PATTERNS.items()
+        if kind != "email" or "@" in text
+        for match in re.finditer(pattern, text)
+        if is_valid(match[0])
+    ]
     return sorted(spans, key=lambda span: span[1])
 
 
@@ -55,7 +61,7 @@ def found(model, text):
     return [(span.kind, text[span.start : span.end]) for span in model.spans(block_of([text]))[1].get(0, [])]
 
 
-@given(st.lists(st.sampled_from([*"@.+- (_é", "a", "b.c", "@d.e", "0", "1.2", "256", "0007", "42424242", "+1 "]), max_size=14))
+@given(st.lists(st.sampled_from(FRAGMENTS), max_size=14))
 @settings(max_examples=1500, deadline=None)
 def test_the_linear_time_patterns_match_like_the_plain_ones(parts):
     assert pattern_spans("".join(parts)) == plain_spans("".join(parts))

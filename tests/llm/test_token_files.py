@@ -53,7 +53,8 @@ def test_a_tokenizer_of_another_kind_sees_whole_texts():
 def test_the_files_give_back_every_document_in_order(spark, odd_corpus, library_ids):
     with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         rows = sorted(queries.token_files(spark, odd_corpus).collect(), key=lambda row: row.start)
-    encoded = [(doc["doc_id"], np.array([*library_ids(doc["text"]), 2], "<u4")) for doc in rows_of(odd_corpus, "documents")]
+    docs = rows_of(odd_corpus, "documents")
+    encoded = [(doc["doc_id"], np.array([*library_ids(doc["text"]), 2], "<u4")) for doc in docs]
     expected = Counter((doc_id, len(ids), zlib.crc32(ids)) for doc_id, ids in encoded)
     assert Counter((row.doc_id, row.n_tokens, row.ids_crc32) for row in rows) == expected
     assert [row.start for row in rows] == np.cumsum([0] + [row.n_tokens for row in rows[:-1]]).tolist()

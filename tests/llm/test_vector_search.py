@@ -26,8 +26,9 @@ def test_probing_retrieves_exactly_the_codes_within_any_radius(count):
     codes = np.where(np.arange(count) % 2, draws[0], draws[0] & draws[1] & draws[2])
     index = MultiIndex(codes)
     for query in (codes[0], ~codes[0], np.uint64(0)):
+        distances = np.bitwise_count(codes ^ query)
         for radius in range(65):
-            assert index.within(query, radius).tolist() == np.flatnonzero(np.bitwise_count(codes ^ query) <= radius).tolist()
+            assert index.within(query, radius).tolist() == np.flatnonzero(distances <= radius).tolist()
 
 
 def test_learning_keeps_the_map_orthogonal_and_lowers_the_quantisation_loss():
@@ -53,7 +54,8 @@ def test_the_given_embeddings_reach_the_recall_with_exact_scores(spark, small_ta
 @pytest.mark.parametrize(("width", "spread", "shift"), [(3, 0.0, 0.0), (64, 1.0, 0.0), (200, 0.0, 1.0)])
 def test_recall_holds_for_other_widths_unequal_lengths_and_clusters(spark, width, spread, shift):
     random = np.random.default_rng(width)
-    vectors = random.normal(size=(20, width))[random.integers(20, size=4000)] + shift + 0.5 * random.normal(size=(4000, width))
+    centres = random.normal(size=(20, width)) + shift
+    vectors = centres[random.integers(20, size=4000)] + 0.5 * random.normal(size=(4000, width))
     vectors *= random.lognormal(0, spread, (4000, 1)) / np.linalg.norm(vectors, axis=1, keepdims=True)
     rows = table(spark, enumerate(vectors.tolist()))
     assert VectorIndex.build(rows, tile_bytes=1 << 20).recall(rows.where("vec_id % 50 = 0"), k=10) >= 0.9
