@@ -36,6 +36,8 @@ class LibraryTokenizer:
         if self._cuts_at_words:
             gaps = np.flatnonzero((block.data[:-1] == ord(" ")) | (block.data[:-1] == ord("\n")))
             starts[gaps] = _STARTS_VISIBLE[block.data[gaps + 1]]
+            # What follows the last byte of a text belongs to the next one.
+            starts[block.offsets[1:] - 1] = False
         starts[block.offsets] = True
         return self._cache.encode(block, np.flatnonzero(starts[:-1]), self._encode_pieces)
 

@@ -9,7 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
-from hypothesis import given, settings
+from hypothesis import example, given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
@@ -37,6 +37,7 @@ def test_cutting_texts_at_words_changes_no_id(tokenizer_file, library_ids):
 
     @settings(max_examples=300, deadline=None)
     @given(st.lists(st.text(" \n\t\x1c\x85\xa0 　'sre1.éж東🙂", max_size=12), min_size=1, max_size=4))
+    @example(["a\n\n", "", "b  ", "c"])
     def check(texts):
         ids, offsets = tokenizer.encode(block_of(texts))
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == list(map(library_ids, texts))
