@@ -14,6 +14,7 @@ in the manifest; a lost executor or a speculative task cannot damage the data se
 
 from __future__ import annotations
 
+import re
 from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
@@ -97,10 +98,11 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_file: str, packing:
                 yield _Run(ids, doc_ids[: len(block)], offsets[1:] + np.arange(1, len(block) + 1))
                 doc_ids = doc_ids[len(block) :]
 
-    order = [F.asc_nulls_last("doc_id"), "tie_break"]
+    # Copies of one row are interchangeable, so their origin may part even a huge number of them among shards.
+    order = [F.asc_nulls_last("doc_id"), "digest", "origin"]
     in_order = (
         docs.select(F.col("doc_id").cast("long"), whole_text("text").alias("text"))
-        .withColumn("tie_break", F.xxhash64("text"))
+        .withColumns({"digest": F.xxhash64("text"), "origin": F.spark_partition_id()})
         .repartitionByRange(*order)
         .sortWithinPartitions(*order)
     )
@@ -128,7 +130,7 @@ def _write_shard(runs: Iterable[_Run], folder: str, packing: Packing) -> Iterato
         return
     task = TaskContext.get()
     name = f"shard-{task.partitionId():06d}-{task.taskAttemptId()}.arrows"
-    system, file = fs.FileSystem.from_uri(f"{folder}/{name}")
+    system, file = _file_system(f"{folder}/{name}")
     offsets, n_tokens, n_sequences = [batch.schema.serialize().size], 0, 0
     with system.open_output_stream(file) as sink, pa.ipc.new_stream(sink, batch.schema) as stream:
         while batch is not None:
@@ -198,8 +200,13 @@ class SequenceReader:
         return sequences["input_ids"][row].values.to_numpy(), sequences["attention_mask"][row].values
 
 
+def _file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """Arrow knows Hadoop's schemes for local disks, HDFS, Google Cloud and Azure, but has its own for S3."""
+    return fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", uri))
+
+
 def _open(uri: str) -> pa.NativeFile:
-    system, path = fs.FileSystem.from_uri(uri)
+    system, path = _file_system(uri)
     return pa.memory_map(path) if isinstance(system, fs.LocalFileSystem) else system.open_input_file(path)
 
 
