@@ -63,10 +63,10 @@ class Lexicon:
     shapes: pa.StringArray
 
     def first_features(self) -> np.ndarray:
-        """The number of each template's first feature, and then the number of all. Each value has two features."""
+        """The number of each template's first feature, then of the feature of repeats, then of all features."""
         sizes = {"word": len(self.words) + 1, "shape": len(self.shapes) + 1, "form": 4 + len(LABELS)}
         sizes |= {"tail": _TAILS.max() + 1, "cue": len(CUES) + 1}
-        return 2 * np.cumsum([0, *(sizes[attribute] for attribute, _ in _TEMPLATES), sizes["cue"] * _PLACES])
+        return np.cumsum([0, *(sizes[attribute] for attribute, _ in _TEMPLATES), sizes["cue"] * _PLACES, 1])
 
 
 class Tokens:
@@ -133,10 +133,11 @@ class Tokens:
         chains = (np.flatnonzero(self.runs_on), np.flatnonzero(self._follows & ~self.runs_on))
         skips = self._skip_edges(2 * (observed != UNOBSERVED) + (cues > 0))
 
-        # Repeats of a token with evidence have weights of their own. With those of all other tokens, a few repeats
-        # in unremarkable places, such as the start of a sentence, would outvote the evidence.
-        features = 2 * np.stack(values) + lexicon.first_features()[:-1, None]
-        features[:, skips[0][1]] += 1
+        # Repeats of a token with evidence are labelled through their edges alone. If their surroundings counted, a
+        # few of them in unremarkable places, such as the start of a sentence, would outvote the evidence.
+        *firsts, repeat, _ = lexicon.first_features()
+        features = np.stack(values) + np.array(firsts)[:, None]
+        features[:, skips[0][1]] = repeat
         return Graph(features, observed, [*((left, left + 1) for left in chains), *skips])
 
     def _introductions(self) -> tuple[np.ndarray, np.ndarray]:
