@@ -44,8 +44,7 @@ class ClassSettings:
         sweeps: The most sweeps of the exchange algorithm.
         discount: What each word's count gives up for the unknown word of its class.
         unigram_prior: What the unigram baseline adds to each count.
-        shared_words: How many frequent words of up to 64 bytes are broadcast. The others are joined, so this does
-            not change any score as long as it is at least ``own_symbols``.
+        shared_words: How many frequent words of up to 64 bytes are broadcast. The others are joined.
     """
 
     classes: int = 64

@@ -7,6 +7,7 @@ only on the few bytes before it, and a block of text needs one look-up per disti
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -137,15 +138,17 @@ class LanguageIdentifier:
         languages = counts.toArrow().to_pandas().groupby("lang")
         return cls({lang: ContextTree(own.gram.to_numpy(), own.n.to_numpy(), order) for lang, own in languages}, order)
 
-    def predict(self, docs: DataFrame, column: str = "text") -> DataFrame:
+    def predict(self, docs: DataFrame, column: str = "text", max_bits_per_byte: float = math.inf) -> DataFrame:
         """Add ``lang_pred``, its posterior probability ``score`` under equal priors, and its ``bits_per_byte``.
 
         A tie goes to the first language in alphabetical order. A text that is null or has no letter is ``und`` with
-        score 0 and null bits; so is every text if no language was learned.
+        score 0 and null bits; so is every text if no language was learned. The posterior only weighs the learned
+        languages against each other. To turn away all others too, give a ``max_bits_per_byte`` such as 8: a text
+        that even its best model codes in more bits is ``und`` as well.
         """
         model = share(docs.sparkSession, self)
         schema = "lang_pred string, score double, bits_per_byte double"
-        return annotate(docs, column, schema, lambda block: model.value._identify(block))
+        return annotate(docs, column, schema, lambda block: model.value._identify(block, max_bits_per_byte))
 
     def code_lengths(self, block: TextBlock) -> np.ndarray:
         """The bits of each text (rows) in each language (columns)."""
@@ -153,14 +156,16 @@ class LanguageIdentifier:
         per_byte = (tree.code_lengths(grams).take(gram_of) for tree in self.trees.values())
         return np.column_stack([list_sums(bits, block.offsets) for bits in per_byte])
 
-    def _identify(self, block: TextBlock) -> tuple:
+    def _identify(self, block: TextBlock, max_bits_per_byte: float) -> tuple:
         if not self.trees:
             return [UNDETERMINED] * len(block), np.zeros(len(block)), [None] * len(block)
         bits = self.code_lengths(block)
         fewest = bits.min(axis=1)
+        per_byte = fewest / np.maximum(np.diff(block.offsets), 1)
         has_letter = pc.match_substring_regex(block.texts, r"\p{L}").to_numpy(zero_copy_only=False)
+        is_known = has_letter & (per_byte <= max_bits_per_byte)
         return (
-            np.where(has_letter, np.array(list(self.trees), object)[bits.argmin(axis=1)], UNDETERMINED),
-            np.where(has_letter, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1), 0.0),
-            np.ma.masked_array(fewest / np.maximum(np.diff(block.offsets), 1), ~has_letter),
+            np.where(is_known, np.array(list(self.trees), object)[bits.argmin(axis=1)], UNDETERMINED),
+            np.where(is_known, 1 / np.exp2(fewest[:, None] - bits).sum(axis=1), 0.0),
+            np.ma.masked_array(per_byte, ~is_known),
         )

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardsift.llm import queries
 from cardsift.llm.language_id import ContextTree, LanguageIdentifier, byte_grams
 from cardsift.llm.sampling import bounded_sample
-from tests.llm.corpus import block_of, documents, rows_of
+from tests.llm.corpus import block_of, column, documents, rows_of
 
 TRAINING = ["abracadabra", "", "a cab, a bar", "ärger"]
 
@@ -81,6 +81,11 @@ def test_a_tie_goes_to_the_first_language_and_no_label_teaches_nothing(spark):
     assert LanguageIdentifier.fit(documents(spark, ["text"], None)).predict(twins).first().lang_pred == "und"
 
 
+def test_a_script_that_no_model_compresses_can_be_turned_away(spark):
+    model, docs = LanguageIdentifier({"xx": tree_of(TRAINING, 2)}, 2), documents(spark, ["abra", "слово"])
+    assert column(model.predict(docs, max_bits_per_byte=8), "lang_pred") == ["xx", "und"]
+
+
 def test_a_sample_is_bounded_per_label_and_ignores_partitioning(spark):
     rows = spark.range(3000).withColumn("label", F.when(F.col("id") < 3, "rare").otherwise("common"))
     first, second = (set(bounded_sample(part, 10, ["id"], "label").collect()) for part in (rows, rows.repartition(3)))
