@@ -7,6 +7,8 @@ columns that a stage does not mention pass through, texts are read whole, and an
 
 from __future__ import annotations
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,3 +75,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 def _wrapped(docs: DataFrame) -> DataFrame:
     """The text beside the whole row as ``doc``, where no column that an operator adds can replace a part of it."""
     return docs.select(F.struct("*").alias("doc"), "text")
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn a corpus into token ids for training.")
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the token ids")
+    given = parser.parse_args()
+    run(SparkSession.builder.appName("cardsift corpus").getOrCreate(), given.tables).write.parquet(given.output)
+
+
+if __name__ == "__main__":
+    main()
