@@ -22,12 +22,15 @@ from cardsift.sources.scratch import materialize
 
 # A document stays only if its language is at least as likely as all others together.
 LEAST_LANGUAGE_SCORE = 0.5
+# Text costs this much only if most of its bytes were never seen, as in a script that no learned language uses.
+MOST_BITS_PER_BYTE = 14
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are null, have no letter or are of no clear language; all, if none has a label to learn."""
     model = LanguageIdentifier.fit(docs.where(~held_out(5)))
-    return model.predict(_wrapped(docs)).where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("doc.*")
+    predicted = model.predict(_wrapped(docs), max_bits_per_byte=MOST_BITS_PER_BYTE)
+    return predicted.where(F.col("score") >= LEAST_LANGUAGE_SCORE).select("doc.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
