@@ -19,7 +19,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, odd_corpus):
 
     assert set(clean) < set(unique) < set(identified) < set(given)
     rejected = {row.doc_id for row in set(given) - set(identified)}
-    assert {1000, 1001, 1002, 1004} <= rejected <= set(range(1000, 1012))
+    assert {1000, 1001, 1002, 1004, 1009} <= rejected <= set(range(1000, 1012))
     assert len({row.text for row in unique}) == len(unique) > 0.8 * len(identified)
     assert -7 in {row.doc_id for row in set(unique) - set(clean)} and len(clean) > 0.9 * len(unique)
 
