@@ -23,7 +23,7 @@ from cardsift.functions.draws import random_below, random_fraction
 from cardsift.functions.numbers import literal
 from cardsift.modelling.arrays import to_lists, to_matrix
 from cardsift.modelling.geometry import PAIR_SCHEMA, Cells, Points, cells_to_visit, closest_pairs, nearest_centres
-from cardsift.session import TILE_POINTS
+from cardsift.session import TILE_POINTS, share
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import small_table
 
@@ -75,7 +75,7 @@ def _first_copies(points: DataFrame, count: int) -> DataFrame:
 
 def _with_cell(points: DataFrame, centres: np.ndarray) -> DataFrame:
     """Add the ``cell`` of the nearest centre, and the ``reach`` from that centre to the point."""
-    shared = points.sparkSession.sparkContext.broadcast(centres)
+    shared = share(points.sparkSession, centres)
 
     @F.arrow_udf("cell int, reach double")
     def place(features: pa.Array) -> pa.Array:
@@ -111,7 +111,7 @@ class _CellIndex:
         cells = Cells(centres, np.zeros(len(centres), np.int64), np.zeros(len(centres)))
         for cell, size, reach in placed.groupBy("cell").agg(F.count("*"), F.max("reach")).collect():
             cells.sizes[cell], cells.reaches[cell] = size, reach
-        return cls(placed.drop("reach"), k, spark.sparkContext.broadcast(cells), cells.sizes)
+        return cls(placed.drop("reach"), k, share(spark, cells), cells.sizes)
 
     def closest_pairs(self) -> DataFrame:
         at_home = self._search_at_home()

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import pickle
 import threading
 from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
@@ -11,7 +12,7 @@ from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import Broadcast, cloudpickle, inheritable_thread_target
 from pyspark.sql import SparkSession
 
 T = TypeVar("T")
@@ -105,3 +106,18 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(max_workers=len(steps)) as pool:
         running = [pool.submit(contextvars.copy_context().run, inherit_job_group(step)) for step in steps]
     return [step.result() for step in running]
+
+
+class _WithCode:
+    """Unpickles as the wrapped object, even where this package is not installed."""
+
+    def __init__(self, value: object) -> None:
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, value: T) -> Broadcast[T]:
+    """Broadcast a value whose size the caller has bounded. A Python worker keeps its copy from task to task."""
+    return spark.sparkContext.broadcast(_WithCode(value))
