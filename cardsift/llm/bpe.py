@@ -14,10 +14,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.blocks import TextBlock, annotate, share
+from cardsift.llm.blocks import TextBlock, annotate
 from cardsift.llm.piece_cache import PieceCache
 from cardsift.llm.pretokenize import Pretokenizer
 from cardsift.llm.ragged import binary_array, binary_parts, list_array, list_parts, offsets_of
+from cardsift.session import share
 
 _NO_MERGE = 2**31 - 1
 # Merging in step takes a round per merge, so a longer piece is cheaper on its own.

@@ -21,9 +21,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.numbers import literal
-from cardsift.llm.blocks import TextBlock, annotate, share, text_blocks, whole_text
+from cardsift.llm.blocks import TextBlock, annotate, text_blocks, whole_text
 from cardsift.llm.exchange import class_bigrams, exchange_classes
 from cardsift.llm.ragged import binary_parts, list_array, list_sums, owners
+from cardsift.session import share
 from cardsift.sources.scratch import materialize
 
 # The symbol and the class of the end token, which also stands before each text.

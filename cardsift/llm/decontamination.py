@@ -15,10 +15,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.blocks import BLOCK_BYTES, TextBlock, annotate, share, unused_name, whole_text
+from cardsift.llm.blocks import BLOCK_BYTES, TextBlock, annotate, unused_name, whole_text
 from cardsift.llm.fm_index import FMIndex
 from cardsift.llm.ragged import list_array, owners, ranges
 from cardsift.operators.ordering import running_totals
+from cardsift.session import share
 from cardsift.sources.scratch import materialize
 
 _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())

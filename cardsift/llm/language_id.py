@@ -18,9 +18,10 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.blocks import TextBlock, annotate, share, text_blocks, whole_text
+from cardsift.llm.blocks import TextBlock, annotate, text_blocks, whole_text
 from cardsift.llm.ragged import list_sums
 from cardsift.llm.sampling import bounded_sample
+from cardsift.session import share
 
 UNDETERMINED = "und"
 

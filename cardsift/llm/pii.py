@@ -18,12 +18,13 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardsift.llm.blocks import TextBlock, annotate, share, unused_name, whole_text
+from cardsift.llm.blocks import TextBlock, annotate, unused_name, whole_text
 from cardsift.llm.pii_examples import labelled_text
 from cardsift.llm.pii_graph import CLOSERS, LABELS, OPENERS, Lexicon, Tokens
 from cardsift.llm.pii_patterns import Span, in_order, pattern_spans
 from cardsift.llm.sampling import bounded_sample
 from cardsift.llm.skip_chain import UNOBSERVED, RandomField
+from cardsift.session import share
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
 # Surroundings for the planted mentions where the corpus offers too few.

@@ -27,10 +27,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from cardsift.llm.blocks import share, text_blocks, whole_text
+from cardsift.llm.blocks import text_blocks, whole_text
 from cardsift.llm.library_tokenizer import LibraryTokenizer
 from cardsift.llm.ragged import binary_array, list_array, list_parts, owners
 from cardsift.operators.ordering import running_totals
+from cardsift.session import share
 from cardsift.sources.files import OwnFolder, SharedPath
 from cardsift.sources.parquet import write_folder
 
