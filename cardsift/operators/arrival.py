@@ -26,6 +26,7 @@ from cardsift.operators.rolling import (
     with_edge_markers,
 )
 from cardsift.session import task_rows
+from cardsift.sources.scratch import materialize
 
 _FOREVER = 2**62
 
@@ -44,8 +45,7 @@ def trailing_sums_on_arrival(
     """
     if history is not None:
         # Without an arrival time they sort first, and without an id they are told from the rows.
-        past = look_up(history.select(key, "transaction_ts", *measures), rows.select(key).distinct(), key, "left_semi")
-        rows = rows.unionByName(past, allowMissingColumns=True)
+        rows = rows.unionByName(_condensed(history, rows, key, measures), allowMissingColumns=True)
     ordinary, busy = split_busy(rows.withColumn("_at", F.unix_micros("transaction_ts")), [key])
     result = _within_tasks(ordinary, [key], measures, arrival)
     if busy is not None:
@@ -53,6 +53,24 @@ def trailing_sums_on_arrival(
     return result.drop("_at")
 
 
+def _condensed(history: DataFrame, rows: DataFrame, key: str, measures: Measures) -> DataFrame:
+    """As much of the history as the rows can tell apart, from one scan of it.
+
+    An earlier row matters by itself only where the edge of some span passes. Any other is moved up to the next such
+    stretch and merged there before the shuffle. So a week of a busy card shrinks to a few totals and those edges.
+    """
+    at = F.unix_micros("transaction_ts")
+    extents = rows.groupBy(key).agg(F.min(at).alias("_first"), F.max(at).alias("_last"))
+    first, last, lags = F.col("_first"), F.col("_last"), edge_lags(measures)
+    moved = F.least(*(F.when(at <= last - lag, F.greatest(at, first - lag)) for lag in lags))
+    return materialize(
+        look_up(history, extents, key)
+        .where((first - max(lags) < at) & (at <= last))
+        .groupBy(key, F.timestamp_micros(moved).alias("transaction_ts"))
+        .agg(*(F.sum(measure).alias(measure) for measure in measures))
+    )
+
+
 def _by_grid(entries: DataFrame, key: str, measures: Measures, arrival: Sequence[str]) -> DataFrame:
     """The sums for groups of any size, cut by time into slices and by arrival into chunks.
 
