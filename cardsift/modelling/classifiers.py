@@ -49,7 +49,7 @@ class _Layout:
 _LAYOUTS = {
     LOGISTIC: _Layout(fewest_rows=16_000, most_rows=500_000),
     FOREST: _Layout(fewest_rows=2_000, most_rows=200_000),
-    BOOSTED: _Layout(fewest_rows=8_000, most_rows=4_000_000),
+    BOOSTED: _Layout(fewest_rows=3_000, most_rows=4_000_000),
 }
 
 

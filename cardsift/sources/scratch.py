@@ -32,7 +32,10 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         if not is_local(spark):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        root = tempfile.mkdtemp(prefix="cardsift-")
+        folder = OwnFolder(spark, f"{tempfile.gettempdir()}/cardsift-{uuid.uuid4().hex}")
+        folder.remove_on_exit()
+        context.setCheckpointDir(str(folder))
+        root = context.getCheckpointDir()
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(root)
     return root.rstrip("/")
