@@ -6,6 +6,7 @@ See Gong and Lazebnik (2011) for the rotation, and Norouzi, Punjani and Fleet (2
 from __future__ import annotations
 
 import math
+from collections.abc import Callable
 
 import numpy as np
 
@@ -56,16 +57,25 @@ class MultiIndex:
         steps = np.bitwise_count(flips).astype(np.int64) * tables + table
         order = np.argsort(steps, kind="stable")
         self._probe_tables, self._probe_flips = table[order], flips[order]
-        self._probe_counts = np.searchsorted(steps[order], np.arange(CODE_BITS + 1), "right")
-
-    def within(self, code: np.uint64, radius: int) -> np.ndarray:
-        """The ascending positions of all codes that differ from this one in at most ``radius`` bits."""
-        probes = self._probe_counts[radius]
-        buckets = self._buckets(code)[self._probe_tables[:probes]] ^ self._probe_flips[:probes]
-        met = np.zeros(len(self._codes), bool)
-        met[self._members[ranges(self._starts[buckets], self._sizes[buckets])]] = True
-        candidates = np.flatnonzero(met)
-        return candidates[np.bitwise_count(self._codes[candidates] ^ code) <= radius]
+        self._first_probes = np.searchsorted(steps[order], np.arange(CODE_BITS + 2))
+
+    def widening_search(self, code: np.uint64) -> Callable[[int], np.ndarray]:
+        """A function to call with ever larger radii, which repeats no probe.
+
+        Each call gives the positions of all codes within its radius of this one that no earlier call has given.
+        """
+        own_buckets, distances, covered = self._buckets(code), np.full(len(self._codes), CODE_BITS + 1, np.int8), -1
+
+        def widen(radius: int) -> np.ndarray:
+            nonlocal covered
+            probes = slice(self._first_probes[covered + 1], self._first_probes[radius + 1])
+            buckets = own_buckets.take(self._probe_tables[probes]) ^ self._probe_flips[probes]
+            met = self._members.take(ranges(self._starts.take(buckets), self._sizes.take(buckets)))
+            distances[met] = np.bitwise_count(self._codes.take(met) ^ code)
+            new, covered = np.flatnonzero((distances > covered) & (distances <= radius)), radius
+            return new
+
+        return widen
 
     def _buckets(self, codes: np.ndarray | np.uint64) -> np.ndarray:
         return (codes >> self._shifts & self._masks).astype(np.int64) + self._first_buckets

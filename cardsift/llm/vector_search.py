@@ -4,7 +4,7 @@ Rows are hashed by id into shards and queries into blocks, both of bounded size,
 tasks. A task indexes one shard, answers one block, and passes on at most k rows per query.
 
 No radius is fixed in advance. A query widens its Hamming radius until it covers, with a margin, the angle within
-which any vector must lie to beat its k-th best so far. Close neighbours thus need few probes, and data without any
+which any vector must lie to beat its best so far. Close neighbours thus need few probes, and data without any
 structure gets the wide radius that its recall needs.
 """
 
@@ -24,6 +24,8 @@ from cardsift.llm.ragged import list_parts
 from cardsift.llm.sampling import bounded_sample
 from cardsift.sources.scratch import materialize
 
+_FEWEST_SHARDS, _FEWEST_BLOCKS = 4, 2
+
 # Given a shard's vectors, makes the function that gives a query's candidates in it and their scores.
 _Searcher = Callable[[np.ndarray], Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]]
 
@@ -61,8 +63,10 @@ class VectorIndex:
         Ties go to the smaller id. A query gets all rows if there are fewer than k, and no rows if there are none.
         ``margin`` is in standard deviations of the Hamming distance; a larger one buys recall with more probes.
         """
-        rotation = self.rotation
-        return self._best(queries, k, lambda shard: _HashedShard(shard, rotation, k, margin).candidates)
+        # A shard is a random part of all rows, so it rarely holds more of the k best than this.
+        expected = k / self._parts(self.vectors, _FEWEST_SHARDS)
+        rotation, share = self.rotation, min(math.ceil(expected + 2 * math.sqrt(expected)), k)
+        return self._best(queries, k, lambda shard: _HashedShard(shard, rotation, k, share, margin).candidates)
 
     def exact_search(self, queries: DataFrame, k: int) -> DataFrame:
         """What ``search`` would return with perfect recall, by scoring every row."""
@@ -74,20 +78,22 @@ class VectorIndex:
         compared = self.exact_search(queries, k).join(found, ["query_id", "vec_id"], "left")
         return compared.agg(F.coalesce(F.avg(F.coalesce("found", F.lit(0))), F.lit(1.0))).first()[0]
 
+    def _parts(self, vectors: DataFrame, fewest: int) -> int:
+        return max(math.ceil(8 * len(self.rotation) * vectors.count() / self.tile_bytes), fewest)
+
     def _best(self, queries: DataFrame, k: int, searcher: _Searcher) -> DataFrame:
         queries, width = materialize(_usable(queries)), len(self.rotation)
-        shards, blocks = (math.ceil(8 * width * rows.count() / self.tile_bytes) for rows in (self.vectors, queries))
-        shards, blocks = max(shards, 4), max(blocks, 2)
+        shards, blocks = self._parts(self.vectors, _FEWEST_SHARDS), self._parts(queries, _FEWEST_BLOCKS)
 
         def search_tile(block: pa.Table, shard: pa.Table) -> pa.Table:
             if not block.num_rows or not shard.num_rows:
                 return pa.table({})
-            shard = shard.sort_by("vec_id")
-            ids, candidates_of, found = shard["vec_id"].to_numpy(), searcher(_matrix(shard, width)), []
+            ids, vectors = _first_copies(shard["vec_id"].to_numpy(), _matrix(shard, width), k + 1)
+            candidates_of, found = searcher(vectors), []
             for query_id, query in zip(block["vec_id"].to_numpy(), _matrix(block, width), strict=True):
                 candidates, scores = candidates_of(query)
                 good = np.flatnonzero(~(scores < _kth_largest(scores, k + 1)) & (ids[candidates] != query_id))
-                best = good[np.argsort(-scores[good], kind="stable")[:k]]
+                best = good[np.lexsort((ids[candidates[good]], -scores[good]))[:k]]
                 found.append((np.full(len(best), query_id), ids[candidates[best]], scores[best]))
             return pa.table([np.concatenate(column) for column in zip(*found)], ["query_id", "vec_id", "score"])
 
@@ -100,30 +106,31 @@ class VectorIndex:
 
 
 class _HashedShard:
-    def __init__(self, vectors: np.ndarray, rotation: np.ndarray, k: int, margin: float) -> None:
-        self._vectors, self._rotation, self._margin = vectors, rotation, margin
+    """Finds at least k rows, and in all likelihood the best ``share`` of them, beside the query's own."""
+
+    def __init__(self, vectors: np.ndarray, rotation: np.ndarray, k: int, share: int, margin: float) -> None:
+        self._vectors, self._rotation, self._k, self._share, self._margin = vectors, rotation, k, share, margin
         self._index = MultiIndex(binary_codes(vectors, rotation))
         lengths = _lengths(vectors)
         self._shortest, self._longest = lengths.min(), lengths.max()
-        # The query's own row may be among the candidates.
-        self._wanted = k + 1
 
     def candidates(self, query: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        (code,), length, radius = binary_codes(query, self._rotation), _lengths(query), 4
+        widen, length = self._index.widening_search(*binary_codes(query, self._rotation)), _lengths(query)
+        found, scores, radius = np.empty(0, np.int64), np.empty(0), 9
         while True:
-            found = self._index.within(code, radius)
-            scores = _scores(self._vectors[found], query)
-            enough = len(found) >= self._wanted
-            needed = self._radius_to_beat(_kth_largest(scores, self._wanted) / length) if enough else CODE_BITS
+            new = widen(radius)
+            found, scores = np.append(found, new), np.append(scores, _scores(self._vectors.take(new, axis=0), query))
+            enough = len(found) > self._k
+            needed = self._radius_to_beat(_kth_largest(scores, self._share + 1) / length) if enough else CODE_BITS
             if needed <= radius:
                 return found, scores
-            radius = min(needed, radius + 6)
+            radius = min(needed, radius + 7)
 
     def _radius_to_beat(self, projection: float) -> int:
         """A bit differs between two vectors with a probability of about their angle over pi."""
-        cosine = np.nan_to_num(projection / (self._longest if projection > 0 else self._shortest), nan=-1)
-        share = math.acos(min(max(cosine, -1), 1)) / math.pi
-        return min(round(CODE_BITS * share + self._margin * math.sqrt(CODE_BITS * share * (1 - share))), CODE_BITS)
+        cosine = projection / (self._longest if projection > 0 else self._shortest)
+        chance = math.acos(min(cosine, 1)) / math.pi if cosine > -1 else 1
+        return min(round(CODE_BITS * chance + self._margin * math.sqrt(CODE_BITS * chance * (1 - chance))), CODE_BITS)
 
 
 def _usable(rows: DataFrame) -> DataFrame:
@@ -143,6 +150,14 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     return matrix[:, :width]
 
 
+def _first_copies(ids: np.ndarray, vectors: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Of equal vectors, those with the ``count`` smallest ids. The others would lose every tie."""
+    _, groups = np.unique(vectors.view(f"V{vectors[0].nbytes}").ravel(), return_inverse=True)
+    order = np.lexsort((ids, groups))
+    kept = order[np.arange(len(ids)) - np.searchsorted(groups[order], groups[order]) < count]
+    return ids[kept], vectors[kept]
+
+
 def _lengths(vectors: np.ndarray) -> np.ndarray:
     return np.hypot.reduce(vectors, axis=-1, initial=0)
 

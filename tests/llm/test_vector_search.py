@@ -26,9 +26,10 @@ def test_probing_retrieves_exactly_the_codes_within_any_radius(count):
     codes = np.where(np.arange(count) % 2, draws[0], draws[0] & draws[1] & draws[2])
     index = MultiIndex(codes)
     for query in (codes[0], ~codes[0], np.uint64(0)):
-        distances = np.bitwise_count(codes ^ query)
+        distances, widen = np.bitwise_count(codes ^ query), index.widening_search(query)
         for radius in range(65):
-            assert index.within(query, radius).tolist() == np.flatnonzero(distances <= radius).tolist()
+            assert widen(radius).tolist() == np.flatnonzero(distances == radius).tolist()
+            assert index.widening_search(query)(radius).tolist() == np.flatnonzero(distances <= radius).tolist()
 
 
 def test_learning_keeps_the_map_orthogonal_and_lowers_the_quantisation_loss():
