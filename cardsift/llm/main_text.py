@@ -32,7 +32,8 @@ _QUALIFIER = re.compile(r"(?:^|[\s_-])(?:category|has|no|tag|with|without)[_-]\S
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
-_FULL_PARAGRAPH = 25
+# The characters from which a paragraph earns its full points, and from which one beside the article belongs to it.
+_FULL_PARAGRAPH, _LOOSE_PARAGRAPH = 25, 80
 _SIBLING_SHARE, _SIBLING_FLOOR = 0.2, 10
 _MOSTLY_LINKS = 0.5
 
@@ -143,11 +144,18 @@ class _ScoredTree:
         self._chars = _subtree_sums(page, ((each.element, len(each.text)) for each in paragraphs))
         self._link_chars = _subtree_sums(page, ((each.element, each.link_chars) for each in paragraphs))
         self._points: Counter[Element] = Counter()
+        # Points from an element's own paragraphs. A thread of comments has few, as each sits in a box of its own.
+        self._own_points: Counter[Element] = Counter()
+        self._headed: set[Element] = set()
         for paragraph in paragraphs:
             holder, points = paragraph.element, paragraph.points
-            is_only_text = holder.parent and holder.tag != "article" and self._chars[holder] == len(paragraph.text)
-            for share, ancestor in zip(_SHARE_BY_LEVEL, _ancestors(holder.parent if is_only_text else holder)):
+            if holder.parent and holder.tag != "article" and self._chars[holder] == len(paragraph.text):
+                holder = holder.parent
+            self._own_points[holder] += points
+            for share, ancestor in zip(_SHARE_BY_LEVEL, _ancestors(holder)):
                 self._points[ancestor] += share * points
+            if paragraph.element.tag == "h1":
+                self._headed.add(holder)
 
     def article(self) -> list[_Paragraph]:
         """The paragraphs of the best container and its kept siblings, without the lists of links among them."""
@@ -157,8 +165,9 @@ class _ScoredTree:
         siblings = [each for each in self._page.elements if each.parent is best.parent and self._chars[each]]
         before = set(siblings[: siblings.index(best)])
         headlines = set() if self._has_headline(best) else {each for each in before if self._is_headline(each)}
-        parts = {each for each in siblings if each is best or self._continues(each, best)}
-        kept = _inside(self._page, parts | headlines)
+        parts = [n for n, each in enumerate(siblings) if each is best or self._continues(each, best)]
+        between = (each for each in siblings[parts[0] : parts[-1]] if each.tag not in CONTAINERS)
+        kept = _inside(self._page, {*headlines, *(siblings[n] for n in parts), *between})
         link_lists = (
             element
             for element in kept - {best}
@@ -171,7 +180,7 @@ class _ScoredTree:
         return self._link_chars[element] / (self._chars[element] or 1)
 
     def _score(self, element: Element) -> float:
-        points = self._points[element]
+        points = self._points[element] + self._own_points[element] * (element in self._headed)
         if self._words[element] & _CONTENT:
             points = 2 * points + 5
         return points * (1 - self._link_density(element))
@@ -194,9 +203,10 @@ class _ScoredTree:
         return element.tag in ("h1", "h2", "hgroup") or bool(self._words[element] & {"header", "headline", "title"})
 
     def _continues(self, sibling: Element, best: Element) -> bool:
-        scores_well = self._score(sibling) >= max(_SIBLING_FLOOR, _SIBLING_SHARE * self._score(best))
+        own_score = self._own_points[sibling] * (1 - self._link_density(sibling))
+        scores_well = own_score >= max(_SIBLING_FLOOR, _SIBLING_SHARE * self._score(best))
         if best.tag in ("article", "main"):
             return scores_well and sibling.tag == best.tag
         is_alike = sibling.tag == best.tag and (best.tag == "section" or best.names and sibling.names == best.names)
-        is_running_text = sibling.tag not in CONTAINERS and (best.parent.parent or self._chars[sibling] > 80)
+        is_running_text = sibling.tag not in CONTAINERS and self._chars[sibling] > _LOOSE_PARAGRAPH
         return scores_well or bool(is_alike or is_running_text) and self._link_density(sibling) < _MOSTLY_LINKS / 2

@@ -21,6 +21,7 @@ LINES = [
 FIRST, SECOND = ("".join(f"<p>{line}</p>" for line in half) for half in (LINES[:2], LINES[2:]))
 STORY = FIRST + SECOND
 CHATTER = "<p>I disagree, strongly, with this, and, frankly, with everything else that was ever printed here.</p>" * 9
+REPLY = "<div><div>Sam</div><p>Well, honestly, I saw it all, and it was rather worse than this.</p></div>"
 LINKS = "<ul>" + "<li><a href=/x>Another long, tempting, unrelated headline to click on</a></li>" * 8 + "</ul>"
 
 
@@ -29,6 +30,8 @@ LINKS = "<ul>" + "<li><a href=/x>Another long, tempting, unrelated headline to c
     [
         f"<header>Site</header><nav>{LINKS}</nav><article>{STORY}</article><aside>{CHATTER}</aside><footer>End",
         f"<div>{LINKS}</div><div>{STORY}</div><div>Made by us</div>",
+        f"<div><p>We use cookies.</p><div>{STORY}</div><div>{REPLY * 5}</div><p>Imprint</p></div>",
+        f"<div><div class=t><p>{LINES[0]}</div><p>{LINES[1]}</p><div class=t>{SECOND}</div></div>",
         f"<div class=post>{STORY}</div><div id=commentList><article>{CHATTER}</article></div>",
         f"<article>{FIRST}<div class='ad-slot'>Buy, buy</div>{LINKS}<form>Join<input></form>{SECOND}"
         f"<section class=comments>{CHATTER}</section></article>",
@@ -51,6 +54,7 @@ def test_the_article_is_found(page):
     "page",
     [
         f"<header><h1>Site</h1></header><article><header><h1>Flood</h1><p>By staff</p></header>{STORY}</article>",
+        f"<div>Site</div><div><h1>Flood</h1>{STORY}</div><div>{REPLY * 9}</div>",
         f"<div class=header><h1>Site</h1></div><div><h1>Flood</h1><div class=entry-content>{STORY}</div></div>",
     ],
 )
