@@ -64,9 +64,10 @@ class SimHash:
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
         """Exactly one row of each group, unchanged: that with the smallest ``doc_id``, a null counting as largest."""
-        identity = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("digest"))
-        key = unused_name()
-        rows = docs.withColumn(key, identity)
+        # With nullable fields, as the stored keys have, the join needs no cast and reuses the shuffle of the texts.
+        key, id_type = unused_name(), docs.schema["doc_id"].dataType.simpleString()
+        identity = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+        rows = docs.withColumn(key, identity.cast(f"struct<unnamed: boolean, doc_id: {id_type}, digest: long>"))
         classes = self._linked_classes(self.with_fingerprint(rows), key)
         keepers = classes.groupBy("root").agg(F.min(key).alias(key)).select(key)
         return rows.dropDuplicates([key]).join(keepers, key, "left_semi").drop(key)

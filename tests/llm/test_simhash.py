@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,9 @@ from cardsift.llm import queries
 from cardsift.llm.bit_slices import close_pairs
 from cardsift.llm.components import LINK_SCHEMA, connected_components
 from cardsift.llm.simhash import SimHash
+from cardsift.session import overridden
 from cardsift.sources.tables import small_table
+from tests.comparing import physical_plan
 from tests.llm.corpus import rows_of
 
 
@@ -78,7 +81,10 @@ def test_fingerprints_and_groups_equal_brute_force(spark, odd_corpus):
     assert Counter(map(tuple, queries.near_duplicates(spark, odd_corpus).collect())) == expected
 
 
-def test_one_row_of_each_group_stays_whatever_the_ids(spark):
+def test_one_row_of_each_group_stays_whatever_the_ids_and_texts_are_shuffled_once(spark):
     rows = [(5, "a b c"), (5, "a b c"), (7, "A  b c"), (None, "a b c"), (5, "d e f"), (None, "g h"), (9, ""), (8, None)]
-    kept = SimHash().deduplicate(small_table(spark, rows, "doc_id long, text string")).collect()
-    assert Counter(map(tuple, kept)) == Counter([(5, "a b c"), (5, "d e f"), (None, "g h"), (8, None)])
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        kept = SimHash().deduplicate(small_table(spark, rows, "doc_id long, text string"))
+        assert len(re.findall(r"\) Exchange\nInput .*first#", physical_plan(kept))) == 1
+        assert not re.search(r"\) Exchange\nInput .*text#", physical_plan(kept))
+    assert Counter(map(tuple, kept.collect())) == Counter([(5, "a b c"), (5, "d e f"), (None, "g h"), (8, None)])
