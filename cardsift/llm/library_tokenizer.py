@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import json
 import os
+import string
 from functools import cached_property
 
 import numpy as np
@@ -13,31 +14,30 @@ from tokenizers import Tokenizer
 from cardsift.llm.blocks import TextBlock
 from cardsift.llm.piece_cache import PieceCache
 
-# First bytes of the characters that cannot be white space. Beyond ASCII, all white space starts C2, E1, E2 or E3.
-_STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
+_BEFORE_FIRST, _BEFORE_SECOND = 1, 2
 
 
 class LibraryTokenizer:
     """Gives the ids that the library gives for each whole text, with special tokens read as ordinary text.
 
-    A plain byte-level BPE always starts a token at the white space right before a visible character. Its texts are
-    cut there, so that the library sees a word once and not at each occurrence. Other tokenizers get uncut texts.
+    The texts of a plain byte-level BPE are cut into words where it would start a token anyway, so that the library
+    sees a word once and not at each occurrence. Other tokenizers get uncut texts.
     """
 
     def __init__(self, definition: str) -> None:
         self._definition = definition
-        self._cuts_at_words = _is_plain_byte_level(json.loads(definition))
+        self._cuts = _word_cuts() * _is_plain_byte_level(json.loads(definition))
         self._cache = PieceCache()
         self.largest_id = max(Tokenizer.from_str(definition).get_vocab().values())
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text in them."""
+        cuts = self._cuts.take(block.data[:-1].astype(np.uint16) << 8 | block.data[1:])
         starts = np.zeros(len(block.data) + 1, bool)
-        if self._cuts_at_words:
-            gaps = np.flatnonzero((block.data[:-1] == ord(" ")) | (block.data[:-1] == ord("\n")))
-            starts[gaps] = _STARTS_VISIBLE[block.data[gaps + 1]]
-            # What follows the last byte of a text belongs to the next one.
-            starts[block.offsets[1:] - 1] = False
+        starts[:-2] = cuts == _BEFORE_FIRST
+        # What follows the last byte of a text belongs to the next one.
+        starts[block.offsets[1:] - 1] = False
+        starts[1:-1] |= cuts == _BEFORE_SECOND
         starts[block.offsets] = True
         return self._cache.encode(block, np.flatnonzero(starts[:-1]), self._encode_pieces)
 
@@ -61,6 +61,18 @@ class LibraryTokenizer:
         return tokenizer
 
 
+def _word_cuts() -> np.ndarray:
+    """For each pair of bytes, where a token is sure to start.
+
+    That is at white space before a visible character, and at punctuation after a letter. Beyond ASCII, all white
+    space begins with one of the bytes C2, E1, E2 and E3.
+    """
+    cuts = np.zeros((256, 256), np.uint8)
+    cuts[np.ix_(list(b" \n"), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])] = _BEFORE_FIRST
+    cuts[np.ix_(list(string.ascii_letters.encode()), list(string.punctuation.encode()))] = _BEFORE_SECOND
+    return cuts.ravel()
+
+
 def _is_plain_byte_level(definition: dict) -> bool:
     splitter = definition.get("pre_tokenizer") or {}
     return (
