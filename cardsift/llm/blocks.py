@@ -19,6 +19,8 @@ from cardsift.llm.ragged import binary_array, binary_parts, offsets_of
 BLOCK_BYTES = 2 << 20
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 
 @dataclass(frozen=True)
 class Words:
@@ -80,8 +82,11 @@ def annotate(
 ) -> DataFrame:
     """Add the columns of ``schema``, for each of which ``describe`` returns one value per text of a block.
 
-    Nothing is shuffled, and only the text column leaves the JVM.
+    Nothing is shuffled, and only the text column leaves the JVM. Spark would hand it over 64 MB at a time, which
+    both sides hold several copies of, so a session that sets no size for Arrow batches is given a smaller one.
     """
+    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES, "3900k")
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 
@@ -90,6 +95,9 @@ def annotate(
             for block in text_blocks(texts, block_bytes):
                 columns = [pa.array(values, field.type) for values, field in zip(describe(block), fields, strict=True)]
                 yield pa.StructArray.from_arrays(columns, fields=fields)
+            # A worker outlives its task, and its allocators would keep all that they ever needed.
+            for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+                pool.release_unused()
 
     # Spark would run a deterministic function a second time for any filter on its result.
     described = F.arrow_udf(describe_batches, struct).asNondeterministic()(whole_text(column))
