@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -77,16 +77,23 @@ def text_blocks(texts: pa.Array, block_bytes: int = BLOCK_BYTES) -> Iterator[Tex
         first = last
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Give a session that sets no size for Arrow batches a small one.
+
+    Spark would hand texts over 64 MB at a time, and both sides hold several copies of a batch.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "3900k")
+
+
 def annotate(
     rows: DataFrame, column: str, schema: str, describe: Callable[[TextBlock], Sequence], block_bytes: int = BLOCK_BYTES
 ) -> DataFrame:
     """Add the columns of ``schema``, for each of which ``describe`` returns one value per text of a block.
 
-    Nothing is shuffled, and only the text column leaves the JVM. Spark would hand it over 64 MB at a time, which
-    both sides hold several copies of, so a session that sets no size for Arrow batches is given a smaller one.
+    Nothing is shuffled, and only the text column leaves the JVM.
     """
-    if rows.sparkSession.conf.get(_BATCH_BYTES, None) is None:
-        rows.sparkSession.conf.set(_BATCH_BYTES, "3900k")
+    prefer_small_batches(rows.sparkSession)
     struct = StructType.fromDDL(schema)
     fields = list(to_arrow_schema(struct))
 

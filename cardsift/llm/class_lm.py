@@ -3,9 +3,9 @@
 The probability of a token is that of its class after the previous token's class, times that of the token within
 its class. Tokens are the runs between ASCII white space, with A-Z in lower case, and one end token per text.
 
-All counts cover every training text, and every word keeps its own exact count in a distributed vocabulary. For
-clustering, the most frequent words are symbols of their own, and all other words are pooled into symbols by their
-last two bytes. The bigram table therefore has a fixed size, and even a word that was never seen has a class.
+All counts cover every training text, and every word keeps its own exact count in a distributed vocabulary. Words
+that occur often enough find their classes by their own neighbours; see ``word_classes``. The others are pooled by
+their last two bytes and clustered as pools, so even a word that was never seen has a class.
 """
 
 from __future__ import annotations
@@ -21,14 +21,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardsift.functions.numbers import literal
-from cardsift.llm.blocks import TextBlock, annotate, text_blocks, whole_text
-from cardsift.llm.exchange import class_bigrams, exchange_classes
-from cardsift.llm.ragged import binary_parts, list_array, list_sums, owners
+from cardsift.llm.blocks import TextBlock, annotate, prefer_small_batches, text_blocks, whole_text
+from cardsift.llm.ragged import list_array, list_sums, owners
+from cardsift.llm.word_classes import END, Symbols, WordClasses, ending_pools
 from cardsift.session import share
 from cardsift.sources.scratch import materialize
 
-# The symbol and the class of the end token, which also stands before each text.
-_END = 0
 _LONGEST_SHARED_WORD = 64
 _WORDS_PER_FLUSH = 1_000_000
 _PARTIAL_SCORES = "n_tokens long, n_known long, base double, score double, rare array<struct<word: binary, n: long>>"
@@ -40,18 +38,24 @@ class ClassSettings:
 
     Attributes:
         classes: The number of word classes.
-        own_symbols: How many of the most frequent words are clustered one by one.
+        own_symbols: The most words that are clustered by their own neighbours, if as many are shared.
+        leading_symbols: How many of them, the most frequent, are exchanged in turn. The rest move all at once.
+        fewest_occurrences: How often any of that rest must occur for its neighbours to be trusted.
         ending_symbols: Into how many symbols the other words are pooled.
-        sweeps: The most sweeps of the exchange algorithm.
+        sweeps: The most sweeps over the leading words and the pools.
+        corpus_sweeps: The most sweeps over the rest. Each takes two passes over the texts.
         discount: What each word's count gives up for the unknown word of its class.
         unigram_prior: What the unigram baseline adds to each count.
         shared_words: How many frequent words of up to 64 bytes are broadcast. The others are joined.
     """
 
     classes: int = 64
-    own_symbols: int = 1536
+    own_symbols: int = 250_000
+    leading_symbols: int = 1536
+    fewest_occurrences: int = 8
     ending_symbols: int = 509
     sweeps: int = 6
+    corpus_sweeps: int = 1
     discount: float = 0.75
     unigram_prior: float = 0.1
     shared_words: int = 250_000
@@ -68,7 +72,8 @@ class ClassBigramModel:
 
     @classmethod
     def fit(cls, docs: DataFrame, settings: ClassSettings = ClassSettings()) -> ClassBigramModel:
-        """Count in two passes over ``text``. A null text is its end token, and a repeated row counts each time."""
+        """Learn from all of ``text``. A null text is its end token, and a repeated row counts each time."""
+        prefer_small_batches(docs.sparkSession)
         texts = docs.select(whole_text("text").alias("text"))
         counted = texts.mapInArrow(lambda batches: _count_words(batches, settings), "word binary, ending long, n long")
         vocabulary = materialize(counted.groupBy("word", "ending").agg(F.sum("n").alias("count")))
@@ -77,10 +82,9 @@ class ClassBigramModel:
         words_by_ending[[row.ending for row in by_ending]] = [row.words for row in by_ending]
 
         frequent = _frequent_words(vocabulary, sum(row.n for row in by_ending), settings.shared_words)
-        symbols = Symbols(frequent["word"][: settings.own_symbols].combine_chunks(), settings.ending_symbols)
-        bigrams = _count_bigrams(texts, symbols)
-        tokens = int(bigrams.sum())
-        tables = ScoringTables(settings, frequent, symbols, bigrams, words_by_ending)
+        classes = _cluster(texts, frequent[: settings.own_symbols], settings)
+        tokens = int(classes.bigrams.sum())
+        tables = ScoringTables(settings, frequent, classes, words_by_ending)
         return cls(vocabulary, tokens, int(words_by_ending.sum()) + (tokens > 0), tables)
 
     def score(self, docs: DataFrame, keep: Sequence[str] = ("doc_id",)) -> DataFrame:
@@ -119,21 +123,6 @@ class ClassBigramModel:
         return partial.join(corrections, "row", "left").select(*(value.alias(name) for name, value in columns.items()))
 
 
-@dataclass(frozen=True)
-class Symbols:
-    """What is clustered: the end token, then the pools of word endings, then the most frequent words."""
-
-    words: pa.BinaryArray
-    endings: int
-
-    def __len__(self) -> int:
-        return 1 + self.endings + len(self.words)
-
-    def of(self, words: pa.BinaryArray) -> np.ndarray:
-        own = pc.index_in(words, self.words).fill_null(-1).to_numpy()
-        return 1 + np.where(own >= 0, self.endings + own, _endings(words, self.endings))
-
-
 class ScoringTables:
     """The part of the model whose size is fixed, which is broadcast.
 
@@ -141,20 +130,16 @@ class ScoringTables:
     plus one count goes to the class's unknown word, so the probabilities after any class sum to one.
     """
 
-    def __init__(
-        self, settings: ClassSettings, frequent: pa.Table, symbols: Symbols, bigrams: np.ndarray, by_ending: np.ndarray
-    ) -> None:
-        self.settings, self.symbols = settings, symbols
+    def __init__(self, settings: ClassSettings, frequent: pa.Table, found: WordClasses, by_ending: np.ndarray) -> None:
+        symbols, counts, classes = found.symbols, found.bigrams, len(found.bigrams)
+        self.settings, self.symbols, self.class_of = settings, symbols, found.class_of
         self._words, self._counts = frequent["word"].combine_chunks(), np.append(frequent["count"].to_numpy(), 0)
-        self.class_of = exchange_classes(bigrams, settings.classes, settings.sweeps)
 
-        classes = settings.classes + 1
-        counts = class_bigrams(bigrams, self.class_of, classes)
         self._sizes = counts.sum(axis=1)
         prior = (self._sizes + 1) / (self._sizes.sum() + classes)
         self._transitions = np.log10((counts + classes * prior) / (self._sizes[:, None] + classes))
 
-        pooled = by_ending - np.bincount(_endings(symbols.words, symbols.endings), minlength=symbols.endings)
+        pooled = by_ending - np.bincount(ending_pools(symbols.words, symbols.endings), minlength=symbols.endings)
         members = np.bincount(self.class_of, np.concatenate([[0], pooled, np.ones(len(symbols.words))]), classes)
         self._unknown_weights = settings.discount * members + 1
 
@@ -170,9 +155,9 @@ class ScoringTables:
 
         weights = np.where(counts > 0, counts - self.settings.discount, self._unknown_weights[classes])
         emissions = list_sums(np.log10(weights / (self._sizes[classes] + 1))[tokens], words.offsets)
-        path = np.insert(classes[tokens], words.offsets, _END)
+        path = np.insert(classes[tokens], words.offsets, END)
         transitions = list_sums(self._transitions[path[:-1], path[1:]], words.offsets + np.arange(len(block) + 1))
-        prior, ends = self.settings.unigram_prior, self._sizes[_END]
+        prior, ends = self.settings.unigram_prior, self._sizes[END]
         base = list_sums(np.log10(counts + prior)[tokens], words.offsets) + np.log10(ends + prior)
 
         is_rare = (counts == 0)[tokens]
@@ -183,10 +168,13 @@ class ScoringTables:
         return np.diff(words.offsets) + 1, known, base, emissions + transitions, listed
 
 
-def _endings(words: pa.BinaryArray, pools: int) -> np.ndarray:
-    data, offsets = binary_parts(words)
-    before_last = np.where(np.diff(offsets) > 1, data[offsets[1:] - 2], 0).astype(np.int64)
-    return (before_last * 131 + data[offsets[1:] - 1]) % pools
+def _cluster(texts: DataFrame, own: pa.Table, settings: ClassSettings) -> WordClasses:
+    """Classes for all pools, and for the ``own`` words, of which the most frequent come first."""
+    leading, rest = own[: settings.leading_symbols], own[settings.leading_symbols :]
+    symbols = Symbols(leading["word"].combine_chunks(), settings.ending_symbols)
+    trusted = rest["word"].filter(pc.greater_equal(rest["count"], settings.fewest_occurrences)).combine_chunks()
+    seeded = WordClasses.exchanged_in_turn(texts, symbols, settings.classes, settings.sweeps)
+    return seeded.exchanged_at_once(texts, trusted, settings.corpus_sweeps)
 
 
 def _count_words(batches: Iterator[pa.RecordBatch], settings: ClassSettings) -> Iterator[pa.RecordBatch]:
@@ -199,7 +187,7 @@ def _count_words(batches: Iterator[pa.RecordBatch], settings: ClassSettings) ->
         coded = counts.field("values").dictionary_encode()
         sums = np.bincount(coded.indices, counts.field("counts")).astype(np.int64)
         words = coded.dictionary
-        return pa.record_batch({"word": words, "ending": _endings(words, settings.ending_symbols), "n": sums})
+        return pa.record_batch({"word": words, "ending": ending_pools(words, settings.ending_symbols), "n": sums})
 
     for batch in batches:
         for block in text_blocks(batch["text"]):
@@ -214,21 +202,3 @@ def _frequent_words(vocabulary: DataFrame, tokens: int, size: int) -> pa.Table:
     """Up to ``size`` words, the most frequent first. At most 16 times as many can pass the filter and be ranked."""
     eligible = vocabulary.where((F.col("count") >= tokens / (16 * size)) & (F.length("word") <= _LONGEST_SHARED_WORD))
     return eligible.orderBy(F.desc("count"), "word").limit(size).toArrow()
-
-
-def _count_bigrams(texts: DataFrame, symbols: Symbols) -> np.ndarray:
-    size = len(symbols)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(size * size, np.int64)
-        for batch in batches:
-            for block in text_blocks(batch["text"]):
-                words = block.words()
-                coded = words.values.dictionary_encode()
-                path = np.insert(symbols.of(coded.dictionary)[coded.indices], words.offsets, _END)
-                np.add.at(counts, path[:-1] * size + path[1:], 1)
-        pairs = np.flatnonzero(counts)
-        yield from pa.table({"pair": pairs, "n": counts[pairs]}).to_batches(1 << 16)
-
-    summed = texts.mapInArrow(count, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n")).toArrow()
-    return np.bincount(summed["pair"].to_numpy(), summed["n"].to_numpy(), size * size).reshape(size, size)

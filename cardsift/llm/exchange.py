@@ -30,6 +30,25 @@ def class_bigrams(bigrams: np.ndarray, class_of: np.ndarray, classes: int) -> np
     return membership.T @ bigrams @ membership
 
 
+def log_likelihood(counts: np.ndarray) -> float:
+    """That of the text under its class bigram ``counts``, less a term that is the same for all clusterings."""
+    return _n_log_n(counts).sum() - 2 * _n_log_n(counts.sum(axis=1)).sum()
+
+
+def best_classes(contexts: np.ndarray, current: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """The move of each of many words, all far rarer than their classes, against frozen class bigram ``counts``.
+
+    A row of ``contexts`` counts the classes after a word and then those before it. For such a word the gain of a
+    move is linear in that row. It must exceed the cost of naming the new class, or chance would move rare words.
+    """
+    sizes = counts.sum(axis=1)
+    prior = (sizes + 1) / (sizes + 1).sum()
+    neighbours = np.hstack([counts + prior, counts.T + prior]) / (sizes[:, None] + 1)
+    gains, words = contexts @ np.log(neighbours).T, np.arange(len(contexts))
+    best = 1 + gains[:, 1:].argmax(axis=1)
+    return np.where(gains[words, best] - gains[words, current] > np.log(len(counts)), best, current)
+
+
 def _move(symbol: int, bigrams: np.ndarray, class_of: np.ndarray, counts: np.ndarray) -> None:
     """Take a symbol out of its class and put it into the best one, keeping the class bigram ``counts`` in step."""
     old, doubled = class_of[symbol], bigrams[symbol, symbol]

@@ -11,7 +11,7 @@ import pytest
 
 from cardsift.llm import queries, queries_sql
 from cardsift.llm.class_lm import ClassBigramModel, ClassSettings
-from cardsift.llm.exchange import class_bigrams, exchange_classes
+from cardsift.llm.exchange import best_classes, class_bigrams, exchange_classes
 from tests.comparing import assert_same_rows
 from tests.llm.corpus import column, documents, run_sql
 
@@ -72,6 +72,31 @@ def test_scores_equal_a_token_by_token_computation_and_favour_the_learned_order(
     assert_same_rows(mostly_joined.score(documents(spark, texts)), model.score(documents(spark, texts)))
 
 
+def test_words_beyond_the_leading_ones_find_their_class_by_their_own_neighbours(spark):
+    # The rare words of all three kinds end alike, so their pool cannot tell them apart.
+    rare = [[f"{kind}{number}xy" for number in range(12)] for kind in "dnv"]
+    kinds, random = [common * 30 + own for common, own in zip(GRAMMAR, rare)], Random(1)
+    texts = [" ".join(map(random.choice, kinds * random.randint(1, 3))) for _ in range(1600)]
+    training, held_out = documents(spark, [*texts[:1500], None]), documents(spark, texts[1500:])
+    settings = ClassSettings(classes=3, leading_symbols=10, ending_symbols=17)
+    pooled, swept = (ClassBigramModel.fit(training, replace(settings, corpus_sweeps=sweeps)) for sweeps in (0, 2))
+
+    def classes(model, words):
+        return set(model.tables.class_of[model.tables.symbols.of(pa.array(words, pa.binary()))])
+
+    assert len(classes(pooled, sum(rare, []))) == 1
+    assert sorted(map(sorted, (classes(swept, words) for words in kinds))) == [[1], [2], [3]]
+    assert swept.train_tokens == pooled.train_tokens == len(" ".join(texts[:1500]).split()) + 1501
+    before, after = (sum(column(model.score(held_out), "score")) for model in (pooled, swept))
+    assert after > 0.9 * before
+
+
+def test_a_word_moves_only_on_more_evidence_than_chance_gives():
+    counts = np.array([[0.0, 50, 50], [50, 700, 250], [50, 250, 700]])
+    among_class_two = np.array([0, 0, 1, 0, 0, 1])
+    assert best_classes(np.outer([0, 1, 5], among_class_two) / 2, np.ones(3, int), counts).tolist() == [1, 1, 2]
+
+
 def test_counts_and_unigram_scores_equal_sql_and_the_model_beats_them_on_held_out_texts(spark, odd_corpus):
     scores = queries.perplexity_scores(spark, odd_corpus).toArrow()
     assert_same_rows(scores.drop_columns(["score", "perplexity"]), run_sql(queries_sql.UNIGRAM_SCORES, odd_corpus))
