@@ -15,7 +15,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardsift.llm.blocks import TextBlock, annotate, text_blocks, whole_text
@@ -109,31 +109,36 @@ class LanguageIdentifier:
     def fit(
         cls, labelled: DataFrame, order: int = 4, docs_per_language: int = 2000, max_grams: int = 1_000_000
     ) -> LanguageIdentifier:
-        """Learn from ``text`` and ``lang``. Rows without either teach nothing, and repeated rows count once.
+        """Learn from ``text`` and ``lang``. Rows without either teach nothing, and copies of a text count once.
 
         Args:
             labelled: The training documents. ``doc_id`` only draws the sample.
             order: The longest context in bytes, at most 6.
             docs_per_language: The bound on the sample: this many whole documents of each language.
-            max_grams: The bound on the model, which is broadcast: the most frequent n-grams of the sample.
+            max_grams: The bound on the model, which is broadcast: the n-grams that make up the largest share of
+                their own language, so that a language with little text is not crowded out by the others.
         """
         if not 0 <= order <= 6:
             raise ValueError("A context and its byte must fit into seven bytes.")
         rows = labelled.select("doc_id", F.col("lang").cast("string"), whole_text("text").alias("text"))
         sample = bounded_sample(rows.dropna(subset="lang"), docs_per_language, ["doc_id", "text"], by="lang")
+        language_bytes = F.sum(F.octet_length("text")).over(Window.partitionBy("lang"))
+        texts = sample.select("lang", "text").distinct().withColumn("total", language_bytes)
 
         def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for lang in batch["lang"].unique():
-                    for block in text_blocks(batch["text"].filter(pc.equal(batch["lang"], lang))):
+                    own = batch.filter(pc.equal(batch["lang"], lang))
+                    for block in text_blocks(own["text"]):
                         grams, counts = np.unique(byte_grams(block, order), return_counts=True)
-                        yield pa.record_batch([pa.repeat(lang, len(grams)), grams, counts], ["lang", "gram", "n"])
+                        labels = {name: pa.repeat(own[name][0], len(grams)) for name in ("lang", "total")}
+                        yield pa.record_batch({**labels, "gram": grams, "n": counts})
 
         counts = (
-            sample.mapInArrow(count_grams, "lang string, gram long, n long")
-            .groupBy("lang", "gram")
+            texts.mapInArrow(count_grams, "lang string, total long, gram long, n long")
+            .groupBy("lang", "total", "gram")
             .agg(F.sum("n").alias("n"))
-            .orderBy(F.desc("n"), "gram", "lang")
+            .orderBy(F.desc(F.col("n") / F.col("total")), "gram", "lang")
             .limit(max_grams)
         )
         languages = counts.toArrow().to_pandas().groupby("lang")

@@ -81,6 +81,18 @@ def test_a_tie_goes_to_the_first_language_and_no_label_teaches_nothing(spark):
     assert LanguageIdentifier.fit(documents(spark, ["text"], None)).predict(twins).first().lang_pred == "und"
 
 
+def test_a_language_with_little_text_keeps_its_place_in_a_bounded_model(spark):
+    plenty = documents(spark, [f"the quick brown fox jumps over the lazy dog {number}" for number in range(50)], "en")
+    little = documents(spark, ["hyvää yötä"], "fi")
+    model = LanguageIdentifier.fit(plenty.union(little), max_grams=40)
+    assert column(model.predict(documents(spark, ["the lazy fox", "yötä"])), "lang_pred") == ["en", "fi"]
+
+
+def test_copies_of_a_text_teach_no_more_than_one(spark):
+    once, copied = (LanguageIdentifier.fit(documents(spark, TRAINING + TRAINING[:1] * copies)) for copies in (0, 40))
+    assert copied.code_lengths(block_of(TRAINING)) == pytest.approx(once.code_lengths(block_of(TRAINING)))
+
+
 def test_a_script_that_no_model_compresses_can_be_turned_away(spark):
     model, docs = LanguageIdentifier({"xx": tree_of(TRAINING, 2)}, 2), documents(spark, ["abra", "слово"])
     assert column(model.predict(docs, max_bits_per_byte=8), "lang_pred") == ["xx", "und"]
