@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from cardsift.llm.blocks import BLOCK_BYTES, TextBlock, annotate, unused_name, whole_text
 from cardsift.llm.fm_index import FMIndex
-from cardsift.llm.ragged import list_array, owners, ranges
+from cardsift.llm.ragged import list_array, offsets_of, owners, ranges
 from cardsift.operators.ordering import running_totals
 from cardsift.session import share
 from cardsift.sources.scratch import materialize
@@ -26,6 +27,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 # In the indexed text, this symbol follows every document, and the words are numbered from the next one up.
 _DOCUMENT_END = 1
+_WINDOWS_AT_ONCE = 1 << 16
 
 
 def find_overlap(
@@ -33,7 +35,7 @@ def find_overlap(
     benchmark: DataFrame,
     window: int = 10,
     shard_bytes: int = BLOCK_BYTES,
-    benchmark_bytes: int = 4 << 20,
+    benchmark_bytes: int = 24 << 20,
 ) -> DataFrame:
     """Add what each document shares with the benchmark.
 
@@ -106,7 +108,7 @@ def _benchmark_parts(benchmark: DataFrame, part_bytes: int) -> Iterator[pa.Table
 
 
 class _Windows:
-    """The distinct windows of some benchmark items, and the items from which each comes."""
+    """The distinct windows of some benchmark items, as ranges of their words, and the items from which each comes."""
 
     def __init__(self, items: pa.Table, length: int) -> None:
         words = TextBlock(items["text"].combine_chunks()).words(_SEPARATORS)
@@ -114,16 +116,21 @@ class _Windows:
         counts = np.where(sizes > 0, np.maximum(sizes - length + 1, 1), 0)
         item_of = np.repeat(np.arange(len(sizes)), counts)
         ends = ranges(words.offsets[1:] - counts + 1, counts)
-        # Rows of word numbers; a short window is padded on the left with -1.
-        numbers = np.append(coded.indices.to_numpy(), np.int32(-1))
-        places = (ends - back for back in range(length, 0, -1))
-        rows = np.column_stack([numbers[np.where(place >= words.offsets[item_of], place, -1)] for place in places])
-
-        self._vocabulary = coded.dictionary
+        starts = ends - np.minimum(sizes, length)[item_of]
+        numbers = coded.indices.to_numpy()
+
+        # Word by word, windows that have been equal so far share a number.
+        window_of = np.zeros(len(ends), np.int64)
+        for place in (starts + ahead for ahead in range(length)):
+            word = np.where(place < ends, numbers.take(place, mode="clip") + 1, 0)
+            window_of, distinct = pd.factorize(window_of << 32 | word)
+        self._starts, self._ends = np.empty((2, len(distinct)), np.int32)
+        self._starts[window_of], self._ends[window_of] = starts, ends
+
+        self._length, self._numbers, self._vocabulary = length, numbers, coded.dictionary
         self._item_ids = items["item_id"].combine_chunks()
-        self._rows, window_of = np.unique(rows, axis=0, return_inverse=True)
         named = self._item_ids.is_valid().to_numpy(zero_copy_only=False)[item_of]
-        self._items = _distinct_lists(window_of[named], item_of[named], len(self._rows))
+        self._items = _distinct_lists(window_of[named], item_of[named], len(distinct))
 
     def find(self, shard: TextBlock) -> tuple[np.ndarray, pa.Array, pa.Array]:
         """Each document's number of words, merged spans and items."""
@@ -131,14 +138,16 @@ class _Windows:
         coded = words.values.dictionary_encode()
         index = FMIndex(np.insert(coded.indices.to_numpy() + _DOCUMENT_END + 1, words.offsets[1:], _DOCUMENT_END))
 
-        symbols = pc.add(pc.index_in(self._vocabulary, coded.dictionary), _DOCUMENT_END + 1).fill_null(-1)
-        phrases = np.append(symbols.to_numpy(), 0).astype(np.int32)[self._rows]
-        possible = np.flatnonzero((phrases >= 0).all(axis=1))
-        first, counts = index.search(phrases[possible])
+        in_shard = pc.add(pc.index_in(self._vocabulary, coded.dictionary), _DOCUMENT_END + 1).fill_null(0)
+        symbols = in_shard.to_numpy().astype(np.int32)[self._numbers]
+        absent = offsets_of(symbols == 0)
+        possible = np.flatnonzero(absent[self._starts] == absent[self._ends])
+        portions = np.array_split(possible, len(possible) // _WINDOWS_AT_ONCE + 1)
+        first, counts = np.hstack([index.search(self._phrases(symbols, portion)) for portion in portions])
         positions, windows = index.locate(ranges(first, counts)), np.repeat(possible, counts)
 
         doc_starts = words.offsets + np.arange(len(words.offsets))
-        starts, ends = _covered_runs(positions, np.repeat((phrases[possible] > 0).sum(axis=1), counts))
+        starts, ends = _covered_runs(positions, self._ends[windows] - self._starts[windows])
         docs = np.searchsorted(doc_starts, starts, "right") - 1
         fields = {
             "first_word": starts - doc_starts[docs],
@@ -150,6 +159,11 @@ class _Windows:
         seen = _distinct_lists(np.searchsorted(doc_starts, positions, "right") - 1, windows, len(shard))
         return np.diff(words.offsets), spans, self._items_of(seen)
 
+    def _phrases(self, symbols: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """A row of symbols for each of these windows; a short one is padded on the left with zeros."""
+        places = self._ends[windows, None] + np.arange(-self._length, 0)
+        return np.where(places >= self._starts[windows, None], symbols.take(places, mode="clip"), 0)
+
     def _items_of(self, windows: pa.ListArray) -> pa.ListArray:
         item_ids = [[] for _ in range(len(windows))]
         for doc in np.unique(owners(windows.offsets.to_numpy())):
@@ -160,8 +174,9 @@ class _Windows:
 
 def _distinct_lists(keys: np.ndarray, values: np.ndarray, size: int) -> pa.ListArray:
     """For each key below ``size``, its distinct values."""
-    pairs = np.unique(keys << 32 | values)
-    return list_array(pairs & 0xFFFFFFFF, np.searchsorted(pairs >> 32, np.arange(size + 1)))
+    pairs = np.sort(keys << 32 | values)
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return list_array((pairs & 0xFFFFFFFF).astype(np.int32), np.searchsorted(pairs >> 32, np.arange(size + 1)))
 
 
 def _covered_runs(starts: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

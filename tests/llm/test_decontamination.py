@@ -52,6 +52,15 @@ def test_spans_are_merged_and_cut_alike_for_any_size_of_shard_and_benchmark_part
     assert sorted(in_parts.collect()) == sorted(whole.collect())
 
 
+def test_a_benchmark_of_many_megabytes_is_searched_in_one_pass(spark):
+    words = np.random.default_rng(0).integers(1000, 1100, (4000, 300)).astype(str)
+    benchmark = small_table(spark, enumerate(map(" ".join, words)), ITEMS)
+    texts = [" ".join(map(str, range(1000, 1100))), " ".join([*words[0, :12], "and", *words[-1, -10:], *words[7, :9]])]
+    found = find_overlap(documents(spark, texts), benchmark)
+    assert not found.inputFiles()
+    assert sorted(found.select("n_hit", "item_ids").collect()) == [(0, []), (22, ["0", "3999"])]
+
+
 def test_an_empty_benchmark_leaves_all_documents_clean(spark):
     found = find_overlap(documents(spark, ["a b", None]), small_table(spark, [], ITEMS))
     assert sorted(found.select("n_words", "n_hit", "contaminated").collect()) == [(0, 0, False), (2, 0, False)]
