@@ -45,7 +45,7 @@ _LONG_NUMBER = re.compile(r"(?<=&#)0*([0-9]{1,8})[0-9]*")
 
 @dataclass(eq=False, slots=True)
 class Element:
-    """``names`` holds the class, id and role. ``block`` is the nearest element that is one, itself included."""
+    """``names`` says what its attributes call it. ``block`` is the nearest element that is one, itself included."""
 
     tag: str
     parent: Element | None = field(default=None, repr=False)
@@ -116,8 +116,7 @@ class _Builder:
             return
 
         attributes = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(source)}
-        names = " ".join(filter(None, map(attributes.get, ("class", "id", "role"))))
-        parent = self._current
+        names, parent = _names(attributes), self._current
         is_hidden = parent.is_hidden or tag in _UNSEEN or _hides(attributes)
         element = Element(tag, parent, names, is_hidden, parent.is_link or tag == "a" and "href" in attributes)
         element.block = element if tag in _BLOCKS else parent.block
@@ -139,6 +138,13 @@ class _Builder:
             self._in_block = False
 
 
+def _names(attributes: dict[str, str]) -> str:
+    """A label for screen readers counts only if it is one word; a longer one is apt to be a title."""
+    label = attributes.get("aria-label", "")
+    names = [*map(attributes.get, ("class", "id", "role", "itemprop")), label if label.isalpha() else None]
+    return " ".join(filter(None, names))
+
+
 def _hides(attributes: dict[str, str]) -> bool:
     by_style = bool(_HIDING_STYLE.search(attributes.get("style", "")))
     return by_style or "hidden" in attributes or attributes.get("aria-hidden") == "true"

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -30,6 +30,16 @@ _FURNITURE = _COMMENTS.union(
 # Classes such as "has-sidebar" or "tag-social" say something about an element, but not what it is.
 _QUALIFIER = re.compile(r"(?:^|[\s_-])(?:category|has|no|tag|with|without)[_-]\S*")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+# What is often joined to such a word without a hyphen, as in "sitefooter" or "adbox".
+_AFFIXES = re.compile(
+    r"^(?:bottom|left|main|page|reader|right|site|sub|top|user)"
+    r"|(?:area|bar|block|box|container|links|list|section|slot|unit|wrap|wrapper)$"
+)
+_THREAD_HEADING = re.compile(
+    r"(?:(?:\d+ )?(?:reader |user )?comments?|\d+ (?:replies|responses)|(?:add|leave|post) a (?:comment|reply))"
+    r"(?: \(\d+\))?:?",
+    re.IGNORECASE,
+)
 
 _SHARE_BY_LEVEL = (1, 1 / 2, 1 / 6, 1 / 9, 1 / 12)
 # The characters from which a paragraph earns its full points, and from which one beside the article belongs to it.
@@ -51,6 +61,7 @@ def main_text(source: str) -> str:
     page = parse_page(source.removeprefix("\ufeff"))
     words = {element: _name_words(element) for element in page.elements}
     paragraphs = _without_furniture(page, words, list(_paragraphs(page, words)))
+    paragraphs = _without_replies(page, _without_thread(page, paragraphs))
     return "\n".join(paragraph.text for paragraph in _ScoredTree(page, words, paragraphs).article())
 
 
@@ -67,8 +78,10 @@ class _Paragraph:
 
 
 def _name_words(element: Element) -> set[str]:
-    named = _NAME_WORD.findall(_QUALIFIER.sub(" ", element.names)) if element.names else ()
-    return {element.tag} if element.tag in HEADINGS else {element.tag, *map(str.lower, named)}
+    if not element.names or element.tag in HEADINGS:
+        return {element.tag}
+    named = set(map(str.lower, _NAME_WORD.findall(_QUALIFIER.sub(" ", element.names))))
+    return {element.tag, *named, *_FURNITURE.intersection(_AFFIXES.sub("", word) for word in named)}
 
 
 def _paragraphs(page: Page, words: dict[Element, set[str]]) -> Iterator[_Paragraph]:
@@ -109,9 +122,42 @@ def _ancestors(element: Element | None) -> Iterator[Element]:
         element = element.parent
 
 
+def _nearest(page: Page, is_wanted: Callable[[Element], bool]) -> dict[Element, Element | None]:
+    """For each element, the innermost wanted one that it is or lies in."""
+    nearest = {}
+    for element in page.elements:
+        nearest[element] = element if is_wanted(element) else nearest.get(element.parent)
+    return nearest
+
+
+def _story_wrappers(
+    page: Page, words: dict[Element, set[str]], paragraphs: list[_Paragraph], furniture: set[Element]
+) -> set[Element]:
+    """The headed content and all around it, if names such as "comments-open" or "sidebar-right" would hide it.
+
+    It must have more prose of its own than is left on the page without it, which a teaser or a site's name has not.
+    """
+
+    def is_content(element: Element) -> bool:
+        return bool(words[element] & _CONTENT) and element.tag not in _FURNITURE and "header" not in words[element]
+
+    hidden_by = _nearest(page, furniture.__contains__)
+    headlines = [each.element for each in paragraphs if each.element.tag == "h1" and hidden_by[each.element]]
+    if not headlines:
+        return set()
+    prose: Counter[Element | None] = Counter()
+    for paragraph in paragraphs:
+        if paragraph.element.tag not in HEADINGS:
+            prose[hidden_by[paragraph.element]] += len(paragraph.text) - paragraph.link_chars
+    stories = filter(None, map(_nearest(page, is_content).get, headlines))
+    story = max(stories, key=lambda each: prose[hidden_by[each]], default=None)
+    return set(_ancestors(story)) if story and prose[hidden_by[story]] > prose[None] else set()
+
+
 def _without_furniture(page: Page, words: dict[Element, set[str]], paragraphs: list[_Paragraph]) -> list[_Paragraph]:
     """Drop what is named as furniture, but for a wrapper around the whole content and an article's own headline."""
     furniture = {element for element in page.elements if words[element] & _FURNITURE}
+    furniture -= _story_wrappers(page, words, paragraphs, furniture)
     prose = _subtree_sums(page, ((each.element, len(each.text) - each.link_chars) for each in paragraphs))
     landmarks = {each for each in page.elements if prose[each] and (each.tag == "h1" or words[each] & _CONTENT)}
     if landmarks <= _inside(page, furniture):
@@ -138,6 +184,36 @@ def _without_furniture(page: Page, words: dict[Element, set[str]], paragraphs: l
     ]
 
 
+def _without_thread(page: Page, paragraphs: list[_Paragraph]) -> list[_Paragraph]:
+    """Drop a heading such as "12 comments" and the rest of its parent, unless the article goes on after it."""
+    threads, highest_later = {}, "h7"
+    for number, paragraph in reversed(list(enumerate(paragraphs))):
+        tag = paragraph.element.tag
+        if tag not in HEADINGS:
+            continue
+        if number and "h1" < tag < highest_later and _THREAD_HEADING.fullmatch(paragraph.text):
+            threads[paragraph.element.parent] = number
+        else:
+            highest_later = min(highest_later, tag)
+    if not threads:
+        return paragraphs
+    thread_of = _nearest(page, threads.__contains__)
+    return [each for n, each in enumerate(paragraphs) if n < threads.get(thread_of[each.element], len(paragraphs))]
+
+
+def _without_replies(page: Page, paragraphs: list[_Paragraph]) -> list[_Paragraph]:
+    """Drop the articles within one that has a headline and a text of its own, which is how HTML marks comments."""
+    articles = [element for element in page.elements if element.tag == "article"]
+    if len(articles) < 2:
+        return paragraphs
+    article_of = _nearest(page, lambda element: element.tag == "article")
+    sizes = Counter(article_of[each.element] for each in paragraphs if len(each.text) > _LOOSE_PARAGRAPH)
+    headed = {article_of[each.element] for each in paragraphs if each.element.tag == "h1"}
+    stories = {article for article in headed if article and sizes[article] > 1}
+    replies = _inside(page, (article for article in articles if article_of[article.parent] in stories))
+    return [each for each in paragraphs if each.element not in replies]
+
+
 class _ScoredTree:
     def __init__(self, page: Page, words: dict[Element, set[str]], paragraphs: list[_Paragraph]) -> None:
         self._page, self._words, self._paragraphs = page, words, paragraphs
@@ -193,7 +269,18 @@ class _ScoredTree:
             if best.tag in CONTAINERS and self._chars[best.parent] > self._chars[best]:
                 break
             best = best.parent
-        return best
+        return best.parent if self._is_boxed_paragraph(best) else best
+
+    def _is_boxed_paragraph(self, best: Element) -> bool:
+        """Whether the winner is just one of several boxes side by side that hold a single paragraph each."""
+        texts = [each for each in self._paragraphs if each.element.tag == "p"]
+        if best.tag != "div" or all(len(each.text) != self._chars[best] for each in texts):
+            return False
+        counts = _subtree_sums(self._page, ((each.element, 1) for each in texts))
+        chars = _subtree_sums(self._page, ((each.element, len(each.text)) for each in texts))
+        alike = (each for each in counts if (each.parent, each.tag, each.names) == (best.parent, best.tag, best.names))
+        boxes = [each for each in alike if counts[each] == 1 and self._chars[each] == chars[each] > _LOOSE_PARAGRAPH]
+        return best in boxes and len(boxes) > 2
 
     def _has_headline(self, best: Element) -> bool:
         inside = _inside(self._page, [best])

@@ -56,6 +56,18 @@ def test_the_article_is_found(page):
         f"<header><h1>Site</h1></header><article><header><h1>Flood</h1><p>By staff</p></header>{STORY}</article>",
         f"<div>Site</div><div><h1>Flood</h1>{STORY}</div><div>{REPLY * 9}</div>",
         f"<div class=header><h1>Site</h1></div><div><h1>Flood</h1><div class=entry-content>{STORY}</div></div>",
+        f"<nav>{LINKS}</nav><article class='post comments-open'><h1>Flood</h1>{STORY}</article><footer>End</footer>",
+        f"<main><article class='post share-enabled'><header><h1>Flood</h1></header>{STORY}</article></main>",
+        f"<div id=main><div class=sidebar-right><article><h1>Flood</h1>{STORY}</article><aside>{CHATTER}</aside>",
+        f"<div><h1>Site</h1></div><div class=sidebar-layout><article><h1>Flood</h1>{STORY}</article></div>",
+        f"<div><h1>Flood</h1>{STORY}</div><div class=sidebar><article><h1>Drought</h1><p>{LINES[0]}</article></div>",
+        f"<div><div><h1>Flood</h1>{STORY}</div><div><h3>Comments</h3>{CHATTER}<h3>Leave a reply</h3></div></div>",
+        f"<article><h1>Flood</h1>{STORY}<h2>12 Comments</h2><h4>Sam wrote</h4>{REPLY * 4}</article>",
+        f"<article><h1>Flood</h1>{STORY}<section>{f'<article>{REPLY}</article>' * 4}</section></article>",
+        f"<div><h1>Flood</h1>{''.join(f'<div><div><p>{line}</div></div>' for line in LINES)}</div><div>{LINKS}</div>",
+        f"<div><h1>Flood</h1>{FIRST}<div class=adbox>Buy</div>{SECOND}<div id=usercomments>{CHATTER}</div></div>",
+        f"<div><h1>Flood</h1>{FIRST}<div aria-label=Advertisement>Buy</div>{SECOND}<p itemprop=comment>Nice</div>",
+        f"<div aria-label='The social side of floods'><h1>Flood</h1>{STORY}</div>",
     ],
 )
 def test_the_headline_stays_and_the_site_name_goes(page):
@@ -79,6 +91,11 @@ def test_text_is_decoded_and_broken_markup_is_survived(page, text):
     assert main_text(page) == text
 
 
+def test_a_section_about_comments_stays_if_the_article_goes_on():
+    page = f"<article><h1>Syntax</h1><h2>Comments</h2>{FIRST}<h2>Strings</h2>{SECOND}</article>"
+    assert main_text(page).split("\n") == ["Syntax", "Comments", *LINES[:2], "Strings", *LINES[2:]]
+
+
 def test_the_given_pages_yield_their_article_element(spark, medium_tables):
     def article(page):
         blocks = re.split("</?(?:p|h1|br)>", re.search("<article>(.*)</article>", page["html"], re.DOTALL)[1])
