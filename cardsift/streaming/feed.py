@@ -2,11 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cardsift.schema import FEED_COLUMNS, FEED_SCHEMA, schema_of
 from cardsift.sources.growing_tables import BatchLog
@@ -32,13 +31,19 @@ class FeedJob(StreamJob):
         """
         feed = parquet_stream(self.spark, self.inbox, schema_of(self.columns))
         feed = feed if wanted is None else feed.where(wanted)
-        return feed.mapInArrow(_without_near_copies, feed.schema).dropDuplicates(["id"])
+        return without_nearby_copies(feed).dropDuplicates(["id"])
+
+
+def without_nearby_copies(payments: DataFrame) -> DataFrame:
+    """Keep one row per id in each Arrow batch, without a shuffle or state. Only the ids leave the JVM."""
 
+    @F.arrow_udf("boolean")
+    def is_first_in_batch(ids: pa.Array) -> pa.Array:
+        is_first = np.zeros(len(ids), bool)
+        is_first[np.unique(ids.to_numpy(), return_index=True)[1]] = True
+        return pa.array(is_first)
 
-def _without_near_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        _, firsts = np.unique(batch["id"].to_numpy(), return_index=True)
-        yield batch.take(firsts)
+    return payments.where(is_first_in_batch.asNondeterministic()("id"))
 
 
 class PaymentLedger(FeedJob):

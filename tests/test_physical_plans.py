@@ -12,6 +12,7 @@ from cardsift.plans import cards, cleaning, incremental, risk, scorers, summarie
 from cardsift.session import overridden
 from cardsift.sources.scratch import materialize
 from cardsift.sources.tables import card_feed
+from cardsift.streaming.feed import without_nearby_copies
 from tests.comparing import physical_plan
 
 
@@ -57,3 +58,12 @@ def test_copies_collapse_before_their_one_shuffle(spark, small_tables):
 def test_both_card_features_share_one_shuffle_and_one_sort(spark, small_tables):
     plan = physical_plan(with_card_features(materialize(card_payments(card_feed(spark, small_tables), "amount"))))
     assert (steps(plan, "Exchange"), steps(plan, "Sort"), steps(plan, "Window")) == (1, 1, 1)
+
+
+def test_a_storm_of_retries_is_thinned_in_its_task_and_only_ids_reach_python(spark):
+    storm = spark.range(0, 6000, numPartitions=2).selectExpr("id % 3 AS id", "id % 3 * 1.5D AS amount")
+    thinned = without_nearby_copies(storm)
+    plan = physical_plan(thinned)
+    assert steps(plan, "Exchange") == steps(plan, "MapInArrow") == 0
+    assert re.search(r"is_first_in_batch\(\(id#\d+L % 3\)\)", plan)
+    assert sorted(thinned.collect()) == sorted([(0, 0.0), (1, 1.5), (2, 3.0)] * 2)
