@@ -35,6 +35,7 @@ EQUIVALENT_PHRASES = (
     (r"\b(?:gnu )?affero (?:general public license|gpl)", "agpl"),
     (r"\b(?:gnu )?(?:lesser|library) (?:general public license|gpl)", "lgpl"),
     (r"\b(?:gnu )?general public license", "gpl"),
+    (r"\b(?:gnu )?free documentation license", "gfdl"),
     (r"\bmozilla public license", "mpl"),
     (r"\beclipse public license", "epl"),
     (r"\bcreative commons\b", "cc"),
@@ -48,8 +49,8 @@ EQUIVALENT_PHRASES = (
 
 _GRANT = (
     r"(?:\b(?<!not )(?<!never )(?<!no longer )(?:(?:licensed|released|distributed|published|provided|available|"
-    r"modify it) under|(?:governed|covered) by|subject to the terms of|spdx license identifier) (?:\S+ ){0,12}?"
-    r"|^license )"
+    r"modify it) under|(?:governed|covered) by|subject to the terms of|file (?:is|are) subject to|"
+    r"spdx license identifier|modify this document under) (?:\S+ ){0,12}?|^license )"
 )
 _VERSION = r"(?: (?:(?:\S+ ){0,9}?v|license )?(\d)(?:\.(\d))?\b)?"
 
@@ -72,6 +73,9 @@ SENTENCES = (
     ("ISC_PERMISSION", r"permission to use copy modify and (?:or )?distribute this software for any purpose with or"),
     ("ISC_KEEP_NOTICE", r"provided that the above copyright notice and this permission notice appear in all copies"),
     ("ISC_NO_WARRANTY", r"software is provided as is and (?:\S+ ){1,6}disclaims? all warranties"),
+    ("HPND_PERMISSION", r"and distribute this software and its documentation for any purpose and without fee"),
+    ("PYTHON_GRANT", r"grants licensee a non ?exclusive royalty free world wide license to reproduce analyze test"),
+    ("ARTISTIC_PREAMBLE", r"copyright holder maintains some (?:semblance of )?artistic control"),
     ("ZLIB_PERMISSION", r"permission is granted to anyone to use this software for any purpose including commercial"),
     ("ZLIB_ORIGIN", r"the origin of this software must not be misrepresented"),
     ("APACHE_NOTICE:$1.$2", _GRANT + r"apache\b" + _VERSION),
@@ -80,10 +84,11 @@ SENTENCES = (
     ("APACHE_OBTAIN", r"you may obtain a copy of the license at"),
     ("APACHE_NO_WARRANTY", r"distributed on an as is basis without warranties or conditions of any kind"),
     ("APACHE_SEE_LICENSE", r"see the license for the specific language governing permissions"),
-    ("GNU_NOTICE:$1:$2.$3", _GRANT + r"([al]?gpl)\b" + _VERSION),
-    ("GNU_TITLE:$1:$2.$3", r"\b([al]?gpl) v(\d)(?:\.(\d))? (?:\d+ )?(?:february|june|november) \d{4}"),
+    ("GNU_NOTICE:$1:$2.$3", _GRANT + r"([al]?gpl|gfdl)\b" + _VERSION),
+    ("GNU_TITLE:$1:$2.$3", r"\b([al]?gpl|gfdl) v(\d)(?:\.(\d))? (?:\d+ )?(?:february|june|november) \d{4}"),
     ("LATER_VERSION", r"\bany later version|(?<=\d )or (?:later|newer)\b"),
     ("GNU_VERBATIM", r"everyone is permitted to copy and distribute verbatim copies of this license document"),
+    ("GNU_HOW_TO_APPLY", r"safest to attach them to the start of each source file"),
     ("GNU_NO_WARRANTY", r"distributed in the hope that it will be useful but without any warranty"),
     ("GNU_SEE_LICENSE", r"see the [al]?gpl for more details"),
     ("GNU_COPY_RECEIVED", r"you should have received a copy of the [al]?gpl"),
@@ -106,6 +111,11 @@ class Rule:
 
 _BSD = "BSD_PERMISSION BSD_SOURCE BSD_BINARY"
 _GNU_TAIL = "(?: GNU_NO_WARRANTY)?(?: GNU_SEE_LICENSE)?(?: GNU_COPY_RECEIVED)?"
+_GNU_HEAD = r"GNU_TITLE:(\w+):(\d\.\d)(?: COPYRIGHT)?(?: TEXT)? GNU_VERBATIM"
+# A whole GNU text names its sister licences and ends in a sample notice, none of which grants anything.
+_GNU_TERMS = r"(?: UNKNOWN| TEXT| COPYRIGHT| LATER_VERSION| GNU_NOTICE:\S+)*+"
+_GNU_BODY = f"{_GNU_TERMS} GNU_HOW_TO_APPLY{_GNU_TERMS} GNU_NO_WARRANTY{_GNU_TAIL}"
+_MOZILLA_TAIL = "(?: APACHE_OBTAIN(?: UNKNOWN| TEXT| COPYRIGHT){0,8} RIGHTS_RESERVED)?"
 _APACHE_TAIL = "(?: APACHE_OBTAIN(?: UNKNOWN)?)?(?: APACHE_NO_WARRANTY)?(?: APACHE_SEE_LICENSE)?"
 
 # A rule uses up the sentences that it matches, so the more specific rules come first.
@@ -119,15 +129,18 @@ RULES = (
     Rule("MIT-0", "permissive", "MIT_PERMISSION NO_WARRANTY"),
     Rule("ISC", "permissive", "ISC_PERMISSION ISC_KEEP_NOTICE ISC_NO_WARRANTY|ISC_NOTICE"),
     Rule("0BSD", "permissive", "ISC_PERMISSION ISC_NO_WARRANTY"),
+    Rule("HPND", "permissive", "HPND_PERMISSION"),
+    Rule("Python-2.0", "permissive", "PYTHON_GRANT(?: COPYRIGHT)?(?: RIGHTS_RESERVED)?"),
+    Rule("LicenseRef-Artistic", "copyleft", "ARTISTIC_PREAMBLE"),
     Rule("Zlib", "permissive", "ZLIB_PERMISSION ZLIB_ORIGIN"),
     Rule("Apache-2.0", "permissive", "APACHE_TITLE APACHE_TERMS"),
     Rule("Apache-$1", "permissive", rf"APACHE_NOTICE:(\d\.\d){_APACHE_TAIL}"),
     Rule("LicenseRef-Apache", "permissive", f"APACHE_NOTICE:{_APACHE_TAIL}"),
+    Rule("$1-$2-only", "copyleft", f"{_GNU_HEAD}(?:{_GNU_BODY})?"),
     Rule("$1-$2-or-later", "copyleft", rf"GNU_NOTICE:(\w+):(\d\.\d) LATER_VERSION{_GNU_TAIL}"),
     Rule("$1-$2-only", "copyleft", rf"GNU_NOTICE:(\w+):(\d\.\d){_GNU_TAIL}"),
-    Rule("$1-$2-only", "copyleft", r"GNU_TITLE:(\w+):(\d\.\d)(?: COPYRIGHT)?(?: TEXT)? GNU_VERBATIM"),
     Rule("LicenseRef-$1", "copyleft", rf"GNU_NOTICE:(\w+):{_GNU_TAIL}"),
-    Rule("$1-$2", "copyleft", r"PUBLIC_LICENSE_NOTICE:(\w+):(\d\.\d)"),
+    Rule("$1-$2", "copyleft", rf"PUBLIC_LICENSE_NOTICE:(\w+):(\d\.\d){_MOZILLA_TAIL}"),
     Rule("LicenseRef-$1", "copyleft", r"PUBLIC_LICENSE_NOTICE:(\w+):"),
     *(
         Rule(name, category, rf"CC_NOTICE:({terms}):{version}")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 from cardsift.llm import queries
 from cardsift.llm.licenses import scan_licenses
 from tests.comparing import physical_plan
@@ -20,6 +22,17 @@ NO_ENDORSEMENT = " * 3. No name may be used to endorse or promote products deriv
 EXTRA_CLAUSE = " * 3. The software must not be run on a Tuesday.\n"
 AS_IS = ' * THIS SOFTWARE IS PROVIDED BY THE AUTHORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES ARE DISCLAIMED.\n'
 
+# The outline of a whole licence text, with a clause about a sister licence and the sample notice.
+GPL_TEXT = """GNU GENERAL PUBLIC LICENSE
+Version 3, 29 June 2007
+
+Everyone is permitted to copy and distribute verbatim copies of this license document. Many terms follow.
+You may combine it with a work licensed under version 3 of the GNU Affero General Public License.
+It is safest to attach them to the start of each source file to most effectively state the exclusion of warranty.
+You can modify it under the terms of the GNU General Public License, version 3, or any later version.
+This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY.
+"""
+
 CASES = [
     (BSD_HEAD + AS_IS, ["BSD-2-Clause"], "permissive"),
     (BSD_HEAD + NO_ENDORSEMENT + AS_IS, ["BSD-3-Clause"], "permissive"),
@@ -38,6 +51,21 @@ CASES = [
         ["LGPL-2.1-or-later"],
         "copyleft",
     ),
+    (GPL_TEXT, ["GPL-3.0-only"], "copyleft"),
+    (GPL_TEXT + "The server is released under the AGPLv3.", ["AGPL-3.0-only", "GPL-3.0-only"], "copyleft"),
+    ("Available under the GNU Free Documentation License, Version 1.3 or later.", ["GFDL-1.3-or-later"], "copyleft"),
+    (
+        "The contents of this file are subject to the Mozilla Public License Version 1.1. You may obtain a copy of "
+        "the License at the usual place. Portions are Copyright (C) 2001 Example. All Rights Reserved.",
+        ["MPL-1.1"],
+        "copyleft",
+    ),
+    (
+        "PSF hereby grants Licensee a nonexclusive, royalty-free, world-wide license to reproduce, analyze, test and "
+        'use it, provided that "Copyright (c) 2001 PSF; All Rights Reserved" is retained.',
+        ["Python-2.0"],
+        "permissive",
+    ),
     ("Released under the GPLv2.", ["GPL-2.0-only"], "copyleft"),
     ("// SPDX-License-Identifier: AGPL-3.0-or-later", ["AGPL-3.0-or-later"], "copyleft"),
     ("This form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
@@ -75,4 +103,5 @@ def test_the_notices_in_the_corpus_are_found_without_python_or_a_shuffle(spark,
     scanned = queries.license_scan(spark, odd_corpus)
     assert [(row.doc_id, row.licenses) for row in scanned.collect()] == stated
     assert any(names for _, names in stated)
-    assert not any(node in physical_plan(scanned) for node in ("Python", "Exchange"))
+    nodes = set(re.findall(r"^\(\d+\) (\w+)", physical_plan(scanned), re.MULTILINE))
+    assert {"Scan"} < nodes <= {"Scan", "ColumnarToRow", "Project"}
