@@ -50,7 +50,8 @@ def find_overlap(
         window: The words in a window. An item with fewer is one window.
         shard_bytes: The text that one index covers. It bounds a task's memory and does not change the result.
         benchmark_bytes: How much of the benchmark is broadcast at once, give or take one item. A larger benchmark
-            is searched in several passes over the corpus, with the same result.
+            is searched in several passes over the corpus, with the same result. Preparing a part takes up to about
+            35 times its size in the application's memory, and its broadcast about three times.
     """
     n_words, spans, items, new_spans, new_items = (unused_name() for _ in range(5))
     found = docs.withColumns({spans: F.array().cast(_SPANS), items: F.array().cast("array<string>")})
