@@ -15,7 +15,7 @@ from pyspark.sql.types import StructType
 
 from cardsift.llm.ragged import binary_array, binary_parts, offsets_of
 
-# A task's working memory is a multiple of this, or of its longest text if that is longer.
+# A task's working memory is a multiple of this. A longer text raises it, unless it is worked through in stretches.
 BLOCK_BYTES = 2 << 20
 ASCII_SPACE = b" \t\n\x0b\x0c\r"
 
@@ -35,8 +35,8 @@ class Words:
 class TextBlock:
     """Consecutive texts, also as one array of UTF-8 bytes and the offsets of the texts in it."""
 
-    def __init__(self, texts: pa.Array) -> None:
-        self.texts = texts
+    def __init__(self, texts: pa.Array, stretch_bytes: int = BLOCK_BYTES) -> None:
+        self.texts, self.stretch_bytes = texts, stretch_bytes
         self.data, self.offsets = binary_parts(texts)
 
     def __len__(self) -> int:
@@ -54,6 +54,30 @@ class TextBlock:
         values = binary_array(letters, offsets_of(ends - starts))
         return Words(values, starts, ends, np.searchsorted(starts, self.offsets))
 
+    def part(self, start: int, end: int) -> TextBlock:
+        """What each text has between two byte positions, without a copy. The last character stays whole."""
+        while end < len(self.data) and (self.data[end] & 0xC0) == 0x80:
+            end += 1
+        return TextBlock(binary_array(self.data, self.offsets.clip(start, end)))
+
+    def stretches(self, find_starts: Callable[[TextBlock], np.ndarray], overlap: int = 0) -> Iterator[tuple[int, int]]:
+        """Byte ranges that cover the block, and cut a long text of its own into parts of about ``stretch_bytes``.
+
+        Args:
+            find_starts: Where the units start that must stay whole, such as words. It may look one character ahead.
+            overlap: How many units a stretch repeats of the one before. Each has at least one more.
+        """
+        start, reach = 0, self.stretch_bytes
+        while len(self) == 1 and start + reach < len(self.data):
+            # The last start may be due to the cut alone.
+            starts = start + find_starts(self.part(start, start + reach))[:-1]
+            if len(starts) > overlap + 1:
+                yield start, starts[-1]
+                start, reach = starts[-1 - overlap], self.stretch_bytes
+            else:
+                reach *= 2
+        yield start, len(self.data)
+
     def code_point_positions(self, texts: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Byte positions in the block as code points from the start of the numbered texts."""
         continuations = np.flatnonzero((self.data & 0xC0) == 0x80)

@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -40,6 +41,14 @@ def byte_grams(block: TextBlock, order: int) -> np.ndarray:
     return grams
 
 
+def _stretches_of_grams(block: TextBlock, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The ``byte_grams`` in portions of bounded size however long a text is, each with the offsets of all texts."""
+    for start in range(0, len(block.data), block.stretch_bytes):
+        context, end = max(start - order, 0), start + block.stretch_bytes
+        grams = byte_grams(block.part(context, end), order)
+        yield grams[start - context : end - context], block.offsets.clip(start, end) - start
+
+
 def _last_bytes(count: int) -> int:
     return (1 << 8 * count) - 1
 
@@ -129,8 +138,9 @@ class LanguageIdentifier:
             for batch in batches:
                 for lang in batch["lang"].unique():
                     own = batch.filter(pc.equal(batch["lang"], lang))
-                    for block in text_blocks(own["text"]):
-                        grams, counts = np.unique(byte_grams(block, order), return_counts=True)
+                    stretches = (_stretches_of_grams(block, order) for block in text_blocks(own["text"]))
+                    for stretch, _ in chain.from_iterable(stretches):
+                        grams, counts = np.unique(stretch, return_counts=True)
                         labels = {name: pa.repeat(own[name][0], len(grams)) for name in ("lang", "total")}
                         yield pa.record_batch({**labels, "gram": grams, "n": counts})
 
@@ -158,9 +168,12 @@ class LanguageIdentifier:
 
     def code_lengths(self, block: TextBlock) -> np.ndarray:
         """The bits of each text (rows) in each language (columns)."""
-        gram_of, grams = pd.factorize(byte_grams(block, self.order), size_hint=1 << 16)
-        per_byte = (tree.code_lengths(grams).take(gram_of) for tree in self.trees.values())
-        return np.column_stack([list_sums(bits, block.offsets) for bits in per_byte])
+        totals = np.zeros((len(block), len(self.trees)))
+        for stretch, offsets in _stretches_of_grams(block, self.order):
+            gram_of, grams = pd.factorize(stretch, size_hint=len(stretch) // 32)
+            per_byte = (tree.code_lengths(grams).take(gram_of) for tree in self.trees.values())
+            totals += np.column_stack([list_sums(bits, offsets) for bits in per_byte])
+        return totals
 
     def _identify(self, block: TextBlock, max_bits_per_byte: float) -> tuple:
         if not self.trees:

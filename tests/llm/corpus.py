@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import tracemalloc
 import zlib
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from pathlib import Path
 
 import duckdb
@@ -11,7 +12,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.llm.blocks import TextBlock
+from cardsift.llm.blocks import BLOCK_BYTES, TextBlock
 from cardsift.sources.tables import small_table
 
 DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -32,8 +33,19 @@ ODD_TEXTS = [
 ]
 
 
-def block_of(texts: Sequence[str]) -> TextBlock:
-    return TextBlock(pa.array(texts, pa.string()))
+def block_of(texts: Sequence[str], stretch_bytes: int = BLOCK_BYTES) -> TextBlock:
+    return TextBlock(pa.array(texts, pa.string()), stretch_bytes)
+
+
+def memory_per_byte(work: Callable[[TextBlock], object]) -> float:
+    """The most that Python and NumPy hold at once for a text of a hundred stretches, relative to its size."""
+    block = block_of(["a long text goes on and on " * 60_000], stretch_bytes=1 << 14)
+    tracemalloc.start()
+    try:
+        work(block)
+        return tracemalloc.get_traced_memory()[1] / len(block.data)
+    finally:
+        tracemalloc.stop()
 
 
 def documents(spark: SparkSession, texts: Sequence[str | None], lang: str | None = "en") -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from cardsift.llm import queries
 from cardsift.llm.language_id import ContextTree, LanguageIdentifier, byte_grams
 from cardsift.llm.sampling import bounded_sample
-from tests.llm.corpus import block_of, column, documents, rows_of
+from tests.llm.corpus import block_of, column, documents, memory_per_byte, rows_of
 
 TRAINING = ["abracadabra", "", "a cab, a bar", "ärger"]
 
@@ -44,13 +44,19 @@ def plain_code_length(training, text, order):
     return bits
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 5, 1000])
 @pytest.mark.parametrize("order", [0, 2, 6])
-def test_code_lengths_equal_those_of_a_byte_by_byte_coder(order):
+def test_code_lengths_equal_those_of_a_byte_by_byte_coder(order, stretch_bytes):
     texts = ["abracadabra", "", "b", "cabra zürich", "ärbar"]
-    bits = LanguageIdentifier({"xx": tree_of(TRAINING, order)}, order).code_lengths(block_of(texts))[:, 0]
+    model = LanguageIdentifier({"xx": tree_of(TRAINING, order)}, order)
+    bits = model.code_lengths(block_of(texts, stretch_bytes))[:, 0]
     assert bits == pytest.approx([plain_code_length(TRAINING, text, order) for text in texts])
 
 
+def test_a_long_text_is_coded_in_less_memory_than_it_takes_itself():
+    assert memory_per_byte(LanguageIdentifier({"xx": tree_of(TRAINING, 4)}, 4).code_lengths) < 1
+
+
 @pytest.mark.parametrize("context", [b"abr", b"zab", b"zzz", b"\xff\xff\xff"])
 def test_the_probabilities_after_any_context_sum_to_one(context):
     bits = tree_of(TRAINING, 3).code_lengths(int.from_bytes(context) << 8 | np.arange(256))
