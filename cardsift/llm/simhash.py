@@ -49,7 +49,7 @@ class SimHash:
     def with_fingerprint(self, docs: DataFrame, column: str = "text") -> DataFrame:
         """Add ``fingerprint``, a long that has each bit which over half of the shingles' hashes have."""
         shingle_words, seed = self.shingle_words, self.seed
-        return annotate(docs, column, "fingerprint long", lambda block: [_fingerprints(block, shingle_words, seed)])
+        return annotate(docs, column, "fingerprint long", lambda block: [fingerprints_of(block, shingle_words, seed)])
 
     def groups(self, docs: DataFrame) -> DataFrame:
         """Per row its ``doc_id``, ``fingerprint`` and ``component_id``, the smallest id that links reach from it.
@@ -63,10 +63,14 @@ class SimHash:
         return look_up(prints, labels, "fingerprint").select("doc_id", "fingerprint", "component_id")
 
     def deduplicate(self, docs: DataFrame) -> DataFrame:
-        """Exactly one row of each group, unchanged: that with the smallest ``doc_id``, a null counting as largest."""
+        """Exactly one row of each group, unchanged: that with the smallest ``doc_id``, a null counting as largest.
+
+        Between rows with the same id, a hash of all their values decides, never their order.
+        """
         # With nullable fields, as the stored keys have, the join needs no cast and reuses the shuffle of the texts.
         key, id_type = unused_name(), docs.schema["doc_id"].dataType.simpleString()
-        identity = F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text"))
+        digest = F.xxhash64("text", F.struct("*").dropFields("text").cast("string"))
+        identity = F.struct(F.col("doc_id").isNull(), "doc_id", digest)
         rows = docs.withColumn(key, identity.cast(f"struct<unnamed: boolean, doc_id: {id_type}, digest: long>"))
         classes = self._linked_classes(self.with_fingerprint(rows), key)
         keepers = classes.groupBy("root").agg(F.min(key).alias(key)).select(key)
@@ -107,7 +111,15 @@ class SimHash:
         return np.array([first | second for first, second in combinations(parts, 2)], np.uint64).view(np.int64).tolist()
 
 
-def _fingerprints(block: TextBlock, shingle_words: int, seed: int) -> np.ndarray:
+def fingerprints_of(block: TextBlock, shingle_words: int, seed: int) -> np.ndarray:
+    """Each text's fingerprint. The votes of a long one are added up stretch by stretch."""
+    stretches = block.stretches(lambda part: part.words().starts, overlap=shingle_words - 1)
+    margins = sum(_margins(block.part(start, end), shingle_words, seed) for start, end in stretches)
+    return np.packbits(margins > 0, bitorder="little").view("<i8")
+
+
+def _margins(block: TextBlock, shingle_words: int, seed: int) -> np.ndarray:
+    """Per text and bit, how many more shingles have the bit in their hash than lack it."""
     words = block.words()
     sizes = np.diff(words.offsets)
     counts = np.where(sizes > 0, np.maximum(sizes - shingle_words + 1, 1), 0)
@@ -121,7 +133,7 @@ def _fingerprints(block: TextBlock, shingle_words: int, seed: int) -> np.ndarray
         np.bincount(doc_of << 8 | values, minlength=len(block) << 8).reshape(-1, 256) @ _BITS_OF_BYTE
         for values in hashes.view(np.uint8).reshape(-1, 8).T
     ]
-    return np.packbits(2 * np.hstack(votes) > counts[:, None], bitorder="little").view("<i8")
+    return 2 * np.hstack(votes) - counts[:, None]
 
 
 def _tile_links(tile: pa.Table, radius: int) -> pa.Table:

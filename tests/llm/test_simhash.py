@@ -8,15 +8,17 @@ from collections import Counter
 import numpy as np
 import pytest
 import xxhash
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from cardsift.llm import queries
 from cardsift.llm.bit_slices import close_pairs
 from cardsift.llm.components import LINK_SCHEMA, connected_components
-from cardsift.llm.simhash import SimHash
+from cardsift.llm.simhash import SimHash, fingerprints_of
 from cardsift.session import overridden
 from cardsift.sources.tables import small_table
 from tests.comparing import physical_plan
-from tests.llm.corpus import rows_of
+from tests.llm.corpus import block_of, memory_per_byte, rows_of
 
 
 def plain_fingerprint(text):
@@ -47,6 +49,17 @@ def drifting_fingerprints(count, seed):
     return np.unique(fingerprints)
 
 
+@given(st.text("aB é東\n", max_size=80), st.integers(1, 24))
+@settings(deadline=None)
+def test_a_text_has_the_same_fingerprint_in_stretches_of_any_size(text, stretch_bytes):
+    (fingerprint,) = fingerprints_of(block_of([text], stretch_bytes), 3, 42).view(np.uint64).tolist()
+    assert fingerprint == plain_fingerprint(text)
+
+
+def test_a_long_text_is_hashed_in_less_memory_than_it_takes_itself():
+    assert memory_per_byte(lambda block: fingerprints_of(block, 3, 42)) < 1
+
+
 @pytest.mark.parametrize("radius", [0, 1, 2, 3, 4, 9])
 def test_bit_sliced_comparison_finds_the_pairs_within_each_bucket(radius):
     random = np.random.default_rng(radius)
@@ -88,3 +101,9 @@ def test_one_row_of_each_group_stays_whatever_the_ids_and_texts_are_shuffled_onc
         assert len(re.findall(r"\) Exchange\nInput .*first#", physical_plan(kept))) == 1
         assert not re.search(r"\) Exchange\nInput .*text#", physical_plan(kept))
     assert Counter(map(tuple, kept.collect())) == Counter([(5, "a b c"), (5, "d e f"), (None, "g h"), (8, None)])
+
+
+def test_which_of_two_rows_with_one_id_and_text_stays_does_not_depend_on_their_order(spark):
+    rows, schema = [(1, "a b c", "blog"), (1, "a b c", None)], "doc_id long, text string, source string"
+    forward, backward = (SimHash().deduplicate(small_table(spark, each, schema)) for each in (rows, rows[::-1]))
+    assert forward.collect() == backward.collect()
