@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import base64
 import heapq
+from array import array
 from collections.abc import Mapping
 from pathlib import Path
 
@@ -99,7 +100,7 @@ class BytePairCodec:
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text in them."""
-        return self._cache.encode(block, self._pretokenizer.piece_starts(block), self._encode_pieces)
+        return self._cache.encode(block, self._pretokenizer.piece_starts, self._encode_pieces)
 
     def decode(self, ids: np.ndarray, offsets: np.ndarray) -> pa.BinaryArray:
         data, token_offsets = binary_parts(self._tokens.take(ids))
@@ -135,8 +136,8 @@ class BytePairCodec:
 
     def _merge_by_heap(self, piece: bytes) -> np.ndarray:
         """Merge one piece as a linked list, in time n log n. Slots that are merged away or outside it hold -1."""
-        ids = [-1, *self._byte_ids[np.frombuffer(piece, np.uint8)].tolist(), -1]
-        before, after = list(range(-1, len(ids) - 1)), list(range(1, len(ids) + 1))
+        ids = array("q", np.pad(self._byte_ids[np.frombuffer(piece, np.uint8)], 1, constant_values=-1).tobytes())
+        before, after = array("i", range(-1, len(ids) - 1)), array("i", range(1, len(ids) + 1))
 
         def rank_at(slot: int) -> int | None:
             return self._merges.get(ids[slot] << 32 | ids[after[slot]])
@@ -152,4 +153,4 @@ class BytePairCodec:
             for changed in (before[slot], slot):
                 if (rank := rank_at(changed)) is not None:
                     heapq.heappush(heap, rank << 32 | changed)
-        return np.array([token for token in ids if token >= 0])
+        return np.fromiter((token for token in ids if token >= 0), np.int64)

@@ -32,6 +32,9 @@ class LibraryTokenizer:
 
     def encode(self, block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the offset of each text in them."""
+        return self._cache.encode(block, self._word_starts, self._encode_pieces)
+
+    def _word_starts(self, block: TextBlock) -> np.ndarray:
         cuts = self._cuts.take(block.data[:-1].astype(np.uint16) << 8 | block.data[1:])
         starts = np.zeros(len(block.data) + 1, bool)
         starts[:-2] = cuts == _BEFORE_FIRST
@@ -39,7 +42,7 @@ class LibraryTokenizer:
         starts[block.offsets[1:] - 1] = False
         starts[1:-1] |= cuts == _BEFORE_SECOND
         starts[block.offsets] = True
-        return self._cache.encode(block, np.flatnonzero(starts[:-1]), self._encode_pieces)
+        return np.flatnonzero(starts[:-1])
 
     def _encode_pieces(self, pieces: pa.BinaryArray) -> pa.ListArray:
         texts = pieces.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()

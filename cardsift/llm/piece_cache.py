@@ -23,12 +23,22 @@ class PieceCache:
         self._ids = pa.array([], pa.list_(pa.int32()))
 
     def encode(
-        self, block: TextBlock, starts: np.ndarray, encode_new: Callable[[pa.BinaryArray], pa.ListArray]
+        self,
+        block: TextBlock,
+        find_starts: Callable[[TextBlock], np.ndarray],
+        encode_new: Callable[[pa.BinaryArray], pa.ListArray],
     ) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of a block that is cut into pieces at the byte positions ``starts``, and each text's offset."""
-        pieces = binary_array(block.data, np.append(starts, len(block.data))).dictionary_encode()
-        ids, offsets = list_parts(self._look_up(pieces.dictionary, encode_new).take(pieces.indices))
-        return ids, offsets[np.searchsorted(starts, block.offsets)]
+        """The ids of a block whose pieces start at the byte positions from ``find_starts``, and each text's offset."""
+        all_ids, text_offsets = [], 0
+        for start, end in block.stretches(find_starts):
+            # How a stretch's last white space is cut depends on the character after it.
+            part, starts = block.part(start, end), find_starts(block.part(start, end + 1))
+            starts = starts[: np.searchsorted(starts, len(part.data))]
+            pieces = binary_array(part.data, np.append(starts, len(part.data))).dictionary_encode()
+            ids, offsets = list_parts(self._look_up(pieces.dictionary, encode_new).take(pieces.indices))
+            all_ids.append(ids)
+            text_offsets += offsets[np.searchsorted(starts, part.offsets)]
+        return np.concatenate(all_ids), text_offsets
 
     def _look_up(self, pieces: pa.BinaryArray, encode_new: Callable[[pa.BinaryArray], pa.ListArray]) -> pa.ListArray:
         places = pc.index_in(self._pieces, pieces)

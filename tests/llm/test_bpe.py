@@ -22,7 +22,7 @@ from cardsift.llm.piece_cache import PieceCache
 from cardsift.llm.pretokenize import Pretokenizer
 from cardsift.llm.ragged import binary_array
 from cardsift.sources.tables import small_table
-from tests.llm.corpus import ODD_TEXTS, block_of, column, documents, rows_of
+from tests.llm.corpus import ODD_TEXTS, block_of, column, documents, memory_per_byte, rows_of
 
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -69,6 +69,18 @@ def test_short_and_long_pieces_merge_as_in_the_library(codec, library):
     check()
 
 
+@pytest.mark.parametrize("stretch_bytes", [1, 7, 40])
+def test_a_text_has_the_same_ids_in_stretches_of_any_size(codec, library, stretch_bytes):
+    parts = [*" \n\u2003'rle1.é東", "  ", "'re", "'ll"]
+    text = "".join(np.random.default_rng(stretch_bytes).choice(parts, 300))
+    ids, offsets = codec.encode(block_of([text], stretch_bytes))
+    assert ids.tolist() == library.encode_ordinary(text) and offsets.tolist() == [0, len(ids)]
+
+
+def test_a_long_text_takes_little_more_memory_than_its_ids(codec):
+    assert memory_per_byte(codec.encode) < 4
+
+
 def test_a_full_cache_forgets_the_pieces_met_longest_ago():
     cache, encoded = PieceCache(capacity=2), []
 
@@ -77,7 +89,8 @@ def test_a_full_cache_forgets_the_pieces_met_longest_ago():
         return pa.array([list(piece) for piece in pieces.to_pylist()], pa.list_(pa.int32()))
 
     for text in ("aab", "cb", "ab"):
-        assert bytes(cache.encode(block_of([text]), np.arange(len(text)), encode_new)[0].tolist()) == text.encode()
+        ids, _ = cache.encode(block_of([text]), lambda part: np.arange(len(part.data)), encode_new)
+        assert bytes(ids.tolist()) == text.encode()
     assert encoded == [b"a", b"b", b"c", b"a"]
 
 

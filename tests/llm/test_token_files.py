@@ -45,9 +45,16 @@ def test_cutting_texts_at_words_changes_no_id(tokenizer_file, library_ids):
     check()
 
 
+def test_a_text_has_the_same_ids_in_stretches_of_any_size(tokenizer_file, library_ids):
+    tokenizer = LibraryTokenizer(Path(tokenizer_file).read_text(encoding="utf-8"))
+    text = "".join(np.random.default_rng(0).choice([*" \n\u2003'sre1.é東", "  "], 600))
+    for stretch_bytes in (1, 7, 40):
+        assert tokenizer.encode(block_of([text], stretch_bytes))[0].tolist() == library_ids(text)
+
+
 def test_a_tokenizer_of_another_kind_sees_whole_texts():
     file, text = queries.tokenizer_file("word_bpe_49k.json"), "Some  MIXED text,\nin two lines"
-    ids, _ = LibraryTokenizer(Path(file).read_text(encoding="utf-8")).encode(block_of([text]))
+    ids, _ = LibraryTokenizer(Path(file).read_text(encoding="utf-8")).encode(block_of([text], stretch_bytes=4))
     assert ids.tolist() == Tokenizer.from_file(file).encode(text, add_special_tokens=False).ids
 
 
