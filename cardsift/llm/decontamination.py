@@ -27,7 +27,7 @@ _SEPARATORS = bytes(byte for byte in range(128) if not chr(byte).isalnum())
 _SPANS = "array<struct<first_word: long, end_word: long, start: long, end: long>>"
 # In the indexed text, this symbol follows every document, and the words are numbered from the next one up.
 _DOCUMENT_END = 1
-_WINDOWS_AT_ONCE = 1 << 16
+_PHRASES_AT_ONCE = 1 << 16
 
 
 def find_overlap(
@@ -141,10 +141,8 @@ class _Windows:
 
         in_shard = pc.add(pc.index_in(self._vocabulary, coded.dictionary), _DOCUMENT_END + 1).fill_null(0)
         symbols = in_shard.to_numpy().astype(np.int32)[self._numbers]
-        absent = offsets_of(symbols == 0)
-        possible = np.flatnonzero(absent[self._starts] == absent[self._ends])
-        portions = np.array_split(possible, len(possible) // _WINDOWS_AT_ONCE + 1)
-        first, counts = np.hstack([index.search(self._phrases(symbols, portion)) for portion in portions])
+        possible = self._possible(index, symbols)
+        first, counts = _search(index, symbols, self._starts[possible], self._ends[possible])
         positions, windows = index.locate(ranges(first, counts)), np.repeat(possible, counts)
 
         doc_starts = words.offsets + np.arange(len(words.offsets))
@@ -160,10 +158,18 @@ class _Windows:
         seen = _distinct_lists(np.searchsorted(doc_starts, positions, "right") - 1, windows, len(shard))
         return np.diff(words.offsets), spans, self._items_of(seen)
 
-    def _phrases(self, symbols: np.ndarray, windows: np.ndarray) -> np.ndarray:
-        """A row of symbols for each of these windows; a short one is padded on the left with zeros."""
-        places = self._ends[windows, None] + np.arange(-self._length, 0)
-        return np.where(places >= self._starts[windows, None], symbols.take(places, mode="clip"), 0)
+    def _possible(self, index: FMIndex, symbols: np.ndarray) -> np.ndarray:
+        """The windows that are short or whose seed occurs; no other can.
+
+        Seeds are phrases of half a window, spaced so that every full window holds one. One search thus rules out
+        all the windows that overlap in a seed.
+        """
+        seed_words = (self._length + 1) // 2
+        spacing = self._length - seed_words + 1
+        seeds = np.arange(0, len(symbols) - seed_words + 1, spacing)
+        _, counts = _search(index, symbols, seeds, seeds + seed_words)
+        seed_occurs = np.append(counts > 0, False).take((self._starts + spacing - 1) // spacing, mode="clip")
+        return np.flatnonzero(seed_occurs | (self._ends - self._starts < self._length))
 
     def _items_of(self, windows: pa.ListArray) -> pa.ListArray:
         item_ids = [[] for _ in range(len(windows))]
@@ -173,6 +179,18 @@ class _Windows:
         return pa.array(item_ids, pa.list_(pa.string()))
 
 
+def _search(index: FMIndex, symbols: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """``index.search`` for ranges of symbols, a bounded number at a time. Zero is a word that the index lacks."""
+    found = np.zeros((2, len(starts)), np.int64)
+    for portion in np.array_split(np.arange(len(starts)), len(starts) // _PHRASES_AT_ONCE + 1):
+        places = ends[portion, None] + np.arange((starts[portion] - ends[portion]).min(initial=0), 0)
+        is_padding = places < starts[portion, None]
+        phrases = np.where(is_padding, 0, symbols.take(places, mode="clip"))
+        spelled = ((phrases > 0) | is_padding).all(axis=1)
+        found[:, portion[spelled]] = index.search(phrases[spelled])
+    return found
+
+
 def _distinct_lists(keys: np.ndarray, values: np.ndarray, size: int) -> pa.ListArray:
     """For each key below ``size``, its distinct values."""
     pairs = np.sort(keys << 32 | values)

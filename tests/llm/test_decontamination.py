@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -52,6 +53,15 @@ def test_spans_are_merged_and_cut_alike_for_any_size_of_shard_and_benchmark_part
     assert sorted(in_parts.collect()) == sorted(whole.collect())
 
 
+@pytest.mark.parametrize("window", [1, 5, 10])
+def test_a_window_is_found_wherever_it_lies_in_its_item_and_one_word_less_is_not(spark, window):
+    items = [[f"{name}{number}" for number in range(size)] for name, size in (("a", 13), ("b", 10), ("c", 24))]
+    quotes = [item[start : start + window] for item in items for start in range(len(item) - window + 1)]
+    docs = documents(spark, [" ".join(words) for quote in quotes for words in (quote, quote[1:])])
+    found = find_overlap(docs, small_table(spark, enumerate(map(" ".join, items)), ITEMS), window, shard_bytes=1)
+    assert column(found, "n_hit") == [window, 0] * len(quotes)
+
+
 def test_a_benchmark_of_many_megabytes_is_searched_in_one_pass(spark):
     words = np.random.default_rng(0).integers(1000, 1100, (4000, 300)).astype(str)
     benchmark = small_table(spark, enumerate(map(" ".join, words)), ITEMS)
