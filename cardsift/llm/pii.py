@@ -27,6 +27,8 @@ from cardsift.llm.skip_chain import UNOBSERVED, RandomField
 from cardsift.session import share
 
 _SPANS = "array<struct<kind: string, start: long, end: long>>"
+# In a table of numbers every token is a node, and takes some 500 bytes. Such a block must still fit a task.
+_BLOCK_BYTES = 512 << 10
 # Surroundings for the planted mentions where the corpus offers too few.
 _PLAIN_TEXT = "The notes were read out and nobody had much to add. It was late by then, and most of us went home. " * 4
 
@@ -77,7 +79,7 @@ class PersonalDataModel:
         def describe(block: TextBlock) -> list[list[list[Span]]]:
             return [[spans.get(text, []) for text in range(len(block))] for spans in model.value.spans(block)]
 
-        return annotate(docs, column, f"pattern_spans {_SPANS}, spans {_SPANS}", describe)
+        return annotate(docs, column, f"pattern_spans {_SPANS}, spans {_SPANS}", describe, _BLOCK_BYTES)
 
     def mask(self, docs: DataFrame, column: str = "text") -> DataFrame:
         """Replace all spans in the text by marks such as ``[EMAIL]``. Other texts, null ones too, stay as they are."""
@@ -87,7 +89,7 @@ class PersonalDataModel:
             _, spans = model.value.spans(block)
             return [[_masked(block.texts[n].as_py(), spans[n]) if n in spans else None for n in range(len(block))]]
 
-        described = annotate(docs, column, f"{masked} string", describe)
+        described = annotate(docs, column, f"{masked} string", describe, _BLOCK_BYTES)
         return described.withColumn(column, F.coalesce(masked, column)).drop(masked)
 
     def spans(self, block: TextBlock) -> tuple[dict[int, list[Span]], dict[int, list[Span]]]:

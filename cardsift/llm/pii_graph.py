@@ -136,7 +136,7 @@ class Tokens:
         # Repeats of a token with evidence are labelled through their edges alone. If their surroundings counted, a
         # few of them in unremarkable places, such as the start of a sentence, would outvote the evidence.
         *firsts, repeat, _ = lexicon.first_features()
-        features = np.stack(values) + np.array(firsts)[:, None]
+        features = np.stack(values, dtype=np.int32) + np.array(firsts, np.int32)[:, None]
         features[:, skips[0][1]] = repeat
         return Graph(features, observed, [*((left, left + 1) for left in chains), *skips])
 

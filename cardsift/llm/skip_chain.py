@@ -12,6 +12,7 @@ import numpy as np
 
 UNOBSERVED = -1
 _IMPOSSIBLE = -1e9
+_EDGES_AT_ONCE = 1 << 13
 
 
 @dataclass(frozen=True)
@@ -85,10 +86,13 @@ class RandomField:
         messages = [np.zeros((2, len(labels), len(left))) for left, _ in graph.edges]
 
         def send(sources: np.ndarray, targets: np.ndarray, potential: np.ndarray, sent: np.ndarray, got: np.ndarray):
-            message = np.log(potential @ _softmax(beliefs.take(sources, axis=1) - got))
-            for belief, change in zip(beliefs, message - sent):
-                np.add.at(belief, targets, change)
-            sent[:] = message
+            at_sources = beliefs.take(sources, axis=1)
+            for first in range(0, len(sources), _EDGES_AT_ONCE):
+                edges = slice(first, first + _EDGES_AT_ONCE)
+                message = np.log(potential @ _softmax(at_sources[:, edges] - got[:, edges]))
+                for belief, change in zip(beliefs, message - sent[:, edges]):
+                    np.add.at(belief, targets[edges], change)
+                sent[:, edges] = message
 
         for _ in range(self.rounds):
             for (left, right), potential, (rightward, leftward) in zip(graph.edges, np.exp(self.couplings), messages):

@@ -90,6 +90,17 @@ def test_beliefs_and_gradients_on_a_tree_equal_enumeration():
         assert slope == pytest.approx(seen - mean)
 
 
+def test_a_loop_has_the_same_beliefs_wherever_it_lies_in_a_large_graph():
+    random = np.random.default_rng(1)
+    field = RandomField(random.normal(size=(3, 7)), random.normal(size=(1, 3, 3)))
+
+    def rings(count):
+        nodes = np.arange(7 * count)
+        return Graph(nodes[None] % 7, np.full(len(nodes), -1), [(nodes, nodes // 7 * 7 + (nodes + 1) % 7)])
+
+    assert np.allclose(field.marginals(rings(3000)), np.tile(field.marginals(rings(1)), 3000), rtol=1e-12, atol=0)
+
+
 def test_skip_edges_carry_a_label_to_distant_mentions_in_the_same_document_only(model):
     later = f"{FILLER} until Quillon left. QUILLON was tired."
     text = f"é we met Dr. Orla Quillon there{later}"
