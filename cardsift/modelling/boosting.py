@@ -19,15 +19,13 @@ from functools import partial
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
 from pyspark import RDD, StorageLevel
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 
-from cardsift.modelling.arrays import to_matrix
-from cardsift.modelling.binning import bin_borders
+from cardsift.modelling.binning import BinnedBlock, bin_borders, binned_blocks
 from cardsift.modelling.boosted_trees import BoostedTrees
 from cardsift.modelling.settings import ModelSettings
-from cardsift.modelling.trees import Tree, log_odds_of, probability_of, to_bins
+from cardsift.modelling.trees import Tree, log_odds_of, probability_of
 from cardsift.sources.scratch import checkpoint_root
 
 # Slopes are rounded to this grid. Their sums are then exact, so the model does not depend on how the rows
@@ -40,11 +38,11 @@ _FOLDS_PER_CHECKPOINT = 5
 _MERGE_FAN_IN = 32
 
 
-def boost(rows: DataFrame, width: int, settings: ModelSettings) -> BoostedTrees:
-    """Fit on ``matrix.examples`` of ``width`` features each, keeping their partitions."""
+def boost(rows: DataFrame, width: int, settings: ModelSettings, tasks: int | None = None) -> BoostedTrees:
+    """Fit on ``matrix.examples`` of ``width`` features each, in so many ``tasks`` or else in their own partitions."""
     borders = bin_borders(rows, width, settings.boosted_bins)
     finished, growing = [], []
-    with closing(_BinnedRows(rows, borders)) as binned:
+    with closing(_BinnedRows(rows, borders, tasks)) as binned:
         while len(finished) < settings.boosted_trees:
             if len(finished) + len(growing) < settings.boosted_trees:
                 growing.append(Tree.seedling())
@@ -58,7 +56,7 @@ def boost(rows: DataFrame, width: int, settings: ModelSettings) -> BoostedTrees:
 
 
 class _Block(NamedTuple):
-    """A few thousand rows: their bins (one line per feature), labels and log-odds so far."""
+    """Some ten thousand rows: their bins (one line per feature), labels and log-odds so far."""
 
     bins: np.ndarray
     labels: np.ndarray
@@ -68,10 +66,10 @@ class _Block(NamedTuple):
 class _BinnedRows:
     """The training rows with their log-odds under the finished trees, cached on the executors."""
 
-    def __init__(self, rows: DataFrame, borders: np.ndarray) -> None:
+    def __init__(self, rows: DataFrame, borders: np.ndarray, tasks: int | None) -> None:
         checkpoint_root(rows.sparkSession)
         self._shape = (len(borders), borders.shape[1] + 1)
-        self._blocks = _blocks(rows, borders).persist(StorageLevel.MEMORY_AND_DISK)
+        self._blocks = _cached(binned_blocks(rows, borders, tasks).map(_unscored))
         self._merge_depth = math.ceil(math.log(max(self._blocks.getNumPartitions(), 2), _MERGE_FAN_IN))
         self._unfolded: list[Tree] = []
         self._superseded: list[RDD[_Block]] = []
@@ -81,7 +79,7 @@ class _BinnedRows:
         self._unfolded.append(tree)
         if len(self._unfolded) == _TREES_PER_FOLD:
             self._superseded.append(self._blocks)
-            self._blocks = self._blocks.map(partial(_advanced, self._unfolded)).persist(StorageLevel.MEMORY_AND_DISK)
+            self._blocks = _cached(self._blocks.map(partial(_advanced, self._unfolded)))
             self._unfolded = []
             self._folds += 1
             if self._folds % _FOLDS_PER_CHECKPOINT == 0:
@@ -100,17 +98,13 @@ class _BinnedRows:
             blocks.unpersist()
 
 
-def _blocks(rows: DataFrame, borders: np.ndarray) -> RDD[_Block]:
-    def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins, labels = to_bins(to_matrix(batch["features"]), borders), batch["label"].to_numpy()
-            yield pa.RecordBatch.from_pydict({"block": [bins.tobytes() + labels.astype(np.uint8).tobytes()]})
+def _cached(blocks: RDD[_Block]) -> RDD[_Block]:
+    """To the JVM a block is plain bytes already. Serialised once more, it would be decompressed in every scan."""
+    return blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
 
-    def unpacked(row: Row) -> _Block:
-        lines = np.frombuffer(row.block, np.uint8).reshape(len(borders) + 1, -1)
-        return _Block(lines[:-1], lines[-1], np.zeros(lines.shape[1]))
 
-    return rows.mapInArrow(packed, "block binary").rdd.map(unpacked)
+def _unscored(block: BinnedBlock) -> _Block:
+    return _Block(block.bins, block.labels, np.zeros(len(block.labels)))
 
 
 def _advanced(trees: Sequence[Tree], block: _Block) -> _Block:

@@ -123,7 +123,7 @@ def fit_forest(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> C
 
 def fit_boosted(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> BoostedTrees:
     """Gradient-boosted trees with log loss."""
-    return boost(rows.repartition(_TREE_LAYOUT.tasks(rows.count()), "draw"), len(MODEL_FEATURES), settings)
+    return boost(rows, len(MODEL_FEATURES), settings, _TREE_LAYOUT.tasks_in_waves(rows, rows.count()))
 
 
 FITTERS: Mapping[str, Callable[[DataFrame, ModelSettings], Classifier]] = {
