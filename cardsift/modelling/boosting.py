@@ -6,7 +6,8 @@ and finishes the oldest, so 205 jobs do. Only the choice of a tree's upper split
 a few trees old. Its last splits, its gains and its leaf values see every earlier tree, as in plain boosting.
 
 Rows stay on the executors, one byte per feature. A scan sums them into histograms of fixed size, which
-Spark merges in a tree. The loop uses an RDD because it keeps NumPy blocks cached between scans.
+Spark merges in a tree. Rows that share their node in all six trees are summed once for all six. The loop
+uses an RDD because it keeps NumPy blocks cached between scans.
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ import operator
 from collections.abc import Iterator, Sequence
 from contextlib import closing
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame
 from cardsift.modelling.binning import BinnedBlock, bin_borders, binned_blocks
 from cardsift.modelling.boosted_trees import BoostedTrees
 from cardsift.modelling.settings import ModelSettings
-from cardsift.modelling.trees import Tree, log_odds_of, probability_of
+from cardsift.modelling.trees import Tree, log_odds_of, lowest_places, plus_leaves
 from cardsift.sources.scratch import checkpoint_root
 
 # Slopes are rounded to this grid. Their sums are then exact, so the model does not depend on how the rows
@@ -36,6 +38,12 @@ _TREES_PER_FOLD = 10
 _FOLDS_PER_CHECKPOINT = 5
 # Histograms that one task merges.
 _MERGE_FAN_IN = 32
+# The blocks that a task holds and sums at a time, about a million rows.
+_BLOCKS_AT_ONCE = 40
+# Trees are summed together while their nodes have no more combinations than this, and while those
+# that occur hold so many rows on average.
+_MOST_COMBINATIONS = 1 << 16
+_ROWS_PER_COMBINATION = 100
 
 
 def boost(rows: DataFrame, width: int, settings: ModelSettings, tasks: int | None = None) -> BoostedTrees:
@@ -120,21 +128,74 @@ def _histogram(
     shape: tuple[int, int], unfolded: Sequence[Tree], growing: Sequence[Tree], blocks: Iterator[_Block]
 ) -> Iterator[np.ndarray]:
     """One task's summed slope and curvature of the loss, by feature, lowest node and bin."""
-    (width, bin_count), (*firsts, slots) = shape, _first_slots(growing)
-    # Slope and curvature travel as one complex number, so that a single scatter adds both.
-    histogram = np.zeros((width, slots * bin_count), dtype=complex)
-    for bins, labels, log_odds in (_advanced(unfolded, block) for block in blocks):
-        probability = probability_of(log_odds)
-        slope, curvature = probability - labels, probability * (1 - probability)
-        derivatives = np.rint((slope + 1j * curvature) / _GRID) * _GRID
-        # Rows that the model has already settled would add nothing but zeros.
-        unsettled = derivatives != 0
-        bins, derivatives = bins.compress(unsettled, axis=1), np.tile(derivatives[unsettled], len(growing))
-
-        slots_by_tree = [
-            tree.last_nodes(bins) - len(tree.feature) + first for tree, first in zip(growing, firsts, strict=True)
-        ]
-        starts = bin_count * np.array(slots_by_tree)
-        for sums, line in zip(histogram, bins, strict=True):
-            np.add.at(sums, (starts + line.astype(np.int64)).ravel(), derivatives)
-    yield np.array([histogram.real, histogram.imag]).reshape(2, width, slots, bin_count)
+    (width, bin_count), firsts = shape, _first_slots(growing)
+    histogram = np.zeros((width, firsts[-1], bin_count), dtype=complex)
+    placed = map(partial(_placed, unfolded, growing), blocks)
+    while held := list(islice(placed, _BLOCKS_AT_ONCE)):
+        _add_sums(histogram, firsts, held, np.arange(len(growing)))
+        held.clear()
+    yield np.array([histogram.real, histogram.imag])
+
+
+class _PlacedBlock(NamedTuple):
+    """A block's bins, its rows' ``lowest_places`` in each growing tree, and the derivatives of their loss.
+
+    Slope and curvature travel as one complex number, so that a single scatter adds both.
+    """
+
+    bins: np.ndarray
+    places: list[np.ndarray]
+    derivatives: np.ndarray
+
+
+def _placed(unfolded: Sequence[Tree], growing: Sequence[Tree], block: _Block) -> _PlacedBlock:
+    places = list(lowest_places([*unfolded, *growing], block.bins))
+    with np.errstate(over="ignore"):
+        probability = 1 / (1 + np.exp(-plus_leaves(block.log_odds, unfolded, places[: len(unfolded)])))
+    derivatives = np.empty(len(probability), dtype=complex)
+    derivatives.real = np.rint((probability - block.labels) / _GRID) * _GRID
+    derivatives.imag = np.rint(probability * (1 - probability) / _GRID) * _GRID
+    return _PlacedBlock(block.bins, places[len(unfolded) :], derivatives)
+
+
+def _add_sums(histogram: np.ndarray, firsts: np.ndarray, blocks: Sequence[_PlacedBlock], trees: np.ndarray) -> None:
+    """Add the rows to the histogram of the growing trees with these numbers.
+
+    Rows are summed by their combination of nodes, and each combination's sums are then added to its node in every
+    tree. Where the combinations are too many for that to pay, the trees are taken in two halves.
+    """
+    sizes, bin_count = np.diff(firsts)[trees].tolist(), histogram.shape[2]
+    if (found := _combinations(blocks, trees, sizes)) is None:
+        for half in (trees[::2], trees[1::2]):
+            _add_sums(histogram, firsts, blocks, half)
+        return
+    codes, occurring = found
+    start_of = np.zeros(math.prod(sizes), np.int64)
+    start_of[occurring] = bin_count * np.arange(len(occurring))
+    sums = np.zeros((len(histogram), len(occurring) * bin_count), dtype=complex)
+    for block, code in zip(blocks, codes, strict=True):
+        starts, cells = start_of.take(code), np.empty(len(code), np.int64)
+        for of_feature, line in zip(sums, block.bins, strict=True):
+            np.add.at(of_feature, np.add(starts, line, out=cells), block.derivatives)
+
+    belongs = np.zeros((firsts[-1], len(occurring)))
+    belongs[firsts[trees, None] + np.unravel_index(occurring, sizes), np.arange(len(occurring))] = 1
+    histogram += (belongs @ sums.view(float).reshape(len(sums), len(occurring), -1)).view(complex)
+
+
+def _combinations(
+    blocks: Sequence[_PlacedBlock], trees: np.ndarray, sizes: Sequence[int]
+) -> tuple[list[np.ndarray], np.ndarray] | None:
+    """Per block each row's places in these trees as one number, and the numbers that occur; None if too many do."""
+    if len(trees) > 1 and math.prod(sizes) > _MOST_COMBINATIONS:
+        return None
+    codes = [np.zeros(len(block.derivatives), np.int32) for block in blocks]
+    occurs = np.zeros(math.prod(sizes), bool)
+    for block, code in zip(blocks, codes, strict=True):
+        for tree, size in zip(trees, sizes, strict=True):
+            code *= size
+            code += block.places[tree]
+        occurs[code.astype(np.int64)] = True
+    if len(trees) > 1 and occurs.sum() * _ROWS_PER_COMBINATION > sum(map(len, codes)):
+        return None
+    return codes, np.flatnonzero(occurs)

@@ -53,10 +53,6 @@ class Tree(NamedTuple):
             node = 2 * node + 1 + (cells.take(starts.take(node) + row) > self.cut.take(node))
             yield node
 
-    def last_nodes(self, bins: np.ndarray) -> np.ndarray:
-        *_, node = self.path(bins)
-        return node
-
     def grown(self, histogram: np.ndarray) -> tuple[Tree, np.ndarray]:
         """Add a level with the best split of each lowest node; also return the sums of the new nodes.
 
