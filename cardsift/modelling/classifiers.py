@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import partial
 from typing import Protocol
 
-from pyspark.ml import Estimator, Model
+from pyspark.ml import Model
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
@@ -102,7 +102,8 @@ def fit_logistic(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) ->
         standardization=False,
         tol=settings.logistic_tolerance,
     )
-    return _fit(estimator, rows.repartition(_LOGISTIC_LAYOUT.tasks(row_count), "draw"))
+    # MLlib reads the rows twice and then keeps its own copy, so they are neither shuffled nor cached for it.
+    return MLlibClassifier(estimator.fit(_vectors(rows).coalesce(_LOGISTIC_LAYOUT.tasks(row_count))))
 
 
 def fit_forest(rows: DataFrame, settings: ModelSettings = DEFAULT_SETTINGS) -> Classifier:
@@ -151,12 +152,8 @@ def label_counts(rows: DataFrame) -> tuple[int, int]:
     return tuple(rows.agg(F.count("*"), F.count_if(F.col("label") == FRAUD)).first())
 
 
-def _fit(estimator: Estimator, rows: DataFrame) -> MLlibClassifier:
-    """MLlib evaluates its input several times, so it is cached. Declaring the classes saves another scan."""
+def _vectors(rows: DataFrame) -> DataFrame:
+    """The rows as MLlib takes them. Declaring the classes saves it a scan."""
     two_classes = {"ml_attr": {"type": "nominal", "num_vals": 2}}
     label = F.col("label").cast("double").alias("label", metadata=two_classes)
-    vectors = rows.select(label, array_to_vector("features").alias("vector")).persist()
-    try:
-        return MLlibClassifier(estimator.fit(vectors))
-    finally:
-        vectors.unpersist()
+    return rows.select(label, array_to_vector("features").alias("vector"))
