@@ -33,6 +33,8 @@ _FEWEST_CELLS, _MOST_CELLS = 4, 65_536
 _FIRST_CELLS = 8
 # The chance that an audit passes a result which exceeds the tolerance.
 _AUDIT_RISK = 1e-6
+# The pairs that are worth a task of their own, and the most that one task should compare.
+_FEWEST_PAIRS, _MOST_PAIRS = 1 << 24, 1 << 32
 
 
 def nearest_neighbours(points: DataFrame, k: int = 5, tolerance: float = 0.0) -> DataFrame:
@@ -180,8 +182,14 @@ class _CellIndex:
 
     def _search(self, visits: DataFrame, visitors: np.ndarray) -> DataFrame:
         """Let each visit search its cell. Visitors are cut into lanes and members into shards, to fit a tile."""
-        k, tile_points = self.k, TILE_POINTS.of(visits.sparkSession)
-        lanes, shards = (literal((size // tile_points + 1).tolist())[F.col("cell")] for size in (visitors, self.sizes))
+        k, spark = self.k, visits.sparkSession
+        tile_points, fewest_tasks = TILE_POINTS.of(spark), 4 * spark.sparkContext.defaultParallelism
+        # A tile's cost lies in its pairs and not in its bytes, so Spark is not left to size these tasks.
+        pairs, shard_counts = visitors * self.sizes.astype(float), self.sizes // tile_points + 1
+        task_pairs = min(max(pairs.sum() / fewest_tasks, _FEWEST_PAIRS), _MOST_PAIRS)
+        lane_counts = np.maximum(visitors // tile_points, pairs / shard_counts // task_pairs).astype(np.int64) + 1
+        lanes, shards = (literal(counts.tolist())[F.col("cell")] for counts in (lane_counts, shard_counts))
+        tasks = int(max(pairs.sum() // task_pairs, visitors.sum() // tile_points)) + 1
 
         def search_tile(guests: pa.Table, hosts: pa.Table) -> pa.Table:
             if not guests.num_rows or not hosts.num_rows:
@@ -192,7 +200,8 @@ class _CellIndex:
         guests = visits.withColumn("lane", _one_of(lanes)).withColumn("shard", _each_of(shards))
         members = self.points.toDF(*self.points.columns)
         hosts = members.withColumn("shard", _one_of(shards)).withColumn("lane", _each_of(lanes))
-        return guests.groupBy(*tile).cogroup(hosts.groupBy(*tile)).applyInArrow(search_tile, PAIR_SCHEMA)
+        guests, hosts = (side.repartition(tasks, *tile).groupBy(*tile) for side in (guests, hosts))
+        return guests.cogroup(hosts).applyInArrow(search_tile, PAIR_SCHEMA)
 
 
 def _one_of(parts: Column) -> Column:
