@@ -51,7 +51,10 @@ def synthetic_rows(rows: DataFrame, k: int = 5, seed: int = SEED, tolerance: flo
         random_below(sizes[rare] * k, "id", "segment", seed).alias("segment"),
         random_fraction("id", "step", seed).alias("step"),
     )
-    between = F.zip_with("base", "neighbour", lambda base, neighbour: base + F.col("step") * (neighbour - base))
+    # Spelled out axis by axis, because Spark generates no code for a function over an array's elements.
+    (width,) = segments.select(F.size("base")).first()
+    axes = (f"base[{axis}] + step * (neighbour[{axis}] - base[{axis}])" for axis in range(width))
+    between = F.expr(f"array({', '.join(axes)})")
     return draws.join(segments, "segment").select(
         F.lit(rare).alias("label"), between.alias("features"), "base_id", "neighbour_id", "step"
     )
