@@ -29,6 +29,8 @@ from cardsift.session import task_rows
 from cardsift.sources.scratch import materialize
 
 _FOREVER = 2**62
+# A Python worker holds a whole group and cannot spill it, so groups are cut sooner here than for a window.
+_MOST_GROUP_ROWS = 125_000
 
 
 def trailing_sums_on_arrival(
@@ -46,7 +48,7 @@ def trailing_sums_on_arrival(
     if history is not None:
         # Without an arrival time they sort first, and without an id they are told from the rows.
         rows = rows.unionByName(_condensed(history, rows, key, measures), allowMissingColumns=True)
-    ordinary, busy = split_busy(rows.withColumn("_at", F.unix_micros("transaction_ts")), [key])
+    ordinary, busy = split_busy(rows.withColumn("_at", F.unix_micros("transaction_ts")), [key], _MOST_GROUP_ROWS)
     result = _within_tasks(ordinary, [key], measures, arrival)
     if busy is not None:
         result = result.unionByName(_by_grid(busy, key, measures, arrival))
@@ -81,7 +83,7 @@ def _by_grid(entries: DataFrame, key: str, measures: Measures, arrival: Sequence
     """
     markers_per_row = len(edge_lags(measures))
     total = markers_per_row * entries.count()
-    slice_markers = max(task_rows(entries.sparkSession, total), math.isqrt(total))
+    slice_markers = max(min(task_rows(entries.sparkSession, total), _MOST_GROUP_ROWS), math.isqrt(total))
     chunk_rows = math.ceil(slice_markers / markers_per_row)
     rows = entries.where(F.col("id").isNotNull())
     past = merged_instants(entries.where(F.col("id").isNull()), [key], measures).withColumnRenamed("_at", "_edge")

@@ -6,6 +6,7 @@ slices, work on the slices in parallel, and carry only one total per slice acros
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -34,13 +35,14 @@ def with_position(rows: DataFrame, order: Order) -> DataFrame:
     return tagged.withColumn("position", position).drop("_tag")
 
 
-def split_busy(rows: DataFrame, by: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
+def split_busy(rows: DataFrame, by: Sequence[str], most_rows: float = math.inf) -> tuple[DataFrame, DataFrame | None]:
     """Part the rows of ordinary groups from those of groups too large for one task, if there are any.
 
-    This reads ``rows`` once more, so they should come from a stored table.
+    This reads ``rows`` once more, so they should come from a stored table. A caller whose tasks hold a whole
+    group in memory can lower the limit to ``most_rows``.
     """
     total = rows.count()
-    limit = task_rows(rows.sparkSession, total)
+    limit = min(task_rows(rows.sparkSession, total), most_rows)
     if total <= limit:
         return rows, None
     # At most total / limit groups can exceed the limit, which is one per task.
