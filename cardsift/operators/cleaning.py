@@ -15,6 +15,8 @@ from cardsift.functions.labels import LEGITIMATE
 from cardsift.functions.numbers import finite
 from cardsift.operators.quantiles import MEDIAN, exact_quantiles
 from cardsift.schema import NUMERIC_COLUMNS, VALUE_COLUMNS
+from cardsift.session import REPEATED_IDS
+from cardsift.sources.scratch import materialize
 
 
 def finite_only(rows: DataFrame) -> DataFrame:
@@ -37,6 +39,26 @@ def card_payments(feed: DataFrame, *columns: str) -> DataFrame:
     return unique_payments(feed.where(has_card_and_time()), "card_id", "transaction_ts", *columns)
 
 
+def stored_distinct(rows: DataFrame) -> DataFrame:
+    """The distinct rows of a stored table, in a form that is cheap to scan several times.
+
+    Only a row that shares its ``id`` can be a copy. So only those rows are compared and stored, and all others
+    are read where they lie.
+    """
+    # A null id counts as 0, which at worst has one more row compared.
+    key = F.coalesce("id", F.lit(0))
+    repeated = materialize(rows.groupBy(key.alias("_id")).count().where(F.col("count") > 1).select("_id"))
+    if repeated.count() > REPEATED_IDS.of(rows.sparkSession):
+        return materialize(rows.distinct())
+    alone, shared = (rows.join(F.broadcast(repeated), key == F.col("_id"), how) for how in ("left_anti", "left_semi"))
+    # Adding 0 turns -0.0 into 0.0, as ``distinct`` does.
+    plain_zeros = {name: F.expr(f"`{name}` + 0D") for name, kind in rows.dtypes if kind == "double"}
+    distinct = alone.withColumns(plain_zeros).unionByName(materialize(shared.distinct()))
+    # This merges no partitions. It keeps later steps out of the scan's generated method, which would otherwise
+    # outgrow what the JVM compiles, and run several times slower.
+    return distinct.coalesce(2**31 - 1)
+
+
 def keep_first(rows: DataFrame, keys: Sequence[str] = VALUE_COLUMNS) -> DataFrame:
     """Of rows that agree in all ``keys``, keep the one with the lowest ``id``.
 

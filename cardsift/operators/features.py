@@ -10,7 +10,14 @@ from pyspark.sql import functions as F
 from cardsift.functions.clock import DAY, HOUR, SECOND, is_night, offset_to_timestamp, utc_hour
 from cardsift.functions.money import RunningAmounts
 from cardsift.operators.arrival import trailing_sums_on_arrival
-from cardsift.operators.cleaning import card_payments, fill_gaps, fill_values, keep_first
+from cardsift.operators.cleaning import (
+    fill_gaps,
+    fill_values,
+    finite_only,
+    has_card_and_time,
+    keep_first,
+    stored_distinct,
+)
 from cardsift.operators.pseudo_cards import PSEUDO_CARDS, with_pseudo_cards
 from cardsift.operators.rolling import Lookback, trailing_sums
 from cardsift.schema import (
@@ -122,8 +129,9 @@ def anonymous_feature_rows(transactions: DataFrame, cards: int = PSEUDO_CARDS) -
 
 
 def placed_payments(feed: DataFrame) -> DataFrame:
-    """The feed's payments that have a card and a time, stored for the several scans that follow."""
-    return materialize(card_payments(feed, *NUMERIC_COLUMNS, "class"))
+    """Each payment of a stored feed that has a card and a time, once, ready for the several scans that follow."""
+    placed = feed.where(has_card_and_time()).select("id", "card_id", "transaction_ts", *NUMERIC_COLUMNS, "class")
+    return stored_distinct(finite_only(placed))
 
 
 def with_all_features(payments: DataFrame, medians: Mapping[str, float]) -> DataFrame:

@@ -35,6 +35,8 @@ class SizeSetting:
 
 # No more rows of one card or other group than this ever go to one task; see ``task_rows``.
 BUSY_GROUP_ROWS = SizeSetting("spark.cardsift.busyGroupRows", 1_000_000)
+# The most ids of repeated payments that are broadcast (16 MB). With more, the whole feed is shuffled instead.
+REPEATED_IDS = SizeSetting("spark.cardsift.repeatedIds", 2_000_000)
 # Points on either side of one task of the neighbour search (17 MB at 33 dimensions).
 TILE_POINTS = SizeSetting("spark.cardsift.tilePoints", 65_536)
 # The bytes of files that a stream takes into one micro-batch. The rest of a backlog waits for the next.

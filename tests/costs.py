@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cardsift.modelling.arrays import to_lists
 from cardsift.modelling.matrix import examples
+from cardsift.schema import COMPONENTS
 from cardsift.sources.scratch import materialize
 
 
@@ -37,6 +38,19 @@ def random_examples(spark: SparkSession, count: int) -> RandomExamples:
     return RandomExamples(materialize(rows), vectors, labels)
 
 
+def random_feed(spark: SparkSession, count: int) -> DataFrame:
+    """A stored feed of made-up payments, one a minute on a hundred cards."""
+    payments = spark.range(0, count, numPartitions=2).selectExpr(
+        "id",
+        "concat('card_', id % 100) AS card_id",
+        "timestamp_seconds(60 * id) AS transaction_ts",
+        *(f"randn({100 * seed}) AS {name}" for seed, name in enumerate(COMPONENTS)),
+        "id % 997 / 4 AS amount",
+        "int(id % 70 = 0) AS class",
+    )
+    return materialize(payments)
+
+
 @contextmanager
 def stages_run(spark: SparkSession) -> Iterator[list[JavaObject]]:
     """Once the block has ended, the list holds the figures of every stage that it ran."""
