@@ -9,7 +9,7 @@ from cardsift.functions.labels import fraud_label
 from cardsift.functions.numbers import all_known
 from cardsift.operators.features import card_feature_rows
 from cardsift.schema import MODEL_FEATURES
-from cardsift.sources.scratch import materialize
+from cardsift.sources.scratch import materialize_step
 
 
 def model_inputs(features: DataFrame, *kept: str) -> DataFrame:
@@ -25,7 +25,7 @@ def complete_inputs(features: DataFrame, *kept: str) -> DataFrame:
 
 def feed_inputs(feed: DataFrame, *kept: str) -> DataFrame:
     """The ``complete_inputs`` of the feed's feature table, stored for the several scans that follow."""
-    return materialize(complete_inputs(card_feature_rows(feed), *kept))
+    return materialize_step(feed.sparkSession, lambda: complete_inputs(card_feature_rows(feed), *kept))
 
 
 def examples(rows: DataFrame, identity: str = "id") -> DataFrame:

@@ -10,16 +10,18 @@ from __future__ import annotations
 import tempfile
 import threading
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cardsift.session import is_local
+from cardsift.session import is_local, overridden
 from cardsift.sources.files import OwnFolder
 from cardsift.sources.parquet import write_folder
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 _application_folders: dict[str, str] = {}
 _application_lock = threading.Lock()
 _temporary_folder: ContextVar[str | None] = ContextVar("temporary_scratch", default=None)
@@ -73,3 +75,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     path = scratch_path(rows.sparkSession, "rows")
     write_folder(rows, path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize_step(spark: SparkSession, step: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a step, and release the step's scratch tables and the result's shuffle files.
+
+    Spark would otherwise keep those files until the JVM happens to collect its garbage.
+    """
+    path = scratch_path(spark, "rows")
+    with temporary_scratch(spark):
+        rows = step()
+        with overridden(spark, {_SHUFFLE_CLEANUP: "true"}):
+            write_folder(rows, path)
+    return spark.read.schema(rows.schema).parquet(path)
