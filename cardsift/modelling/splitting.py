@@ -20,6 +20,8 @@ TEST_SHARE = Fraction(1, 4)
 
 # The highest test draw is found twelve bits at a time, so a scan returns at most 4096 counts per label.
 _SHIFTS = (52, 40, 28, 16, 4, 0)
+# Rows are counted in periods of 2**34 microseconds, nearly five hours, so a scan returns 1,836 counts per year.
+_PERIOD_BITS = 34
 
 
 def split_name(is_test: Column) -> Column:
@@ -67,14 +69,21 @@ def class_quotas(class_sizes: Mapping[int, int], share: Fraction) -> dict[int, i
 
 
 def latest_test_rule(rows: DataFrame, clock: str, share: Fraction = TEST_SHARE) -> Column:
-    """A condition that holds for the last ceil(share * n) rows by the timestamp ``clock``, then ``id``."""
+    """A condition that holds for the last ceil(share * n) rows by the timestamp ``clock``, then ``id``.
+
+    Counting finds the period in which those rows begin, and only the rows of that period are sorted.
+    """
     at = F.unix_micros(clock)
-    ordered = with_position(rows.select(at.alias("at"), "id"), ["at", "id"])
-    total = ordered.count()
-    first = ordered.where(F.col("position") == total - math.ceil(share * total)).collect()
-    if not first:
+    period = F.coalesce(F.shiftright(at, _PERIOD_BITS), F.lit(-(2**62)))
+    counts = dict(rows.groupBy(period).count().collect())
+    total = sum(counts.values())
+    places = math.ceil(share * total)
+    if not 0 < places <= total:
         return F.lit(False)
-    return (at > first[0].at) | ((at == first[0].at) & (F.col("id") >= first[0].id))
+    first_period, place = _cell_holding(total - places + 1, counts)
+    ordered = with_position(rows.where(period == first_period).select(at.alias("at"), "id"), ["at", "id"])
+    (first,) = ordered.where(F.col("position") == place - 1).collect()
+    return (at > first.at) | ((at == first.at) & (F.col("id") >= first.id))
 
 
 def _count_draws(rows: DataFrame, draw: Column, shift: int) -> dict[int, dict[int, int]]:
