@@ -21,6 +21,8 @@ from cardsift.modelling.trees import to_bins
 _LEVELS = 1 << 16
 # Enough rows to outweigh the cost of a NumPy call, and few enough to stay in a core's cache.
 _BLOCK_ROWS = 30_000
+# A bin fills only five bits of its byte, which Spark's default codec cannot exploit.
+_CODEC = "zstd"
 
 
 class BinnedBlock(NamedTuple):
@@ -56,26 +58,30 @@ def bin_borders(rows: DataFrame, width: int, bins: int) -> np.ndarray:
 def binned_blocks(rows: DataFrame, borders: np.ndarray, tasks: int | None = None) -> RDD[BinnedBlock]:
     """``matrix.examples`` at one byte per feature, in their own partitions or else spread evenly over ``tasks``.
 
-    Rows are binned where they are, so only their bytes are shuffled and never their vectors.
+    Rows are binned where they are, and travel to the task that their draw picks in compressed parcels. So only
+    their bytes are shuffled and never their vectors, and Spark handles a parcel rather than each of its rows.
     """
     record = np.dtype([("bins", np.uint8, (len(borders),)), ("label", np.uint8), ("draw", "<i8")])
 
-    def binned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def parcelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells = pa.py_buffer(to_bins(to_matrix(batch["features"]), borders).T.copy())
-            bins = pa.Array.from_buffers(pa.binary(len(borders)), len(batch), [None, cells]).cast(pa.binary())
-            yield pa.record_batch({"bins": bins, "label": batch["label"].cast(pa.int8()), "draw": batch["draw"]})
+            records = np.empty(len(batch), record)
+            records["bins"] = to_bins(to_matrix(batch["features"]), borders).T
+            records["label"], records["draw"] = batch["label"].to_numpy(), batch["draw"].to_numpy()
+            task = (records["draw"] % (tasks or 1)).astype(np.int32)
+            targets, counts = np.unique(task, return_counts=True)
+            parts = [part.tobytes() for part in np.split(records.take(task.argsort()), counts.cumsum()[:-1])]
+            parcels = [pa.compress(part, _CODEC, asbytes=True) for part in parts]
+            yield pa.record_batch({"task": targets, "parcel": parcels, "size": list(map(len, parts))})
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = bytearray()
+        held, block_size = bytearray(), _BLOCK_ROWS * record.itemsize
         for batch in batches:
-            bins, records = batch["bins"].cast(pa.binary(len(borders))), np.empty(len(batch), record)
-            records["bins"] = np.frombuffer(bins.buffers()[1], record["bins"], len(bins), bins.offset * len(borders))
-            records["label"], records["draw"] = batch["label"].to_numpy(), batch["draw"].to_numpy()
-            held += records.tobytes()
-            if len(held) >= _BLOCK_ROWS * record.itemsize:
-                yield pa.record_batch({"block": [bytes(held)]})
-                held.clear()
+            for parcel, size in zip(batch["parcel"], batch["size"].to_pylist(), strict=True):
+                held += pa.decompress(parcel.as_buffer(), size, _CODEC, asbytes=True)
+                while len(held) >= block_size:
+                    yield pa.record_batch({"block": [bytes(held[:block_size])]})
+                    del held[:block_size]
         if held:
             yield pa.record_batch({"block": [bytes(held)]})
 
@@ -83,8 +89,8 @@ def binned_blocks(rows: DataFrame, borders: np.ndarray, tasks: int | None = None
         records = np.frombuffer(row.block, record)
         return BinnedBlock(*(records[name].T.copy() for name in record.names))
 
-    narrow = rows.mapInArrow(binned, "bins binary, label byte, draw long")
-    spread = narrow if tasks is None else narrow.repartition(tasks, "draw")
+    narrow = rows.mapInArrow(parcelled, "task int, parcel binary, size long")
+    spread = narrow if tasks is None else narrow.repartitionById(tasks, "task")
     return spread.mapInArrow(packed, "block binary").rdd.map(unpacked)
 
 

@@ -26,3 +26,14 @@ def test_the_booster_shuffles_bins_and_not_vectors(spark):
     with stages_run(spark) as stages:
         fit_boosted(rows.coalesce(1), ModelSettings(boosted_trees=1, boosted_depth=1))
     assert shuffled_bytes(stages) < 100 * 40_000
+
+
+def test_rows_are_spread_evenly_in_a_few_compressed_parcels(spark):
+    data = random_examples(spark, 40_000)
+    borders = bin_borders(data.rows, 33, 30)
+    with stages_run(spark) as stages:
+        blocks = binned_blocks(examples(data.rows).coalesce(1), borders, tasks=4)
+        sizes = blocks.map(lambda block: len(block.labels)).glom().map(sum).collect()
+    assert sum(sizes) == 40_000 and len(sizes) == 4 and min(sizes) > 9_500
+    assert sum(stage.shuffleWriteRecords() for stage in stages) < 100
+    assert shuffled_bytes(stages) < 36 * 40_000
