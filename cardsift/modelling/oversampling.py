@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 import warnings
 
 from pyspark.sql import DataFrame
@@ -17,6 +18,8 @@ from cardsift.sources.tables import small_table
 SYNTHETIC_SCHEMA = "label int, features array<double>, base_id long, neighbour_id long, step double"
 
 _ROWS_PER_TASK = 500_000
+# A segment that draws more steps than this on average is stored in several lots, so that tasks can share it.
+_STEPS_PER_LOT = 64
 
 
 def synthetic_rows(rows: DataFrame, k: int = 5, seed: int = SEED, tolerance: float = 0.0) -> DataFrame:
@@ -27,6 +30,8 @@ def synthetic_rows(rows: DataFrame, k: int = 5, seed: int = SEED, tolerance: flo
     a handful of frauds has to balance billions of payments. With k or fewer rows of the rarer label there
     is too little to go by: the function warns and returns no rows.
 
+    Each pair is stored with the steps that it drew, so a scan of the result neither joins nor shuffles.
+
     Args:
         rows: Rows with a unique ``id``, a 0/1 ``label`` and an array ``features``; read three times.
         k: The number of neighbours to choose from.
@@ -45,21 +50,32 @@ def synthetic_rows(rows: DataFrame, k: int = 5, seed: int = SEED, tolerance: flo
     if not shortfall or sizes[rare] <= k:
         return small_table(spark, [], SYNTHETIC_SCHEMA)
 
-    segments = materialize(_segments(rows.where(F.col("label") == rare).select("id", "features"), k, tolerance))
-    tasks = max(shortfall // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
-    draws = spark.range(0, shortfall, numPartitions=tasks).select(
-        random_below(sizes[rare] * k, "id", "segment", seed).alias("segment"),
-        random_fraction("id", "step", seed).alias("step"),
-    )
+    segments = _segments(rows.where(F.col("label") == rare).select("id", "features"), k, tolerance)
+    lots = materialize(_with_steps(segments, sizes[rare] * k, shortfall, seed))
     # Spelled out axis by axis, because Spark generates no code for a function over an array's elements.
-    (width,) = segments.select(F.size("base")).first()
+    (width,) = lots.select(F.size("base")).first()
     axes = (f"base[{axis}] + step * (neighbour[{axis}] - base[{axis}])" for axis in range(width))
     between = F.expr(f"array({', '.join(axes)})")
-    return draws.join(segments, "segment").select(
+    return lots.withColumn("step", F.explode("steps")).select(
         F.lit(rare).alias("label"), between.alias("features"), "base_id", "neighbour_id", "step"
     )
 
 
+def _with_steps(segments: DataFrame, segment_count: int, step_count: int, seed: int) -> DataFrame:
+    """Let so many random steps draw a segment each, and list them beside it as ``steps``."""
+    spark = segments.sparkSession
+    tasks = max(step_count // _ROWS_PER_TASK, spark.sparkContext.defaultParallelism)
+    lot_count, key = math.ceil(step_count / segment_count / _STEPS_PER_LOT), ["segment", "lot"]
+    draws = spark.range(0, step_count, numPartitions=tasks).select(
+        random_below(segment_count, "id", "segment", seed).alias("segment"),
+        (F.col("id") % lot_count).cast("int").alias("lot"),
+        random_fraction("id", "step", seed).alias("step"),
+    )
+    steps = draws.repartition(tasks, *key).groupBy(key).agg(F.collect_list("step").alias("steps"))
+    lots = segments.withColumn("lot", F.explode(F.sequence(F.lit(0), F.lit(lot_count - 1))))
+    return lots.repartition(tasks, *key).join(steps, key).drop(*key)
+
+
 def _segments(minority: DataFrame, k: int, tolerance: float) -> DataFrame:
     """Every pair of a row and one of its neighbours, with both vectors, numbered from 0 without gaps."""
     numbered = with_position(minority, ["id"])

@@ -30,7 +30,7 @@ from cardsift.operators.cleaning import fill_values
 from cardsift.operators.features import placed_payments, with_all_features
 from cardsift.sources.catalog import Namespace
 from cardsift.sources.replay import restore_drop
-from cardsift.sources.scratch import materialize, scratch_path
+from cardsift.sources.scratch import materialize_step, scratch_path
 from cardsift.sources.tables import card_feed, label_updates, line_archive, raw_transactions
 
 
@@ -118,7 +118,7 @@ def flag_explanations(
     """Tell investigators why each payment was flagged: the three features that raised its score most."""
     payments = placed_payments(card_feed(spark, data_dir))
     medians = fill_values(payments)
-    inputs = materialize(complete_inputs(with_all_features(payments, medians)))
+    inputs = materialize_step(spark, lambda: complete_inputs(with_all_features(payments, medians)))
     return FraudModel.fit(TrainingSet.build(inputs, settings), medians, settings).explain(inputs)
 
 

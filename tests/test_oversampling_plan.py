@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import numpy as np
+from pyspark.sql import functions as F
 
 from cardsift.modelling.oversampling import synthetic_rows
+from cardsift.session import overridden
 from tests.comparing import physical_plan
-from tests.costs import random_examples
+from tests.costs import random_examples, shuffled_bytes, stages_run
 
 
 def test_synthetic_vectors_come_from_generated_code_and_are_exact(spark):
@@ -16,3 +18,13 @@ def test_synthetic_vectors_come_from_generated_code_and_are_exact(spark):
     rows = added.toArrow().to_pydict()
     base, neighbour = data.vectors[rows["base_id"]], data.vectors[rows["neighbour_id"]]
     assert len(base) and rows["features"] == (base + np.array(rows["step"])[:, None] * (neighbour - base)).tolist()
+
+
+def test_a_scan_of_the_synthetic_rows_shuffles_nothing_even_if_a_pair_drew_many_steps(spark):
+    rows = random_examples(spark, 10_000).rows.withColumn("label", F.expr("int(id < 7)"))
+    with overridden(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        added = synthetic_rows(rows)
+        with stages_run(spark) as stages:
+            found = added.toArrow()
+    assert len(found) == len(found["step"].unique()) == 10_000 - 2 * 7
+    assert shuffled_bytes(stages) == 0
